@@ -90,6 +90,21 @@ def clip_outliers(
     return {name: np.array([value]) for name, value in result.items()}
 
 
+def level_starts(key: int, hourly_kw: np.ndarray, cohorts: np.ndarray, steps_per_hour: int) -> Columns:
+    """Start each cohort, a row of (steps, kW, number), where it meets the lowest load.
+
+    Loads are counted in whole watts, so that rounding noise in their sums cannot decide a tie.
+    """
+    load = np.repeat(np.rint(hourly_kw * 1000), steps_per_hour)
+    plan = []
+    for steps, watts, cohort in sorted(np.rint(cohorts * (1, 1000, 1)).astype(int).tolist())[::-1]:
+        options = np.lib.stride_tricks.sliding_window_view(load, max(steps, 1))
+        start = np.lexsort((options.sum(axis=1), options.max(axis=1)))[0]
+        load[start : start + steps] += watts
+        plan.append((key, steps, cohort, start))
+    return dict(zip(("key", "steps", "cohort", "start"), np.array(plan).T))
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two matrices, centred first for accuracy."""
     centre = right.mean(axis=0)

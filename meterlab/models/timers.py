@@ -1,30 +1,38 @@
 """Timer settings that spread a district's shifted water heaters over the night.
 
-If every timer fired when the cheap hours begin, the evening peak would only move. So the room left
-by a district's existing night load is worked out first, and its homes are then dealt along the
-night in proportion to that room.
+If every timer fired when the cheap hours begin, the evening peak would only move. So the homes of
+a district are put into *cohorts* with the same run length, and the cohorts are placed one by one,
+longest and strongest first, wherever the night's load is lowest. A small district has a cohort
+per home; a huge one has no more than a few thousand, so planning it takes no longer.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.functions.aggregates import only
 from meterlab.functions.calendar import HOURS_PER_DAY, MINUTES_PER_DAY
 from meterlab.functions.energy import KW_PER_WH
-from meterlab.functions.rounding import TOLERANCE, comparable
+from meterlab.functions.rounding import comparable
 from meterlab.functions.tariffs import STANDARD_TARIFF, Tariff
+from meterlab.models import kernels
 from meterlab.operators.joins import districts_of
-from meterlab.operators.ranks import with_running_total
-from meterlab.operators.series import all_rows, rows_so_far
 from meterlab.operators.shifting import TIMER_SHARE
 from meterlab.runtime import materialize
 from meterlab.schema import DISTRICT, HOUR, METER, POWER, TS, WATER_HEATER
 
-_QUEUE_BUCKETS = 1024
+# Timers are set in steps of this many minutes.
+STEP_MINUTES = 15
+_COHORTS_PER_LENGTH = 128
+_COHORT_KEY = [DISTRICT, "steps", "cohort"]
 
 
 def stagger_timers(
-    clean: DataFrame, meters: DataFrame, tariff: Tariff = STANDARD_TARIFF, share: float = TIMER_SHARE
+    clean: DataFrame,
+    meters: DataFrame,
+    tariff: Tariff = STANDARD_TARIFF,
+    share: float = TIMER_SHARE,
 ) -> DataFrame:
     """A ``start_time`` (``HH:MM``) for each home with a district and known power.
 
@@ -34,82 +42,56 @@ def stagger_timers(
     peak_hours = tariff.peak_end - tariff.peak_start
     if not 0 < peak_hours < HOURS_PER_DAY:
         raise ValueError("Timers need a tariff with both peak and off-peak hours.")
-    night = (HOURS_PER_DAY - peak_hours) * 60
-
-    hours = materialize(_home_hours(clean).join(districts_of(meters), METER))
-    homes = materialize(_heater_needs(hours, tariff, share * peak_hours, night))
-    energy, run = F.col("heater_kw") * F.col("run_minutes") / 60, F.col("run_minutes")
-    queue = with_running_total(
-        homes, [DISTRICT], F.pmod(F.hash(METER), F.lit(_QUEUE_BUCKETS)), [METER], energy
-    )
-    demand = homes.groupBy(DISTRICT).agg(F.sum(energy).alias("kwh"), F.count("*").alias("n_homes"))
-
-    # The minute by which the night has had as much room as the homes ahead in the queue need.
-    turn = F.coalesce(F.try_divide(F.col("weight_before") + energy / 2, "group_weight"), F.lit(0.0))
-    elapsed = F.transform(
-        "room",
-        lambda hour: F.greatest(F.least((turn - hour["before"]) / hour["share"], F.lit(1)), F.lit(0)),
-    )
-    target = F.aggregate(elapsed, F.lit(0.0), lambda so_far, part: so_far + part * 60)
-    # A run stays inside the slot that holds its target; slots are equal and at least a run long.
-    slot = night / F.floor(night / F.greatest(run, F.lit(1)))
-    start = F.least(F.col("target") - (F.col("target") % slot) / slot * run, night - run)
-    clock = (F.floor(comparable(start)) + tariff.peak_end * 60) % MINUTES_PER_DAY
-    return (
-        queue.join(_night_room(hours, demand, tariff, night // 60), DISTRICT)
-        .withColumn("target", target)
-        .select(
-            DISTRICT,
-            METER,
-            F.format_string("%02d:%02d", F.floor(clock / 60), clock % 60).alias("start_time"),
-            run,
-            "heater_kw",
+    night = [(tariff.peak_end + n) % HOURS_PER_DAY for n in range(HOURS_PER_DAY - peak_hours)]
+
+    homes = materialize(
+        _heater_needs(clean, tariff.is_peak(), share * peak_hours, night)
+        .join(districts_of(meters), METER)
+        .withColumns(
+            {
+                "steps": F.ceil(F.col("run_minutes") / STEP_MINUTES),
+                "cohort": F.pmod(F.xxhash64(METER), F.lit(_COHORTS_PER_LENGTH)),
+            }
         )
     )
+    clock = (tariff.peak_end * 60 + F.col("start") * STEP_MINUTES) % MINUTES_PER_DAY
+    start_time = F.format_string("%02d:%02d", F.floor(clock / 60), clock % 60)
+    return homes.join(_cohort_starts(homes, night), _COHORT_KEY).select(
+        DISTRICT, METER, start_time.alias("start_time"), "run_minutes", "heater_kw"
+    )
 
 
-def _home_hours(clean: DataFrame) -> DataFrame:
-    heater_kw = F.greatest(WATER_HEATER, F.lit(0.0)) * KW_PER_WH
-    return (
+def _heater_needs(
+    clean: DataFrame, is_peak: Column, hours_shifted: float, night: list[int]
+) -> DataFrame:
+    """Each home's heater power and run length, and its present load in each night hour."""
+    heater = F.greatest(WATER_HEATER, F.lit(0.0)) * KW_PER_WH
+    hours = (
         clean.where(F.col(POWER).isNotNull())
         .groupBy(METER, F.hour(TS).alias(HOUR))
-        .agg(
-            F.avg(POWER).alias("home_kw"),
-            F.avg(heater_kw).alias("heater_mean"),
-            F.avg(heater_kw * heater_kw).alias("heater_square"),
-        )
+        .agg(F.avg(POWER).alias("kw"), F.avg(heater).alias("mean"), F.avg(heater**2).alias("square"))
     )
-
-
-def _heater_needs(hours: DataFrame, tariff: Tariff, hours_shifted: float, night: int) -> DataFrame:
-    """For an on/off load, mean square over mean is its power while on."""
-    heater_kw = F.coalesce(F.try_divide(F.sum("heater_square"), F.sum("heater_mean")), F.lit(0.0))
-    nightly_kwh = F.avg(only("heater_mean", tariff.is_peak())) * hours_shifted
+    # For a load that is either on or off, the mean square over the mean is its power while on.
+    heater_kw = F.coalesce(F.try_divide(F.sum("square"), F.sum("mean")), F.lit(0.0))
+    nightly_kwh = F.avg(only("mean", is_peak)) * hours_shifted
     minutes = F.coalesce(F.ceil(comparable(F.try_divide(nightly_kwh * 60, heater_kw))), F.lit(0))
-    return hours.groupBy(DISTRICT, METER).agg(
-        heater_kw.alias("heater_kw"), F.least(minutes, F.lit(night)).cast("int").alias("run_minutes")
+    loads = (F.coalesce(F.avg(only("kw", F.col(HOUR) == hour)), F.avg("kw")) for hour in night)
+    return hours.groupBy(METER).agg(
+        heater_kw.alias("heater_kw"),
+        F.least(minutes, F.lit(len(night) * 60)).cast("int").alias("run_minutes"),
+        F.array(*loads).alias("night_kw"),
     )
 
 
-def _night_room(hours: DataFrame, demand: DataFrame, tariff: Tariff, night_hours: int) -> DataFrame:
-    """Per district, each night hour's ``share`` of the shifted energy and the share ``before`` it.
-
-    The energy fills the emptiest hours up to one level. An hour never seen counts as average.
-    """
-    night_hour = F.pmod(F.col(HOUR) - tariff.peak_end, F.lit(HOURS_PER_DAY)).alias("night_hour")
-    loads = hours.groupBy(DISTRICT, night_hour).agg(F.avg("home_kw").alias("home_kw"))
-    district = Window.partitionBy(DISTRICT)
-    emptiest_first, in_order = district.orderBy("base", "night_hour"), district.orderBy("night_hour")
-    base = F.coalesce("home_kw", F.avg("home_kw").over(district), F.lit(0.0)) * F.col("n_homes")
-    poured = F.col("kwh") + F.sum("base").over(rows_so_far(emptiest_first))
-    return (
-        demand.withColumn("night_hour", F.explode(F.sequence(F.lit(0), F.lit(night_hours - 1))))
-        .join(loads, [DISTRICT, "night_hour"], "left")
-        .withColumn("base", base)
-        .withColumn("level", poured / F.row_number().over(emptiest_first))
-        .withColumn("room", F.greatest(F.min("level").over(district) - F.col("base"), F.lit(TOLERANCE)))
-        .withColumn("share", F.col("room") / F.sum("room").over(all_rows(in_order)))
-        .withColumn("before", F.sum("share").over(rows_so_far(in_order)) - F.col("share"))
+def _cohort_starts(homes: DataFrame, night: list[int]) -> DataFrame:
+    """The step of the night at which each cohort starts."""
+    night_kw = F.array(*(F.sum(F.col("night_kw")[index]) for index in range(len(night))))
+    districts = (
+        homes.groupBy(_COHORT_KEY)
+        .agg(F.sum("heater_kw").alias("kw"), night_kw.alias("night_kw"))
         .groupBy(DISTRICT)
-        .agg(F.sort_array(F.collect_list(F.struct("night_hour", "before", "share"))).alias("room"))
+        .agg(night_kw, F.collect_list(F.array("steps", "kw", "cohort")))
     )
+    kernel = partial(kernels.level_starts, steps_per_hour=60 // STEP_MINUTES)
+    starts = kernels.apply_kernel(districts, kernel, "key long, steps long, cohort long, start long")
+    return starts.withColumnRenamed("key", DISTRICT)

@@ -13,19 +13,21 @@ per measure to the seam, however many rows it has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from meterlab.functions.aggregates import any_of, stack
-from meterlab.functions.calendar import seconds_between
-from meterlab.operators.series import BLOCK, LANE, all_rows, earlier_rows, in_block, lane
+from meterlab.operators.series import BLOCK, LANE
 from meterlab.runtime import task_count
 from meterlab.schema import MEASURES, METER, POWER, TS, WAS_FILLED
 
 MAX_GAP_ROWS = 15
 IS_PROVISIONAL = "is_provisional"
 
-_SIDES = ("before", "after")
+# Nearly every job builds this plan, with dozens of expressions per measure. They are written as
+# SQL text because each Column operation would be a separate call into the JVM.
+_IN_BLOCK = f"PARTITION BY {METER}, {BLOCK} ORDER BY {TS}"
+_IN_LANE = f"PARTITION BY {METER}, {LANE} ORDER BY {TS}"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def fill_gaps(
@@ -37,18 +39,16 @@ def fill_gaps(
     the last known power, which a later reading would change. Other columns pass through.
     """
     columns = [column for column in series.columns if column != BLOCK]
-    power = F.col(f"estimate_{POWER}")
-    repaired = (
-        _estimate_gap_rows(series, measures, max_gap)
-        .withColumns({name: F.coalesce(name, f"estimate_{name}.filled_value") for name in measures})
-        .select(
-            *columns,
-            power.isNotNull().alias(WAS_FILLED),
-            (power.isNotNull() & power["after_ts"].isNull()).alias(IS_PROVISIONAL),
-        )
+    repaired = _estimate_gap_rows(series, measures, max_gap).selectExpr(
+        *(
+            f"coalesce({name}, estimate_{name}.filled_value) AS {name}" if name in measures else name
+            for name in columns
+        ),
+        f"estimate_{POWER} IS NOT NULL AS {WAS_FILLED}",
+        f"estimate_{POWER} IS NOT NULL AND estimate_{POWER}.after_ts IS NULL AS {IS_PROVISIONAL}",
     )
-    measured = series.where(F.col(POWER).isNotNull()).select(
-        *columns, F.lit(False).alias(WAS_FILLED), F.lit(False).alias(IS_PROVISIONAL)
+    measured = series.where(f"{POWER} IS NOT NULL").selectExpr(
+        *columns, f"false AS {WAS_FILLED}", f"false AS {IS_PROVISIONAL}"
     )
     return repaired.unionByName(measured)
 
@@ -57,11 +57,11 @@ def gap_estimates(
     series: DataFrame, measures: Sequence[str] = MEASURES, max_gap: int = MAX_GAP_ROWS
 ) -> DataFrame:
     """One row per estimated cell, with the times of the known values that it rests on."""
-    estimates = {name: F.col(f"estimate_{name}") for name in measures}
+    cells = ", ".join(f"'{name}', estimate_{name}" for name in measures)
     return (
         _estimate_gap_rows(series, measures, max_gap)
-        .select(METER, TS, stack(estimates, "column_name", "estimate"))
-        .where(F.col("estimate").isNotNull())
+        .selectExpr(METER, TS, f"stack({len(measures)}, {cells}) AS (column_name, estimate)")
+        .where("estimate IS NOT NULL")
         .select(METER, TS, "column_name", "estimate.*")
     )
 
@@ -72,92 +72,98 @@ def _estimate_gap_rows(series: DataFrame, measures: Sequence[str], max_gap: int)
         raise ValueError(f"{POWER} defines the gaps and must be among the measures.")
     rows = _anchor_within_blocks(series, measures, max_gap)
     rows = _anchor_across_blocks(rows.repartition(task_count(series), METER, LANE), measures)
-
-    row_before = F.coalesce(f"before_{POWER}.position", -F.col("rows_before"))
-    row_after = F.coalesce(f"after_{POWER}.position", F.col("last_position") + 1)
-    return (
-        rows.where(F.col(POWER).isNull())
-        .withColumn("in_short_gap", row_after - row_before - 1 <= max_gap)
-        .withColumns({f"estimate_{name}": _estimate(name, max_gap) for name in measures})
-    )
+    fields = [*series.columns, *(f"{_estimate(m, max_gap)} AS estimate_{m}" for m in measures)]
+    # Spark pushes a later filter through a projection by pasting in its expressions, which for
+    # these makes planning very slow. It pushes none through a generator such as inline().
+    return rows.where(f"{POWER} IS NULL").selectExpr(f"inline(array(struct({', '.join(fields)})))")
 
 
 def _anchor_within_blocks(series: DataFrame, measures: Sequence[str], max_gap: int) -> DataFrame:
     """The gap rows and seam rows, with the anchors that their own block offers."""
-    window = in_block()
-    pattern = F.expr(" + ".join(f"if({m} IS NULL, {1 << i}, 0)" for i, m in enumerate(measures)))
-    previous, following = F.col("previous_pattern"), F.col("next_pattern")
-    numbered = series.withColumns(
-        {
-            "position": F.row_number().over(window).cast("long"),
-            "previous_pattern": F.lag(pattern).over(window),
-            "next_pattern": F.lead(pattern).over(window),
-        }
-    )
-    # A row with power that lacks the same measures as both neighbours anchors nothing.
-    is_interior = pattern.eqNullSafe(previous) & pattern.eqNullSafe(following)
-    in_gap = F.col(POWER).isNull()
-    at_seam = F.col("ends_block") | any_of(_needed_at_seam(name, max_gap) for name in measures)
+    lacking = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(measures))
+    at_seam = " OR ".join(["ends_block", *(_needed_at_seam(name, max_gap) for name in measures)])
     return (
-        numbered.where(in_gap | ~is_interior)
-        .withColumns({"ends_block": following.isNull(), **_anchors(measures, window, "position")})
-        .withColumn(LANE, lane(at_seam))
-        .where(in_gap | F.col(LANE).isNull())
+        series.selectExpr("*", f"{lacking} AS lacking")
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({_IN_BLOCK}) AS block_row",
+            f"lag(lacking) OVER ({_IN_BLOCK}) AS previous_lacking",
+            f"lead(lacking) OVER ({_IN_BLOCK}) AS next_lacking",
+        )
+        # A row with power that lacks the same measures as both its neighbours anchors nothing.
+        .where(f"{POWER} IS NULL OR NOT (lacking <=> previous_lacking AND lacking <=> next_lacking)")
+        .selectExpr(
+            *series.columns,
+            "block_row",
+            "next_lacking IS NULL AS ends_block",
+            *_anchors(measures, _IN_BLOCK, "block_row", "near"),
+        )
+        .selectExpr("*", f"if({at_seam}, NULL, {BLOCK}) AS {LANE}")
+        .where(f"{POWER} IS NULL OR {LANE} IS NULL")
     )
 
 
-def _needed_at_seam(name: str, max_gap: int) -> Column:
+def _needed_at_seam(name: str, max_gap: int) -> str:
     """Whether a row is its block's first or last known value, or may be filled from outside."""
-    return F.expr(
-        f"(before_{name} IS NULL OR after_{name} IS NULL) AND "
-        f"({name} IS NOT NULL OR position - coalesce(before_{name}.position, 0) <= {max_gap})"
-    )
+    lacks_anchor = f"near_before_{name} IS NULL OR near_after_{name} IS NULL"
+    in_reach = f"block_row - coalesce(near_before_{name}.row, 0) <= {max_gap}"
+    return f"({lacks_anchor}) AND ({name} IS NOT NULL OR {in_reach})"
 
 
 def _anchor_across_blocks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Complete the anchors from other blocks. Positions stay relative to the row's own block."""
-    window = Window.partitionBy(METER, LANE).orderBy(TS)
-    block_rows = F.sum(F.when(F.col("ends_block"), F.col("position")))
-    rows_before = F.col("rows_before")
-    completed = {"last_position": F.coalesce(F.col("series_rows") - rows_before, "position")}
-    for anchor in (f"{side}_{name}" for name in measures for side in _SIDES):
-        distant = F.col(f"distant_{anchor}")
-        relative = distant.withField("position", distant["position"] - rows_before)
-        completed[anchor] = F.coalesce(anchor, relative)
-
-    counted = rows.withColumns(
-        {
-            "rows_before": F.coalesce(block_rows.over(earlier_rows(window)), F.lit(0)),
-            "series_rows": block_rows.over(all_rows(window)),
-        }
+    """Add each measure's final anchors, the rows since it was known, and the ``gap_size``.
+
+    The last row of each block carries the block's length, which numbers the seam rows within their
+    whole series. Rows off the seam find nothing new here and keep what their block gave them.
+    """
+    block_length = "sum(if(ends_block, block_row, NULL))"
+    settled = []
+    for name in measures:
+        settled += [
+            f"coalesce(near_before_{name}, far_before_{name}) AS before_{name}",
+            f"coalesce(near_after_{name}, far_after_{name}) AS after_{name}",
+            f"-{_rows_to('before', name)} AS rows_since_{name}",
+        ]
+    # Without an anchor on one side, a gap runs to that end of the series.
+    gap_start = f"coalesce({_rows_to('before', POWER)}, -series_row) + 1"
+    gap_end = f"coalesce({_rows_to('after', POWER)} - 1, series_length - series_row, 0)"
+    return (
+        rows.selectExpr(
+            "*",
+            f"block_row + coalesce({block_length} OVER ({_IN_LANE} {_EARLIER_ROWS}), 0) AS series_row",
+            f"{block_length} OVER ({_IN_LANE} {_ALL_ROWS}) AS series_length",
+        )
+        .selectExpr("*", *_anchors(measures, _IN_LANE, "series_row", "far"))
+        .selectExpr("*", *settled, f"({gap_end}) - ({gap_start}) + 1 AS gap_size")
     )
-    distant_anchors = _anchors(measures, window, "rows_before + position", prefix="distant_")
-    return counted.withColumns(distant_anchors).withColumns(completed)
 
 
-def _anchors(
-    measures: Sequence[str], window: WindowSpec, position: str, prefix: str = ""
-) -> dict[str, Column]:
-    """Each measure's nearest known value before and after the row, as (ts, value, position)."""
-    preceding = earlier_rows(window)
-    anchors = {}
+def _anchors(measures: Sequence[str], window: str, row: str, prefix: str) -> list[str]:
+    """Each measure's nearest known value before and after the row, as (ts, value, row)."""
+    anchors = []
     for name in measures:
-        fields = f"{TS} AS ts, {name} AS value, {position} AS position"
-        known = f"if({name} IS NULL, NULL, struct({fields}))"
-        anchors[f"{prefix}before_{name}"] = F.expr(f"last({known}, true)").over(preceding)
-        # lead() skips nulls in linear time; first() over the following rows would be quadratic.
-        anchors[f"{prefix}after_{name}"] = F.expr(f"lead({known}) IGNORE NULLS").over(window)
+        known = f"if({name} IS NULL, NULL, struct({TS} AS ts, {name} AS value, bigint({row}) AS row))"
+        anchors += [
+            f"last({known}) IGNORE NULLS OVER ({window} {_EARLIER_ROWS}) AS {prefix}_before_{name}",
+            # lead() skips nulls in linear time; first() over the following rows is quadratic.
+            f"lead({known}) IGNORE NULLS OVER ({window}) AS {prefix}_after_{name}",
+        ]
     return anchors
 
 
-def _estimate(name: str, max_gap: int) -> Column:
-    before_ts, before_value = F.col(f"before_{name}.ts"), F.col(f"before_{name}.value")
-    after_ts, after_value = F.col(f"after_{name}.ts"), F.col(f"after_{name}.value")
-    progress = seconds_between(before_ts, F.col(TS)) / seconds_between(before_ts, after_ts)
-    value = F.coalesce(before_value + (after_value - before_value) * progress, before_value)
-    return F.when(
-        F.expr(f"in_short_gap AND {name} IS NULL AND position - before_{name}.position <= {max_gap}"),
-        F.struct(
-            value.alias("filled_value"), before_ts.alias("before_ts"), after_ts.alias("after_ts")
-        ),
+def _rows_to(side: str, name: str) -> str:
+    """The signed number of rows from the current one to its anchor; null without one."""
+    return f"coalesce(near_{side}_{name}.row - block_row, far_{side}_{name}.row - series_row)"
+
+
+def _estimate(name: str, max_gap: int) -> str:
+    before, after = f"before_{name}", f"after_{name}"
+    elapsed, span = (
+        f"double(CAST({until} - {before}.ts AS DECIMAL(18, 6)))" for until in (TS, f"{after}.ts")
+    )
+    rise = f"({after}.value - {before}.value) * ({elapsed} / {span})"
+    return (
+        f"CASE WHEN {name} IS NULL AND gap_size <= {max_gap} AND rows_since_{name} <= {max_gap} "
+        f"THEN struct({before}.value + coalesce({rise}, 0) AS filled_value, "
+        f"{before}.ts AS before_ts, {after}.ts AS after_ts) END"
     )

@@ -68,9 +68,7 @@ def merge_repeats(
     readings: DataFrame, measures: Sequence[str] = MEASURES, keys: Sequence[str] = READING_KEY
 ) -> DataFrame:
     """One row per meter and timestamp, with each measure's largest known value."""
-    if not measures:
-        return readings.select(*keys).distinct()
-    return readings.groupBy(*keys).agg(*(F.max(measure).alias(measure) for measure in measures))
+    return readings.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in measures))
 
 
 def merged_series(
@@ -90,13 +88,15 @@ def merged_series(
     if layout.merge_first:
         rows = merge_repeats(rows, measures)
     rows = rows.withColumn(BLOCK, layout.block() if block is None else block)
-    rows = rows.repartition(METER, BLOCK)
+    # Joins infer that their keys are not null. Saying so here keeps the shuffle identical in every
+    # branch of a plan, so that Spark runs it once and reuses it.
+    rows = rows.where(f"{METER} IS NOT NULL AND {BLOCK} IS NOT NULL").repartition(METER, BLOCK)
     if len(measures) != 1:
         return merge_repeats(rows, measures, [METER, BLOCK, TS])
 
     # A lone measure is merged by the sort that later windows need anyway: keep the last repeat.
-    next_ts = F.lead(TS).over(Window.partitionBy(METER, BLOCK).orderBy(TS, *measures))
-    return rows.withColumn("is_last", ~next_ts.eqNullSafe(F.col(TS))).where("is_last").drop("is_last")
+    next_ts = f"lead({TS}) OVER (PARTITION BY {METER}, {BLOCK} ORDER BY {TS}, {measures[0]})"
+    return rows.selectExpr("*", f"{next_ts} <=> {TS} AS repeats").where("NOT repeats").drop("repeats")
 
 
 def in_block(*keys: str) -> WindowSpec:

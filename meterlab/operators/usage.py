@@ -23,15 +23,15 @@ USAGE_KEY = [METER, DAY, HOUR]
 
 def usage_of(readings: DataFrame) -> DataFrame:
     """One row of usage per reading. This is a projection and shuffles nothing."""
-    circuits = {name: column for name, column in CIRCUITS.items() if column in readings.columns}
-    return readings.select(
+    present = readings.columns
+    return readings.selectExpr(
         METER,
-        F.to_date(TS).alias(DAY),
-        F.hour(TS).alias(HOUR),
-        F.lit(1).cast("long").alias("n_rows"),
-        F.col(POWER).isNotNull().cast("long").alias("n_power"),
-        F.col(POWER).alias("kw_sum"),
-        *(F.col(column).alias(f"{name}_wh") for name, column in circuits.items()),
+        f"to_date({TS}) AS {DAY}",
+        f"hour({TS}) AS {HOUR}",
+        "1L AS n_rows",
+        f"bigint({POWER} IS NOT NULL) AS n_power",
+        f"{POWER} AS kw_sum",
+        *(f"{column} AS {name}_wh" for name, column in CIRCUITS.items() if column in present),
     )
 
 

@@ -22,10 +22,13 @@ log = logging.getLogger(__name__)
 LEDGER = "file_ledger"
 QUARANTINE = "rejected_lines"
 
-_EMPTY_LEDGER = (
-    "file_id bigint, status string, rows_loaded bigint, "
+_LEDGER_SCHEMA = (
+    "file_id bigint, file_name string, status string, rows_loaded bigint, "
     "first_ts timestamp_ntz, last_ts timestamp_ntz"
 )
+_QUARANTINE_SCHEMA = (
+    "file_id bigint, file_name string, line_no bigint, reason string, line_text string"
+)
 
 
 @dataclass(frozen=True)
@@ -61,12 +64,8 @@ def load_new_files(lines: DataFrame, warehouse: Warehouse, commits: int = 8) ->
 
 def screen_files(checked: DataFrame, warehouse: Warehouse, version: int) -> DataFrame:
     """Write the ledger and quarantine for a version of the raw table; return its readings."""
-    ledger, _ = warehouse.write_all(
-        {
-            f"{LEDGER}/version={version}": text_files.file_ledger(checked),
-            f"{QUARANTINE}/version={version}": text_files.rejected_lines(checked),
-        }
-    ).values()
+    ledger = warehouse.write_version(LEDGER, version, text_files.file_ledger(checked))
+    warehouse.write_version(QUARANTINE, version, text_files.rejected_lines(checked))
     return text_files.accepted_readings(checked, ledger)
 
 
@@ -78,13 +77,12 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def read_ledger(warehouse: Warehouse) -> DataFrame:
     """One row for each file that the raw table has loaded or refused."""
-    return _read_committed(warehouse, LEDGER, _EMPTY_LEDGER)
+    return _read_committed(warehouse, LEDGER, _LEDGER_SCHEMA)
 
 
 def read_quarantine(warehouse: Warehouse) -> DataFrame:
     """The bad lines of the refused files, with their reasons and full text."""
-    empty = "file_id bigint, line_no bigint, reason string, line_text string"
-    return _read_committed(warehouse, QUARANTINE, empty)
+    return _read_committed(warehouse, QUARANTINE, _QUARANTINE_SCHEMA)
 
 
 def check_raw_table(raw: DataFrame) -> DataFrame:
@@ -95,10 +93,10 @@ def check_raw_table(raw: DataFrame) -> DataFrame:
     return quality.overview(readings)
 
 
-def _read_committed(warehouse: Warehouse, name: str, empty_schema: str) -> DataFrame:
+def _read_committed(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
     """A side table of the raw table, without the part that a stopped load left behind."""
     latest = warehouse.readings(RAW_TABLE).snapshot().version
-    return warehouse.read_versions(name, latest, empty_schema)
+    return warehouse.read_versions(name, range(latest + 1), schema)
 
 
 def _split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:

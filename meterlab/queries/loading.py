@@ -31,7 +31,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files in separate commits that a restart would skip, and return the ledger."""
     warehouse = Warehouse.scratch(spark, "ingest")
     ingest.load_new_files(read_table(spark, data_dir, "meter_file_lines"), warehouse, commits=2)
-    return ingest.read_ledger(warehouse)
+    return ingest.read_ledger(warehouse).drop("file_name")
 
 
 def files_to_savings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,12 @@ from meterlab.plans import cleaning, ingest
 from meterlab.queries.inputs import as_stored, clean, merged
 from meterlab.schema import CLEAN_TABLE, ENERGY_MEASURES, MEASURES, RAW_TABLE, READING_KEY, WAS_FILLED
 from meterlab.sources.inputs import read_readings
-from meterlab.sources.warehouse import Warehouse
+from meterlab.sources.warehouse import Warehouse, publish_view
 
 
 def readings_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's row count, time range and missing power; also names the raw table for SQL."""
-    as_stored(spark, data_dir).createOrReplaceTempView(RAW_TABLE)
-    return ingest.check_raw_table(spark.table(RAW_TABLE))
+    return ingest.check_raw_table(publish_view(as_stored(spark, data_dir), RAW_TABLE))
 
 
 def readings_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The folder in which jobs keep their tables, and the names under which SQL finds them."""
 
+import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -12,6 +13,9 @@ from meterlab.schema import MONTH
 from meterlab.sources import storage
 from meterlab.sources.monthly_table import VERSION, MonthlyTable
 
+# Keeps jobs that share a session from reading each other's view of the same name.
+_VIEW_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -63,16 +67,18 @@ class Warehouse:
             return reader.option("inferSchema", True).load(self.path(name))
         return reader.schema(like.schema).load(self.path(name)).select(like.columns)
 
-    def read_versions(self, name: str, latest: int, empty_schema: str) -> DataFrame:
-        """The parts ``<name>/version=<n>`` of a Parquet result table, up to version ``latest``."""
+    def write_version(self, name: str, version: int, rows: DataFrame) -> DataFrame:
+        """Replace the part of a side table that belongs to one version of a table of readings."""
+        return replace(self, file_format="parquet").write(f"{name}/{VERSION}={version}", rows)
+
+    def read_versions(self, name: str, versions: Container[int], schema: str) -> DataFrame:
+        """Those parts of a side table that belong to ``versions``; no rows if there are none."""
         parts = [
             self.path(f"{name}/{part}")
             for part in storage.list_names(self.spark, self.path(name))
-            if int(part.removeprefix(f"{VERSION}=")) <= latest
+            if int(part.removeprefix(f"{VERSION}=")) in versions
         ]
-        if not parts:
-            return self.spark.createDataFrame([], empty_schema).limit(0)
-        return self.spark.read.parquet(*parts)
+        return self.spark.read.schema(schema).parquet(*parts)
 
     def readings(self, name: str) -> MonthlyTable:
         """A table of readings, which need not exist yet."""
@@ -82,8 +88,7 @@ class Warehouse:
         """Give SQL the current version of a table of readings, and return it read by that name."""
         table = self.readings(name)
         if self.database is None:
-            table.read_with_month().createOrReplaceTempView(name)
-            return self.spark.table(name)
+            return publish_view(table.read_with_month(), name)
         qualified_name = f"`{self.database}`.`{name}`"
         _register_external(table, qualified_name)
         return self.spark.table(qualified_name)
@@ -103,6 +108,13 @@ class Warehouse:
         return rows.write.format(self.file_format).option("header", True).mode("overwrite")
 
 
+def publish_view(rows: DataFrame, name: str) -> DataFrame:
+    """Make ``rows`` the session's view ``name``, and return them read by that name."""
+    with _VIEW_LOCK:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)
+
+
 def _register_external(table: MonthlyTable, name: str) -> None:
     """Point a catalog table at the folders of the current version. No data is moved or removed."""
     spark, snapshot = table.spark, table.snapshot()

@@ -48,19 +48,16 @@ class TailJob(TableStreamJob):
 
     def tail(self, version: int) -> DataFrame:
         """The tail that was saved with a version of the table."""
-        if version == 0:
-            return self.spark.createDataFrame([], self.tail_schema).limit(0)
-        folder = self.warehouse.path(f"{self.name}_tail/version={version}")
-        return self.spark.read.schema(self.tail_schema).parquet(folder)
+        return self.warehouse.read_versions(f"{self.name}_tail", [version], self.tail_schema)
 
     def save_tail(self, tail: DataFrame, version: int) -> None:
         """Store the tail that the batch after ``version`` will start from."""
-        self.warehouse.write(f"{self.name}_tail/version={version}", tail)
+        self.warehouse.write_version(f"{self.name}_tail", version, tail)
 
     def late_readings(self) -> DataFrame:
         """The readings that arrived after later ones of their meter had been processed."""
-        latest = self.table.snapshot().version
-        return self.warehouse.read_versions(f"{self.name}_late", latest, _POWER_SCHEMA)
+        committed = range(self.table.snapshot().version + 1)
+        return self.warehouse.read_versions(f"{self.name}_late", committed, _POWER_SCHEMA)
 
     def _set_late_aside(self, batch: DataFrame, tail: DataFrame, version: int) -> DataFrame:
         latest_seen = tail.agg(F.max(TS)).scalar()
@@ -70,7 +67,7 @@ class TailJob(TableStreamJob):
         placed = lookup(batch, seen, [METER], "left", spread_by=TS)
         is_late = F.coalesce(F.col(TS) <= F.col("seen_until"), F.lit(False))
         late = placed.where(is_late).select(batch.columns)
-        self.warehouse.write(f"{self.name}_late/version={version}", late)
+        self.warehouse.write_version(f"{self.name}_late", version, late)
         return placed.where(~is_late).select(batch.columns)
 
 
