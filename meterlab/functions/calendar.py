@@ -5,6 +5,7 @@ through the session's zone and move the hour of a clock change, so nothing here
 """
 
 import re
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -15,6 +16,29 @@ MINUTES_PER_DAY = 1440
 MONTH_PATTERN = "[0-9]{4}-(0[1-9]|1[0-2])"
 
 
+@dataclass(frozen=True)
+class Period:
+    """Wall-clock time from ``start`` up to, not including, ``end``."""
+
+    start: datetime
+    end: datetime
+
+    @classmethod
+    def year(cls, year: int) -> "Period":
+        """A calendar year."""
+        return cls(datetime(year, 1, 1), datetime(year + 1, 1, 1))
+
+    @classmethod
+    def month(cls, label: str) -> "Period":
+        """A calendar month, given as ``YYYY-MM``."""
+        year, month = map(int, parse_month(label).split("-"))
+        return cls(datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1))
+
+    def holds(self, moment: Column) -> Column:
+        """Whether a timestamp lies in the period, in a form that Parquet scans can use."""
+        return (moment >= wall_clock(self.start)) & (moment < wall_clock(self.end))
+
+
 def wall_clock(moment: datetime) -> Column:
     """A naive Python datetime as a literal without a zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -26,8 +50,8 @@ def month_start(moment: Column | str) -> Column:
 
 
 def month_label(moment: Column | str) -> Column:
-    """The month as ``YYYY-MM``."""
-    return F.date_format(F.to_date(moment), "yyyy-MM")
+    """The month as ``YYYY-MM``, put together from its parts, which is faster than a formatter."""
+    return F.concat(F.lpad(F.year(moment), 4, "0"), F.lit("-"), F.lpad(F.month(moment), 2, "0"))
 
 
 def parse_month(text: str) -> str:

@@ -1,5 +1,7 @@
 """The energy of a one-minute reading, and the physical rules that a reading should obey."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def unmetered_wh() -> Column:
     return total_wh() - submeter_sum_wh()
 
 
+def is_complete(measures: Sequence[str]) -> Column:
+    """Whether a reading has all of ``measures``. Gap filling never looks past such a row."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in measures))
+
+
 def range_rules() -> dict[str, Column]:
     """For each range rule, the offending value, or null where the reading does not break it."""
     voltage = F.col(VOLTAGE)

@@ -1,13 +1,22 @@
 """From raw readings to the clean readings that the analyses use."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlab.functions.energy import submeter_sum_wh, total_wh, unmetered_wh
+from meterlab.functions.aggregates import only
+from meterlab.functions.calendar import Period, wall_clock
+from meterlab.functions.energy import is_complete, submeter_sum_wh, total_wh, unmetered_wh
 from meterlab.operators.gaps import IS_PROVISIONAL, MAX_GAP_ROWS, fill_gaps
-from meterlab.operators.series import Layout, merged_series
-from meterlab.schema import MEASURES, SUB_METERS, UNMETERED
+from meterlab.operators.joins import lookup
+from meterlab.operators.series import Layout, choose_layout, into_blocks
+from meterlab.runtime import materialize
+from meterlab.schema import MEASURES, METER, SUB_METERS, TS, UNMETERED
+
+# Most meters have a complete row this close to either end of any period.
+_CONTEXT_MARGIN = timedelta(days=1)
 
 
 def clean_readings(
@@ -21,10 +30,43 @@ def clean_readings(
     A measure's result does not depend on which others are cleaned with it, so name only the
     ``measures`` that are needed: the rest are then neither read nor shuffled.
     """
-    filled = fill_gaps(merged_series(readings, measures, layout), measures, max_gap)
+    filled = fill_gaps(into_blocks(readings, measures, layout), measures, max_gap)
     return with_energy(filled.drop(IS_PROVISIONAL))
 
 
+def clean_period(
+    readings: DataFrame,
+    period: Period,
+    measures: Sequence[str] = MEASURES,
+    max_gap: int = MAX_GAP_ROWS,
+) -> DataFrame:
+    """The rows that :func:`clean_readings` gives in ``period``, without shuffling all the others.
+
+    Gaps at the edges depend on rows outside the period, but on none beyond the nearest complete
+    row. One aggregate finds the meters for which that row is further away than the usual margin.
+    """
+    ts, complete = F.col(TS), is_complete(measures)
+    last_before = F.max(only(ts, complete & (ts < wall_clock(period.start))))
+    first_after = F.min(only(ts, complete & (ts >= wall_clock(period.end))))
+    usual_from = wall_clock(period.start - _CONTEXT_MARGIN)
+    usual_until = wall_clock(period.end + _CONTEXT_MARGIN)
+    far_reaching = materialize(
+        readings.groupBy(METER)
+        .agg(
+            F.bool_or(period.holds(ts)).alias("has_rows"),
+            F.coalesce(last_before, F.min(ts)).alias("needs_from"),
+            F.coalesce(first_after, F.max(ts)).alias("needs_until"),
+        )
+        .where("has_rows")
+        .where((F.col("needs_from") < usual_from) | (F.col("needs_until") > usual_until))
+    )
+    needed = lookup(readings, far_reaching, [METER], "left").where(
+        ts.between(F.coalesce("needs_from", usual_from), F.coalesce("needs_until", usual_until))
+    )
+    clean = clean_readings(needed, measures, max_gap, choose_layout(readings))
+    return clean.where(period.holds(ts))
+
+
 def with_energy(readings: DataFrame) -> DataFrame:
     """Add ``total_wh`` and, given all sub-meters, ``submeter_sum_wh`` and ``unmetered_wh``."""
     columns = {"total_wh": total_wh()}

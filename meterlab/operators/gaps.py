@@ -15,9 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from meterlab.operators.series import BLOCK, LANE
+from meterlab.operators.series import BLOCK, LANE, merge_repeats
 from meterlab.runtime import task_count
-from meterlab.schema import MEASURES, METER, POWER, TS, WAS_FILLED
+from meterlab.schema import MEASURES, METER, POWER, READING_KEY, TS, WAS_FILLED
 
 MAX_GAP_ROWS = 15
 IS_PROVISIONAL = "is_provisional"
@@ -31,75 +31,89 @@ _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def fill_gaps(
-    series: DataFrame, measures: Sequence[str] = MEASURES, max_gap: int = MAX_GAP_ROWS
+    blocks: DataFrame, measures: Sequence[str] = MEASURES, max_gap: int = MAX_GAP_ROWS
 ) -> DataFrame:
-    """Every row of a merged series, with ``measures`` filled inside short gaps.
+    """Readings from ``series.into_blocks``, with repeats merged and short gaps filled.
 
     ``was_filled`` marks estimated power. ``is_provisional`` marks the estimates that merely repeat
-    the last known power, which a later reading would change. Other columns pass through.
+    the last known power, which a later reading would change. Columns other than ``measures`` are
+    merged but not filled.
     """
-    columns = [column for column in series.columns if column != BLOCK]
-    repaired = _estimate_gap_rows(series, measures, max_gap).selectExpr(
-        *(
-            f"coalesce({name}, estimate_{name}.filled_value) AS {name}" if name in measures else name
-            for name in columns
-        ),
+    columns = [column for column in blocks.columns if column != BLOCK]
+    filled = {name: f"coalesce({name}, estimate_{name}.filled_value) AS {name}" for name in measures}
+    marked = _mark(blocks, measures)
+    repaired = _repair(marked, columns, measures, max_gap, task_count(blocks)).selectExpr(
+        *(filled.get(column, column) for column in columns),
         f"estimate_{POWER} IS NOT NULL AS {WAS_FILLED}",
         f"estimate_{POWER} IS NOT NULL AND estimate_{POWER}.after_ts IS NULL AS {IS_PROVISIONAL}",
     )
-    measured = series.where(f"{POWER} IS NOT NULL").selectExpr(
+    sound = marked.where("is_sound").selectExpr(
         *columns, f"false AS {WAS_FILLED}", f"false AS {IS_PROVISIONAL}"
     )
-    return repaired.unionByName(measured)
+    return repaired.unionByName(sound)
 
 
 def gap_estimates(
-    series: DataFrame, measures: Sequence[str] = MEASURES, max_gap: int = MAX_GAP_ROWS
+    blocks: DataFrame, measures: Sequence[str] = MEASURES, max_gap: int = MAX_GAP_ROWS
 ) -> DataFrame:
-    """One row per estimated cell, with the times of the known values that it rests on."""
+    """One row per cell that :func:`fill_gaps` fills, with the times of the values it rests on."""
     cells = ", ".join(f"'{name}', estimate_{name}" for name in measures)
+    columns = [*READING_KEY, *measures]
     return (
-        _estimate_gap_rows(series, measures, max_gap)
+        _repair(_mark(blocks, measures), columns, measures, max_gap, task_count(blocks))
         .selectExpr(METER, TS, f"stack({len(measures)}, {cells}) AS (column_name, estimate)")
         .where("estimate IS NOT NULL")
         .select(METER, TS, "column_name", "estimate.*")
     )
 
 
-def _estimate_gap_rows(series: DataFrame, measures: Sequence[str], max_gap: int) -> DataFrame:
-    """The rows without power, each with a struct ``estimate_<measure>`` where one can be made."""
+def _mark(blocks: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The one ordered pass over all rows. Everything after it sees a few percent of them.
+
+    A *sound* row has power and no repeat, and needs no repair. An *interior* row lacks the same
+    measures as both its neighbours, so it is nobody's anchor.
+    """
     if POWER not in measures:
         raise ValueError(f"{POWER} defines the gaps and must be among the measures.")
-    rows = _anchor_within_blocks(series, measures, max_gap)
-    rows = _anchor_across_blocks(rows.repartition(task_count(series), METER, LANE), measures)
-    fields = [*series.columns, *(f"{_estimate(m, max_gap)} AS estimate_{m}" for m in measures)]
+    lacking = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(measures))
+    repeats, lacks_alike = (
+        [f"{neighbour}({column}) OVER ({_IN_BLOCK}) <=> {column}" for neighbour in ("lag", "lead")]
+        for column in (TS, "lacking")
+    )
+    return blocks.selectExpr("*", f"{lacking} AS lacking").selectExpr(
+        "*",
+        f"{POWER} IS NOT NULL AND NOT ({' OR '.join(repeats)}) AS is_sound",
+        f"{' AND '.join(lacks_alike)} AS is_interior",
+        f"dense_rank() OVER ({_IN_BLOCK}) AS block_row",
+        f"lead({TS}) OVER ({_IN_BLOCK}) IS NULL AS ends_block",
+    )
+
+
+def _repair(
+    marked: DataFrame, columns: Sequence[str], measures: Sequence[str], max_gap: int, tasks: int
+) -> DataFrame:
+    """The rows that are not sound, merged, with a struct ``estimate_<measure>`` where one is due."""
+    values = [column for column in columns if column not in READING_KEY]
+    rows = merge_repeats(
+        marked.where("NOT (is_sound AND is_interior)"),
+        [*values, "is_sound", "block_row", "ends_block"],
+        [METER, BLOCK, TS],
+    )
+    rows = _anchor_within_blocks(rows, measures, max_gap).repartition(tasks, METER, LANE)
+    rows = _anchor_across_blocks(rows, measures).where("NOT is_sound")
+    fields = [*columns, *(f"{_estimate(name, max_gap)} AS estimate_{name}" for name in measures)]
     # Spark pushes a later filter through a projection by pasting in its expressions, which for
     # these makes planning very slow. It pushes none through a generator such as inline().
-    return rows.where(f"{POWER} IS NULL").selectExpr(f"inline(array(struct({', '.join(fields)})))")
+    return rows.selectExpr(f"inline(array(struct({', '.join(fields)})))")
 
 
-def _anchor_within_blocks(series: DataFrame, measures: Sequence[str], max_gap: int) -> DataFrame:
-    """The gap rows and seam rows, with the anchors that their own block offers."""
-    lacking = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(measures))
+def _anchor_within_blocks(rows: DataFrame, measures: Sequence[str], max_gap: int) -> DataFrame:
+    """Add the anchors that a row's own block offers; keep only the sound rows of the seam."""
     at_seam = " OR ".join(["ends_block", *(_needed_at_seam(name, max_gap) for name in measures)])
     return (
-        series.selectExpr("*", f"{lacking} AS lacking")
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({_IN_BLOCK}) AS block_row",
-            f"lag(lacking) OVER ({_IN_BLOCK}) AS previous_lacking",
-            f"lead(lacking) OVER ({_IN_BLOCK}) AS next_lacking",
-        )
-        # A row with power that lacks the same measures as both its neighbours anchors nothing.
-        .where(f"{POWER} IS NULL OR NOT (lacking <=> previous_lacking AND lacking <=> next_lacking)")
-        .selectExpr(
-            *series.columns,
-            "block_row",
-            "next_lacking IS NULL AS ends_block",
-            *_anchors(measures, _IN_BLOCK, "block_row", "near"),
-        )
+        rows.selectExpr("*", *_anchors(measures, _IN_BLOCK, "block_row", "near"))
         .selectExpr("*", f"if({at_seam}, NULL, {BLOCK}) AS {LANE}")
-        .where(f"{POWER} IS NULL OR {LANE} IS NULL")
+        .where(f"NOT is_sound OR {LANE} IS NULL")
     )
 
 
@@ -125,8 +139,9 @@ def _anchor_across_blocks(rows: DataFrame, measures: Sequence[str]) -> DataFrame
             f"-{_rows_to('before', name)} AS rows_since_{name}",
         ]
     # Without an anchor on one side, a gap runs to that end of the series.
-    gap_start = f"coalesce({_rows_to('before', POWER)}, -series_row) + 1"
-    gap_end = f"coalesce({_rows_to('after', POWER)} - 1, series_length - series_row, 0)"
+    row_before = f"coalesce({_rows_to('before', POWER)}, -series_row)"
+    row_after = f"coalesce({_rows_to('after', POWER)}, series_length - series_row + 1, 1)"
+    gap_size = f"{row_after} - {row_before} - 1"
     return (
         rows.selectExpr(
             "*",
@@ -134,7 +149,7 @@ def _anchor_across_blocks(rows: DataFrame, measures: Sequence[str]) -> DataFrame
             f"{block_length} OVER ({_IN_LANE} {_ALL_ROWS}) AS series_length",
         )
         .selectExpr("*", *_anchors(measures, _IN_LANE, "series_row", "far"))
-        .selectExpr("*", *settled, f"({gap_end}) - ({gap_start}) + 1 AS gap_size")
+        .selectExpr("*", *settled, f"if({POWER} IS NULL, {gap_size}, NULL) AS gap_size")
     )
 
 

@@ -71,32 +71,44 @@ def merge_repeats(
     return readings.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in measures))
 
 
-def merged_series(
+def into_blocks(
     readings: DataFrame,
     measures: Sequence[str] = MEASURES,
     layout: Layout | None = None,
     block: Column | None = None,
 ) -> DataFrame:
-    """Merge repeats and partition the result by ``(meter_id, block)``.
+    """The readings' key and ``measures``, with ``block``, partitioned by meter and block.
 
-    Both normally take one shuffle together. Where copies of a few readings would flood a block,
-    they are first combined inside the tasks that read them. ``block`` replaces the layout's own
-    expression, for instance with a generator that also sends a row to the following block.
+    Repeats are normally left for the next step, which can merge them without another shuffle.
+    Where copies of a few readings would flood a block, they are first combined inside the tasks
+    that read them. ``block`` replaces the layout's own expression, for instance with a generator
+    that also sends a row to the following block.
     """
     layout = layout or choose_layout(readings)
-    rows = readings.select(*READING_KEY, *measures)
+    rows = readings.selectExpr(*READING_KEY, *measures)
     if layout.merge_first:
         rows = merge_repeats(rows, measures)
     rows = rows.withColumn(BLOCK, layout.block() if block is None else block)
     # Joins infer that their keys are not null. Saying so here keeps the shuffle identical in every
     # branch of a plan, so that Spark runs it once and reuses it.
-    rows = rows.where(f"{METER} IS NOT NULL AND {BLOCK} IS NOT NULL").repartition(METER, BLOCK)
+    return rows.where(f"{METER} IS NOT NULL AND {BLOCK} IS NOT NULL").repartition(METER, BLOCK)
+
+
+def merged_series(
+    readings: DataFrame,
+    measures: Sequence[str] = MEASURES,
+    layout: Layout | None = None,
+    block: Column | None = None,
+) -> DataFrame:
+    """:func:`into_blocks` with repeats merged."""
+    rows = into_blocks(readings, measures, layout, block)
     if len(measures) != 1:
         return merge_repeats(rows, measures, [METER, BLOCK, TS])
 
     # A lone measure is merged by the sort that later windows need anyway: keep the last repeat.
     next_ts = f"lead({TS}) OVER (PARTITION BY {METER}, {BLOCK} ORDER BY {TS}, {measures[0]})"
-    return rows.selectExpr("*", f"{next_ts} <=> {TS} AS repeats").where("NOT repeats").drop("repeats")
+    marked = rows.selectExpr("*", f"{next_ts} <=> {TS} AS is_outdone")
+    return marked.where("NOT is_outdone").drop("is_outdone")
 
 
 def in_block(*keys: str) -> WindowSpec:

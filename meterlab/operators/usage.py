@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.functions.aggregates import only, total
-from meterlab.functions.calendar import HOURS_PER_DAY, month_label, month_start, parse_month
+from meterlab.functions.calendar import HOURS_PER_DAY, month_label, month_start
 from meterlab.functions.tariffs import Tariff
 from meterlab.schema import CIRCUITS, DAY, HOUR, METER, MONTH, POWER, TS
 
@@ -57,11 +57,6 @@ def in_year(usage: DataFrame, year: int) -> DataFrame:
     return usage.where(F.col(DAY).between(date(year, 1, 1), date(year, 12, 31)))
 
 
-def in_month(usage: DataFrame, month: str) -> DataFrame:
-    """The usage of one month, given as ``YYYY-MM``."""
-    return usage.where(month_start(DAY) == F.lit(f"{parse_month(month)}-01").cast("date"))
-
-
 def full_days(usage: DataFrame) -> DataFrame:
     """``avg_kw`` of the days on which a meter has known power in all 24 hours."""
     hours_seen = F.bit_or(F.expr(f"shiftleft(1, {HOUR})"))

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlab.operators.cleaning import clean_readings
+from meterlab.functions.calendar import Period
+from meterlab.operators.cleaning import clean_period, clean_readings
 from meterlab.operators.series import merged_series
 from meterlab.operators.usage import usage_of
 from meterlab.schema import POWER, RAW_TABLE
@@ -34,3 +35,10 @@ def merged_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_usage(spark: SparkSession, data_dir: str, measures: Sequence[str] = (POWER,)) -> DataFrame:
     """Usage of the clean readings."""
     return usage_of(clean(spark, data_dir, measures))
+
+
+def period_usage(
+    spark: SparkSession, data_dir: str, period: Period, measures: Sequence[str] = (POWER,)
+) -> DataFrame:
+    """Usage of the clean readings in one period."""
+    return usage_of(clean_period(read_readings(spark, data_dir), period, measures))

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlab.functions.calendar import Period
 from meterlab.operators import demand, events, fleet, sketches
 from meterlab.operators.shifting import SCENARIO_YEAR
-from meterlab.operators.usage import in_year
 from meterlab.plans import analysis
-from meterlab.queries.inputs import clean_usage, merged, merged_usage
+from meterlab.queries.inputs import clean_usage, merged, merged_usage, period_usage
 from meterlab.schema import SUB_METERS, VOLTAGE
 from meterlab.sources.inputs import read_readings, read_table
 from meterlab.sources.warehouse import Warehouse
@@ -51,7 +51,7 @@ def fleet_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's cost in 2008 for every possible choice of peak hours."""
-    return fleet.peak_window_sweep(in_year(clean_usage(spark, data_dir), SCENARIO_YEAR))
+    return fleet.peak_window_sweep(period_usage(spark, data_dir, Period.year(SCENARIO_YEAR)))
 
 
 def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.functions.energy import RULE_MEASURES
 from meterlab.operators import gaps, quality, runs
+from meterlab.operators.series import into_blocks
 from meterlab.plans import cleaning, ingest
 from meterlab.queries.inputs import as_stored, clean, merged
-from meterlab.schema import CLEAN_TABLE, ENERGY_MEASURES, MEASURES, RAW_TABLE, READING_KEY, WAS_FILLED
+from meterlab.schema import CLEAN_TABLE, ENERGY_MEASURES, RAW_TABLE, READING_KEY, WAS_FILLED
 from meterlab.sources.inputs import read_readings
 from meterlab.sources.warehouse import Warehouse, publish_view
 
@@ -49,7 +50,7 @@ def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that gap filling estimates, with the times of the readings it lies between."""
-    return gaps.gap_estimates(merged(spark, data_dir, MEASURES))
+    return gaps.gap_estimates(into_blocks(read_readings(spark, data_dir)))
 
 
 def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Most jobs start with the same cleaning stages, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "5000",

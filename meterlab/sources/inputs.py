@@ -27,12 +27,15 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_readings(rows: DataFrame) -> DataFrame:
     """Bring readings that other tools wrote into the declared schema.
 
-    ``reading_ts`` may be ISO text, a missing measure may be NaN, and ``meter_id`` may be absent.
+    A missing measure may be NaN and ``meter_id`` may be absent. ``reading_ts`` may be ISO text, or
+    the nanoseconds that pandas writes, which need ``spark.sql.legacy.parquet.nanosAsLong``.
     """
-    has_meter = METER in (column.lower() for column in rows.columns)
-    meter = F.col(METER) if has_meter else F.lit(DEFAULT_METER_ID)
-    return rows.select(
-        meter.cast("bigint").alias(METER),
-        F.col(TS).cast("timestamp_ntz").alias(TS),
-        *(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in MEASURES),
+    types = {name.lower(): data_type for name, data_type in rows.dtypes}
+    moment = TS
+    if types.get(TS) == "bigint":
+        moment = f"TIMESTAMP_NTZ '1970-01-01' + ({TS} DIV 1000) * INTERVAL 1 MICROSECOND"
+    return rows.selectExpr(
+        f"bigint({METER if METER in types else DEFAULT_METER_ID}) AS {METER}",
+        f"CAST({moment} AS timestamp_ntz) AS {TS}",
+        *(f"nanvl(double({name}), NULL) AS {name}" for name in MEASURES),
     )

@@ -31,7 +31,8 @@ NULL_MARKERS = ("?", "NaN", "")
 PADDING = " \r\N{BYTE ORDER MARK}"
 
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_MOMENT = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4};(?:[01]?[0-9]|2[0-3])(?::[0-5]?[0-9]){2}\z"
+_DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
+_TIME = r"((?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9])"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -180,12 +181,10 @@ def _trim(text: Column) -> Column:
 
 
 def _timestamp() -> Column:
+    """Well-formed fields are rewritten as ISO text and all others blanked; the cast checks the day."""
     moment = F.concat_ws(SEPARATOR, "date", "time")
-    day, month, year = (F.split("date", "/")[index].cast("int") for index in range(3))
-    hour, minute, second = (F.split("time", ":")[index].cast("int") for index in range(3))
-    return F.when(
-        moment.rlike(_MOMENT), F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    )
+    iso = F.regexp_replace(moment, rf"(?s)\A(?:{_DATE}{SEPARATOR}{_TIME}|.*)\z", "$3-$2-$1 $4")
+    return iso.try_cast("timestamp_ntz")
 
 
 def _number(name: str) -> Column:

@@ -50,7 +50,8 @@ class Warehouse:
 
     def write_by_month(self, name: str, rows: DataFrame, keep_others: bool = False) -> DataFrame:
         """:meth:`write` with one folder per ``month``. ``keep_others`` spares absent months."""
-        writer = self._writer(rows.hint("rebalance", MONTH)).partitionBy(MONTH)
+        in_reading_order = rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *rows.columns)
+        writer = self._writer(in_reading_order).partitionBy(MONTH)
         mode = "dynamic" if keep_others else "static"
         writer.option("partitionOverwriteMode", mode).save(self.path(name))
         return self.read(name, like=rows)

@@ -17,7 +17,7 @@ from meterlab.operators.gaps import IS_PROVISIONAL, MAX_GAP_ROWS, fill_gaps
 from meterlab.operators.joins import lookup
 from meterlab.operators.ranks import top_rows
 from meterlab.operators.runs import label_gaps
-from meterlab.operators.series import merged_series
+from meterlab.operators.series import into_blocks, merged_series
 from meterlab.runtime import cached, materialize
 from meterlab.schema import METER, POWER, READING_KEY, TS, WAS_FILLED
 from meterlab.sources.warehouse import Warehouse
@@ -88,8 +88,8 @@ class GapFilling(TailJob):
             (~F.col(IS_PROVISIONAL)).alias("is_released"),
         )
         rows = as_measured.unionByName(readings.withColumn("is_released", F.lit(False)))
-        series = merged_series(rows, [POWER, "is_released"])
-        with cached(fill_gaps(series, [POWER], self.max_gap)) as filled:
+        blocks = into_blocks(rows, [POWER, "is_released"])
+        with cached(fill_gaps(blocks, [POWER], self.max_gap)) as filled:
             latest = top_rows(filled, [METER], [F.desc(TS)], self.max_gap + 1)
             self.save_tail(latest.select(tail.columns), version)
             self.table.append(filled.where(~F.col("is_released") & ~F.col(IS_PROVISIONAL)))

@@ -4,7 +4,8 @@ from collections import defaultdict
 
 import pytest
 
-from meterlab.operators.cleaning import clean_readings
+from meterlab.functions.calendar import Period
+from meterlab.operators.cleaning import clean_period, clean_readings
 from meterlab.operators.series import MAX_BLOCK_ROWS_SETTING, Layout, choose_layout
 from meterlab.schema import MEASURES, METER, POWER, RAW_TABLE, READING_KEY, TS, VOLTAGE
 from tests.builders import arrow_table, readings, series, tuples
@@ -111,6 +112,14 @@ def test_any_layout_agrees_with_cleaning_row_by_row(spark, seed, layout, measure
     assert_same_rows(cleaned.select(columns), expected.select(columns))
 
 
+@pytest.mark.parametrize("period", [Period.year(2008), Period.month("2008-03"), Period.month("2007-12")])
+def test_cleaning_one_period_sees_as_far_outside_it_as_it_must(spark, period):
+    rows = random_readings(seed=16, meters=25)
+    expected = [row for row in clean_row_by_row(rows) if period.start <= row[TS] < period.end]
+    cleaned = clean_period(readings(spark, rows), period).select(*READING_KEY, *MEASURES)
+    assert_same_rows(cleaned, arrow_table(RAW_TABLE, expected))
+
+
 def test_cleaning_needs_power_to_find_the_gaps(spark):
     with pytest.raises(ValueError, match=POWER):
         clean_readings(readings(spark, series([1])), [VOLTAGE])

@@ -2,6 +2,7 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -93,6 +94,13 @@ def test_readings_from_other_tools_are_conformed(spark):
     assert_same_rows(conform_readings(foreign), readings(spark, [(0, at("2008-03-30 02:30"), 1.5)]))
 
 
+def test_a_time_indexed_pandas_file_can_be_read(spark, tmp_path):
+    index = pd.DatetimeIndex(["2008-03-30 02:30:00.000001"], name=TS, dtype="datetime64[ns]")
+    pd.DataFrame(dict.fromkeys(MEASURES, 1.0), index).to_parquet(tmp_path / "household.parquet")
+    foreign = spark.read.parquet(str(tmp_path / "household.parquet"))
+    assert tuples(conform_readings(foreign)) == [(0, index[0], *[1.0] * 7)]
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     first, second = (Warehouse.scratch(spark, "test").root for _ in range(2))
     assert first != second
