@@ -6,7 +6,6 @@ duration and time of day, so a pattern means the same in every home: brief and s
 kettle, weak and frequent like a fridge, hours long in the evening like lighting.
 """
 
-import math
 from datetime import timedelta
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from meterlab.functions.aggregates import only, percent
 from meterlab.functions.calendar import HOURS_PER_DAY, seconds_between
 from meterlab.functions.energy import KW_PER_WH, unmetered_wh
+from meterlab.models.features import RADIANS_PER_HOUR, daily_waves
 from meterlab.operators.joins import lookup
 from meterlab.operators.runs import find_runs
 from meterlab.operators.series import with_neighbours
@@ -28,7 +28,6 @@ BACKGROUND = "background"
 _KIND = ["power_step", "duration_step", HOUR]
 # Readings further apart than the slowest polling interval are not one activation.
 _MAX_STEP = timedelta(hours=1)
-_RADIANS_PER_HOUR = 2 * math.pi / HOURS_PER_DAY
 
 
 def split_unmetered_load(series: DataFrame, n_patterns: int = 6, min_kw: float = 0.12) -> DataFrame:
@@ -50,14 +49,17 @@ def split_unmetered_load(series: DataFrame, n_patterns: int = 6, min_kw: float =
         .groupBy(METER, *patterns.drop(*_KIND).columns)
         .agg(F.sum("n_activations").alias("n_activations"), F.sum("wh").alias("wh"))
     )
-    homes = days.groupBy(METER).agg(F.lit(BACKGROUND).alias("pattern"), F.sum("wh").alias("home_wh"))
+    homes = days.groupBy(METER).agg(
+        F.lit(BACKGROUND).alias("pattern"), F.sum("wh").alias("home_wh")
+    )
 
     home = Window.partitionBy(METER)
     unattributed = F.col("home_wh") - F.coalesce(F.sum("wh").over(home), F.lit(0.0))
     return (
         attributed.unionByName(homes, allowMissingColumns=True)
         .withColumns({"wh": F.coalesce("wh", unattributed), "home_wh": F.max("home_wh").over(home)})
-        .withColumns({"kwh": F.col("wh") / 1000, "share_pct": percent(F.col("wh"), F.col("home_wh"))})
+        .withColumn("kwh", F.col("wh") / 1000)
+        .withColumn("share_pct", percent(F.col("wh"), F.col("home_wh")))
         .drop("wh", "home_wh")
     )
 
@@ -92,11 +94,11 @@ def _learn_patterns(activations: DataFrame, n_patterns: int) -> DataFrame:
         .repartition(1)
         .sortWithinPartitions(_KIND)
     )
-    angle = F.col(HOUR) * _RADIANS_PER_HOUR
+    sine, cosine = daily_waves(HOUR, harmonics=1)
     if kinds.isEmpty():
         clustered = kinds.withColumn("prediction", F.lit(0))
     else:
-        features = F.array(F.col("power_step") * 2, "duration_step", F.sin(angle), F.cos(angle))
+        features = F.array(F.col("power_step") * 2, "duration_step", sine, cosine)
         points = kinds.withColumn("features", array_to_vector(features))
         learner = KMeans(k=n_patterns, weightCol="weight", maxIter=15, tol=1e-2, seed=0)
         clustered = learner.fit(points).transform(points)
@@ -104,7 +106,7 @@ def _learn_patterns(activations: DataFrame, n_patterns: int) -> DataFrame:
     def typical(value: Column) -> Column:
         return F.sum(value * F.col("weight")) / F.sum("weight")
 
-    hour = F.atan2(typical(F.sin(angle)), typical(F.cos(angle))) / _RADIANS_PER_HOUR
+    hour = F.atan2(typical(sine), typical(cosine)) / RADIANS_PER_HOUR
     number = F.row_number().over(Window.partitionBy("scope").orderBy("typical_kw", "prediction"))
     descriptions = (
         clustered.groupBy(F.lit("fleet").alias("scope"), "prediction")

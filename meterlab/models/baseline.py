@@ -33,9 +33,9 @@ def unmetered_baseline(
     wide = materialize(sizes.where(F.col("n_distinct") > max_task_values).select(METER))
     if wide.isEmpty():
         return _clip_in_tasks(histograms, sigmas, max_rounds)
-    return _clip_in_tasks(lookup(histograms, wide, [METER], "anti"), sigmas, max_rounds).unionByName(
-        _clip_by_aggregates(lookup(histograms, wide, [METER], "semi"), sigmas, max_rounds)
-    )
+    usual = _clip_in_tasks(lookup(histograms, wide, [METER], "anti"), sigmas, max_rounds)
+    others = _clip_by_aggregates(lookup(histograms, wide, [METER], "semi"), sigmas, max_rounds)
+    return usual.unionByName(others)
 
 
 def _clip_in_tasks(histograms: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:

@@ -14,7 +14,7 @@ from meterlab.runtime import materialize
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each shape's ``cluster`` and ``distance`` to its centre, and the centres by cluster number."""
+    """Each shape's ``cluster`` and ``distance`` to its centre, and the centres in order."""
 
     assignments: DataFrame
     centres: list[list[float]]
@@ -47,14 +47,16 @@ def cluster_shapes(shapes: DataFrame, k: int = 4, iterations: int = 10) -> Clust
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    literals = (", ".join(f"{share!r}D" for share in centre) for centre in centres)
-    distances = F.expr(
-        f"transform(array({', '.join(f'array({centre})' for centre in literals)}), centre -> sqrt("
-        f"aggregate(zip_with({SHAPE}, centre, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap)))"
-    )
+    """A struct with the ``cluster`` whose centre is nearest, and the ``distance`` to it."""
 
     def option(distance: Column, cluster: Column) -> Column:
         order = comparable(distance).alias("order")
         return F.struct(order, cluster.alias("cluster"), distance.alias("distance"))
 
-    return F.array_min(F.transform(distances, option))
+    return F.array_min(F.transform(F.array(*map(_distance_to, centres)), option))
+
+
+def _distance_to(centre: Sequence[float]) -> Column:
+    shares = ", ".join(f"{share!r}D" for share in centre)
+    gaps = f"zip_with({SHAPE}, array({shares}), (own, central) -> own - central)"
+    return F.expr(f"sqrt(aggregate({gaps}, 0D, (so_far, gap) -> so_far + gap * gap))")

@@ -22,7 +22,7 @@ def errors(predictions: DataFrame, actual: str, guesses: Sequence[str]) -> DataF
 
 
 def ranking_quality(scored: DataFrame, label: str) -> DataFrame:
-    """One row: the exact area under the ROC curve of ``score``, ties counting half, and accuracy."""
+    """One row: the exact area under the ROC curve of ``score`` (ties count half), and accuracy."""
     levels = (
         scored.where(F.col(label).isNotNull())
         .groupBy(F.lit("all").alias("scope"), "score")

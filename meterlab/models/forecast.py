@@ -5,7 +5,6 @@ yesterday, last week and ever, and its overall level. Every view ends on the day
 forecast, so homes that were never trained on are forecast just as well.
 """
 
-import math
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -13,15 +12,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlab.functions.calendar import HOURS_PER_DAY, hour_start, is_weekend
+from meterlab.functions.calendar import hour_start
 from meterlab.models.evaluation import TEST_FROM
-from meterlab.models.seasonal import winter
+from meterlab.models.features import daily_waves, weekend, winter
 from meterlab.operators.usage import USAGE_KEY, mean_kw
 from meterlab.runtime import materialize
 from meterlab.schema import DAY, HOUR, METER
 
-_DAILY_HARMONICS = 3
-
 
 def forecast_hourly_load(usage: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Train on the hours before ``test_from``, and forecast each later hour with known power.
@@ -75,7 +72,5 @@ def _features() -> Column:
     views = [home, level, usual, recent, F.coalesce("baseline_kw", recent)]
 
     is_new, is_stale = (F.col(name).isNull().cast("double") for name in ("home_kw", "recent_kw"))
-    calendar = [is_weekend(DAY).cast("double"), winter(DAY), winter(DAY) * is_stale]
-    angles = [F.col(HOUR) * (2 * math.pi * n / HOURS_PER_DAY) for n in range(1, _DAILY_HARMONICS + 1)]
-    waves = [wave(angle) for angle in angles for wave in (F.sin, F.cos)]
-    return array_to_vector(F.array(*views, is_new, is_stale, usual * is_stale, *calendar, *waves))
+    calendar = [weekend(DAY), winter(DAY), winter(DAY) * is_stale, *daily_waves(HOUR)]
+    return array_to_vector(F.array(*views, is_new, is_stale, usual * is_stale, *calendar))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlab.functions.aggregates import only, sum_of
 from meterlab.functions.energy import KW_PER_WH
-from meterlab.models.seasonal import winter
+from meterlab.models.features import winter
 from meterlab.runtime import materialize, run_concurrently
 from meterlab.schema import DAY, HOUR, METER, POWER, REACTIVE_POWER, SUB_METERS, TS
 

@@ -90,7 +90,9 @@ def clip_outliers(
     return {name: np.array([value]) for name, value in result.items()}
 
 
-def level_starts(key: int, hourly_kw: np.ndarray, cohorts: np.ndarray, steps_per_hour: int) -> Columns:
+def level_starts(
+    key: int, hourly_kw: np.ndarray, cohorts: np.ndarray, steps_per_hour: int
+) -> Columns:
     """Start each cohort, a row of (steps, kW, number), where it meets the lowest load.
 
     Loads are counted in whole watts, so that rounding noise in their sums cannot decide a tie.

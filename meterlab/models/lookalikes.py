@@ -51,7 +51,8 @@ def lookalike_groups(
 
 def _with_cells(homes: DataFrame, radius: float) -> DataFrame:
     vectors = homes.withColumn("vector", array_to_vector(SHAPE))
-    projected = PCA(k=_GRID_AXES, inputCol="vector", outputCol="axes").fit(vectors).transform(vectors)
+    main_axes = PCA(k=_GRID_AXES, inputCol="vector", outputCol="axes").fit(vectors)
+    projected = main_axes.transform(vectors)
     cell = F.transform(vector_to_array("axes"), lambda axis: F.floor(axis / (radius + TOLERANCE)))
     return projected.select(*homes.columns, cell.alias("cell"))
 
@@ -77,7 +78,8 @@ def _links_between_groups(homes: DataFrame, radius: float, pack_size: int) -> Da
     crowd = F.array_compact(F.array(F.when(F.col("count").isNotNull(), F.col("group_id"))))
     marked = materialize(homes.join(crowds, place, "left").withColumn("crowd", crowd))
     keys = [DISTRICT, "cell", "crowd"]
-    packs = materialize(pack_shapes(marked, keys, pack_size).withColumn("key", F.struct(*keys, PACK)))
+    packs = pack_shapes(marked, keys, pack_size)
+    packs = materialize(packs.withColumn("key", F.struct(*keys, PACK)))
 
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=_GRID_AXES)])
     adjacent = F.transform(steps, lambda step: F.zip_with("cell", step, lambda a, b: a + b))

@@ -28,14 +28,14 @@ _MATCHES = "id bigint, other_id bigint, distance double, rank bigint"
 def similar_homes(
     shapes: DataFrame, k: int = 5, recall: float = 0.97, cell_size: int = 200
 ) -> DataFrame:
-    """``k`` other homes for each home, numbered by true distance; about ``recall`` are its nearest."""
+    """``k`` other homes per home, by true distance. About ``recall`` of them are its nearest."""
     homes = materialize(shapes)
     # Among identical shapes, only the lowest ids can ever be listed.
     candidates = materialize(top_rows(homes, [SHAPE], [F.col(METER)], k + 1))
     n_candidates = candidates.count()
     if n_candidates <= _PACK_SIZE:
-        everyone = F.lit(0)
-        matches = _search(homes.withColumn("cell", everyone), candidates.withColumn("cell", everyone), k)
+        one_cell = {"cell": F.lit(0)}
+        matches = _search(homes.withColumns(one_cell), candidates.withColumns(one_cell), k)
     else:
         n_cells = min(math.ceil(n_candidates / cell_size), MAX_PIVOTS)
         _, pivots = _sample(candidates.where(F.col("position") == 1), n_cells, seed=1)
@@ -84,7 +84,8 @@ def _probes_needed(
         .collect()
     )
     cell_ranks = dict(zip(ids, kernels.squared_distances(sample, pivots).argsort().argsort() + 1))
-    cells = kernels.squared_distances(np.array([row[SHAPE] for row in truth]), pivots).argmin(axis=1)
+    neighbours = np.array([row[SHAPE] for row in truth])
+    cells = kernels.squared_distances(neighbours, pivots).argmin(axis=1)
     needed = [cell_ranks[row["id"]][cell] for row, cell in zip(truth, cells)]
     return int(np.quantile(needed, recall, method="higher"))
 

@@ -1,31 +1,21 @@
 """How much of each home's daily load is due to winter and to the weekend."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.functions.calendar import is_weekend
+from meterlab.models.features import weekend, winter
 from meterlab.operators.usage import full_days
 from meterlab.schema import DAY, METER
 
-MIDWINTER_DAY = 15
-DAYS_PER_YEAR = 365.25
-
-
-def winter(day: Column | str) -> Column:
-    """The season as a wave: 1 in mid-January, -1 in mid-July."""
-    return F.cos(2 * math.pi * (F.dayofyear(day) - MIDWINTER_DAY) / DAYS_PER_YEAR)
-
 
 def seasonal_load_model(usage: DataFrame, min_days: int = 7, penalty: float = 1.0) -> DataFrame:
-    """Fit ``avg_kw = base_kw + winter_kw * winter + weekend_kw * weekend`` to each home's full days.
+    """Fit ``base_kw + winter_kw * winter + weekend_kw * weekend`` to each home's full days.
 
     Both effects carry a ridge ``penalty``, which keeps them modest for a home seen in one season
     only. With two effects the fit has a closed form, so all homes are solved in one aggregate.
     A home needs ``min_days`` full days, among them a weekday and a weekend day.
     """
-    variables = {"w": winter(DAY), "e": is_weekend(DAY).cast("double"), "y": F.col("avg_kw")}
+    variables = {"w": winter(DAY), "e": weekend(DAY), "y": F.col("avg_kw")}
     pairs = ("ww", "we", "ee", "wy", "ey", "yy")
     moments = (
         full_days(usage)

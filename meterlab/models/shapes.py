@@ -39,7 +39,9 @@ def pack_shapes(shapes: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     counts = shapes.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("n_packs"))
     return (
         shapes.join(counts, list(keys))
-        .groupBy(*keys, F.pmod(F.xxhash64(METER), "n_packs").alias(PACK))
+        .withColumn(PACK, F.pmod(F.xxhash64(METER), "n_packs"))
+        .repartition(*keys, PACK)
+        .groupBy(*keys, PACK)
         .agg(F.sort_array(F.collect_list(F.struct(METER, SHAPE))).alias("homes"))
         .selectExpr(*keys, PACK, f"homes.{METER} AS ids", f"homes.{SHAPE} AS shapes")
     )

@@ -69,7 +69,9 @@ def _heater_needs(
     hours = (
         clean.where(F.col(POWER).isNotNull())
         .groupBy(METER, F.hour(TS).alias(HOUR))
-        .agg(F.avg(POWER).alias("kw"), F.avg(heater).alias("mean"), F.avg(heater**2).alias("square"))
+        .agg(
+            F.avg(POWER).alias("kw"), F.avg(heater).alias("mean"), F.avg(heater**2).alias("square")
+        )
     )
     # For a load that is either on or off, the mean square over the mean is its power while on.
     heater_kw = F.coalesce(F.try_divide(F.sum("square"), F.sum("mean")), F.lit(0.0))
@@ -93,5 +95,5 @@ def _cohort_starts(homes: DataFrame, night: list[int]) -> DataFrame:
         .agg(night_kw, F.collect_list(F.array("steps", "kw", "cohort")))
     )
     kernel = partial(kernels.level_starts, steps_per_hour=60 // STEP_MINUTES)
-    starts = kernels.apply_kernel(districts, kernel, "key long, steps long, cohort long, start long")
-    return starts.withColumnRenamed("key", DISTRICT)
+    schema = "key bigint, steps bigint, cohort bigint, start bigint"
+    return kernels.apply_kernel(districts, kernel, schema).withColumnRenamed("key", DISTRICT)

@@ -1,26 +1,36 @@
-"""The water-heater circuit estimated from whole-house measures, for homes without sub-meters."""
+"""The water-heater circuit estimated from whole-house measures, for homes without sub-meters.
+
+A heater shows as a step of about a kilowatt above the home's quiet level, at certain hours and
+without reactive power. The model is piecewise linear in such features. It is fitted in one pass
+and, unlike a sampled ensemble, comes out the same however the data is partitioned.
+"""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlab.functions.calendar import hour_start, is_weekend
+from meterlab.functions.aggregates import total
+from meterlab.functions.calendar import hour_start
 from meterlab.models.evaluation import TEST_FROM
-from meterlab.models.seasonal import winter
+from meterlab.models.features import daily_waves, weekend, winter
 from meterlab.runtime import materialize
 from meterlab.schema import DAY, HOUR, METER, POWER, REACTIVE_POWER, TS, WATER_HEATER
 
 INPUT_MEASURES = (POWER, REACTIVE_POWER, WATER_HEATER)
 
+# The powers, in kW, at which the fitted line may bend.
+_KNOTS = (0, 0.25, 0.5, 0.75, 1, 1.25, 1.5, 2, 3)
+_HEATER_KW = 1.25
+
 
 def estimate_water_heater(series: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Train on the hours before ``test_from``, and estimate the circuit's mean Wh in later hours.
 
-    A heater shows as a step of about a kilowatt above the home's quiet level, which trees pick up
-    well. ``mean_guess_wh`` is the guess to beat: the mean of the training hours.
+    ``mean_guess_wh`` is the guess to beat: the mean of the training hours.
     """
     hours = materialize(_hourly_profile(series)).withColumn("features", _features())
     training = hours.where((F.col(DAY) < test_from) & F.col("actual_wh").isNotNull())
@@ -29,14 +39,7 @@ def estimate_water_heater(series: DataFrame, test_from: date = TEST_FROM) -> Dat
     if mean_guess is None:
         predicted = test.withColumn("prediction", F.lit(0.0))
     else:
-        learner = RandomForestRegressor(
-            labelCol="actual_wh",
-            numTrees=8,
-            maxDepth=8,
-            minInstancesPerNode=10,
-            featureSubsetStrategy="0.7",
-            seed=0,
-        )
+        learner = LinearRegression(labelCol="actual_wh", solver="normal", regParam=1e-3)
         predicted = learner.fit(training).transform(test)
     return predicted.select(
         METER,
@@ -48,8 +51,7 @@ def estimate_water_heater(series: DataFrame, test_from: date = TEST_FROM) -> Dat
 
 
 def _hourly_profile(series: DataFrame) -> DataFrame:
-    day = Window.partitionBy(METER, DAY)
-    return (
+    hours = (
         series.where(F.col(POWER).isNotNull())
         .groupBy(METER, F.to_date(TS).alias(DAY), F.hour(TS).alias(HOUR))
         .agg(
@@ -58,16 +60,26 @@ def _hourly_profile(series: DataFrame) -> DataFrame:
             F.min(POWER).alias("min_kw"),
             F.max(POWER).alias("max_kw"),
             F.stddev_pop(POWER).alias("spread_kw"),
-            F.coalesce(F.avg(REACTIVE_POWER), F.lit(0.0)).alias("reactive_kw"),
+            (total(REACTIVE_POWER) / F.count("*")).alias("reactive_kw"),
         )
-        .withColumns({"quiet_kw": F.min(F.abs("mean_kw")).over(day), "day_kw": F.avg("mean_kw").over(day)})
+    )
+    day = Window.partitionBy(METER, DAY)
+    return hours.withColumns(
+        {"quiet_kw": F.min(F.abs("mean_kw")).over(day), "day_kw": F.avg("mean_kw").over(day)}
     )
 
 
 def _features() -> Column:
     """Whole-house measures and the calendar; no sub-meter is among them."""
-    mean, quiet = F.col("mean_kw"), F.col("quiet_kw")
-    levels = [mean, quiet, mean - quiet, mean - F.col("day_kw")]
-    swings = [F.col("min_kw") - quiet, F.col("max_kw") - quiet, "spread_kw", "reactive_kw"]
-    calendar = [HOUR, is_weekend(DAY).cast("double"), winter(DAY)]
-    return array_to_vector(F.array(*levels, *swings, *calendar))
+    levels = ("mean_kw", "mean_kw - quiet_kw", "min_kw - quiet_kw", "max_kw - quiet_kw")
+    segments = [_clipped(level, *ends) for level in levels for ends in pairwise(_KNOTS)]
+    home_size = [_clipped(level, _KNOTS[0], _KNOTS[-1]) for level in ("quiet_kw", "day_kw")]
+    step = _clipped("mean_kw - quiet_kw", 0, _HEATER_KW)
+    contexts = [*daily_waves(HOUR), weekend(DAY), winter(DAY), *home_size]
+    others = [_clipped(name, 0, 1) for name in ("spread_kw", "reactive_kw")]
+    return array_to_vector(F.array(*segments, *(step * context for context in contexts), *others))
+
+
+def _clipped(expression: str, lowest: float, highest: float) -> Column:
+    """Clipping also keeps spikes and faulty readings from pulling the fit."""
+    return F.expr(f"least(greatest({expression}, {lowest}D), {highest}D)")

@@ -36,7 +36,8 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    joined = links.join(lowest, "root", "left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from meterlab.runtime import materialize
 from meterlab.schema import DAY, DISTRICT, HOUR, METER, MONTH, YEAR
 
 
-def energy_rollup(usage: DataFrame, meters: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+def energy_rollup(
+    usage: DataFrame, meters: DataFrame, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """Energy, cost and reporting meters by district and month, with every subtotal.
 
     Meters without a known district form the district with a null id; ``all_districts`` and

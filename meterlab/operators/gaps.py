@@ -40,7 +40,7 @@ def fill_gaps(
     merged but not filled.
     """
     columns = [column for column in blocks.columns if column != BLOCK]
-    filled = {name: f"coalesce({name}, estimate_{name}.filled_value) AS {name}" for name in measures}
+    filled = {m: f"coalesce({m}, estimate_{m}.filled_value) AS {m}" for m in measures}
     marked = _mark(blocks, measures)
     repaired = _repair(marked, columns, measures, max_gap, task_count(blocks)).selectExpr(
         *(filled.get(column, column) for column in columns),
@@ -92,7 +92,7 @@ def _mark(blocks: DataFrame, measures: Sequence[str]) -> DataFrame:
 def _repair(
     marked: DataFrame, columns: Sequence[str], measures: Sequence[str], max_gap: int, tasks: int
 ) -> DataFrame:
-    """The rows that are not sound, merged, with a struct ``estimate_<measure>`` where one is due."""
+    """The unsound rows, merged, with a struct ``estimate_<measure>`` wherever one is due."""
     values = [column for column in columns if column not in READING_KEY]
     rows = merge_repeats(
         marked.where("NOT (is_sound AND is_interior)"),
@@ -131,6 +131,7 @@ def _anchor_across_blocks(rows: DataFrame, measures: Sequence[str]) -> DataFrame
     whole series. Rows off the seam find nothing new here and keep what their block gave them.
     """
     block_length = "sum(if(ends_block, block_row, NULL))"
+    rows_in_earlier_blocks = f"{block_length} OVER ({_IN_LANE} {_EARLIER_ROWS})"
     settled = []
     for name in measures:
         settled += [
@@ -145,7 +146,7 @@ def _anchor_across_blocks(rows: DataFrame, measures: Sequence[str]) -> DataFrame
     return (
         rows.selectExpr(
             "*",
-            f"block_row + coalesce({block_length} OVER ({_IN_LANE} {_EARLIER_ROWS}), 0) AS series_row",
+            f"block_row + coalesce({rows_in_earlier_blocks}, 0) AS series_row",
             f"{block_length} OVER ({_IN_LANE} {_ALL_ROWS}) AS series_length",
         )
         .selectExpr("*", *_anchors(measures, _IN_LANE, "series_row", "far"))
@@ -157,7 +158,8 @@ def _anchors(measures: Sequence[str], window: str, row: str, prefix: str) -> lis
     """Each measure's nearest known value before and after the row, as (ts, value, row)."""
     anchors = []
     for name in measures:
-        known = f"if({name} IS NULL, NULL, struct({TS} AS ts, {name} AS value, bigint({row}) AS row))"
+        anchor = f"struct({TS} AS ts, {name} AS value, bigint({row}) AS row)"
+        known = f"if({name} IS NULL, NULL, {anchor})"
         anchors += [
             f"last({known}) IGNORE NULLS OVER ({window} {_EARLIER_ROWS}) AS {prefix}_before_{name}",
             # lead() skips nulls in linear time; first() over the following rows is quadratic.

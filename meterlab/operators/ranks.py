@@ -69,7 +69,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
     values. Nulls count for nothing, but a group of nothing else keeps a row.
     """
     distinct = F.col("value")
-    counts = rows.withColumn("value", value).groupBy(*keys, distinct).agg(F.count(distinct).alias("n"))
+    values = rows.withColumn("value", value)
+    counts = values.groupBy(*keys, distinct).agg(F.count(distinct).alias("n"))
     sums = {"group_sum": distinct * F.col("n")}
     return with_running_total(
         materialize(counts), keys, value_bucket(distinct), [distinct], F.col("n"), sums

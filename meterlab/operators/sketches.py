@@ -7,50 +7,42 @@ from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import month_label, month_start
 from meterlab.functions.energy import unmetered_wh
-from meterlab.schema import DAY, METER, MONTH, POWER, TS, UNMETERED
+from meterlab.schema import DAY, METER, MONTH, POWER, TS
 
 LOAD_PERCENTILES = (5, 10, 25, 50, 75, 90, 95)
 
-# Rank error of at most 1 / accuracy, here 0.1%.
-_QUARTILE_ACCURACY = 1000
-# KLL sketch size; rank error is about 0.15% at 99% confidence.
-_LOAD_SKETCH_SIZE = 2000
+# KLL quantile sketches of this size err by about 0.15% of the ranks at 99% confidence.
+_QUANTILE_SKETCH_SIZE = 2000
 # HyperLogLog with 2 ** 14 registers has a standard error of about 0.8%.
 _COVERAGE_SKETCH_BITS = 14
 
 
 def unmetered_quartiles(readings: DataFrame) -> DataFrame:
     """Approximate quartiles of the unmetered remainder for each meter and for the fleet."""
-    quartiles = F.percentile_approx(UNMETERED, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     return (
-        readings.select(METER, unmetered_wh().alias(UNMETERED))
-        .where(F.col(UNMETERED).isNotNull())
+        _sketch_by(readings, F.col(METER), unmetered_wh())
         .rollup(METER)
-        .agg((F.grouping(METER) == 1).alias("is_fleet"), F.count("*").alias("n"), quartiles.alias("q"))
-        .selectExpr("is_fleet", METER, "n", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75")
+        .agg((F.grouping(METER) == 1).alias("is_fleet"), *_merged())
+        .withColumns({name: _quantile(fraction) for name, fraction in quartiles.items()})
+        .select("is_fleet", METER, "n", *quartiles)
     )
 
 
 def monthly_load_sketches(readings: DataFrame) -> DataFrame:
     """One row per month: the count and a quantile sketch of the fleet's known powers."""
-    sketch = F.kll_sketch_agg_double(POWER, _LOAD_SKETCH_SIZE)
-    return (
-        readings.where(F.col(POWER).isNotNull())
-        .groupBy(month_start(TS).alias(MONTH))
-        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
-        .withColumn(MONTH, month_label(MONTH))
-    )
+    months = _sketch_by(readings, month_start(TS).alias(MONTH), F.col(POWER))
+    return months.withColumn(MONTH, month_label(MONTH))
 
 
 def load_duration(sketches: DataFrame, percentiles: Sequence[int] = LOAD_PERCENTILES) -> DataFrame:
     """Load-duration curves per month, year and overall from :func:`monthly_load_sketches` alone."""
-    merged = F.kll_merge_agg_double("sketch", _LOAD_SKETCH_SIZE)
-    levels = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percentiles]))
+    levels = _quantile([percentile / 100 for percentile in percentiles])
     points = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), levels.alias("kw"))
     return (
         sketches.withColumn("period", _periods(F.col(MONTH), F.substring(MONTH, 1, 4)))
         .groupBy("period")
-        .agg(F.sum("n").alias("n"), merged.alias("sketch"))
+        .agg(*_merged())
         .select("period", "n", F.inline(points))
         .select("period", "percentile", "n", "kw")
     )
@@ -80,6 +72,21 @@ def reporting_coverage(readings: DataFrame) -> DataFrame:
     )
 
 
+def _sketch_by(readings: DataFrame, key: Column, value: Column) -> DataFrame:
+    sketch = F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias("sketch")
+    return readings.where(value.isNotNull()).groupBy(key).agg(F.count("*").alias("n"), sketch)
+
+
+def _merged() -> list[Column]:
+    """Aggregates that combine the counts and quantile sketches of several groups."""
+    sketch = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    return [F.sum("n").alias("n"), sketch.alias("sketch")]
+
+
+def _quantile(fractions: float | list[float]) -> Column:
+    return F.kll_sketch_get_quantile_double("sketch", F.lit(fractions))
+
+
 def _periods(*labels: Column) -> Column:
     """A generator that counts a summary towards each of its periods and towards ``all``."""
     return F.explode(F.array(*labels, F.lit("all")))

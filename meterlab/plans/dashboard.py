@@ -40,6 +40,8 @@ class Dashboard:
             "selectable_dates": panels.selectable_dates(self._usage),
         }
 
-    def export(self, output: Warehouse, selection: Selection = OPENING_VIEW) -> dict[str, DataFrame]:
+    def export(
+        self, output: Warehouse, selection: Selection = OPENING_VIEW
+    ) -> dict[str, DataFrame]:
         """Write all :meth:`panels` and return the stored tables."""
         return output.write_all(self.panels(selection))

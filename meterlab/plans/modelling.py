@@ -18,8 +18,12 @@ log = logging.getLogger(__name__)
 def run_day_clustering(usage: DataFrame, output: Warehouse, k: int = 4) -> DataFrame:
     """Store the ``k`` typical day shapes as ``load_shape_centres``; return each day's cluster."""
     result = clustering.cluster_shapes(load_shapes(usage, [METER, DAY]), k)
-    centres = output.spark.range(1).select(F.posexplode(F.lit(result.centres)).alias("cluster", "shape"))
-    output.write("load_shape_centres", centres.select("cluster", F.posexplode("shape").alias(HOUR, "share")))
+    centres = (
+        output.spark.range(1)
+        .select(F.posexplode(F.lit(result.centres)).alias("cluster", "shape"))
+        .select("cluster", F.posexplode("shape").alias(HOUR, "share"))
+    )
+    output.write("load_shape_centres", centres)
     return result.assignments
 
 

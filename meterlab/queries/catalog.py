@@ -50,7 +50,7 @@ def equivalent_sql(name: str) -> str:
 
 
 def _expanded(file: Traversable) -> str:
-    """The file's text, with each ``$step`` replaced by the tables that ``shared/step.sql`` defines."""
+    """The file's text, with each ``$step`` replaced by the text of ``shared/step.sql``."""
     text = Template(file.read_text("utf-8").rstrip())
     steps = {step: _expanded(_SQL / "shared" / f"{step}.sql") for step in text.get_identifiers()}
     return text.substitute(steps)

@@ -32,7 +32,9 @@ def merged_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_of(merged(spark, data_dir))
 
 
-def clean_usage(spark: SparkSession, data_dir: str, measures: Sequence[str] = (POWER,)) -> DataFrame:
+def clean_usage(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = (POWER,)
+) -> DataFrame:
     """Usage of the clean readings."""
     return usage_of(clean(spark, data_dir, measures))
 

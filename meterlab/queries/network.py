@@ -66,7 +66,7 @@ def approx_unmetered_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_load_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's load-duration curves per month, year and overall, from stored monthly sketches."""
+    """The fleet's load-duration curves per month, year and overall, from monthly sketches."""
     output = Warehouse.scratch(spark, "load-duration")
     return analysis.analyse_load_duration(read_readings(spark, data_dir), output)
 

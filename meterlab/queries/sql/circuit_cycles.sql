@@ -13,7 +13,8 @@ steps AS (
     WINDOW series AS (PARTITION BY meter_id, circuit ORDER BY reading_ts)
 ),
 numbered AS (
-    SELECT *, sum((NOT continues)::INT) OVER (PARTITION BY meter_id, circuit ORDER BY reading_ts) AS n
+    SELECT *,
+           sum((NOT continues)::INT) OVER (PARTITION BY meter_id, circuit ORDER BY reading_ts) AS n
     FROM steps
 )
 SELECT meter_id, circuit, min(reading_ts) AS start_ts, max(reading_ts) AS end_ts,

@@ -23,7 +23,8 @@ months AS (
 ),
 circuits AS (
     FROM (
-        SELECT meter_id, sum(sub_metering_1) / 1000 AS kitchen, sum(sub_metering_2) / 1000 AS laundry,
+        SELECT meter_id,
+               sum(sub_metering_1) / 1000 AS kitchen, sum(sub_metering_2) / 1000 AS laundry,
                sum(sub_metering_3) / 1000 AS water_heater_ac, sum(unmetered_wh) / 1000 AS unmetered
         FROM clean
         GROUP BY meter_id

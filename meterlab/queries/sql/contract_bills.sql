@@ -5,7 +5,8 @@ contracts AS (
 ),
 priced AS (
     SELECT clean.meter_id, month, energy,
-           if(hour_of_day >= peak_start AND hour_of_day < peak_end, peak_rate, off_peak_rate) AS rate
+           if(hour_of_day >= peak_start AND hour_of_day < peak_end, peak_rate, off_peak_rate)
+               AS rate
     FROM clean
     ASOF LEFT JOIN contracts ON clean.meter_id = contracts.meter_id AND day >= valid_from
     LEFT JOIN tariffs USING (tariff_id)

@@ -10,7 +10,8 @@ marked AS (
 SELECT district_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts,
        count(DISTINCT meter_id) AS n_meters, count(*) AS n_outages
 FROM (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY district_id ORDER BY start_ts, meter_id) AS incident
+    SELECT *,
+           sum(opens::INT) OVER (PARTITION BY district_id ORDER BY start_ts, meter_id) AS incident
     FROM marked
 )
 GROUP BY district_id, incident

@@ -1,7 +1,8 @@
 WITH $powers,
 homes AS (
     SELECT meter_id, year(reading_ts)::INT AS year,
-           coalesce(nullif(lower(trim(dwelling, ' ')), ''), 'unknown') AS dwelling, avg(kw) AS avg_kw
+           coalesce(nullif(lower(trim(dwelling, ' ')), ''), 'unknown') AS dwelling,
+           avg(kw) AS avg_kw
     FROM powers LEFT JOIN meters USING (meter_id)
     GROUP BY ALL
 )

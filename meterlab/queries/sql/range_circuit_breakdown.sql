@@ -12,5 +12,6 @@ circuits AS (
 )
 SELECT request_id, meter_id, circuit, kwh,
        if(round(all_kwh, 9) <> 0, round_even(round(1e3 * kwh / all_kwh, 8), 0) / 10, NULL) AS pct,
-       (row_number() OVER (PARTITION BY request_id ORDER BY round(kwh, 9), circuit))::INT AS position
+       (row_number() OVER (PARTITION BY request_id ORDER BY round(kwh, 9), circuit))::INT
+           AS position
 FROM circuits

@@ -6,7 +6,10 @@ resolved AS (
                 THEN trim(month_arg, ' ') END AS month
     FROM report_requests
     LEFT JOIN (
-        SELECT meter_id, max(month) AS latest FROM summaries WHERE n_power >= 36000 GROUP BY meter_id
+        SELECT meter_id, max(month) AS latest
+        FROM summaries
+        WHERE n_power >= 36000
+        GROUP BY meter_id
     ) USING (meter_id)
 )
 SELECT report_id, meter_id,

@@ -2,7 +2,8 @@
 selected AS (
     SELECT request_id, clean.*, hour_of_day >= peak_start AND hour_of_day < peak_end AS in_peak
     FROM requests JOIN clean USING (meter_id)
-    WHERE if(start_date IS NULL OR end_date IS NULL, year = 2008, day BETWEEN start_date AND end_date)
+    WHERE CASE WHEN start_date IS NULL OR end_date IS NULL THEN year = 2008
+               ELSE day BETWEEN start_date AND end_date END
 ),
 selected_days AS (
     SELECT request_id, meter_id, day, coalesce(sum(energy), 0) AS kwh

@@ -7,8 +7,10 @@ homes AS (
     HAVING round(savings_eur, 9) > 0
 )
 SELECT district_id,
-       (row_number() OVER (district ORDER BY round(savings_eur, 9) DESC, meter_id))::INT AS position,
-       meter_id, savings_eur, 100 * savings_eur / sum(savings_eur) OVER district AS district_share_pct
+       (row_number() OVER (district ORDER BY round(savings_eur, 9) DESC, meter_id))::INT
+           AS position,
+       meter_id, savings_eur,
+       100 * savings_eur / sum(savings_eur) OVER district AS district_share_pct
 FROM homes
 WINDOW district AS (PARTITION BY district_id)
 QUALIFY position <= 10

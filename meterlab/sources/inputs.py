@@ -1,7 +1,6 @@
 """Readers for the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlab.schema import MEASURES, METER, RAW_TABLE, TABLE_SCHEMAS, TS
 

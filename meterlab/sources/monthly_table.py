@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlab.functions.calendar import month_label, month_start
-from meterlab.schema import MONTH, READING_KEY, TS
+from meterlab.operators.joins import lookup
+from meterlab.runtime import BYTES_PER_TASK, estimated_bytes
+from meterlab.schema import DAY, METER, MONTH, READING_KEY, TS
 from meterlab.sources import storage
 
 VERSION = "version"
@@ -76,6 +78,11 @@ class MonthlyTable:
         # The limit tells the optimizer that there are no rows, which spares later joins.
         return (rows if folders else rows.limit(0)).drop(VERSION)
 
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """The current rows of the meters and days in a stored frame of :func:`meter_days`."""
+        rows = self.read(months_in(days, DAY)).withColumn(DAY, F.to_date(self.time_column))
+        return lookup(rows, days, [METER, DAY], "semi").select(self.snapshot().schema.names)
+
     def create(self, schema: str) -> None:
         """Make an empty table with the columns of a DDL string, unless there is one already."""
         if not self.exists():
@@ -83,8 +90,7 @@ class MonthlyTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``, in place of all earlier versions."""
-        writer = self._arranged(rows).withColumn(VERSION, F.lit(0)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").partitionBy(VERSION, MONTH).parquet(self.path)
+        self._write(rows.withColumn(VERSION, F.lit(0)), self.path, [VERSION, MONTH])
         self._commit(Snapshot(0, rows.schema, {month: [0] for month in self._written_months(0)}))
 
     def append(self, rows: DataFrame) -> None:
@@ -95,10 +101,7 @@ class MonthlyTable:
         """Commit a version that drops the present rows of ``months`` and adds ``rows``."""
         current = self.snapshot()
         version = current.version + 1
-        writer = self._arranged(rows.select(current.schema.names)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(
-            f"{self.path}/{VERSION}={version}"
-        )
+        self._write(rows.select(current.schema.names), f"{self.path}/{VERSION}={version}", [MONTH])
         holders = {month: held for month, held in current.months.items() if month not in months}
         for month in self._written_months(version):
             holders[month] = [*holders.get(month, []), version]
@@ -107,7 +110,8 @@ class MonthlyTable:
     def upsert(self, rows: DataFrame) -> None:
         """Commit a version in which the stored frame ``rows`` replaces rows with the same key."""
         months = months_in(rows, self.time_column)
-        self.replace_months(months, self.read(months).join(rows, list(self.key), "anti").unionByName(rows))
+        untouched = self.read(months).join(rows, list(self.key), "anti")
+        self.replace_months(months, untouched.unionByName(rows))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer reads, for a retention policy to remove."""
@@ -119,10 +123,21 @@ class MonthlyTable:
             if version not in current.months.get(month, [])
         ]
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small month one file and splits a large one over many tasks."""
-        by_month = rows.withColumn(MONTH, month_label(self.time_column)).hint("rebalance", MONTH)
-        return by_month.sortWithinPartitions(MONTH, *self.key)
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        """Write a small change as one file per month, and deal a large one out by day.
+
+        Rebalancing splits further whatever is still too large for one task.
+        """
+        is_small = estimated_bytes(rows) <= BYTES_PER_TASK
+        arranged = (
+            rows.withColumn(MONTH, month_label(self.time_column))
+            .withColumn("lot", F.col(MONTH) if is_small else F.to_date(self.time_column))
+            .hint("rebalance", "lot")
+            .drop("lot")
+            .sortWithinPartitions(*partition_by, *self.key)
+        )
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(folder)
 
     def _folder(self, version: int, month: str) -> str:
         return f"{self.path}/{VERSION}={version}/{MONTH}={month}"
@@ -140,7 +155,13 @@ class MonthlyTable:
             "schema": snapshot.schema.jsonValue(),
             "months": snapshot.months,
         }
-        storage.create_json(self.spark, f"{self.path}/_versions/{snapshot.version:010}.json", record)
+        name = f"{snapshot.version:010}.json"
+        storage.create_json(self.spark, f"{self.path}/_versions/{name}", record)
+
+
+def meter_days(readings: DataFrame) -> DataFrame:
+    """The distinct pairs of meter and day among some readings."""
+    return readings.select(METER, F.to_date(TS).alias(DAY)).distinct()
 
 
 def months_in(rows: DataFrame, time_column: str = TS) -> list[str]:

@@ -57,9 +57,9 @@ def number_lines(located: DataFrame) -> DataFrame:
 
     Lines are counted inside each split as it is read; only the splits' counts meet per file.
     """
-    lines = materialize(
-        located.withColumns({FILE: F.xxhash64(FILE_NAME), "serial": F.monotonically_increasing_id()})
-    )
+    # Stored at once, so that a line keeps its serial number even if an executor is lost.
+    serial = F.monotonically_increasing_id()
+    lines = materialize(located.withColumns({FILE: F.xxhash64(FILE_NAME), "serial": serial}))
     in_file = rows_so_far(Window.partitionBy(FILE).orderBy("split_start"))
     splits = materialize(
         lines.groupBy(FILE, FILE_NAME, "split_start")
@@ -181,7 +181,7 @@ def _trim(text: Column) -> Column:
 
 
 def _timestamp() -> Column:
-    """Well-formed fields are rewritten as ISO text and all others blanked; the cast checks the day."""
+    """Well-formed fields become ISO text and all others blank; the cast then checks the day."""
     moment = F.concat_ws(SEPARATOR, "date", "time")
     iso = F.regexp_replace(moment, rf"(?s)\A(?:{_DATE}{SEPARATOR}{_TIME}|.*)\z", "$3-$2-$1 $4")
     return iso.try_cast("timestamp_ntz")

@@ -97,8 +97,8 @@ class Warehouse:
     def finished(self, job: str) -> set[str]:
         """The steps that earlier runs of a restartable job have finished."""
         folder = self.path(f"_progress/{job}")
-        notes = storage.list_names(self.spark, folder)
-        return {step for note in notes for step in storage.read_json(self.spark, f"{folder}/{note}")}
+        notes = [f"{folder}/{name}" for name in storage.list_names(self.spark, folder)]
+        return {step for note in notes for step in storage.read_json(self.spark, note)}
 
     def mark_finished(self, job: str, steps: Iterable[str]) -> None:
         """Record steps whose output is complete, so that a restart skips them."""
@@ -123,7 +123,7 @@ def _register_external(table: MonthlyTable, name: str) -> None:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; it is left as it is.")
         spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in snapshot.schema)
+    columns = snapshot.schema.toNullable().toDDL()
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet "
         f"PARTITIONED BY ({VERSION} int, {MONTH} string) LOCATION {{path}}",

@@ -44,7 +44,7 @@ def replay_in_time_order(readings: DataFrame, job: StreamJob, batches: int) -> N
     landing = storage.scratch_folder(spark, "replay")
     feed = parquet_feed(spark, landing, readings.schema)
     first, last = readings.agg(F.min(TS), F.max(TS)).first()
-    cuts = [] if first is None else [first + (last - first) * n / batches for n in range(1, batches)]
+    cuts = [first + (last - first) * n / batches for n in range(1, batches)] if first else []
     for after, up_to in pairwise([None, *cuts, None]):
         period = readings if after is None else readings.where(F.col(TS) > wall_clock(after))
         period = period if up_to is None else period.where(F.col(TS) <= wall_clock(up_to))

@@ -95,7 +95,7 @@ class GapFilling(TailJob):
             self.table.append(filled.where(~F.col("is_released") & ~F.col(IS_PROVISIONAL)))
 
     def read(self) -> DataFrame:
-        """The released readings and, as if the feed ended now, the waiting ones at the last power."""
+        """The released readings, and the waiting ones filled as if the feed ended now."""
         waiting = self.tail(self.table.snapshot().version).where(IS_PROVISIONAL)
         return self.table.read().unionByName(waiting.drop(IS_PROVISIONAL))
 
@@ -108,7 +108,9 @@ class OutageAlerts(TailJob):
     """
 
     name = "outage_alerts"
-    schema = f"{METER} bigint, start_ts timestamp_ntz, alert_ts timestamp_ntz, cleared_ts timestamp_ntz"
+    schema = (
+        f"{METER} bigint, start_ts timestamp_ntz, alert_ts timestamp_ntz, cleared_ts timestamp_ntz"
+    )
     key = (METER, "start_ts")
     time_column = "start_ts"
     tail_schema = _POWER_SCHEMA

@@ -7,12 +7,20 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meterlab.runtime import default_settings
 from meterlab.schema import READING_KEY, TS
 from meterlab.sources.monthly_table import MonthlyTable
 from meterlab.sources.warehouse import Warehouse
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB lets state outgrow the heap. Saving only its changes, and not counting its rows, keeps
+# the cost of a batch in proportion to the batch.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -33,21 +41,13 @@ class StreamJob(ABC):
         """The result so far."""
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start the job, or resume it where it stopped. ``trigger`` is passed on to Spark.
-
-        Unless the session chooses otherwise, state goes to RocksDB, where it can outgrow the heap.
-        """
+        """Start the job, or resume it where it stopped. ``trigger`` is passed on to Spark."""
         checkpoint = self.warehouse.path(f"_checkpoints/{self.name}")
         writer = self.writer(feed).option("checkpointLocation", checkpoint)
         if trigger:
             writer = writer.trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
+        with default_settings(self.spark, _STATE_STORE_DEFAULTS):
             return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -80,7 +80,8 @@ class TableStreamJob(StreamJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         self.table.create(self.schema)
-        return self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.prepare(feed).writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Commit one micro-batch, unless the table already has it."""

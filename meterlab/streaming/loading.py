@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from meterlab.plans.corrections import CURRENT_SCHEMA, CURRENT_TABLE, CurrentReadings
 from meterlab.plans.ingest import screen_files
-from meterlab.runtime import cached
+from meterlab.runtime import cached, materialize
 from meterlab.schema import RAW_TABLE, TABLE_SCHEMAS
 from meterlab.sources import text_files
-from meterlab.sources.monthly_table import months_in
+from meterlab.sources.monthly_table import meter_days
 from meterlab.streaming.jobs import TableStreamJob
 
 
@@ -25,7 +25,7 @@ class FileIngest(TableStreamJob):
         lines = batch if "line_no" in batch.columns else text_files.number_lines(batch)
         with cached(text_files.check_lines(lines)) as checked:
             readings = screen_files(checked, self.warehouse, version)
-            stored = self.table.read(months_in(readings))
+            stored = self.table.read_days(materialize(meter_days(readings)))
             self.table.append(readings.distinct().subtract(stored))
 
 

@@ -12,11 +12,11 @@ from meterlab.functions.tariffs import STANDARD_TARIFF, Tariff
 from meterlab.operators.intervals import CHAIN, chain_spans
 from meterlab.operators.joins import districts_of, lookup
 from meterlab.operators.quality import broken_rules
-from meterlab.operators.series import choose_layout, merged_series
+from meterlab.operators.series import merged_series
 from meterlab.operators.usage import bill, kwh, usage_of
 from meterlab.runtime import cached, materialize
 from meterlab.schema import DAY, DISTRICT, METER, POWER, READING_KEY, TS, VOLTAGE
-from meterlab.sources.monthly_table import months_in
+from meterlab.sources.monthly_table import meter_days
 from meterlab.sources.warehouse import Warehouse
 from meterlab.streaming.jobs import StreamJob, TableStreamJob
 
@@ -143,11 +143,9 @@ class DailyCost(TableStreamJob):
         if self.powers.snapshot().version < version:
             self.powers.append(batch)
 
-        touched = materialize(batch.select(METER, F.to_date(TS).alias(DAY)).distinct())
-        logged = self.powers.read(months_in(touched, DAY))
-        readings = lookup(logged.withColumn(DAY, F.to_date(TS)), touched, self.key, "semi")
+        readings = self.powers.read_days(materialize(meter_days(batch)))
         days = (
-            usage_of(merged_series(readings, [POWER], choose_layout(logged)))
+            usage_of(merged_series(readings, [POWER]))
             .groupBy(*self.key)
             .agg(
                 F.sum("n_rows").alias("n_readings"),

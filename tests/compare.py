@@ -29,7 +29,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         wrong = np.flatnonzero(~_agree(actual[name], expected[name]))
         assert not wrong.size, (
             f"{name} differs in {wrong.size} rows, first in\n"
-            f"{actual.take(wrong[:2]).to_pylist()}, expected\n{expected.take(wrong[:2]).to_pylist()}"
+            f"{actual.take(wrong[:2]).to_pylist()}, expected\n"
+            f"{expected.take(wrong[:2]).to_pylist()}"
         )
 
 

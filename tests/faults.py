@@ -17,6 +17,7 @@ def stopped_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         return original(*arguments, **keywords)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, failing)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -48,10 +48,15 @@ def random_updates(seed: int, readings: list[dict], n: int) -> list[dict]:
     ids = iter(rng.sample(range(10 * n), 3 * n))
     updates = []
     for target in rng.sample(readings, n):
-        moment = target[TS] + rng.choice([timedelta(0)] * 3 + [timedelta(seconds=7), timedelta(days=45)])
+        shift = rng.choice([timedelta(0)] * 3 + [timedelta(seconds=7), timedelta(days=45)])
+        moment = target[TS] + shift
         for _ in range(rng.choice([1, 1, 2, 3])):
             delay = timedelta(seconds=rng.choice([-5, 0, 900, 900.5, 3e6]))
-            header = {"update_id": next(ids), "received_ts": moment + delay, "withdrawn": rng.random() < 0.3}
+            header = {
+                "update_id": next(ids),
+                "received_ts": moment + delay,
+                "withdrawn": rng.random() < 0.3,
+            }
             values = dict.fromkeys(MEASURES) if rng.random() < 0.3 else _measures(rng)
             updates.append({METER: target[METER], TS: moment, **header, **values})
     return updates + rng.sample(updates, n // 5)
@@ -60,11 +65,13 @@ def random_updates(seed: int, readings: list[dict], n: int) -> list[dict]:
 def write_odd_fleet(folder: Path, seed: int = 1) -> None:
     """Write all eight input tables."""
     rng = random.Random(seed)
-    readings = random_readings(seed) + [row for meter in (21, 22, 23) for row in _hourly(rng, meter)]
+    readings = random_readings(seed)
+    readings += [row for meter in (21, 22, 23) for row in _hourly(rng, meter)]
     meters = sorted({row[METER] for row in readings}) + [999]
     dates = [None, date(1999, 1, 1), date(2008, 1, 1), date(2008, 3, 1), date(2031, 7, 9)]
     dates += [at(start).date() for start in _STRETCH_STARTS]
-    months = [None, "2008-03", " 2008-03 ", "2007-12", "1999-01", "2008-13", "", "2008-03\n", "２００８-03"]
+    months = [None, "2008-03", " 2008-03 ", "2007-12", "1999-01"]
+    months += ["2008-13", "", "2008-03\n", "２００８-03"]
     tables = {
         RAW_TABLE: readings,
         "reading_updates": random_updates(seed, readings, 40),
@@ -84,7 +91,8 @@ def write_odd_fleet(folder: Path, seed: int = 1) -> None:
             for switch_id in rng.sample(range(500), 60)
         ],
         "dashboard_requests": [
-            (n, rng.choice(meters), *rng.choices(dates, k=2), 0.3, n % 2 / 10, *rng.choices(range(24), k=2))
+            (n, rng.choice(meters), *rng.choices(dates, k=2))
+            + (0.3, n % 2 / 10, *rng.choices(range(24), k=2))
             for n in range(150)
         ],
         "report_requests": [(n, rng.choice(meters), rng.choice(months)) for n in range(60)],
@@ -96,8 +104,10 @@ def write_odd_fleet(folder: Path, seed: int = 1) -> None:
 def _measures(rng: random.Random) -> dict:
     values = {name: round(rng.uniform(0, 9), 3) for name in MEASURES}
     values[POWER] = rng.choice([round(rng.uniform(-0.2, 5), 3)] * 3 + [0.03, 1.2])
-    values[VOLTAGE] = rng.choice([199.9, 185.0, 200.0, 260.0, 260.1] + [round(rng.uniform(225, 245), 2)] * 5)
-    return values | {name: float(rng.choice([-1, 0, 0, 4] + [5, 17, 18] * 4)) for name in SUB_METERS}
+    usual_voltage = round(rng.uniform(225, 245), 2)
+    values[VOLTAGE] = rng.choice([199.9, 185.0, 200.0, 260.0, 260.1] + [usual_voltage] * 5)
+    watt_hours = [-1.0, 0.0, 0.0, 4.0] + [5.0, 17.0, 18.0] * 4
+    return values | {name: rng.choice(watt_hours) for name in SUB_METERS}
 
 
 def _timestamps(rng: random.Random) -> list[datetime]:
@@ -116,7 +126,8 @@ def _series(rng: random.Random, meter: int) -> list[dict]:
     for _ in range(len(rows) // 15):
         length = rng.choice([1, 1, 2, 3, 7, 14, 15, 16, 17, 40])
         first = rng.choice([0, len(rows) - length, *rng.choices(range(len(rows)), k=8)])
-        lost = rng.choice([MEASURES, [POWER], rng.sample(MEASURES[1:], 2), rng.sample(MEASURES[1:], 3)])
+        others = MEASURES[1:]
+        lost = rng.choice([MEASURES, [POWER], rng.sample(others, 2), rng.sample(others, 3)])
         for row in rows[max(first, 0) : first + length]:
             row.update(dict.fromkeys(lost))
     variants = [lambda: {}, lambda: dict.fromkeys(MEASURES), lambda: _measures(rng) | {POWER: None}]
@@ -137,15 +148,19 @@ def _hourly(rng: random.Random, meter: int) -> list[dict]:
 
 def _files(rng: random.Random) -> list[tuple]:
     """Good files in several dialects, one of them sent twice, and deliberately corrupted ones."""
-    corruptions = ["31/2/2008;10:00:00;1;1;1;1;1;1;1", "1/2/2008;10:00:00;1,5;1;1;1;1;1;1", "¤~#", HEADER]
+    corruptions = ["31/2/2008;10:00:00;1;1;1;1;1;1;1", "1/2/2008;10:00:00;1,5;1;1;1;1;1;1"]
+    corruptions += ["¤~#", HEADER]
     files = []
     for meter in range(1, 9):
         names = rng.sample(HEADER.split(";"), 9)
         lines = ["\N{BYTE ORDER MARK}" + ";".join(names).upper() + "\r"]
         for row in _series(rng, meter):
-            fields = {name: rng.choice(["?", "NaN", ""]) if v is None else f" {v}" for name, v in row.items()}
-            moment = row[TS]
-            fields |= {"date": f"{moment.day}/{moment:%m/%Y}", "time": f"{moment:%H:%M}:{moment.second}"}
+            fields = {
+                name: rng.choice(["?", "NaN", ""]) if value is None else f" {value}"
+                for name, value in row.items()
+            }
+            fields["date"] = f"{row[TS].day}/{row[TS]:%m/%Y}"
+            fields["time"] = f"{row[TS]:%H:%M}:{row[TS].second}"
             lines.append(";".join(fields[name.lower()] for name in names))
         half = len(lines) // 2
         files += [(meter, lines[:half] + [" \r"]), (meter, lines[:1] + lines[half:])]

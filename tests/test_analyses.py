@@ -19,7 +19,8 @@ PEAK, NIGHT = 12, 2
 
 def hour(day, kwh, hour_of_day=PEAK, meter=1, n=1, laundry_kwh=0, heater_kwh=0):
     power = (0, None) if kwh is None else (n, kwh * 60)
-    return meter, date.fromisoformat(day), hour_of_day, n, *power, laundry_kwh * 1e3, heater_kwh * 1e3
+    circuits = (laundry_kwh * 1e3, heater_kwh * 1e3)
+    return meter, date.fromisoformat(day), hour_of_day, n, *power, *circuits
 
 
 @pytest.fixture
@@ -76,7 +77,8 @@ def test_a_month_is_complete_from_36000_readings_on_any_dates(usage):
         hour("2008-04-05", 1, meter=2),
     )
     months = tuples(reports.month_completeness(rows.where("meter_id = 1")))
-    assert [row[-2:] for row in months] == [(True, False), (False, False), (True, True), (False, False)]
+    assert [is_complete for *_, is_complete, _ in months] == [True, False, True, False]
+    assert [is_latest for *_, is_latest in months] == [False, False, True, False]
     assert tuples(reports.latest_complete_month(rows)) == [(1, 25, "2008-03"), (2, 25, None)]
 
 
@@ -102,11 +104,14 @@ def test_the_report_adds_up_rounded_days_and_counts_empty_ones(usage):
 
 
 def test_a_month_without_known_power_has_no_energy_rather_than_zero(usage):
-    assert tuples(profiles.monthly_energy(usage(hour("2008-03-01", None)))) == [(1, "2008-03", None)]
+    months = profiles.monthly_energy(usage(hour("2008-03-01", None)))
+    assert tuples(months) == [(1, "2008-03", None)]
 
 
 def test_a_range_includes_its_last_day_and_keeps_meters_that_it_misses(usage):
-    rows = usage(hour("2008-03-02", 3, 23), hour("2008-03-03", 9, 0), hour("2009-01-01", 1, meter=2))
+    rows = usage(
+        hour("2008-03-02", 3, 23), hour("2008-03-03", 9, 0), hour("2009-01-01", 1, meter=2)
+    )
     march = FleetRange(date(2008, 3, 1), date(2008, 3, 2))
     assert tuples(panels.kpis(rows, march)) == [
         (1, 1, 3, 0, 3, 0.36, date(2008, 3, 2), 3, 0),
@@ -115,13 +120,15 @@ def test_a_range_includes_its_last_day_and_keeps_meters_that_it_misses(usage):
 
 
 def test_an_empty_day_is_the_peak_day_of_a_home_that_only_exports(usage):
-    rows = usage(*(hour(day, -1) for day in ("2007-12-20", "2008-03-01", "2008-03-02", "2008-03-09")))
-    assert tuples(panels.kpis(rows, FleetRange()), "peak_day", "peak_day_kwh") == [(date(2008, 3, 3), 0)]
+    days = ("2007-12-20", "2008-03-01", "2008-03-02", "2008-03-09")
+    kpis = panels.kpis(usage(*(hour(day, -1) for day in days)), FleetRange())
+    assert tuples(kpis, "peak_day", "peak_day_kwh") == [(date(2008, 3, 3), 0)]
 
 
 def test_shifted_load_fills_the_emptiest_night_hours_to_one_level(spark):
     night = {22: 9.0, 23: 2.0, 0: 1.0, 1: 1.0, 2: 1.0, 3: 1.0, 4: 2.0, 5: 9.0}
     rows = [(1, hour_of_day, night.get(hour_of_day, 5.0), 1.25) for hour_of_day in range(24)]
-    curves = frame(spark, "district_id bigint, hour_of_day int, home_kw double, circuit_kw double", rows)
+    schema = "district_id bigint, hour_of_day int, home_kw double, circuit_kw double"
+    curves = frame(spark, schema, rows)
     after = [kw for _, kw in tuples(shifting.shifted_load_curve(curves), "hour_of_day", "after_kw")]
     assert after == pytest.approx([3] * 5 + [9] + [4.375] * 16 + [9, 3])

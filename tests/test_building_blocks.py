@@ -84,14 +84,15 @@ def test_spans_chain_across_days(spark, tolerance):
             reach = max(reach, end)
             expected.append((key, start, end, chain))
     rows = frame(spark, "key int, start_ts timestamp_ntz, end_ts timestamp_ntz", spans)
-    assert tuples(chain_spans(rows, "key", tolerance), "key", "start_ts", "end_ts", CHAIN) == expected
+    chained = chain_spans(rows, "key", tolerance)
+    assert tuples(chained, "key", "start_ts", "end_ts", CHAIN) == expected
 
 
 def test_quartiles_are_exact_for_ties_signs_and_magnitudes(spark):
     rng = random.Random(3)
     groups = {
         1: [1, 2, 3, 10],
-        2: [rng.choice([0.0, -0.0, 5.0, rng.gauss(0, 1), rng.gauss(0, 1e-200)]) for _ in range(500)],
+        2: [rng.choice([0.0, -0.0, 5, rng.gauss(0, 1), rng.gauss(0, 1e-200)]) for _ in range(500)],
         3: [1e6 + rng.random() for _ in range(101)],
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
@@ -108,7 +109,7 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     nodes = random.Random(4).sample(range(-500, 500), 130)
     chain, star, cycle = nodes[:80], nodes[80:120], nodes[120:]
     links = [*pairwise(chain), *((star[0], node) for node in star), *pairwise([*cycle, cycle[0]])]
-    expected = [(node, min(part)) for part in (chain, star, cycle) for node in part if node > min(part)]
+    expected = [(node, min(part)) for part in (chain, star, cycle) for node in sorted(part)[1:]]
     found = connected_components(frame(spark, "node bigint, root bigint", links * 2))
     assert tuples(found) == sorted(expected)
 
@@ -118,12 +119,14 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, configure, h
     facts = frame(spark, "key int, n int", [(min(n % 9, 3), n) for n in range(200)])
     table = frame(spark, "key int, name string", [(1, "one"), (3, "hot"), (7, "unused")])
     configure(MAX_BROADCAST_ROWS_SETTING, 2)
-    assert_same_rows(lookup(facts, table, ["key"], how, spread_by="n"), facts.join(table, "key", how))
+    salted = lookup(facts, table, ["key"], how, spread_by="n")
+    assert_same_rows(salted, facts.join(table, "key", how))
 
 
 def test_the_calendar_is_filled_only_between_a_keys_own_periods(spark):
     rows = [(1, date(2007, 11, 1), 5), (1, date(2008, 2, 1), 7), (2, date(2008, 1, 1), 9)]
-    filled = fill_calendar(frame(spark, "key int, month date, n int", rows), ["key"], "month", "month")
+    totals = frame(spark, "key int, month date, n int", rows)
+    filled = fill_calendar(totals, ["key"], "month", "month")
     assert [n for *_, n in tuples(filled)] == [5, 0, 0, 7, 9]
 
 
@@ -133,7 +136,8 @@ def test_calendar_tiles_cover_every_day_of_a_range_exactly_once(spark):
     edges = [day for day in days if day.day == 1 or (day + timedelta(days=1)).day == 1]
     ranges = [tuple(rng.choices(rng.choice([days, edges]), k=2)) for _ in range(150)]
     requests = [(n, 1, start, end, 0.2, 0.1, 6, 22) for n, (start, end) in enumerate(ranges)]
-    daily = frame(spark, f"{METER} bigint, day date, n bigint", [(1, d, d.toordinal()) for d in days])
-    totals = RequestRanges(frame(spark, "dashboard_requests", requests)).combine(daily, {"n": F.sum})
-    expected = [sum(d.toordinal() for d in days if start <= d <= end) or None for start, end in ranges]
+    daily = frame(spark, f"{METER} bigint, day date, n int", [(1, d, d.toordinal()) for d in days])
+    selection = RequestRanges(frame(spark, "dashboard_requests", requests))
+    totals = selection.combine(daily, {"n": F.sum})
+    expected = [sum(range(start.toordinal(), end.toordinal() + 1)) or None for start, end in ranges]
     assert tuples(totals, "request_id", "n") == list(enumerate(expected))

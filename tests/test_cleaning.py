@@ -7,7 +7,18 @@ import pytest
 from meterlab.functions.calendar import Period
 from meterlab.operators.cleaning import clean_period, clean_readings
 from meterlab.operators.series import MAX_BLOCK_ROWS_SETTING, Layout, choose_layout
-from meterlab.schema import MEASURES, METER, POWER, RAW_TABLE, READING_KEY, TS, VOLTAGE
+from meterlab.schema import (
+    KITCHEN,
+    LAUNDRY,
+    MEASURES,
+    METER,
+    POWER,
+    RAW_TABLE,
+    READING_KEY,
+    TS,
+    VOLTAGE,
+    WATER_HEATER,
+)
 from tests.builders import arrow_table, readings, series, tuples
 from tests.compare import assert_same_rows
 from tests.odd_fleet import random_readings
@@ -45,12 +56,13 @@ def clean_row_by_row(rows, measures=MEASURES, max_gap=15):
         for index, moment in enumerate(times):
             gap_start = max((i for i in known[POWER] if i <= index), default=-1)
             gap_end = min((i for i in known[POWER] if i >= index), default=len(times))
+            gap_size = gap_end - gap_start - 1
             cleaned = {METER: meter, TS: moment}
             for name, values in known.items():
                 cleaned[name] = values.get(index)
                 before = max((i for i in values if index - max_gap <= i < index), default=None)
                 after = min((i for i in values if i > index), default=None)
-                if index not in values and before is not None and 0 < gap_end - gap_start - 1 <= max_gap:
+                if 0 < gap_size <= max_gap and index not in values and before is not None:
                     cleaned[name] = values[before]
                     if after is not None:
                         progress = (moment - times[before]) / (times[after] - times[before])
@@ -58,7 +70,9 @@ def clean_row_by_row(rows, measures=MEASURES, max_gap=15):
             yield cleaned
 
 
-@pytest.fixture(scope="module", params=["2008-03-03 12:00", "2008-03-31 23:58"], ids=["noon", "midnight"])
+@pytest.fixture(
+    scope="module", params=["2008-03-03 12:00", "2008-03-31 23:58"], ids=["noon", "midnight"]
+)
 def filled_powers(request, spark):
     rows = [
         row
@@ -66,7 +80,8 @@ def filled_powers(request, spark):
         for row in series(powers, request.param, meter, minutes)
     ]
     filled = defaultdict(list)
-    for meter, _ts, power in tuples(clean_readings(readings(spark, rows), [POWER]), METER, TS, POWER):
+    cleaned = clean_readings(readings(spark, rows), [POWER])
+    for meter, _ts, power in tuples(cleaned, METER, TS, POWER):
         filled[list(POWER_CASES)[meter]].append(power)
     return filled
 
@@ -88,7 +103,7 @@ def test_other_measures_are_filled_only_in_power_gaps_and_soon_after_being_known
 
 
 def test_repeats_merge_measure_by_measure_and_energy_follows(spark):
-    circuits = {"sub_metering_1": [1, _, 0], "sub_metering_2": [_, 2, 1], "sub_metering_3": [17, _, _]}
+    circuits = {KITCHEN: [1, _, 0], LAUNDRY: [_, 2, 1], WATER_HEATER: [17, _, _]}
     rows = series([1.2, _, 1.8], minutes=[0, 0, 0], **circuits)
     columns = (POWER, "total_wh", "submeter_sum_wh", "unmetered_wh", "was_filled")
     assert tuples(clean_readings(readings(spark, rows)), *columns) == [(1.8, 30, 20, 10, False)]
@@ -112,7 +127,9 @@ def test_any_layout_agrees_with_cleaning_row_by_row(spark, seed, layout, measure
     assert_same_rows(cleaned.select(columns), expected.select(columns))
 
 
-@pytest.mark.parametrize("period", [Period.year(2008), Period.month("2008-03"), Period.month("2007-12")])
+@pytest.mark.parametrize(
+    "period", [Period.year(2008), Period.month("2008-03"), Period.month("2007-12")]
+)
 def test_cleaning_one_period_sees_as_far_outside_it_as_it_must(spark, period):
     rows = random_readings(seed=16, meters=25)
     expected = [row for row in clean_row_by_row(rows) if period.start <= row[TS] < period.end]

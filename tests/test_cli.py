@@ -42,7 +42,8 @@ def test_check_and_sql_see_the_tables(run):
 
 
 def test_the_report_takes_rates_and_an_output_folder(run, tmp_path):
-    summary = run("report", "2008-03", "--peak-rate", "0.5", "--output", str(tmp_path), "--format", "csv")
+    destination = ["--output", str(tmp_path), "--format", "csv"]
+    summary = run("report", "2008-03", "--peak-rate", "0.5", *destination)
     assert float(summary["total_cost_eur"]) == pytest.approx(1.2 * (16 * 0.5 + 8 * 0.12))
     assert len(list(tmp_path.glob("*/month=2008-03/*.csv"))) == 3
 

@@ -41,7 +41,8 @@ def test_a_top_list_is_filtered_at_the_scan_and_cut_before_its_shuffle(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["cheapest_tariffs", "contract_bills", "range_kpis", "range_daily_energy", "circuit_cycles"]
+    "name",
+    ["cheapest_tariffs", "contract_bills", "range_kpis", "range_daily_energy", "circuit_cycles"],
 )
 def test_no_step_pairs_all_rows_calls_python_or_sorts_a_whole_series(plan_of, name):
     plan = plan_of(name)

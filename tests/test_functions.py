@@ -32,7 +32,8 @@ def test_peak_hours_include_their_start_but_not_their_end(spark):
 
 
 def test_peak_hours_do_not_wrap_past_midnight(spark):
-    assert not any(evaluate(spark, "int", range(24), Tariff(peak_start=22, peak_end=6).is_peak("x")))
+    overnight = Tariff(peak_start=22, peak_end=6)
+    assert not any(evaluate(spark, "int", range(24), overnight.is_peak("x")))
 
 
 def test_saturday_and_sunday_are_the_weekend(spark):

@@ -52,7 +52,8 @@ def test_a_stopped_load_resumes_without_losing_or_doubling(warehouse, lines, odd
     with stopped_at(storage, "create_json", call=3):
         ingest.load_new_files(lines, warehouse, commits=3)
     committed = data_files(warehouse, f"{RAW_TABLE}/version=1/*")
-    assert ingest.read_ledger(warehouse).agg(F.sum("rows_loaded")).first()[0] == table.read().count()
+    (in_ledger,) = ingest.read_ledger(warehouse).agg(F.sum("rows_loaded")).first()
+    assert in_ledger == table.read().count()
 
     for _ in range(2):
         ingest.load_new_files(lines, warehouse, commits=1)
@@ -85,7 +86,8 @@ def test_cleaning_reports_what_it_met_and_drops_nothing(spark, warehouse):
 
 def test_a_refresh_equals_a_full_cleaning_even_if_stopped_or_repeated(spark, warehouse):
     rows = random_readings(seed=21, meters=30)
-    raw, updates = readings(spark, rows), frame(spark, "reading_updates", random_updates(22, rows, 90))
+    raw = readings(spark, rows)
+    updates = frame(spark, "reading_updates", random_updates(22, rows, 90))
     cleaning.publish_clean(raw, warehouse)
     cleaning.refresh_clean(raw, updates.where("update_id < 300"), warehouse)
     with stopped_at(storage, "create_json"):
@@ -113,12 +115,17 @@ def test_updates_can_be_merged_twice_and_in_any_order(spark, warehouse, odd_flee
         current.merge(updates.where(is_older))
     for _ in range(2):
         current.merge(updates.where(is_older))
-    assert_same_rows(current.read().drop("update_id"), sql_result("merge_reading_updates", odd_fleet))
+    merged = current.read().drop("update_id")
+    assert_same_rows(merged, sql_result("merge_reading_updates", odd_fleet))
 
 
 def test_the_analyses_deliver_all_their_tables(clean, warehouse, odd_fleet):
-    tables = analysis.analyse_consumption(clean, warehouse) | analysis.analyse_tariff(clean, warehouse)
-    query_names = {"consumption_summary": "consumption_analysis", "yearly_savings": "tariff_analysis"}
+    tables = analysis.analyse_consumption(clean, warehouse)
+    tables |= analysis.analyse_tariff(clean, warehouse)
+    query_names = {
+        "consumption_summary": "consumption_analysis",
+        "yearly_savings": "tariff_analysis",
+    }
     assert len(tables) == 12
     for name in tables:
         assert_same_rows(warehouse.read(name), sql_result(query_names.get(name, name), odd_fleet))
@@ -136,7 +143,8 @@ def test_rerunning_a_report_replaces_only_its_month(clean, warehouse, odd_fleet,
     assert_same_rows(summary.drop("is_complete"), sql_result("monthly_report", odd_fleet))
     for table, name in {"daily": "report_daily_cost", "hourly": "report_load_curve"}.items():
         march = output.read(table).where("month = '2008-03'").drop(MONTH)
-        assert_same_rows(march.withColumn(METER, F.col(METER).cast("long")), sql_result(name, odd_fleet))
+        march = march.withColumn(METER, F.col(METER).cast("long"))
+        assert_same_rows(march, sql_result(name, odd_fleet))
 
 
 def test_a_month_without_rows_fails_and_writes_nothing(clean, warehouse):

@@ -13,16 +13,7 @@ from meterlab.operators.usage import usage_of
 from meterlab.plans import modelling
 from meterlab.queries import learning
 from meterlab.queries.inputs import merged, merged_usage
-from meterlab.schema import (
-    ENERGY_MEASURES,
-    METER,
-    POWER,
-    RAW_TABLE,
-    READING_KEY,
-    SUB_METERS,
-    TS,
-    WATER_HEATER,
-)
+from meterlab.schema import METER, POWER, RAW_TABLE, READING_KEY, SUB_METERS, TS, WATER_HEATER
 from meterlab.sources.inputs import read_readings, read_table, table_path
 from tests.builders import frame, readings, series, tuples
 from tests.compare import assert_same_rows
@@ -53,7 +44,8 @@ def test_outliers_are_discarded_pass_by_pass(spark, max_task_values):
         kept, passes = np.array(powers) * 1000 / 60, 0
         while passes < 6 and (far := abs(kept - kept.mean()) > 3 * kept.std() + 1e-9).any():
             kept, passes = kept[~far], passes + 1
-        expected.append((meter, len(powers), len(kept), passes, kept.mean(), kept.min(), kept.max()))
+        summary = (kept.mean(), kept.min(), kept.max())
+        expected.append((meter, len(powers), len(kept), passes, *summary))
     assert [row[3] for row in expected] == [0, 0, 2, 6, 1]
 
     found = baseline.unmetered_baseline(readings(spark, rows), 3, 6, max_task_values)
@@ -94,24 +86,27 @@ def test_the_heater_estimate_beats_guessing_the_mean(spark, warehouse, sample_da
 def test_the_heater_estimate_needs_no_sub_meter_after_training(spark, sample_data):
     source = merged(spark, sample_data("sf0.001"), water_heater.INPUT_MEASURES)
     blinded = source.withColumn(WATER_HEATER, F.when(F.year(TS) < 2010, F.col(WATER_HEATER)))
-    assert_same_rows(*(water_heater.estimate_water_heater(s).drop("actual_wh") for s in (source, blinded)))
+    estimates = [water_heater.estimate_water_heater(rows) for rows in (source, blinded)]
+    assert_same_rows(*(rows.drop("actual_wh") for rows in estimates))
 
 
 def test_models_with_nothing_to_learn_from_still_answer(spark):
     raw = readings(spark, series([1.0, None, 2.0], "2010-05-01", minutes=[0, 60, 1440]))
     assert tuples(forecast.forecast_hourly_load(usage_of(raw)), "forecast_kw") == [(0,), (1,)]
     assert tuples(water_heater.estimate_water_heater(raw), "estimated_wh") == [(0,), (0,)]
-    assert tuples(heating.classify_heating(raw, frame(spark, "meters", [(1,)]))) == [(1, None, 0.5, True)]
+    unlabelled = frame(spark, "meters", [(1,)])
+    assert tuples(heating.classify_heating(raw, unlabelled)) == [(1, None, 0.5, True)]
     assert tuples(appliances.split_unmetered_load(merged_series(raw))) == []
     assert tuples(suspects.rank_suspect_meters(raw), "position", "score") == [(1, 0)]
 
 
 def test_electric_heating_is_recognised_in_held_out_homes(spark, warehouse, sample_data):
     folder = sample_data("sf0.01")
-    meters = read_table(spark, folder, "meters")
-    scores = modelling.run_heating_classifier(read_readings(spark, folder), meters, warehouse).toPandas()
-    assert scores["score"].between(0, 1).all() and scores[heating.LABEL].isna().any()
-    yes, no = (scores["score"][scores[heating.LABEL] == label].to_numpy() for label in (True, False))
+    raw, meters = read_readings(spark, folder), read_table(spark, folder, "meters")
+    homes = modelling.run_heating_classifier(raw, meters, warehouse).toPandas()
+    scores, labels = homes["score"], homes[heating.LABEL]
+    assert scores.between(0, 1).all() and labels.isna().any()
+    yes, no = (scores[labels == label].to_numpy() for label in (True, False))
     auc = np.mean((yes[:, None] > no) + 0.5 * (yes[:, None] == no))
     assert auc > 0.8
     assert warehouse.read("heating_quality").first().auc == pytest.approx(auc)
@@ -137,7 +132,8 @@ def test_planted_faults_lead_the_inspection_list(spark):
     rows = [row for meter in range(10, 70) for row in home(meter)]
     rows += home(1, voltage=[170] * n) + home(2, powers=[None] * n) + home(3, powers=[1.1] * n)
     rows += series([-1.0], meter=4)
-    ranking = tuples(suspects.rank_suspect_meters(readings(spark, rows)), "position", METER, "main_reason")
+    ranked = suspects.rank_suspect_meters(readings(spark, rows))
+    ranking = tuples(ranked, "position", METER, "main_reason")
     assert len(ranking) == 64 and ranking[0][0] == 1
     assert {row[1:] for row in ranking[:3]} == {
         (1, "out_of_range_rate"),
@@ -183,7 +179,7 @@ def test_staggered_timers_come_close_to_a_level_night(spark):
         on = rng.sample(range(6, 22), rng.randint(1, 4))
         heater_wh = [20.0 * (hour in on) for hour in range(24)]
         powers = [kw + wh * 0.06 for kw, wh in zip(base_kw, heater_wh)]
-        rows += series(powers, "2008-03-03", meter, [60 * h for h in range(24)], sub_metering_3=heater_wh)
+        rows += series(powers, "2008-03-03", meter, range(0, 1440, 60), sub_metering_3=heater_wh)
     meters = frame(spark, "meters", [(meter, 1) for meter in range(n_homes)])
     plan = timers.stagger_timers(readings(spark, rows), meters).collect()
 

@@ -64,7 +64,8 @@ def test_day_clusters_follow_lloyds_algorithm(spark, warehouse, sample_data):
 
     found = tuples(run_day_clustering(merged_usage(spark, folder), warehouse))
     final = distances(points, centres)
-    assert [row[:3] for row in found] == [(*key, c) for key, c in zip(shapes.index, final.argmin(1))]
+    assert [row[:2] for row in found] == list(shapes.index)
+    assert [row[2] for row in found] == list(final.argmin(axis=1))
     assert [row[3] for row in found] == pytest.approx(final.min(axis=1))
     stored = tuples(warehouse.read("load_shape_centres"))
     assert [share for *_, share in stored] == pytest.approx(centres.ravel())

@@ -61,7 +61,8 @@ def test_arrival_order_and_batching_do_not_matter(spark, warehouse, odd_fleet, t
 )
 def test_batches_may_be_cut_inside_gaps(spark, warehouse, odd_fleet, tmp_path, name, job_class):
     rows = stored_rows(odd_fleet, RAW_TABLE)
-    cuts = map(at, ["2000-01-01", "2008-01-01 00:03", "2008-03-30 02:00", "2008-04-01 00:05", "2020-01-01"])
+    inside_gaps = ["2008-01-01 00:03", "2008-03-30 02:00", "2008-04-01 00:05"]
+    cuts = map(at, ["2000-01-01", *inside_gaps, "2020-01-01"])
     batches = [[row for row in rows if start <= row[TS] < end] for start, end in pairwise(cuts)]
     landing, job = Landing(spark, tmp_path / "landing"), job_class(warehouse)
     landing.deliver(batches[0], job)
@@ -79,7 +80,8 @@ def test_a_reading_is_released_once_its_gap_is_decided(spark, warehouse, tmp_pat
     assert tuples(job.table.read(), POWER) == [(1,)]
     assert tuples(job.read(), POWER, "was_filled") == [(1, False), (1, True), (1, True)]
 
-    straggler, other_meter = series([9], "2008-03-03 11:00"), series([7], "2008-03-03 11:00", meter=2)
+    straggler = series([9], "2008-03-03 11:00")
+    other_meter = series([7], "2008-03-03 11:00", meter=2)
     landing.deliver(rows[3:] + straggler + other_meter, job)
     assert tuples(job.table.read(), POWER) == [(1,), (2,), (3,), (4,), (7,)]
     assert tuples(job.late_readings(), POWER) == [(9,)]

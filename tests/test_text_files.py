@@ -9,6 +9,7 @@ from meterlab.sources import text_files
 from tests.builders import HEADER, at, file_lines, frame, tuples
 
 GOOD = "1/2/2008;00:00:00;2.400;0.300;238.000;10.000;2.000;1.000;19.000"
+BAD_NUMBERS = ("1,5", "231V", "1e999", "Infinity", "nan", "1d", "0x1p3", "−1", "１", ".", "1\t")
 
 LINE_VERDICTS = {
     GOOD: None,
@@ -29,10 +30,7 @@ LINE_VERDICTS = {
     "1/2/2008;24:00:00;1;1;1;1;1;1;1": "timestamp",
     "1/2/2008;23:59:60;1;1;1;1;1;1;1": "timestamp",
     "1/2/2008;23:59;1;1;1;1;1;1;1": "timestamp",
-    **{
-        f"1/2/2008;00:00:00;1;1;{number};1;1;1;1": "number"
-        for number in ("1,5", "231V", "1e999", "Infinity", "nan", "1d", "0x1p3", "−1", "１", ".", "1\t")
-    },
+    **{f"1/2/2008;00:00:00;1;1;{number};1;1;1;1": "number" for number in BAD_NUMBERS},
 }
 
 
@@ -48,7 +46,8 @@ def test_verdict_on_a_line(reasons, line):
 
 
 def test_a_bad_or_absent_header_is_the_only_complaint_about_its_file(spark):
-    headers = [HEADER.replace("Voltage", "Time"), HEADER + ";Extra", HEADER.rpartition(";")[0], GOOD]
+    doubled, incomplete = HEADER.replace("Voltage", "Time"), HEADER.rpartition(";")[0]
+    headers = [doubled, HEADER + ";Extra", incomplete, GOOD]
     lines = file_lines(spark, {n: [header, "junk", GOOD] for n, header in enumerate(headers)})
     lines = lines.union(frame(spark, "meter_file_lines", [(4, 2, 1, GOOD)]))
     expected = [(n, 1, "header", text) for n, text in enumerate([*headers, None])]
@@ -57,7 +56,8 @@ def test_a_bad_or_absent_header_is_the_only_complaint_about_its_file(spark):
 
 def test_columns_are_bound_by_name_and_one_bad_line_refuses_only_its_file(spark):
     backwards = [";".join(reversed(line.split(";"))) for line in (HEADER.upper(), GOOD, GOOD)]
-    checked = text_files.check_lines(file_lines(spark, {1: backwards, 2: [HEADER, GOOD, "x"], 3: [HEADER]}))
+    lines = file_lines(spark, {1: backwards, 2: [HEADER, GOOD, "x"], 3: [HEADER]})
+    checked = text_files.check_lines(lines)
     ledger = text_files.file_ledger(checked)
     first_of_february = at("2008-02-01")
     assert tuples(ledger) == [
@@ -69,11 +69,12 @@ def test_columns_are_bound_by_name_and_one_bad_line_refuses_only_its_file(spark)
     assert tuples(loaded, TS, POWER, VOLTAGE) == [(first_of_february, 2.4, 238)] * 2
 
 
-def test_files_in_a_folder_keep_their_line_numbers_however_they_are_split(spark, configure, tmp_path):
+def test_files_keep_their_line_numbers_however_they_are_split(spark, configure, tmp_path):
     lines = [f"line {n}" + "." * (n % 50) if n % 7 else "" for n in range(1, 400)]
     (tmp_path / "meter_id=42").mkdir()
     (tmp_path / "meter_id=42" / "long.txt").write_text("\n".join(lines) + "\n")
     (tmp_path / "household.txt.gz").write_bytes(gzip.compress(b"a\r\nb"))
     configure("spark.sql.files.maxPartitionBytes", 1500)
     found = tuples(text_files.read_lines(spark, str(tmp_path)), METER, "line_no", "line_text")
-    assert found == [(0, 1, "a\r"), (0, 2, "b"), *((42, n, text) for n, text in enumerate(lines, 1))]
+    assert found[:2] == [(0, 1, "a\r"), (0, 2, "b")]
+    assert found[2:] == [(42, n, text) for n, text in enumerate(lines, 1)]
