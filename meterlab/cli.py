@@ -84,10 +84,10 @@ def tariffs(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the report for a month, or without one for each meter's latest complete month."""
-    readings, tariff = _clean(spark, options), _tariff(options)
+    readings, output, tariff = _clean(spark, options), _output(spark, options), _tariff(options)
     if options.month is None:
-        return reports.report_latest(readings, _output(spark, options, "latest_report"), tariff)
-    return reports.report_month(readings, options.month, _output(spark, options), tariff)
+        return reports.report_latest(readings, output, tariff)
+    return reports.report_month(readings, options.month, output, tariff)
 
 
 def backfill(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -1,10 +1,13 @@
 """The data behind the energy dashboard. Drawing it is left to whatever front end reads it."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from meterlab.operators import panels
 from meterlab.operators.date_ranges import FleetRange, Selection
 from meterlab.operators.usage import hourly_usage
+from meterlab.runtime import cached
 from meterlab.sources.warehouse import Warehouse
 
 OPENING_VIEW = FleetRange()
@@ -21,13 +24,14 @@ class Dashboard:
 
     def __init__(self, clean: DataFrame) -> None:
         self._usage = hourly_usage(clean)
+        self._resources = ExitStack()
 
     def __enter__(self) -> "Dashboard":
-        self._usage.persist()
+        self._resources.enter_context(cached(self._usage))
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._usage.unpersist()
+        self._resources.close()
 
     def panels(self, selection: Selection = OPENING_VIEW) -> dict[str, DataFrame]:
         """The table of each panel, and the dates that can be selected for each meter."""

@@ -43,7 +43,7 @@ class LoadReport:
 def load_files(lines: DataFrame, warehouse: Warehouse) -> LoadReport:
     """Replace the raw table with the readings of all good files, and publish it."""
     with cached(text_files.check_lines(lines)) as checked:
-        warehouse.readings(RAW_TABLE).overwrite(screen_files(checked, warehouse, version=0))
+        warehouse.readings(RAW_TABLE).overwrite(screen_files(checked, warehouse))
     return _finish_load(warehouse)
 
 
@@ -58,12 +58,13 @@ def load_new_files(lines: DataFrame, warehouse: Warehouse, commits: int = 8) ->
     finished = read_ledger(warehouse).select(FILE)
     for files in _split_by_file(lookup(lines, finished, [FILE], "anti"), commits):
         with cached(text_files.check_lines(files)) as checked:
-            table.append(screen_files(checked, warehouse, table.snapshot().version + 1))
+            table.append(screen_files(checked, warehouse))
     return _finish_load(warehouse)
 
 
-def screen_files(checked: DataFrame, warehouse: Warehouse, version: int) -> DataFrame:
-    """Write the ledger and quarantine for a version of the raw table; return its readings."""
+def screen_files(checked: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write the ledger and quarantine for the raw table's next commit; return its readings."""
+    version = warehouse.readings(RAW_TABLE).next_version()
     ledger = warehouse.write_version(LEDGER, version, text_files.file_ledger(checked))
     warehouse.write_version(QUARANTINE, version, text_files.rejected_lines(checked))
     return text_files.accepted_readings(checked, ledger)
@@ -94,9 +95,9 @@ def check_raw_table(raw: DataFrame) -> DataFrame:
 
 
 def _read_committed(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
-    """A side table of the raw table, without the part that a stopped load left behind."""
-    latest = warehouse.readings(RAW_TABLE).snapshot().version
-    return warehouse.read_versions(name, range(latest + 1), schema)
+    """A side table of the raw table, without the parts of replaced or unfinished loads."""
+    raw = warehouse.readings(RAW_TABLE).snapshot()
+    return warehouse.read_versions(name, range(raw.first_version, raw.version + 1), schema)
 
 
 def _split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:

@@ -9,11 +9,14 @@ from meterlab.streaming import feeds, gaps, loading, monitoring
 from meterlab.streaming.jobs import StreamJob
 
 _REPLAY_BATCHES = 3
+_MAX_BATCH_BYTES = 64 * 2**30
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files as a stream, storing each distinct reading once."""
-    return _run(loading.FileIngest(_scratch(spark)), data_dir, "meter_file_lines")
+    # A delivered file may span several Parquet files, so the backlog must not be cut by size.
+    job = loading.FileIngest(_scratch(spark))
+    return _run(job, data_dir, "meter_file_lines", max_batch_bytes=None)
 
 
 def stream_reading_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +65,11 @@ def _scratch(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark, "stream")
 
 
-def _run(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    job.catch_up(feeds.parquet_feed(job.spark, table_path(data_dir, table), TABLE_SCHEMAS[table]))
+def _run(
+    job: StreamJob, data_dir: str, table: str, max_batch_bytes: int | None = _MAX_BATCH_BYTES
+) -> DataFrame:
+    path, schema = table_path(data_dir, table), TABLE_SCHEMAS[table]
+    job.catch_up(feeds.parquet_feed(job.spark, path, schema, max_batch_bytes))
     return job.read()
 
 

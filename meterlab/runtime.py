@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Lets adaptive execution size the partitions of a cached frame, as it does all others.
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -78,7 +80,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a job runs several actions on them."""
-    rows.persist()
+    with default_settings(rows.sparkSession, {_ADAPTIVE_CACHE_SETTING: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -4,18 +4,17 @@ Overwriting a partition in place loses it if the job stops halfway, and cannot e
 change writes its months into a new folder and then records in one small file which folders count::
 
     version=0/month=2008-02/   version=0/month=2008-03/   version=1/month=2008-03/
-    _versions/0000000001.json: {"months": {"2008-02": [0], "2008-03": [1]}, "schema": ...}
+    _versions/0000000001.json: {"months": {"2008-02": [0], "2008-03": [1]}, ...}
 
-A change that never got its record is invisible, and the next attempt writes over it. A table has
-one writer at a time.
+A change that never got its record is invisible, and the next attempt writes over it. Committed
+folders are never removed here. A table has one writer at a time.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterlab.functions.calendar import month_label, month_start
 from meterlab.operators.joins import lookup
@@ -28,11 +27,23 @@ VERSION = "version"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: its columns, and the versions that hold each month's rows."""
+    """One version of a table.
+
+    ``columns`` maps names to SQL types, and ``months`` each month to the versions that hold its
+    rows. ``first_version`` last replaced the whole table. ``last_batch`` is the newest micro-batch
+    that a stream has committed.
+    """
 
     version: int
-    schema: StructType
-    months: dict[str, list[int]]
+    first_version: int
+    columns: dict[str, str]
+    months: dict[str, list[int]] = field(default_factory=dict)
+    last_batch: int = -1
+
+    @property
+    def ddl(self) -> str:
+        """The columns as a schema string."""
+        return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
     def partitions(self, months: Collection[str] | None = None) -> list[tuple[int, str]]:
         """The (version, month) folders that hold the given months, or the whole table."""
@@ -46,24 +57,32 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """The table at ``path``. ``time_column`` decides a row's month; files are sorted by ``key``."""
+    """The table at ``path``. ``time_column`` decides a row's month; files are sorted by ``key``.
+
+    With a ``batch_id``, a commit also records that the table now has that micro-batch.
+    """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = tuple(READING_KEY)
     time_column: str = TS
+    batch_id: int | None = None
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return bool(self._records())
+        return self.next_version() > 0
+
+    def next_version(self) -> int:
+        """The number that the next commit will get."""
+        records = storage.list_names(self.spark, f"{self.path}/_versions")
+        return int(records[-1].removesuffix(".json")) + 1 if records else 0
 
     def snapshot(self) -> Snapshot:
         """The latest committed version."""
-        records = self._records()
-        if not records:
+        latest = self.next_version() - 1
+        if latest < 0:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        record = storage.read_json(self.spark, f"{self.path}/_versions/{records[-1]}")
-        return Snapshot(record["version"], StructType.fromJson(record["schema"]), record["months"])
+        return Snapshot(**storage.read_json(self.spark, self._record(latest)))
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows. Given ``months``, no other month's files are even listed."""
@@ -72,26 +91,27 @@ class MonthlyTable:
     def read_with_month(self, months: Collection[str] | None = None) -> DataFrame:
         """:meth:`read` with the partition column ``month``, on which filters prune folders."""
         snapshot = self.snapshot()
-        schema = StructType(list(snapshot.schema)).add(VERSION, "integer").add(MONTH, "string")
         folders = [self._folder(*partition) for partition in snapshot.partitions(months)]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(f"{snapshot.ddl}, {VERSION} int, {MONTH} string")
+        rows = reader.option("basePath", self.path).parquet(*folders)
         # The limit tells the optimizer that there are no rows, which spares later joins.
         return (rows if folders else rows.limit(0)).drop(VERSION)
 
     def read_days(self, days: DataFrame) -> DataFrame:
         """The current rows of the meters and days in a stored frame of :func:`meter_days`."""
-        rows = self.read(months_in(days, DAY)).withColumn(DAY, F.to_date(self.time_column))
-        return lookup(rows, days, [METER, DAY], "semi").select(self.snapshot().schema.names)
+        rows = self.read(months_in(days, DAY))
+        dated = rows.withColumn(DAY, F.to_date(self.time_column))
+        return lookup(dated, days, [METER, DAY], "semi").select(rows.columns)
 
     def create(self, schema: str) -> None:
-        """Make an empty table with the columns of a DDL string, unless there is one already."""
+        """Make an empty table with the columns of a schema string, unless there is one already."""
         if not self.exists():
-            self._commit(Snapshot(0, StructType.fromDDL(schema), {}))
+            self._commit(Snapshot(0, 0, dict(self.spark.createDataFrame([], schema).dtypes)))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Start the table afresh with ``rows``, in place of all earlier versions."""
-        self._write(rows.withColumn(VERSION, F.lit(0)), self.path, [VERSION, MONTH])
-        self._commit(Snapshot(0, rows.schema, {month: [0] for month in self._written_months(0)}))
+        """Commit a version that consists of ``rows`` alone, with their columns."""
+        version = self.next_version()
+        self._commit(self._write(rows, Snapshot(version, version, dict(rows.dtypes))))
 
     def append(self, rows: DataFrame) -> None:
         """Commit a version that adds ``rows``."""
@@ -100,12 +120,8 @@ class MonthlyTable:
     def replace_months(self, months: Collection[str], rows: DataFrame) -> None:
         """Commit a version that drops the present rows of ``months`` and adds ``rows``."""
         current = self.snapshot()
-        version = current.version + 1
-        self._write(rows.select(current.schema.names), f"{self.path}/{VERSION}={version}", [MONTH])
-        holders = {month: held for month, held in current.months.items() if month not in months}
-        for month in self._written_months(version):
-            holders[month] = [*holders.get(month, []), version]
-        self._commit(Snapshot(version, current.schema, holders))
+        kept = {month: held for month, held in current.months.items() if month not in months}
+        self._commit(self._write(rows, replace(current, version=current.version + 1, months=kept)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Commit a version in which the stored frame ``rows`` replaces rows with the same key."""
@@ -113,6 +129,11 @@ class MonthlyTable:
         untouched = self.read(months).join(rows, list(self.key), "anti")
         self.replace_months(months, untouched.unionByName(rows))
 
+    def compact(self) -> None:
+        """Commit a version in which each month that appends have scattered has one folder again."""
+        months = [month for month, held in self.snapshot().months.items() if len(held) > 1]
+        self.replace_months(months, self.read(months))
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer reads, for a retention policy to remove."""
         current = self.snapshot()
@@ -123,21 +144,35 @@ class MonthlyTable:
             if version not in current.months.get(month, [])
         ]
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        """Write a small change as one file per month, and deal a large one out by day.
+    def _write(self, rows: DataFrame, draft: Snapshot) -> Snapshot:
+        """Store ``rows`` under the draft's version, and return the draft with them added.
 
-        Rebalancing splits further whatever is still too large for one task.
+        A small change becomes one file per month and a large one is dealt out by day. Rebalancing
+        splits further whatever is still too large for one task.
         """
         is_small = estimated_bytes(rows) <= BYTES_PER_TASK
         arranged = (
-            rows.withColumn(MONTH, month_label(self.time_column))
+            rows.select(*draft.columns, month_label(self.time_column).alias(MONTH))
             .withColumn("lot", F.col(MONTH) if is_small else F.to_date(self.time_column))
             .hint("rebalance", "lot")
             .drop("lot")
-            .sortWithinPartitions(*partition_by, *self.key)
+            .sortWithinPartitions(MONTH, *self.key)
         )
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(folder)
+        writer.partitionBy(MONTH).parquet(f"{self.path}/{VERSION}={draft.version}")
+        added = {
+            month: [*draft.months.get(month, []), draft.version]
+            for month in self._written_months(draft.version)
+        }
+        return replace(draft, months=draft.months | added)
+
+    def _commit(self, snapshot: Snapshot) -> None:
+        if self.batch_id is not None:
+            snapshot = replace(snapshot, last_batch=self.batch_id)
+        storage.create_json(self.spark, self._record(snapshot.version), asdict(snapshot))
+
+    def _record(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010}.json"
 
     def _folder(self, version: int, month: str) -> str:
         return f"{self.path}/{VERSION}={version}/{MONTH}={month}"
@@ -146,18 +181,6 @@ class MonthlyTable:
         names = storage.list_names(self.spark, f"{self.path}/{VERSION}={version}")
         return [name.removeprefix(f"{MONTH}=") for name in names]
 
-    def _records(self) -> list[str]:
-        return storage.list_names(self.spark, f"{self.path}/_versions")
-
-    def _commit(self, snapshot: Snapshot) -> None:
-        record = {
-            "version": snapshot.version,
-            "schema": snapshot.schema.jsonValue(),
-            "months": snapshot.months,
-        }
-        name = f"{snapshot.version:010}.json"
-        storage.create_json(self.spark, f"{self.path}/_versions/{name}", record)
-
 
 def meter_days(readings: DataFrame) -> DataFrame:
     """The distinct pairs of meter and day among some readings."""

@@ -69,7 +69,7 @@ class Warehouse:
         return reader.schema(like.schema).load(self.path(name)).select(like.columns)
 
     def write_version(self, name: str, version: int, rows: DataFrame) -> DataFrame:
-        """Replace the part of a side table that belongs to one version of a table of readings."""
+        """Replace one numbered part of a side table, such as a commit's ledger entries."""
         return replace(self, file_format="parquet").write(f"{name}/{VERSION}={version}", rows)
 
     def read_versions(self, name: str, versions: Container[int], schema: str) -> DataFrame:
@@ -123,9 +123,8 @@ def _register_external(table: MonthlyTable, name: str) -> None:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; it is left as it is.")
         spark.sql(f"DROP TABLE {name}")
-    columns = snapshot.schema.toNullable().toDDL()
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet "
+        f"CREATE TABLE {name} ({snapshot.ddl}) USING parquet "
         f"PARTITIONED BY ({VERSION} int, {MONTH} string) LOCATION {{path}}",
         path=table.path,
     )

@@ -2,7 +2,7 @@
 
 Both expect each meter's batches to follow one another in time, in any order inside a batch. All
 that they need from the past is a *tail* of at most ``max_gap + 1`` rows per meter, which is stored
-with each version and put in front of the next batch. A reading that is not later than its meter's
+after each batch and put in front of the next one. A reading that is not later than its meter's
 tail cannot be placed any more; it goes to :meth:`TailJob.late_readings` for the batch refresh.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.functions.aggregates import only
+from meterlab.functions.calendar import wall_clock
 from meterlab.operators.gaps import IS_PROVISIONAL, MAX_GAP_ROWS, fill_gaps
 from meterlab.operators.joins import lookup
 from meterlab.operators.ranks import top_rows
@@ -20,6 +21,7 @@ from meterlab.operators.runs import label_gaps
 from meterlab.operators.series import into_blocks, merged_series
 from meterlab.runtime import cached, materialize
 from meterlab.schema import METER, POWER, READING_KEY, TS, WAS_FILLED
+from meterlab.sources.monthly_table import MonthlyTable
 from meterlab.sources.warehouse import Warehouse
 from meterlab.streaming.jobs import TableStreamJob
 
@@ -36,38 +38,38 @@ class TailJob(TableStreamJob):
         self.max_gap = max_gap
 
     @abstractmethod
-    def advance(self, tail: DataFrame, readings: DataFrame, version: int) -> None:
-        """Save the next tail, then commit ``version`` of the table."""
+    def advance(self, tail: DataFrame, readings: DataFrame, table: MonthlyTable) -> None:
+        """Save the next tail, then commit the batch's output to ``table``."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.select(*READING_KEY, POWER)
 
-    def commit(self, batch: DataFrame, version: int) -> None:
-        tail = self.tail(version - 1)
-        self.advance(tail, self._set_late_aside(batch, tail, version), version)
+    def commit(self, batch: DataFrame, table: MonthlyTable) -> None:
+        tail = self.tail_after(table.batch_id - 1)
+        self.advance(tail, self._set_late_aside(batch, tail, table.batch_id), table)
 
-    def tail(self, version: int) -> DataFrame:
-        """The tail that was saved with a version of the table."""
-        return self.warehouse.read_versions(f"{self.name}_tail", [version], self.tail_schema)
+    def tail_after(self, batch_id: int) -> DataFrame:
+        """The tail that a batch left; no rows before the first batch."""
+        return self.warehouse.read_versions(f"{self.name}_tail", [batch_id], self.tail_schema)
 
-    def save_tail(self, tail: DataFrame, version: int) -> None:
-        """Store the tail that the batch after ``version`` will start from."""
-        self.warehouse.write_version(f"{self.name}_tail", version, tail)
+    def save_tail(self, tail: DataFrame, batch_id: int) -> None:
+        """Store the tail that the next batch will start from."""
+        self.warehouse.write_version(f"{self.name}_tail", batch_id, tail)
 
     def late_readings(self) -> DataFrame:
         """The readings that arrived after later ones of their meter had been processed."""
-        committed = range(self.table.snapshot().version + 1)
+        committed = range(self.table.snapshot().last_batch + 1)
         return self.warehouse.read_versions(f"{self.name}_late", committed, _POWER_SCHEMA)
 
-    def _set_late_aside(self, batch: DataFrame, tail: DataFrame, version: int) -> DataFrame:
-        latest_seen = tail.agg(F.max(TS)).scalar()
-        if version == 1 or batch.where(F.col(TS) <= latest_seen).isEmpty():
+    def _set_late_aside(self, batch: DataFrame, tail: DataFrame, batch_id: int) -> DataFrame:
+        (latest_seen,) = tail.agg(F.max(TS)).first()
+        if latest_seen is None or batch.where(F.col(TS) <= wall_clock(latest_seen)).isEmpty():
             return batch
         seen = tail.groupBy(METER).agg(F.max(TS).alias("seen_until"))
         placed = lookup(batch, seen, [METER], "left", spread_by=TS)
         is_late = F.coalesce(F.col(TS) <= F.col("seen_until"), F.lit(False))
         late = placed.where(is_late).select(batch.columns)
-        self.warehouse.write_version(f"{self.name}_late", version, late)
+        self.warehouse.write_version(f"{self.name}_late", batch_id, late)
         return placed.where(~is_late).select(batch.columns)
 
 
@@ -81,7 +83,7 @@ class GapFilling(TailJob):
     schema = f"{_POWER_SCHEMA}, {WAS_FILLED} boolean"
     tail_schema = f"{schema}, {IS_PROVISIONAL} boolean"
 
-    def advance(self, tail: DataFrame, readings: DataFrame, version: int) -> None:
+    def advance(self, tail: DataFrame, readings: DataFrame, table: MonthlyTable) -> None:
         as_measured = tail.select(
             *READING_KEY,
             only(POWER, ~F.col(WAS_FILLED)).alias(POWER),
@@ -91,12 +93,12 @@ class GapFilling(TailJob):
         blocks = into_blocks(rows, [POWER, "is_released"])
         with cached(fill_gaps(blocks, [POWER], self.max_gap)) as filled:
             latest = top_rows(filled, [METER], [F.desc(TS)], self.max_gap + 1)
-            self.save_tail(latest.select(tail.columns), version)
-            self.table.append(filled.where(~F.col("is_released") & ~F.col(IS_PROVISIONAL)))
+            self.save_tail(latest.select(tail.columns), table.batch_id)
+            table.append(filled.where(~F.col("is_released") & ~F.col(IS_PROVISIONAL)))
 
     def read(self) -> DataFrame:
         """The released readings, and the waiting ones filled as if the feed ended now."""
-        waiting = self.tail(self.table.snapshot().version).where(IS_PROVISIONAL)
+        waiting = self.tail_after(self.table.snapshot().last_batch).where(IS_PROVISIONAL)
         return self.table.read().unionByName(waiting.drop(IS_PROVISIONAL))
 
 
@@ -115,7 +117,7 @@ class OutageAlerts(TailJob):
     time_column = "start_ts"
     tail_schema = _POWER_SCHEMA
 
-    def advance(self, tail: DataFrame, readings: DataFrame, version: int) -> None:
+    def advance(self, tail: DataFrame, readings: DataFrame, table: MonthlyTable) -> None:
         missing, row = F.col("is_missing"), F.col("row_in_run")
         alert_row = self.max_gap + 1
         in_tail = F.col("is_open") & ((missing & (row <= alert_row)) | (row == F.col("run_size")))
@@ -134,6 +136,6 @@ class OutageAlerts(TailJob):
             .where(F.col("alert_ts").isNotNull())
             .drop("gap")
         )
-        self.save_tail(marks.where(in_tail).select(tail.columns), version)
+        self.save_tail(marks.where(in_tail).select(tail.columns), table.batch_id)
         with cached(alerts):
-            self.table.upsert(alerts)
+            table.upsert(alerts)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -55,10 +56,10 @@ class StreamJob(ABC):
 
 
 class TableStreamJob(StreamJob):
-    """A job that commits one version of its table per batch: batch n makes version n + 1.
+    """A job that makes one commit to its table per micro-batch.
 
-    That pairing is how a batch that Spark replays after a failure is recognised and skipped, so
-    nothing else may write to the table.
+    The commit records the batch's number, which is how a batch that Spark replays after a failure
+    is recognised and skipped.
     """
 
     schema: ClassVar[str]
@@ -75,8 +76,8 @@ class TableStreamJob(StreamJob):
         return feed
 
     @abstractmethod
-    def commit(self, batch: DataFrame, version: int) -> None:
-        """Commit ``version`` of the table as the last step. Earlier steps must be repeatable."""
+    def commit(self, batch: DataFrame, table: MonthlyTable) -> None:
+        """Make exactly one commit to ``table``, last of all. Earlier steps must be repeatable."""
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         self.table.create(self.schema)
@@ -85,15 +86,15 @@ class TableStreamJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Commit one micro-batch, unless the table already has it."""
-        version = self.table.snapshot().version
-        if version == batch_id:
-            self.commit(batch, version + 1)
-        elif version == batch_id + 1:
+        last_batch = self.table.snapshot().last_batch
+        if batch_id == last_batch + 1:
+            self.commit(batch, replace(self.table, batch_id=batch_id))
+        elif batch_id == last_batch:
             # Spark saves the state of a batch only once all its rows have been read.
             batch.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(
-                f"{self.table.path} is at version {version}, which does not fit batch {batch_id}; "
+                f"Batch {batch_id} does not follow batch {last_batch} of {self.table.path}; "
                 "the table and the checkpoint belong to different runs."
             )
 

@@ -7,7 +7,7 @@ from meterlab.plans.ingest import screen_files
 from meterlab.runtime import cached, materialize
 from meterlab.schema import RAW_TABLE, TABLE_SCHEMAS
 from meterlab.sources import text_files
-from meterlab.sources.monthly_table import meter_days
+from meterlab.sources.monthly_table import MonthlyTable, meter_days
 from meterlab.streaming.jobs import TableStreamJob
 
 
@@ -21,12 +21,12 @@ class FileIngest(TableStreamJob):
     name = RAW_TABLE
     schema = TABLE_SCHEMAS[RAW_TABLE]
 
-    def commit(self, batch: DataFrame, version: int) -> None:
+    def commit(self, batch: DataFrame, table: MonthlyTable) -> None:
         lines = batch if "line_no" in batch.columns else text_files.number_lines(batch)
         with cached(text_files.check_lines(lines)) as checked:
-            readings = screen_files(checked, self.warehouse, version)
-            stored = self.table.read_days(materialize(meter_days(readings)))
-            self.table.append(readings.distinct().subtract(stored))
+            readings = screen_files(checked, self.warehouse)
+            stored = table.read_days(materialize(meter_days(readings)))
+            table.append(readings.distinct().subtract(stored))
 
 
 class ReadingUpserts(TableStreamJob):
@@ -35,8 +35,8 @@ class ReadingUpserts(TableStreamJob):
     name = CURRENT_TABLE
     schema = CURRENT_SCHEMA
 
-    def commit(self, batch: DataFrame, version: int) -> None:
-        CurrentReadings(self.table).merge(batch)
+    def commit(self, batch: DataFrame, table: MonthlyTable) -> None:
+        CurrentReadings(table).merge(batch)
 
     def read(self) -> DataFrame:
         return CurrentReadings(self.table).read().drop("origin")

@@ -1,5 +1,6 @@
 """Live views of the fleet. Their results do not depend on arrival order or batching."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from meterlab.operators.series import merged_series
 from meterlab.operators.usage import bill, kwh, usage_of
 from meterlab.runtime import cached, materialize
 from meterlab.schema import DAY, DISTRICT, METER, POWER, READING_KEY, TS, VOLTAGE
-from meterlab.sources.monthly_table import meter_days
+from meterlab.sources.monthly_table import MonthlyTable, meter_days
 from meterlab.sources.warehouse import Warehouse
 from meterlab.streaming.jobs import StreamJob, TableStreamJob
 
@@ -48,9 +49,9 @@ class AggregateJob(TableStreamJob):
 
     output_mode = "update"
 
-    def commit(self, batch: DataFrame, version: int) -> None:
+    def commit(self, batch: DataFrame, table: MonthlyTable) -> None:
         with cached(batch):
-            self.table.upsert(batch)
+            table.upsert(batch)
 
 
 class DistrictLoad(AggregateJob):
@@ -138,10 +139,10 @@ class DailyCost(TableStreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.select(*READING_KEY, POWER)
 
-    def commit(self, batch: DataFrame, version: int) -> None:
+    def commit(self, batch: DataFrame, table: MonthlyTable) -> None:
         self.powers.create(batch.schema.toDDL())
-        if self.powers.snapshot().version < version:
-            self.powers.append(batch)
+        if self.powers.snapshot().last_batch < table.batch_id:
+            replace(self.powers, batch_id=table.batch_id).append(batch)
 
         readings = self.powers.read_days(materialize(meter_days(batch)))
         days = (
@@ -156,7 +157,7 @@ class DailyCost(TableStreamJob):
             )
         )
         with cached(days):
-            self.table.upsert(days)
+            table.upsert(days)
 
 
 class ReportingSessions(TableStreamJob):
@@ -182,7 +183,7 @@ class ReportingSessions(TableStreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.select(*READING_KEY, POWER)
 
-    def commit(self, batch: DataFrame, version: int) -> None:
+    def commit(self, batch: DataFrame, table: MonthlyTable) -> None:
         silence = timedelta(minutes=self.silence_minutes)
         spans = materialize(
             batch.groupBy(METER, time_slot(TS, self.silence_minutes).alias("slot"))
@@ -195,9 +196,9 @@ class ReportingSessions(TableStreamJob):
             .drop("slot")
         )
         (earliest,) = spans.agg(month_label(F.min("start_ts") - F.lit(silence))).first()
-        months = [month for month in self.table.snapshot().months if earliest and month >= earliest]
+        months = [month for month in table.snapshot().months if earliest and month >= earliest]
         sessions = (
-            chain_spans(self.table.read(months).unionByName(spans), METER, silence)
+            chain_spans(table.read(months).unionByName(spans), METER, silence)
             .groupBy(METER, CHAIN)
             .agg(
                 F.min("start_ts").alias("start_ts"),
@@ -206,4 +207,4 @@ class ReportingSessions(TableStreamJob):
                 F.sum("missing_rows").alias("missing_rows"),
             )
         )
-        self.table.replace_months(months, sessions)
+        table.replace_months(months, sessions)

@@ -168,16 +168,17 @@ def test_a_restarted_backfill_writes_only_the_unfinished_months(clean, warehouse
 def test_meters_without_a_complete_month_are_named_and_not_reported(spark, warehouse):
     rows = series([1.0] * 1440, "2008-03-01") + series([1.0], "2008-04-01") + series([1.0], meter=2)
     reports.report_latest(readings(spark, rows), warehouse, thresholds=[1])
-    assert tuples(warehouse.read("chosen_months")) == [(1, 1, "2008-03"), (2, 1, None)]
+    assert tuples(warehouse.read("latest/chosen_months")) == [(1, 1, "2008-03"), (2, 1, None)]
     for table in ("summary", "daily", "hourly"):
-        assert set(tuples(warehouse.read(table), METER, MONTH)) == {(1, "2008-03")}
+        assert set(tuples(warehouse.read(f"latest/{table}"), METER, MONTH)) == {(1, "2008-03")}
 
 
 def test_a_report_ordered_many_times_is_written_once(spark, warehouse):
     orders = [(1, 1, "2008-03"), (2, 1, "2008-03 "), (3, 2, "March")]
     rows = readings(spark, series([6.0]) + series([6.0], meter=2))
     reports.run_orders(rows, frame(spark, "report_requests", orders), warehouse)
-    assert tuples(warehouse.read("summary"), METER, MONTH, "total_kwh") == [(1, "2008-03", 0.1)]
+    summary = warehouse.read("ordered/summary")
+    assert tuples(summary, METER, MONTH, "total_kwh") == [(1, "2008-03", 0.1)]
 
 
 def test_one_range_for_all_meters_equals_one_request_for_each(spark, clean):

@@ -101,8 +101,8 @@ def test_an_alert_comes_with_the_sixteenth_row_and_is_cleared_later(spark, wareh
 
 def test_a_batch_that_was_committed_just_before_a_crash_counts_once(spark, warehouse, tmp_path):
     class Crashing(monitoring.UpdateLateness):
-        def commit(self, batch, version):
-            super().commit(batch, version)
+        def commit(self, batch, table):
+            super().commit(batch, table)
             raise RuntimeError("stopped after the commit")
 
     update = (1, 1, at("2008-03-01"), at("2008-03-02"), False)

@@ -59,9 +59,19 @@ def test_a_change_that_fails_leaves_the_table_as_it_was(table):
     failing = table.read().withColumn(POWER, F.raise_error("disk full").cast("double"))
     with pytest.raises(PySparkException):
         table.replace_months(["2008-02", "2008-03"], failing)
+    with pytest.raises(PySparkException):
+        table.overwrite(failing)
     assert powers(table.read()) == [1, 2, 3]
 
 
+def test_compacting_keeps_the_rows_and_a_streams_place(spark, table):
+    replace(table, batch_id=0).append(readings(spark, series([4], "2008-03-02")))
+    table.compact()
+    assert powers(table.read()) == [1, 2, 3, 4]
+    assert table.snapshot().partitions() == [(0, "2008-02"), (2, "2008-03")]
+    assert table.snapshot().last_batch == 0
+
+
 def test_a_published_table_can_be_queried_by_name(spark, warehouse, table):
     warehouse.publish(RAW_TABLE)
     assert powers(spark.sql("SELECT * FROM power_readings WHERE month = '2008-02'")) == [1, 2]
