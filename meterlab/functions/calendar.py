@@ -85,6 +85,11 @@ def time_slot(moment: Column | str, minutes: int) -> Column:
     return F.floor((day * MINUTES_PER_DAY + F.hour(moment) * 60 + F.minute(moment)) / minutes)
 
 
+def in_seconds(interval: Column) -> Column:
+    """The length of an interval in seconds, fractions included."""
+    return interval.cast("decimal(18, 6)").cast("double")
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Seconds from ``earlier`` to ``later``, fractions included."""
-    return (later - earlier).cast("decimal(18, 6)").cast("double")
+    return in_seconds(later - earlier)

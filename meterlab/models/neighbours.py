@@ -30,8 +30,9 @@ def similar_homes(
 ) -> DataFrame:
     """``k`` other homes per home, by true distance. About ``recall`` of them are its nearest."""
     homes = materialize(shapes)
-    # Among identical shapes, only the lowest ids can ever be listed.
-    candidates = materialize(top_rows(homes, [SHAPE], [F.col(METER)], k + 1))
+    # Among shapes that are equal but for rounding noise, only the lowest ids need be listed.
+    twins = homes.withColumn("twins", F.transform(SHAPE, lambda share: F.rint(share * 1e13)))
+    candidates = materialize(top_rows(twins, ["twins"], [F.col(METER)], k + 1).drop("twins"))
     n_candidates = candidates.count()
     if n_candidates <= _PACK_SIZE:
         one_cell = {"cell": F.lit(0)}

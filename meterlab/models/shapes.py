@@ -23,8 +23,7 @@ def load_shapes(usage: DataFrame, keys: Sequence[str] = (METER,)) -> DataFrame:
         .groupBy(*keys, HOUR)
         .agg(mean_kw().alias("kw"))
         .groupBy(*keys)
-        .agg(curve.alias("curve"))
-        .withColumn("whole", F.aggregate("curve", F.lit(0.0), lambda so_far, kw: so_far + kw))
+        .agg(curve.alias("curve"), F.sum("kw").alias("whole"))
         .where((F.size("curve") == HOURS_PER_DAY) & (comparable(whole) > 0))
         .select(*keys, F.transform("curve", lambda kw: kw / whole).alias(SHAPE))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.functions.aggregates import highest, only
-from meterlab.functions.calendar import MINUTES_PER_DAY, hour_start, month_label, month_start
+from meterlab.functions.calendar import hour_start, month_label, month_start
 from meterlab.operators.joins import districts_of
 from meterlab.operators.series import BLOCK, choose_layout, merged_series
 from meterlab.operators.usage import USAGE_KEY, mean_kw
@@ -23,7 +23,7 @@ def rolling_peak_demand(readings: DataFrame, minutes: int = 15) -> DataFrame:
     if not 0 < minutes <= 60:
         raise ValueError("The demand window must last from 1 to 60 minutes.")
     known = readings.where(F.col(POWER).isNotNull())
-    layout = choose_layout(known, (MINUTES_PER_DAY, 60))
+    layout = choose_layout(known, shorter=[60])
     reached_block = layout.block(F.col(TS) + F.lit(timedelta(minutes=minutes)))
     blocks = F.explode(F.sequence(layout.block(), reached_block))
     windows = (

@@ -21,8 +21,9 @@ LANE = "lane"
 
 MAX_BLOCK_ROWS_SETTING = "spark.meterlab.maxBlockRows"
 DEFAULT_MAX_BLOCK_ROWS = 1_000_000
-BLOCK_MINUTES = (MINUTES_PER_DAY, 60, 1)
+SHORTER_BLOCK_MINUTES = (60, 1)
 
+_MAX_NAMED_METERS = 1000
 # How many rows of a block at the limit the probe expects to see.
 _PROBE_ROWS = 200
 # A table of fewer bytes than this for each row of the limit fits one task and is not probed.
@@ -31,37 +32,62 @@ _STORED_BYTES_PER_ROW = 16
 
 @dataclass(frozen=True)
 class Layout:
-    """The length of a block, and whether repeats must be merged before rows move to theirs."""
+    """How series are cut into blocks.
+
+    The ``dense_meters``, or all meters if none are named, get blocks of ``minutes``; the others
+    get days. With ``merge_first``, repeats are merged before the rows move to their blocks.
+    """
 
     minutes: int = MINUTES_PER_DAY
+    dense_meters: tuple[int, ...] = ()
     merge_first: bool = False
 
     def block(self, moment: Column | str = TS) -> Column:
-        """The block in which a timestamp lies."""
-        return time_slot(moment, self.minutes)
+        """The block of the row's meter in which a timestamp lies."""
+        slot = time_slot(moment, self.minutes)
+        if not self.dense_meters:
+            return slot
+        is_dense = F.col(METER).isin(*self.dense_meters)
+        return F.when(is_dense, slot).otherwise(time_slot(moment, MINUTES_PER_DAY))
 
 
-def choose_layout(readings: DataFrame, lengths: Sequence[int] = BLOCK_MINUTES) -> Layout:
-    """The longest of ``lengths`` at which the fullest block stays within the row limit.
+def choose_layout(readings: DataFrame, shorter: Sequence[int] = SHORTER_BLOCK_MINUTES) -> Layout:
+    """Days, or for the meters that overfill one, the first of the ``shorter`` lengths that fits.
 
     The probe samples the two key columns. It steers the partitioning only, never the result.
     """
     setting = readings.sparkSession.conf.get(MAX_BLOCK_ROWS_SETTING, str(DEFAULT_MAX_BLOCK_ROWS))
     limit = int(setting)
     if estimated_bytes(readings) <= limit * _STORED_BYTES_PER_ROW:
-        return Layout(lengths[0])
+        return Layout()
+
+    minutes, overfull = MINUTES_PER_DAY, _overfull_meters(readings, MINUTES_PER_DAY, limit)
+    dense_meters = tuple(meter for meter, is_dense in overfull.items() if is_dense)
+    for length in shorter:
+        if any(overfull.values()):
+            minutes, overfull = length, _overfull_meters(readings, length, limit)
+    if len(dense_meters) > _MAX_NAMED_METERS:
+        dense_meters = ()
+    return Layout(minutes, dense_meters, merge_first=bool(overfull))
+
 
+def _overfull_meters(readings: DataFrame, minutes: int, limit: int) -> dict[int, bool]:
+    """Meters with more than ``limit`` rows in a block, and whether that holds without repeats.
+
+    One more than can be named is enough to know that all meters must be treated as dense.
+    """
     fraction = min(1.0, _PROBE_ROWS / limit)
-    probe = readings.select(READING_KEY).sample(fraction=fraction, seed=0)
-    for minutes in lengths:
-        blocks = probe.groupBy(METER, time_slot(TS, minutes)).agg(
-            F.count("*").alias("rows"), F.count_distinct(TS).alias("timestamps")
-        )
-        fullest = blocks.agg(F.max("rows"), F.max("timestamps")).first()
-        rows, timestamps = ((count or 0) / fraction for count in fullest)
-        if timestamps <= limit:
-            break
-    return Layout(minutes, merge_first=rows > limit)
+    return dict(
+        readings.select(READING_KEY)
+        .sample(fraction=fraction, seed=0)
+        .groupBy(METER, time_slot(TS, minutes))
+        .agg(F.count("*").alias("rows"), F.count_distinct(TS).alias("timestamps"))
+        .where(F.col("rows") > limit * fraction)
+        .groupBy(METER)
+        .agg((F.max("timestamps") > limit * fraction).alias("is_dense"))
+        .orderBy(F.desc("is_dense"), METER)
+        .take(_MAX_NAMED_METERS + 1)
+    )
 
 
 def merge_repeats(

@@ -14,7 +14,8 @@ from meterlab.runtime import cached
 from meterlab.schema import RAW_TABLE, TABLE_SCHEMAS
 from meterlab.sources import text_files
 from meterlab.sources.inputs import conform_readings
-from meterlab.sources.text_files import FILE
+from meterlab.sources.monthly_table import MonthlyTable
+from meterlab.sources.text_files import FILE, FILE_NAME
 from meterlab.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 LEDGER = "file_ledger"
 QUARANTINE = "rejected_lines"
 
+_REFUSED_FILES_LOGGED = 10
 _LEDGER_SCHEMA = (
     "file_id bigint, file_name string, status string, rows_loaded bigint, "
     "first_ts timestamp_ntz, last_ts timestamp_ntz"
@@ -43,20 +45,22 @@ class LoadReport:
 def load_files(lines: DataFrame, warehouse: Warehouse) -> LoadReport:
     """Replace the raw table with the readings of all good files, and publish it."""
     with cached(text_files.check_lines(lines)) as checked:
-        warehouse.readings(RAW_TABLE).overwrite(screen_files(checked, warehouse))
+        _raw_table(warehouse).overwrite(screen_files(checked, warehouse))
     return _finish_load(warehouse)
 
 
-def load_new_files(lines: DataFrame, warehouse: Warehouse, commits: int = 8) -> LoadReport:
+def load_new_files(
+    lines: DataFrame, warehouse: Warehouse, commits: int = 8, stop_after: int | None = None
+) -> LoadReport:
     """Add the files that the ledger does not list yet, so a stopped load can simply be rerun.
 
     The files are taken in up to ``commits`` ranges of ids. A range's readings and ledger entries
-    become visible together, with the new version of the raw table.
+    become visible together, with the new version of the raw table. A run that must fit a time slot
+    can ``stop_after`` some commits and leave the rest to the next run.
     """
-    table = warehouse.readings(RAW_TABLE)
-    table.create(TABLE_SCHEMAS[RAW_TABLE])
-    finished = read_ledger(warehouse).select(FILE)
-    for files in _split_by_file(lookup(lines, finished, [FILE], "anti"), commits):
+    table = _raw_table(warehouse)
+    unfinished = lookup(lines, read_ledger(warehouse).select(FILE), [FILE], "anti")
+    for files in _split_by_file(unfinished, commits)[:stop_after]:
         with cached(text_files.check_lines(files)) as checked:
             table.append(screen_files(checked, warehouse))
     return _finish_load(warehouse)
@@ -94,6 +98,12 @@ def check_raw_table(raw: DataFrame) -> DataFrame:
     return quality.overview(readings)
 
 
+def _raw_table(warehouse: Warehouse) -> MonthlyTable:
+    table = warehouse.readings(RAW_TABLE)
+    table.create(TABLE_SCHEMAS[RAW_TABLE])
+    return table
+
+
 def _read_committed(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
     """A side table of the raw table, without the parts of replaced or unfinished loads."""
     raw = warehouse.readings(RAW_TABLE).snapshot()
@@ -115,14 +125,20 @@ def _split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:
 
 
 def _finish_load(warehouse: Warehouse) -> LoadReport:
-    """Publish the raw table and check its row count against the ledger."""
-    is_loaded = F.col("status") == "loaded"
-    counts = read_ledger(warehouse).agg(
-        total("rows_loaded"), F.count_if(is_loaded), F.count_if(~is_loaded)
-    )
+    """Publish the raw table, check its row count against the ledger and log the outcome."""
+    ledger, is_loaded = read_ledger(warehouse), F.col("status") == "loaded"
+    counts = ledger.agg(total("rows_loaded"), F.count_if(is_loaded), F.count_if(~is_loaded))
     report = LoadReport(*counts.first())
     stored = warehouse.publish(RAW_TABLE).count()
-    if stored != report.rows_loaded:
+    # Continuous loading stores repeated readings only once, so after it there may be fewer.
+    was_streamed = warehouse.readings(RAW_TABLE).snapshot().last_batch >= 0
+    if stored > report.rows_loaded or (stored < report.rows_loaded and not was_streamed):
         raise RuntimeError(f"The raw table has {stored} rows, the ledger {report.rows_loaded}.")
-    log.info("%s; files are listed in %s", report, warehouse.path(LEDGER))
+
+    log.info("Loaded %d rows from %d files", report.rows_loaded, report.files_loaded)
+    if report.files_refused:
+        names = ledger.where(~is_loaded).selectExpr(f"coalesce({FILE_NAME}, string({FILE}))")
+        examples = ", ".join(name for (name,) in names.take(_REFUSED_FILES_LOGGED))
+        message = "Refused %d files, such as %s; %s names them all"
+        log.warning(message, report.files_refused, examples, warehouse.path(LEDGER))
     return report

@@ -28,9 +28,11 @@ def ingest_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files in separate commits that a restart would skip, and return the ledger."""
+    """Load the files in a run that stops halfway and one that resumes, and return the ledger."""
+    lines = read_table(spark, data_dir, "meter_file_lines")
     warehouse = Warehouse.scratch(spark, "ingest")
-    ingest.load_new_files(read_table(spark, data_dir, "meter_file_lines"), warehouse, commits=2)
+    ingest.load_new_files(lines, warehouse, commits=2, stop_after=1)
+    ingest.load_new_files(lines, warehouse, commits=1)
     return ingest.read_ledger(warehouse).drop("file_name")
 
 

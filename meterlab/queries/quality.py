@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.functions.energy import RULE_MEASURES
-from meterlab.operators import gaps, quality, runs
+from meterlab.operators import cadence, gaps, quality, runs
 from meterlab.operators.series import into_blocks
 from meterlab.plans import cleaning, ingest
 from meterlab.queries.inputs import as_stored, clean, merged
@@ -39,7 +39,7 @@ def worst_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cadence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's repeats, conflicts, off-minute timestamps and absent minutes."""
-    return quality.cadence_audit(read_readings(spark, data_dir))
+    return cadence.cadence_audit(read_readings(spark, data_dir))
 
 
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,13 +32,17 @@ SESSION_SETTINGS = {
 
 # Lets adaptive execution size the partitions of a cached frame, as it does all others.
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. Any other session works too."""
     builder = SparkSession.builder.appName("meterlab")
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if _is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -64,7 +68,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder shared by the cluster.")
             folder = tempfile.mkdtemp(prefix="meterlab-")
         context.setCheckpointDir(folder)
@@ -100,7 +104,7 @@ def task_count(source: DataFrame) -> int:
     """
     spark = source.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(source) // BYTES_PER_TASK)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, int(spark.conf.get(_PARTITIONS_SETTING)))
 
 
 def run_concurrently(
@@ -110,3 +114,7 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -148,18 +148,17 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def _header_layouts(lines: DataFrame) -> DataFrame:
-    """For each file with a good header, the field ``positions`` of the ``HEADER_NAMES``."""
+    """For each header, the field ``positions`` of the ``HEADER_NAMES``; null if it is bad.
+
+    Bad headers are not filtered out: Spark might run that costly test first, on every line.
+    """
     names = F.transform(_split(F.col("line_text")), lambda name: F.lower(_trim(name)))
     positions = F.transform(
         F.lit(list(HEADER_NAMES)), lambda name: F.array_position("names", name).cast("int")
     )
-    return (
-        lines.where(F.col("line_no") == 1)
-        .withColumn("names", names)
-        .withColumn("positions", positions)
-        .where((F.size("names") == len(HEADER_NAMES)) & (F.array_min("positions") > 0))
-        .select(FILE, "positions")
-    )
+    is_good = (F.size("names") == len(HEADER_NAMES)) & (F.array_min(positions) > 0)
+    headers = lines.where(F.col("line_no") == 1).withColumn("names", names)
+    return headers.select(FILE, only(positions, is_good).alias("positions"))
 
 
 def _file_columns(lines: DataFrame) -> list[str]:

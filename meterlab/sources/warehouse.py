@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from meterlab.runtime import run_concurrently
 from meterlab.schema import MONTH
@@ -50,8 +51,9 @@ class Warehouse:
 
     def write_by_month(self, name: str, rows: DataFrame, keep_others: bool = False) -> DataFrame:
         """:meth:`write` with one folder per ``month``. ``keep_others`` spares absent months."""
-        in_reading_order = rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *rows.columns)
-        writer = self._writer(in_reading_order).partitionBy(MONTH)
+        reading_order = [MONTH, *map(F.asc_nulls_last, rows.columns)]
+        arranged = rows.hint("rebalance", MONTH).sortWithinPartitions(reading_order)
+        writer = self._writer(arranged).partitionBy(MONTH)
         mode = "dynamic" if keep_others else "static"
         writer.option("partitionOverwriteMode", mode).save(self.path(name))
         return self.read(name, like=rows)

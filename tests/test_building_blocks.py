@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterlab.operators import demand, events, quality
+from meterlab.operators import cadence, demand, events
 from meterlab.operators.components import connected_components
 from meterlab.operators.date_ranges import RequestRanges
 from meterlab.operators.intervals import CHAIN, chain_spans
@@ -59,7 +59,7 @@ def test_ordered_analyses_do_not_depend_on_the_length_of_blocks(spark, configure
     configure(MAX_BLOCK_ROWS_SETTING, 2)
     raw = read_readings(spark, odd_fleet)
     results = {
-        "cadence_audit": quality.cadence_audit(raw),
+        "cadence_audit": cadence.cadence_audit(raw),
         "rolling_peak_demand": demand.rolling_peak_demand(raw),
         "circuit_cycles": events.circuit_cycles(merged_series(raw, SUB_METERS)),
     }

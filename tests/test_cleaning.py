@@ -117,6 +117,7 @@ def test_repeats_merge_measure_by_measure_and_energy_follows(spark):
         (13, Layout(1, merge_first=True), MEASURES, 15),
         (14, Layout(60), MEASURES, 2),
         (15, Layout(60, merge_first=True), [POWER], 15),
+        (17, Layout(60, dense_meters=(1, 2, 3)), MEASURES, 15),
     ],
 )
 def test_any_layout_agrees_with_cleaning_row_by_row(spark, seed, layout, measures, max_gap):
@@ -146,12 +147,13 @@ def test_cleaning_needs_power_to_find_the_gaps(spark):
     ("minutes", "expected"),
     [
         ([n * 60 for n in range(300)], Layout()),
-        (list(range(300)), Layout(60)),
-        ([n / 10 for n in range(300)], Layout(1)),
+        (list(range(300)), Layout(60, dense_meters=(1,))),
+        ([n / 10 for n in range(300)], Layout(1, dense_meters=(1,))),
         ([n % 3 for n in range(300)], Layout(merge_first=True)),
     ],
     ids=["sparse", "crowded day", "crowded hour", "flood of copies"],
 )
 def test_the_layout_keeps_every_block_within_the_limit(spark, configure, minutes, expected):
     configure(MAX_BLOCK_ROWS_SETTING, 100)
-    assert choose_layout(readings(spark, series([1] * 300, minutes=minutes))) == expected
+    rows = series([1] * 300, minutes=minutes) + series([1] * 90, meter=2)
+    assert choose_layout(readings(spark, rows)) == expected
