@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlab.functions.sql import register_sql_functions
 from meterlab.functions.tariffs import STANDARD_TARIFF, Tariff
 from meterlab.operators import billing, shifting
 from meterlab.operators.date_ranges import DEFAULT_END, DEFAULT_START, FleetRange
@@ -30,9 +31,13 @@ Command = Callable[[SparkSession, Namespace], DataFrame]
 
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load meter text files into the raw table."""
-    job = ingest.load_new_files if options.resume else ingest.load_files
-    job(read_lines(spark, options.files), _warehouse(spark, options))
-    return ingest.read_ledger(_warehouse(spark, options)).orderBy("status", ascending=False)
+    warehouse = _warehouse(spark, options)
+    if options.resume:
+        ledger = ingest.read_ledger(warehouse) if warehouse.readings(RAW_TABLE).exists() else None
+        ingest.load_new_files(read_lines(spark, options.files, skip=ledger), warehouse)
+    else:
+        ingest.load_files(read_lines(spark, options.files), warehouse)
+    return ingest.read_ledger(warehouse).orderBy("status", ascending=False)
 
 
 def watch(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -116,6 +121,7 @@ def sql(spark: SparkSession, options: Namespace) -> DataFrame:
     for name in (RAW_TABLE, CLEAN_TABLE):
         if warehouse.readings(name).exists():
             warehouse.publish(name)
+    register_sql_functions(spark)
     return spark.sql(options.statement)
 
 

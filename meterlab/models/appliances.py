@@ -1,9 +1,9 @@
 """Recurring appliance patterns inside the unmetered remainder, and the energy of each.
 
-The lowest remainder of a day is what never switches off. An *activation* is a run of readings that
-stay within one band of power above that. Activations of the whole fleet are clustered by power,
-duration and time of day, so a pattern means the same in every home: brief and strong like a
-kettle, weak and frequent like a fridge, hours long in the evening like lighting.
+The lowest remainder of a block, normally a day, is what never switches off. An *activation* is a
+run of readings that stay within one band of power above that. Activations of the whole fleet are
+clustered by power, duration and time of day, so a pattern means the same in every home: brief and
+strong like a kettle, weak and frequent like a fridge, hours long in the evening like lighting.
 """
 
 from datetime import timedelta
@@ -19,13 +19,14 @@ from meterlab.functions.energy import KW_PER_WH, unmetered_wh
 from meterlab.models.features import RADIANS_PER_HOUR, daily_waves
 from meterlab.operators.joins import lookup
 from meterlab.operators.runs import find_runs
-from meterlab.operators.series import with_neighbours
+from meterlab.operators.series import BLOCK, all_rows, in_block, with_neighbours
 from meterlab.runtime import materialize
-from meterlab.schema import DAY, HOUR, METER, TS
+from meterlab.schema import HOUR, METER, TS, UNMETERED
 
 BACKGROUND = "background"
 
 _KIND = ["power_step", "duration_step", HOUR]
+_QUIET_BAND = -1
 # Readings further apart than the slowest polling interval are not one activation.
 _MAX_STEP = timedelta(hours=1)
 
@@ -36,21 +37,16 @@ def split_unmetered_load(series: DataFrame, n_patterns: int = 6, min_kw: float =
     Patterns are numbered by rising power and described by their typical power, duration and
     starting hour. ``background`` is the rest: the always-on level and loads below ``min_kw``.
     """
-    remainder = unmetered_wh()
-    days = materialize(
-        series.where(remainder.isNotNull())
-        .groupBy(METER, F.to_date(TS).alias(DAY))
-        .agg(F.min(only(remainder, remainder >= 0)).alias("base_wh"), F.sum(remainder).alias("wh"))
-    )
-    activations = materialize(_activations_by_kind(series, days.drop("wh"), min_kw))
+    runs = materialize(_runs_by_kind(series, min_kw))
+    activations = runs.dropna(subset=_KIND)
     patterns = _learn_patterns(activations, n_patterns)
     attributed = (
         lookup(activations, patterns, _KIND)
         .groupBy(METER, *patterns.drop(*_KIND).columns)
-        .agg(F.sum("n_activations").alias("n_activations"), F.sum("wh").alias("wh"))
+        .agg(F.sum("n_runs").alias("n_activations"), F.sum("excess_wh").alias("wh"))
     )
-    homes = days.groupBy(METER).agg(
-        F.lit(BACKGROUND).alias("pattern"), F.sum("wh").alias("home_wh")
+    homes = runs.groupBy(METER).agg(
+        F.lit(BACKGROUND).alias("pattern"), F.sum(UNMETERED).alias("home_wh")
     )
 
     home = Window.partitionBy(METER)
@@ -64,21 +60,29 @@ def split_unmetered_load(series: DataFrame, n_patterns: int = 6, min_kw: float =
     )
 
 
-def _activations_by_kind(series: DataFrame, bases: DataFrame, min_kw: float) -> DataFrame:
-    """Each meter's activations, counted on a coarse logarithmic grid of power and duration."""
-    excess = F.col("wh")
-    rows = lookup(
-        with_neighbours(series).withColumn(DAY, F.to_date(TS)), bases, [METER, DAY], "left"
-    ).withColumn("wh", unmetered_wh() - F.col("base_wh"))
+def _runs_by_kind(series: DataFrame, min_kw: float) -> DataFrame:
+    """Each meter's activations, counted on a coarse logarithmic grid of power and duration.
+
+    The quiet runs between them have no kind; they are kept so that all energy is accounted for.
+    """
+    remainder = F.col(UNMETERED)
+    always_on = F.min(only(remainder, remainder >= 0)).over(all_rows(in_block()))
+    remainders = series.select(METER, BLOCK, TS, unmetered_wh().alias(UNMETERED))
+    rows = with_neighbours(remainders).withColumn("excess_wh", remainder - always_on)
+    excess_kw = F.col("excess_wh") * KW_PER_WH
     # Each band spans a factor of three in power, wide enough for one appliance's jitter.
-    band = F.when(excess * KW_PER_WH >= min_kw, F.floor(F.log(3.0, excess * KW_PER_WH / min_kw)))
+    band = F.when(excess_kw >= min_kw, F.floor(F.log(3.0, excess_kw / min_kw)))
+    band = band.when(remainder.isNotNull(), _QUIET_BAND)
+
+    energies = {"excess_wh": F.sum, UNMETERED: F.sum}
     minutes = seconds_between(F.col("start_ts"), F.col("end_ts")) / 60 + 1
-    kind = (_step(excess * KW_PER_WH / F.col("n_rows")), _step(minutes), F.hour("start_ts"))
+    kind = (_step(excess_kw / F.col("n_rows")), _step(minutes), F.hour("start_ts"))
+    is_activation = F.col("label") != _QUIET_BAND
     return (
-        find_runs(rows, band, {"wh": F.sum}, max_step=_MAX_STEP)
-        .withColumns(dict(zip(_KIND, kind)))
+        find_runs(rows, band, energies, max_step=_MAX_STEP)
+        .withColumns({name: only(part, is_activation) for name, part in zip(_KIND, kind)})
         .groupBy(METER, *_KIND)
-        .agg(F.count("*").alias("n_activations"), F.sum(excess).alias("wh"))
+        .agg(F.count("*").alias("n_runs"), *(F.sum(name).alias(name) for name in energies))
     )
 
 
@@ -90,7 +94,7 @@ def _learn_patterns(activations: DataFrame, n_patterns: int) -> DataFrame:
     """
     kinds = materialize(
         activations.groupBy(_KIND)
-        .agg(F.ceil(F.sum("wh")).alias("weight"))
+        .agg(F.ceil(F.sum("excess_wh")).alias("weight"))
         .repartition(1)
         .sortWithinPartitions(_KIND)
     )

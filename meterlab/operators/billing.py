@@ -10,7 +10,7 @@ from meterlab.operators.ranks import top_rows
 from meterlab.operators.series import rows_so_far
 from meterlab.operators.spine import fill_calendar
 from meterlab.operators.usage import bill, by_hour, by_month, circuit_kwh, kwh
-from meterlab.schema import DAY, HOUR, METER, MONTH, SUB_METERS, TS, UNMETERED, YEAR
+from meterlab.schema import DAY, HOUR, METER, SUB_METERS, TS, UNMETERED, YEAR
 
 FULL_YEARS = (2007, 2009)
 
@@ -128,10 +128,10 @@ def contract_bills(usage: DataFrame, switches: DataFrame, tariffs: DataFrame) ->
 
 
 def restated_bills(
-    before: DataFrame, after: DataFrame, tariff: Tariff = STANDARD_TARIFF, min_change: float = 0.01
+    usage: DataFrame, tariff: Tariff = STANDARD_TARIFF, min_change: float = 0.01
 ) -> DataFrame:
-    """The monthly bills that differ by ``min_change`` EUR or more between two versions of usage."""
-    old = by_month(before, bill(tariff).alias("bill_before_eur"))
-    new = by_month(after, bill(tariff).alias("bill_after_eur"))
+    """From ``updates.usage_before_and_after``, the bills that move by at least ``min_change``."""
+    cost = F.col("kw_sum") / 60 * tariff.rate()
+    bills = (total(cost, F.col(side)).alias(f"bill_{side}_eur") for side in ("before", "after"))
     change = comparable(F.col("bill_after_eur") - F.col("bill_before_eur"))
-    return old.join(new, [METER, MONTH], "full").fillna(0.0).where(F.abs(change) >= min_change)
+    return by_month(usage, *bills).where(F.abs(change) >= min_change)

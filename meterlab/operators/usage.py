@@ -8,6 +8,7 @@ Columns: ``meter_id``, ``day``, ``hour_of_day``; ``n_rows``; ``n_power`` and ``k
 and sum of the known powers; and ``<circuit>_wh`` for each circuit that the readings carry.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,8 @@ from meterlab.schema import CIRCUITS, DAY, HOUR, METER, MONTH, POWER, TS
 USAGE_KEY = [METER, DAY, HOUR]
 
 
-def usage_of(readings: DataFrame) -> DataFrame:
-    """One row of usage per reading. This is a projection and shuffles nothing."""
+def usage_of(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row of usage per reading, with any columns to ``keep``. This shuffles nothing."""
     present = readings.columns
     return readings.selectExpr(
         METER,
@@ -32,6 +33,7 @@ def usage_of(readings: DataFrame) -> DataFrame:
         f"bigint({POWER} IS NOT NULL) AS n_power",
         f"{POWER} AS kw_sum",
         *(f"{column} AS {name}_wh" for name, column in CIRCUITS.items() if column in present),
+        *keep,
     )
 
 

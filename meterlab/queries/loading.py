@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.operators import billing, quality
-from meterlab.operators.cleaning import clean_readings
-from meterlab.operators.series import choose_layout
-from meterlab.operators.updates import apply_updates
-from meterlab.operators.usage import usage_of
+from meterlab.operators.updates import usage_before_and_after
 from meterlab.plans import cleaning, end_to_end, ingest
 from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
-from meterlab.schema import POWER, RAW_TABLE
+from meterlab.schema import RAW_TABLE
 from meterlab.sources.inputs import read_readings, read_table
 from meterlab.sources.warehouse import Warehouse
 
@@ -61,9 +58,5 @@ def refresh_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_monthly_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly bills that change by a cent or more once the updates are taken in."""
-    before = read_readings(spark, data_dir)
-    after = apply_updates(before, read_table(spark, data_dir, "reading_updates"))
-    layout = choose_layout(before)
-    return billing.restated_bills(
-        *(usage_of(clean_readings(rows, [POWER], layout=layout)) for rows in (before, after))
-    )
+    updates = read_table(spark, data_dir, "reading_updates")
+    return billing.restated_bills(usage_before_and_after(read_readings(spark, data_dir), updates))

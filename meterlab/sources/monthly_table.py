@@ -10,6 +10,7 @@ A change that never got its record is invisible, and the next attempt writes ove
 folders are never removed here. A table has one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import month_label, month_start
 from meterlab.operators.joins import lookup
-from meterlab.runtime import BYTES_PER_TASK, estimated_bytes
+from meterlab.runtime import estimated_bytes
 from meterlab.schema import DAY, METER, MONTH, READING_KEY, TS
 from meterlab.sources import storage
 
 VERSION = "version"
 
+_SMALL_CHANGE_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -70,12 +73,14 @@ class MonthlyTable:
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return self.next_version() > 0
+        return not self._is_free(0)
 
     def next_version(self) -> int:
-        """The number that the next commit will get."""
-        records = storage.list_names(self.spark, f"{self.path}/_versions")
-        return int(records[-1].removesuffix(".json")) + 1 if records else 0
+        """The number of the next commit, found by bisection: a stream leaves too many to list."""
+        free = 1
+        while not self._is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, key=self._is_free)
 
     def snapshot(self) -> Snapshot:
         """The latest committed version."""
@@ -150,7 +155,7 @@ class MonthlyTable:
         A small change becomes one file per month and a large one is dealt out by day. Rebalancing
         splits further whatever is still too large for one task.
         """
-        is_small = estimated_bytes(rows) <= BYTES_PER_TASK
+        is_small = estimated_bytes(rows) <= _SMALL_CHANGE_BYTES
         arranged = (
             rows.select(*draft.columns, month_label(self.time_column).alias(MONTH))
             .withColumn("lot", F.col(MONTH) if is_small else F.to_date(self.time_column))
@@ -171,6 +176,9 @@ class MonthlyTable:
             snapshot = replace(snapshot, last_batch=self.batch_id)
         storage.create_json(self.spark, self._record(snapshot.version), asdict(snapshot))
 
+    def _is_free(self, version: int) -> bool:
+        return not storage.exists(self.spark, self._record(version))
+
     def _record(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010}.json"
 

@@ -35,17 +35,22 @@ _DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 _TIME = r"((?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9])"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
     """The lines of a text file, or of all files under a folder, with their ``file_name``.
 
     A file belongs to the meter named by a folder ``meter_id=<id>`` in its path, if there is one.
+    Files in the ledger ``skip`` are dropped as they are read.
     """
-    return number_lines(locate_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+    located = locate_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+    if skip is not None:
+        located = lookup(located, skip.select(FILE), [FILE], "anti")
+    return number_lines(located)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Add to the rows of Spark's text source the file, and the split of it, that they come from."""
     return text.selectExpr(
+        f"xxhash64(_metadata.file_path) AS {FILE}",
         f"_metadata.file_path AS {FILE_NAME}",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
@@ -58,8 +63,7 @@ def number_lines(located: DataFrame) -> DataFrame:
     Lines are counted inside each split as it is read; only the splits' counts meet per file.
     """
     # Stored at once, so that a line keeps its serial number even if an executor is lost.
-    serial = F.monotonically_increasing_id()
-    lines = materialize(located.withColumns({FILE: F.xxhash64(FILE_NAME), "serial": serial}))
+    lines = materialize(located.withColumn("serial", F.monotonically_increasing_id()))
     in_file = rows_so_far(Window.partitionBy(FILE).orderBy("split_start"))
     splits = materialize(
         lines.groupBy(FILE, FILE_NAME, "split_start")

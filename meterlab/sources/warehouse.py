@@ -2,7 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -74,13 +74,10 @@ class Warehouse:
         """Replace one numbered part of a side table, such as a commit's ledger entries."""
         return replace(self, file_format="parquet").write(f"{name}/{VERSION}={version}", rows)
 
-    def read_versions(self, name: str, versions: Container[int], schema: str) -> DataFrame:
+    def read_versions(self, name: str, versions: Iterable[int], schema: str) -> DataFrame:
         """Those parts of a side table that belong to ``versions``; no rows if there are none."""
-        parts = [
-            self.path(f"{name}/{part}")
-            for part in storage.list_names(self.spark, self.path(name))
-            if int(part.removeprefix(f"{VERSION}=")) in versions
-        ]
+        folders = (self.path(f"{name}/{VERSION}={version}") for version in versions)
+        parts = [folder for folder in folders if storage.exists(self.spark, folder)]
         return self.spark.read.schema(schema).parquet(*parts)
 
     def readings(self, name: str) -> MonthlyTable:

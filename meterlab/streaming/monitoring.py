@@ -25,7 +25,8 @@ from meterlab.streaming.jobs import StreamJob, TableStreamJob
 class RangeAlerts(StreamJob):
     """Appends one alert per distinct violation of a range rule, with the meter's district.
 
-    Readings are tested before repeats are dropped, so the state holds violations only.
+    Readings are tested before repeats are dropped, so the state holds violations only. The
+    register of ``meters`` is taken as it is when the job starts.
     """
 
     name = "range_alerts"

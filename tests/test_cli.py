@@ -41,6 +41,19 @@ def test_check_and_sql_see_the_tables(run):
     assert run("sql", statement)["n"] == "1440"
 
 
+def test_resuming_a_finished_load_adds_nothing(run, household):
+    assert run("load", str(household / "readings.txt"), "--resume")["rows_loaded"] == "1440"
+    assert run("check")["n_rows"] == "1440"
+
+
+def test_sql_can_group_by_formatted_times(run):
+    statement = (
+        "SELECT strftime('%H', reading_ts) AS label, count(*) AS n FROM power_readings "
+        "GROUP BY label ORDER BY label"
+    )
+    assert run("sql", statement).items() >= {"label": "00", "n": "60"}.items()
+
+
 def test_the_report_takes_rates_and_an_output_folder(run, tmp_path):
     destination = ["--output", str(tmp_path), "--format", "csv"]
     summary = run("report", "2008-03", "--peak-rate", "0.5", *destination)

@@ -7,6 +7,7 @@ from meterlab.functions import calendar
 from meterlab.functions.aggregates import highest, percent, total
 from meterlab.functions.energy import all_rules
 from meterlab.functions.rounding import round_half_away, round_half_even
+from meterlab.functions.sql import register_sql_functions
 from meterlab.functions.tariffs import STANDARD_TARIFF, Tariff
 from tests.builders import at, frame, readings, series
 
@@ -50,6 +51,13 @@ def test_the_hour_that_the_session_zone_skips_is_an_ordinary_hour(spark):
     assert [slot - slots[0] for slot in slots] == [0, 1, 2]
 
 
+def test_strftime_formats_wall_clock_times(spark):
+    register_sql_functions(spark)
+    formatted = F.expr("strftime('%Y-%m-%d %H:%M:%S, day %w', x)")
+    labels = evaluate(spark, "timestamp_ntz", [at("2008-03-30 02:05:09"), None], formatted)
+    assert labels == ["2008-03-30 02:05:09, day 0", None]
+
+
 @pytest.mark.parametrize("text", ["", "2008-3", "2008-13", "2008–03", "2008-03\n", "２００８-03"])
 def test_malformed_months_are_refused(text):
     with pytest.raises(ValueError, match="YYYY-MM"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterlab.functions.tariffs import Tariff
 from meterlab.operators.cleaning import clean_readings
 from meterlab.operators.date_ranges import RequestRanges
-from meterlab.operators.updates import affected_days, affected_rows, apply_updates
+from meterlab.operators.updates import IS_AFFECTED, affected_days, apply_updates, mark_affected
 from meterlab.plans import analysis, cleaning, end_to_end, ingest, reports
 from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
 from meterlab.plans.dashboard import Dashboard
@@ -101,7 +101,7 @@ def test_an_update_reaches_only_as_far_as_the_nearest_complete_rows(spark):
     rows = series([1, 2, 3, 4, None, None, 7, 8, 9, 10], "2008-03-01", minutes=twice_a_day)
     raw = readings(spark, rows + series([1, None, 3], "2008-03-04", meter=2))
     updates = frame(spark, "reading_updates", [(1, 1, at("2008-03-04"), at("2008-04-01"), True)])
-    affected = affected_rows(raw, affected_days(raw, updates, [POWER]))
+    affected = mark_affected(raw, affected_days(raw, updates, [POWER])).where(IS_AFFECTED)
     assert [power for _, power in tuples(affected, TS, POWER)] == [4, None, None, 7, 8, 9]
 
 
