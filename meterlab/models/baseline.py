@@ -39,6 +39,7 @@ def unmetered_baseline(
 
 
 def _clip_in_tasks(histograms: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
+    """For the meters whose histogram has been counted and found small enough for one array."""
     meters = (
         histograms.repartition(task_count(histograms), METER)
         .groupBy(METER)

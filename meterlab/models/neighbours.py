@@ -78,6 +78,7 @@ def _probes_needed(
     """How many cells a sample of homes must search to meet ``recall`` of their true neighbours."""
     ids, sample = _sample(homes, _CALIBRATION_HOMES, seed=2)
     kernel = partial(kernels.nearest, ids, sample, k=k + 1)
+    # At most k rows for each home of the sample.
     truth = (
         _closest(kernels.apply_kernel(_all_packs(candidates), kernel, _MATCHES), k)
         .join(candidates.selectExpr(f"{METER} AS other_id", SHAPE), "other_id")

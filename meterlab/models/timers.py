@@ -86,7 +86,7 @@ def _heater_needs(
 
 
 def _cohort_starts(homes: DataFrame, night: list[int]) -> DataFrame:
-    """The step of the night at which each cohort starts."""
+    """The step of the night at which each cohort starts. Only cohort totals meet per district."""
     night_kw = F.array(*(F.sum(F.col("night_kw")[index]) for index in range(len(night))))
     districts = (
         homes.groupBy(_COHORT_KEY)
