@@ -7,6 +7,7 @@ geometrically, and each step is an aggregate and an equi-join, so no node's neig
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.operators.joins import salted_join
 from meterlab.runtime import materialize
 
 
@@ -17,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(_oriented(links))
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 
@@ -36,14 +37,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    joined = links.join(lowest, "root", "left")
+    joined = salted_join(links, lowest, ["root"], "left", spread_by=["node"])
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_lowest_neighbours(links), "node")
+    joined = salted_join(links, _lowest_neighbours(links), ["node"], "inner", spread_by=["root"])
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -2,16 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.runtime import materialize
 from meterlab.schema import DISTRICT, METER
 
 MAX_BROADCAST_ROWS_SETTING = "spark.meterlab.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+ROWS_PER_SALT_SETTING = "spark.meterlab.rowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 100_000
+MAX_HOT_KEYS = 100_000
 SALTS = 32
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether a count shows a table of narrow, fixed-width rows to be within the row limit."""
+    conf = table.sparkSession.conf
+    limit = int(conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    return table.count() <= limit
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -26,9 +37,7 @@ def lookup(
     or under an aggregate by the same keys; there, name a column of ``facts`` as ``spread_by`` to
     salt the join with it. ``how`` is inner, left, semi or anti.
     """
-    conf = table.sparkSession.conf
-    limit = int(conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    if table.count() <= limit:
+    if is_broadcastable(table):
         return facts.join(F.broadcast(table), list(keys), how)
     if spread_by is None:
         return facts.join(table, list(keys), how)
@@ -37,6 +46,39 @@ def lookup(
     return salted_facts.join(salted_table, [*keys, "salt"], how).drop("salt")
 
 
+def balanced_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Like :func:`lookup`, for a table too large to copy for every salt: it salts hot keys only."""
+    if is_broadcastable(table):
+        return facts.join(F.broadcast(table), list(keys), how)
+    return salted_join(facts, table, keys, how, spread_by)
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """A shuffled join that deals the facts of each hot key out by the columns ``spread_by``.
+
+    One extra pass counts the keys of ``facts``. A key gets a salt for every 100,000 of its rows,
+    and only the rows of ``table`` with such keys are copied. ``how`` is inner, left, semi or anti.
+    """
+    share = int(facts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    key_hash = F.xxhash64(*keys)
+    counts = facts.groupBy(key_hash.alias("key_hash")).count()
+    hottest = counts.where(F.col("count") > share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    hot = materialize(hottest.select("key_hash", F.ceil(F.col("count") / share).alias("n_salts")))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("key_hash", key_hash).join(F.broadcast(hot), "key_hash", "left")
+        return marked.withColumn("salt", salt).drop("key_hash", "n_salts")
+
+    dealt = salted(facts, F.pmod(F.xxhash64(*spread_by), n_salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+
+
 def districts_of(meters: DataFrame) -> DataFrame:
     """``meter_id`` and ``district_id`` of the registered meters whose district is known."""
     return meters.select(METER, DISTRICT).where(F.col(DISTRICT).isNotNull())

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, such as ``file:/data`` or ``hdfs://name/data``."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. An absent folder has none."""
     file_system, location = _open(spark, folder)
@@ -41,6 +49,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a JSON file as :func:`create_file` does."""
+    create_file(spark, path, json.dumps(content).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. It must not exist yet."""
     file_system, location = _open(spark, path)
     if file_system.exists(location):
@@ -48,7 +61,7 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
     _, draft = _open(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):
@@ -64,6 +77,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in shared storage, which is removed when the block ends."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        file_system, location = _open(spark, path)
+        file_system.delete(location, True)
+
+
 def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
