@@ -1,6 +1,6 @@
 """Recurring appliance patterns inside the unmetered remainder, and the energy of each.
 
-The lowest remainder of a block, normally a day, is what never switches off. An *activation* is a
+The lowest remainder of a home's calendar day is what never switches off. An *activation* is a
 run of readings that stay within one band of power above that. Activations of the whole fleet are
 clustered by power, duration and time of day, so a pattern means the same in every home: brief and
 strong like a kettle, weak and frequent like a fridge, hours long in the evening like lighting.
@@ -19,9 +19,9 @@ from meterlab.functions.energy import KW_PER_WH, unmetered_wh
 from meterlab.models.features import RADIANS_PER_HOUR, daily_waves
 from meterlab.operators.joins import lookup
 from meterlab.operators.runs import find_runs
-from meterlab.operators.series import BLOCK, all_rows, in_block, with_neighbours
+from meterlab.operators.series import BLOCK, with_neighbours
 from meterlab.runtime import materialize
-from meterlab.schema import HOUR, METER, TS, UNMETERED
+from meterlab.schema import DAY, HOUR, METER, TS, UNMETERED
 
 BACKGROUND = "background"
 
@@ -66,9 +66,9 @@ def _runs_by_kind(series: DataFrame, min_kw: float) -> DataFrame:
     The quiet runs between them have no kind; they are kept so that all energy is accounted for.
     """
     remainder = F.col(UNMETERED)
-    always_on = F.min(only(remainder, remainder >= 0)).over(all_rows(in_block()))
     remainders = series.select(METER, BLOCK, TS, unmetered_wh().alias(UNMETERED))
-    rows = with_neighbours(remainders).withColumn("excess_wh", remainder - always_on)
+    levelled = remainders.join(_always_on(remainders), [METER, BLOCK])
+    rows = with_neighbours(levelled).withColumn("excess_wh", remainder - F.col("always_on"))
     excess_kw = F.col("excess_wh") * KW_PER_WH
     # Each band spans a factor of three in power, wide enough for one appliance's jitter.
     band = F.when(excess_kw >= min_kw, F.floor(F.log(3.0, excess_kw / min_kw)))
@@ -86,6 +86,14 @@ def _runs_by_kind(series: DataFrame, min_kw: float) -> DataFrame:
     )
 
 
+def _always_on(remainders: DataFrame) -> DataFrame:
+    """For each block, the lowest plausible remainder of the whole day that it is part of."""
+    lowest = F.min(only(UNMETERED, F.col(UNMETERED) >= 0)).alias("lowest")
+    blocks = remainders.groupBy(METER, BLOCK, F.to_date(TS).alias(DAY)).agg(lowest)
+    in_day = F.min("lowest").over(Window.partitionBy(METER, DAY))
+    return blocks.select(METER, BLOCK, in_day.alias("always_on"))
+
+
 def _learn_patterns(activations: DataFrame, n_patterns: int) -> DataFrame:
     """The pattern of each kind of activation, by k-means over kinds weighted by their energy.
 
@@ -94,18 +102,20 @@ def _learn_patterns(activations: DataFrame, n_patterns: int) -> DataFrame:
     """
     kinds = materialize(
         activations.groupBy(_KIND)
-        .agg(F.ceil(F.sum("excess_wh")).alias("weight"))
+        .agg(F.ceil(F.round(F.sum("excess_wh"), 3)).alias("weight"))
         .repartition(1)
         .sortWithinPartitions(_KIND)
     )
     sine, cosine = daily_waves(HOUR, harmonics=1)
-    if kinds.isEmpty():
+    n_clusters = min(n_patterns, kinds.count())
+    if n_clusters < 2:
         clustered = kinds.withColumn("prediction", F.lit(0))
     else:
         features = F.array(F.col("power_step") * 2, "duration_step", sine, cosine)
         points = kinds.withColumn("features", array_to_vector(features))
-        learner = KMeans(k=n_patterns, weightCol="weight", maxIter=15, tol=1e-2, seed=0)
-        clustered = learner.fit(points).transform(points)
+        learner = KMeans(k=n_clusters, weightCol="weight", maxIter=15, tol=1e-2, seed=0)
+        # The block solver fails if the start finds fewer distinct centres than it was asked for.
+        clustered = learner.setSolver("row").fit(points).transform(points)
 
     def typical(value: Column) -> Column:
         return F.sum(value * F.col("weight")) / F.sum("weight")

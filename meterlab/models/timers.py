@@ -37,7 +37,8 @@ def stagger_timers(
     """A ``start_time`` (``HH:MM``) for each home with a district and known power.
 
     ``heater_kw`` is the heater's power while on, and ``run_minutes`` the time it needs each night
-    for ``share`` of its peak-hour energy (0 with nothing to shift). Every run ends off-peak.
+    for ``share`` of its peak-hour energy (0 with nothing to shift). Every run ends off-peak, so a
+    heater that needs longer than the night has the rest, which stays put, as ``unplaced_minutes``.
     """
     peak_hours = tariff.peak_end - tariff.peak_start
     if not 0 < peak_hours < HOURS_PER_DAY:
@@ -55,9 +56,9 @@ def stagger_timers(
         )
     )
     clock = (tariff.peak_end * 60 + F.col("start") * STEP_MINUTES) % MINUTES_PER_DAY
-    start_time = F.format_string("%02d:%02d", F.floor(clock / 60), clock % 60)
+    start_time = F.format_string("%02d:%02d", F.floor(clock / 60), clock % 60).alias("start_time")
     return homes.join(_cohort_starts(homes, night), _COHORT_KEY).select(
-        DISTRICT, METER, start_time.alias("start_time"), "run_minutes", "heater_kw"
+        DISTRICT, METER, start_time, "run_minutes", "unplaced_minutes", "heater_kw"
     )
 
 
@@ -77,10 +78,12 @@ def _heater_needs(
     heater_kw = F.coalesce(F.try_divide(F.sum("square"), F.sum("mean")), F.lit(0.0))
     nightly_kwh = F.avg(only("mean", is_peak)) * hours_shifted
     minutes = F.coalesce(F.ceil(comparable(F.try_divide(nightly_kwh * 60, heater_kw))), F.lit(0))
+    fitting = F.least(minutes, F.lit(len(night) * 60))
     loads = (F.coalesce(F.avg(only("kw", F.col(HOUR) == hour)), F.avg("kw")) for hour in night)
     return hours.groupBy(METER).agg(
         heater_kw.alias("heater_kw"),
-        F.least(minutes, F.lit(len(night) * 60)).cast("int").alias("run_minutes"),
+        fitting.cast("int").alias("run_minutes"),
+        (minutes - fitting).cast("int").alias("unplaced_minutes"),
         F.array(*loads).alias("night_kw"),
     )
 

@@ -9,7 +9,6 @@ from meterlab.streaming import feeds, gaps, loading, monitoring
 from meterlab.streaming.jobs import StreamJob
 
 _REPLAY_BATCHES = 3
-_MAX_BATCH_BYTES = 64 * 2**30
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def _scratch(spark: SparkSession) -> Warehouse:
 
 
 def _run(
-    job: StreamJob, data_dir: str, table: str, max_batch_bytes: int | None = _MAX_BATCH_BYTES
+    job: StreamJob, data_dir: str, table: str, max_batch_bytes: int | None = feeds.MAX_BATCH_BYTES
 ) -> DataFrame:
     path, schema = table_path(data_dir, table), TABLE_SCHEMAS[table]
     job.catch_up(feeds.parquet_feed(job.spark, path, schema, max_batch_bytes))

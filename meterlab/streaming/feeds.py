@@ -12,15 +12,23 @@ from meterlab.sources import storage
 from meterlab.sources.text_files import locate_lines
 from meterlab.streaming.jobs import StreamJob
 
+MAX_BATCH_BYTES = 64 * 2**30
+
+# By default Spark skips a file dated a week before the newest one, as a moved or restored one is.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def parquet_feed(
-    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder, or of a single file, as a stream.
 
     ``max_batch_bytes`` cuts a backlog into several batches; it never leaves rows out.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.options(**_FILES_OF_ANY_AGE).schema(schema)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     if storage.is_file(spark, path):
@@ -30,9 +38,12 @@ def parquet_feed(
     return reader.parquet(path)
 
 
-def text_file_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the meter text files that land under a folder, as a stream."""
-    return locate_lines(spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True))
+def text_file_feed(
+    spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The lines of the meter text files that land under a folder, in batches of whole files."""
+    reader = spark.readStream.options(**_FILES_OF_ANY_AGE, maxBytesPerTrigger=max_batch_bytes)
+    return locate_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def replay_in_time_order(readings: DataFrame, job: StreamJob, batches: int) -> None:

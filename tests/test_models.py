@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlab.models import appliances, baseline, forecast, heating, suspects, timers, water_heater
-from meterlab.operators.series import merged_series
+from meterlab.operators.series import Layout, merged_series
 from meterlab.operators.usage import usage_of
 from meterlab.plans import modelling
 from meterlab.queries import learning
@@ -160,6 +160,26 @@ def test_planted_appliances_are_recovered_with_their_energy(spark):
     ]
 
 
+def test_the_split_does_not_depend_on_the_length_of_blocks(spark):
+    rng = random.Random(5)
+    powers = [0.1 + 0.5 * (600 <= m < 800) + 2.4 * (rng.random() < 0.02) for m in range(2000)]
+    raw = readings(spark, series(powers, "2008-03-03", **idle_circuits(2000)))
+    by_day, *shorter = (
+        appliances.split_unmetered_load(merged_series(raw, layout=layout))
+        for layout in (Layout(), Layout(60), Layout(1))
+    )
+    for split in shorter:
+        assert_same_rows(split, by_day)
+
+
+@pytest.mark.parametrize("hours", [(7,), (7, 12, 18)])
+def test_fewer_activations_than_patterns_can_be_split(spark, hours):
+    powers = [0.1 + 2.4 * (minute // 60 in hours and minute % 60 < 3) for minute in range(1440)]
+    rows = merged_series(readings(spark, series(powers, "2008-03-03", **idle_circuits(1440))))
+    patterns = appliances.split_unmetered_load(rows).where("pattern <> 'background'")
+    assert patterns.agg(F.sum("kwh")).first()[0] == pytest.approx(0.12 * len(hours))
+
+
 def test_the_split_accounts_for_all_unmetered_energy(spark, odd_fleet):
     found = learning.split_unmetered_load(spark, odd_fleet).toPandas().groupby(METER)["kwh"].sum()
     expected = exact_remainders(odd_fleet).groupby(METER).sum() / 1000
@@ -193,6 +213,13 @@ def test_staggered_timers_come_close_to_a_level_night(spark):
     assert load[120:].max() <= 1.15 * load[120:].mean()
 
 
+def test_a_run_longer_than_the_night_reports_the_minutes_that_do_not_fit(spark):
+    rows = series([1.5] * 24, minutes=range(0, 1440, 60), sub_metering_3=[20.0] * 24)
+    meters = frame(spark, "meters", [(1, 1)])
+    plan = timers.stagger_timers(readings(spark, rows), meters, share=0.75)
+    assert tuples(plan, "run_minutes", "unplaced_minutes") == [(480, 240)]
+
+
 def test_every_home_with_a_district_gets_a_run_that_ends_off_peak(spark, odd_fleet):
     plan = learning.stagger_heater_timers(spark, odd_fleet).collect()
     homes = read_readings(spark, odd_fleet).join(read_table(spark, odd_fleet, "meters"), METER)
