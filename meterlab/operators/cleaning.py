@@ -11,9 +11,9 @@ from meterlab.functions.calendar import Period, wall_clock
 from meterlab.functions.energy import is_complete, submeter_sum_wh, total_wh, unmetered_wh
 from meterlab.operators.gaps import IS_PROVISIONAL, MAX_GAP_ROWS, fill_gaps
 from meterlab.operators.joins import lookup
-from meterlab.operators.series import Layout, choose_layout, into_blocks
+from meterlab.operators.series import Layout, into_blocks
 from meterlab.runtime import materialize
-from meterlab.schema import MEASURES, METER, SUB_METERS, TS, UNMETERED
+from meterlab.schema import MEASURES, METER, POWER, SUB_METERS, TS, UNMETERED
 
 # Most meters have a complete row this close to either end of any period.
 _CONTEXT_MARGIN = timedelta(days=1)
@@ -40,31 +40,22 @@ def clean_period(
     measures: Sequence[str] = MEASURES,
     max_gap: int = MAX_GAP_ROWS,
 ) -> DataFrame:
-    """The rows that :func:`clean_readings` gives in ``period``, without shuffling all the others.
+    """The rows that :func:`clean_readings` gives in ``period``, from a scan of little else.
 
     Gaps at the edges depend on rows outside the period, but on none beyond the nearest complete
-    row. One aggregate finds the meters for which that row is further away than the usual margin.
+    row. Only the few meters that have a gap and no such row within the margin get their rows from
+    further out, and if there are none, nothing further out is read.
     """
-    ts, complete = F.col(TS), is_complete(measures)
-    last_before = F.max(only(ts, complete & (ts < wall_clock(period.start))))
-    first_after = F.min(only(ts, complete & (ts >= wall_clock(period.end))))
-    usual_from = wall_clock(period.start - _CONTEXT_MARGIN)
-    usual_until = wall_clock(period.end + _CONTEXT_MARGIN)
-    far_reaching = materialize(
-        readings.groupBy(METER)
-        .agg(
-            F.bool_or(period.holds(ts)).alias("has_rows"),
-            F.coalesce(last_before, F.min(ts)).alias("needs_from"),
-            F.coalesce(first_after, F.max(ts)).alias("needs_until"),
-        )
-        .where("has_rows")
-        .where((F.col("needs_from") < usual_from) | (F.col("needs_until") > usual_until))
-    )
-    needed = lookup(readings, far_reaching, [METER], "left").where(
-        ts.between(F.coalesce("needs_from", usual_from), F.coalesce("needs_until", usual_until))
-    )
-    clean = clean_readings(needed, measures, max_gap, choose_layout(readings))
-    return clean.where(period.holds(ts))
+    ts = F.col(TS)
+    surroundings = Period(period.start - _CONTEXT_MARGIN, period.end + _CONTEXT_MARGIN)
+    needed = readings.where(surroundings.holds(ts))
+    open_ends = materialize(_open_ends(needed, period, measures))
+    if not open_ends.isEmpty():
+        outside = readings.where(~surroundings.holds(ts))
+        sided = outside.withColumn("is_before", ts < wall_clock(period.start))
+        context = lookup(sided, open_ends, [METER, "is_before"], "semi", spread_by=TS)
+        needed = needed.unionByName(context.drop("is_before"))
+    return clean_readings(needed, measures, max_gap).where(period.holds(ts))
 
 
 def with_energy(readings: DataFrame) -> DataFrame:
@@ -73,3 +64,17 @@ def with_energy(readings: DataFrame) -> DataFrame:
     if set(SUB_METERS) <= set(readings.columns):
         columns |= {"submeter_sum_wh": submeter_sum_wh(), UNMETERED: unmetered_wh()}
     return readings.withColumns(columns)
+
+
+def _open_ends(nearby: DataFrame, period: Period, measures: Sequence[str]) -> DataFrame:
+    """The meters, and sides, on which no complete row shuts in all gaps of the period."""
+    in_gap = only(TS, F.col(POWER).isNull() & period.holds(F.col(TS)))
+    complete = only(TS, is_complete(measures))
+    meters = nearby.groupBy(METER).agg(
+        (F.count(in_gap) > 0).alias("has_gap"),
+        (F.min(complete) <= F.min(in_gap)).alias("shut_before"),
+        (F.max(complete) >= F.max(in_gap)).alias("shut_after"),
+    )
+    sides = "stack(2, true, shut_before, false, shut_after) AS (is_before, is_shut)"
+    ends = meters.where("has_gap").selectExpr(METER, sides)
+    return ends.where("is_shut IS NOT TRUE").drop("is_shut")

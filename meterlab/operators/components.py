@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlab.operators.joins import salted_join
 from meterlab.runtime import materialize
+from meterlab.sources.scratch import temporary_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,10 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The result has one row for every linked node other than those lowest ones.
     """
-    links = materialize(_oriented(links))
-    while not _is_forest_of_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    # Tables, not checkpoints: those keep the optimizer's size estimate, which each pass squares.
+    with temporary_tables(links.sparkSession) as hold:
+        links = hold(_oriented(links))
+        while not _is_forest_of_stars(links):
+            links = hold(_small_star(hold(_large_star(links))))
+        return materialize(links)
 
 
 def _oriented(links: DataFrame) -> DataFrame:

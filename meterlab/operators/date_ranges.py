@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterlab.functions.aggregates import only
 from meterlab.functions.calendar import month_start
 from meterlab.functions.tariffs import STANDARD_TARIFF, TARIFF_COLUMNS, Tariff
+from meterlab.operators.joins import salted_join
 from meterlab.schema import DAY, METER, MONTH
 
 DEFAULT_START = date(2008, 1, 1)
@@ -88,20 +89,16 @@ class RequestRanges:
             .groupBy(METER, "tile_start", "tile_end", *by)
             .agg(*combined)
         )
-        return (
-            self._cover()
-            .join(tiles, [METER, "tile_start", "tile_end"], "inner" if by else "left")
-            .groupBy(*self.keys, *TARIFF_COLUMNS, *by)
-            .agg(*combined)
-        )
+        tile_key, how = [METER, "tile_start", "tile_end"], "inner" if by else "left"
+        covered = salted_join(self._cover(), tiles, tile_key, how, spread_by=self.keys)
+        return covered.groupBy(*self.keys, *TARIFF_COLUMNS, *by).agg(*combined)
 
     def days(self, daily: DataFrame) -> DataFrame:
         months = _starts_within(F.col("start_date"), F.col("end_date"), "month")
-        return (
-            self._requests.withColumn(MONTH, F.explode(months))
-            .join(daily.withColumn(MONTH, month_start(DAY)), [METER, MONTH])
-            .where(F.col(DAY).between(F.col("start_date"), F.col("end_date")))
-        )
+        wanted = self._requests.withColumn(MONTH, F.explode(months))
+        offered = daily.withColumn(MONTH, month_start(DAY))
+        found = salted_join(wanted, offered, [METER, MONTH], "inner", spread_by=self.keys)
+        return found.where(F.col(DAY).between(F.col("start_date"), F.col("end_date")))
 
     def _cover(self) -> DataFrame:
         """Each request once per tile of its range; a reversed range keeps one row without any.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.runtime import materialize
+from meterlab.runtime import estimated_bytes, materialize
 from meterlab.schema import DISTRICT, METER
 
 MAX_BROADCAST_ROWS_SETTING = "spark.meterlab.maxBroadcastRows"
@@ -15,6 +15,9 @@ DEFAULT_ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 100_000
 SALTS = 32
 
+# Facts of fewer bytes than this for each row of one salt are too few to have a hot key.
+_STORED_BYTES_PER_ROW = 8
+
 
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether a count shows a table of narrow, fixed-width rows to be within the row limit."""
@@ -64,6 +67,8 @@ def salted_join(
     and only the rows of ``table`` with such keys are copied. ``how`` is inner, left, semi or anti.
     """
     share = int(facts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    if estimated_bytes(facts) <= share * _STORED_BYTES_PER_ROW:
+        return facts.join(table, list(keys), how)
     key_hash = F.xxhash64(*keys)
     counts = facts.groupBy(key_hash.alias("key_hash")).count()
     hottest = counts.where(F.col("count") > share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)

@@ -1,5 +1,7 @@
 """The Spark session, and the ways jobs share, size and run their intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -62,7 +64,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that goes when it ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -71,6 +73,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
             if not _is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder shared by the cluster.")
             folder = tempfile.mkdtemp(prefix="meterlab-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

@@ -1,6 +1,7 @@
 """What the steps of a job hand to each other, kept in the folder that all executors share."""
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -20,6 +21,7 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 
 _PACKAGE = Path(__file__).parent.parent
 _ARCHIVE = f"{_PACKAGE.name}.zip"
+_SHIPPING_LOCK = threading.Lock()
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -41,15 +43,19 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
-        return
+    with _SHIPPING_LOCK:
+        if _PACKAGE.is_dir() and not any(file.endswith(_ARCHIVE) for file in context.listFiles):
+            path = f"{storage.scratch_folder(spark, 'code')}/{_ARCHIVE}"
+            storage.create_file(spark, path, _zipped_package())
+            context.addPyFile(path)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{storage.scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    storage.create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
 
 
 def _write_table(folder: str, rows: DataFrame) -> DataFrame:
