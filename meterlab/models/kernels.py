@@ -53,16 +53,14 @@ def spanning_links(
 def nearest(
     ids: np.ndarray, shapes: np.ndarray, other_ids: np.ndarray, others: np.ndarray, k: int
 ) -> Columns:
-    """For each shape, the ``k`` nearest of ``others`` with their exact distances, nearest first."""
+    """For each shape, the ``k`` nearest of ``others`` with their exact distances."""
     k = min(k, len(others))
     chosen = np.argpartition(squared_distances(shapes, others), k - 1, axis=1)[:, :k]
     distances = np.linalg.norm(others[chosen] - shapes[:, None], axis=2)
-    order = np.lexsort((other_ids[chosen], distances))
     return {
         "id": np.repeat(ids, k),
-        "other_id": other_ids[np.take_along_axis(chosen, order, axis=1)].ravel(),
-        "distance": np.take_along_axis(distances, order, axis=1).ravel(),
-        "rank": np.tile(np.arange(1, k + 1), len(ids)),
+        "other_id": other_ids[chosen].ravel(),
+        "distance": distances.ravel(),
     }
 
 

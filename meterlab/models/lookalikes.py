@@ -7,7 +7,8 @@ A district that fits in one pack needs nothing more. A larger one is laid on a g
 axes of the shapes, with cells as wide as the radius. Projection only shortens distances, so close
 homes share a cell or lie in adjacent ones. Each cell is linked up first; after that, two packs are
 compared only if their homes are not yet known to be one group. A crowd of near-identical homes
-thus costs time in proportion to its size.
+thus costs time in proportion to its size. A full cell is cut more finely, along more axes the
+fuller it is, and packs are skipped if the boxes around them are further apart than the radius.
 """
 
 from functools import partial
@@ -15,9 +16,10 @@ from itertools import product
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.functions.calendar import HOURS_PER_DAY
 from meterlab.functions.rounding import TOLERANCE
 from meterlab.models import kernels
 from meterlab.models.shapes import PACK, SHAPE, pack_shapes
@@ -50,11 +52,15 @@ def lookalike_groups(
 
 
 def _with_cells(homes: DataFrame, radius: float) -> DataFrame:
+    """Turn the shapes onto their main axes, which keeps all distances, and add the ``cell``."""
     vectors = homes.withColumn("vector", array_to_vector(SHAPE))
-    main_axes = PCA(k=_GRID_AXES, inputCol="vector", outputCol="axes").fit(vectors)
-    projected = main_axes.transform(vectors)
-    cell = F.transform(vector_to_array("axes"), lambda axis: F.floor(axis / (radius + TOLERANCE)))
-    return projected.select(*homes.columns, cell.alias("cell"))
+    main_axes = PCA(k=HOURS_PER_DAY, inputCol="vector", outputCol="axes").fit(vectors)
+    turned = main_axes.transform(vectors).withColumn(SHAPE, vector_to_array("axes"))
+    return turned.select(*homes.columns, _grid_cell(_GRID_AXES, radius + TOLERANCE).alias("cell"))
+
+
+def _grid_cell(n_axes: Column | int, width: float) -> Column:
+    return F.transform(F.slice(SHAPE, 1, n_axes), lambda axis: F.floor(axis / width))
 
 
 def _roots_on_grid(homes: DataFrame, radius: float, pack_size: int) -> DataFrame:
@@ -76,23 +82,47 @@ def _links_between_groups(homes: DataFrame, radius: float, pack_size: int) -> Da
     crowds = homes.groupBy(place).count().where(F.col("count") >= pack_size * _CROWD_SHARE)
     # The id of a crowd, wrapped in an array that is empty for all other homes: keys cannot be null.
     crowd = F.array_compact(F.array(F.when(F.col("count").isNotNull(), F.col("group_id"))))
-    marked = materialize(homes.join(crowds, place, "left").withColumn("crowd", crowd))
-    keys = [DISTRICT, "cell", "crowd"]
+    n_axes = F.greatest(F.ceil(F.log2(F.count("*") / pack_size)), F.lit(0)).cast("int")
+    cells = homes.groupBy(DISTRICT, "cell").agg(n_axes.alias("n_axes"))
+    marked = materialize(
+        homes.join(crowds, place, "left")
+        .join(cells, [DISTRICT, "cell"])
+        .withColumns({"crowd": crowd, "corner": _grid_cell(F.col("n_axes"), radius / 2)})
+    )
+    keys = [DISTRICT, "cell", "corner", "crowd"]
     packs = pack_shapes(marked, keys, pack_size)
-    packs = materialize(packs.withColumn("key", F.struct(*keys, PACK)))
+    packs = materialize(packs.withColumns({"key": F.struct(*keys, PACK), "box": _box("shapes")}))
 
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=_GRID_AXES)])
     adjacent = F.transform(steps, lambda step: F.zip_with("cell", step, lambda a, b: a + b))
     is_one_group = (F.size("key.crowd") > 0) & (F.col("key.crowd") == F.col("other_key.crowd"))
+    others = packs.selectExpr("key AS other_key", "box AS other_box", DISTRICT, "cell")
     pairs = (
-        packs.select("key", DISTRICT, F.explode(adjacent).alias("cell"))
-        .join(packs.select(F.col("key").alias("other_key"), DISTRICT, "cell"), [DISTRICT, "cell"])
+        packs.select("key", "box", DISTRICT, F.explode(adjacent).alias("cell"))
+        .join(others, [DISTRICT, "cell"])
         .where((F.col("key") <= F.col("other_key")) & ~is_one_group)
+        .where(_distance_between("box", "other_box") <= radius + TOLERANCE)
+        .select("key", "other_key")
     )
     contents = packs.select("key", "ids", "shapes")
     return _links(pairs.join(contents, "key").join(_as_others(contents), "other_key"), radius)
 
 
+def _box(shapes: str) -> Column:
+    """The lowest and highest value of the shapes on each axis."""
+
+    def extent(axis: Column) -> Column:
+        values = F.transform(shapes, lambda shape: shape[axis])
+        return F.struct(F.array_min(values).alias("low"), F.array_max(values).alias("high"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), extent)
+
+
+def _distance_between(box: str, other: str) -> Column:
+    gaps = F.zip_with(box, other, lambda a, b: F.greatest(a.low - b.high, b.low - a.high, F.lit(0)))
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+
+
 def _as_others(packs: DataFrame) -> DataFrame:
     return packs.withColumnsRenamed({"key": "other_key", "ids": "other_ids", "shapes": "others"})
 

@@ -1,106 +1,117 @@
 """The homes across the fleet whose load shape is most like each home's, found approximately.
 
-Some homes are picked as *pivots*, and every home is filed in the cell of its nearest pivot. A home
-then searches only the cells of its few nearest pivots. How many is measured, not guessed: a sample
-of homes is searched exactly, and enough cells are probed to find nearly all of their neighbours.
+The homes form layers, each a random sixteenth of the one below, and every home hangs under its
+nearest home of the layer above. A search descends the layers with a *beam*: it compares only what
+hangs under the few nearest homes found so far. Its cost per home thus grows with the logarithm of
+the fleet, not with its size. The outcome is measured on a sample of homes that is searched exactly.
+If too few neighbours were found, homes that share a neighbour are compared with each other, and if
+that is not enough either, the search starts again with a wider beam.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.functions.rounding import TOLERANCE
 from meterlab.models import kernels
 from meterlab.models.shapes import PACK, SHAPE, pack_shapes
 from meterlab.operators.ranks import top_rows
-from meterlab.runtime import materialize, task_count
+from meterlab.runtime import task_count
 from meterlab.schema import METER
+from meterlab.sources.scratch import store
 
-# Pivots travel with every task; this many take 3 MB. Larger fleets get larger cells.
-MAX_PIVOTS = 16_384
+BRANCHING = 16
 _CALIBRATION_HOMES = 400
 _PACK_SIZE = 500
-_MATCHES = "id bigint, other_id bigint, distance double, rank bigint"
+_MATCHES = "id bigint, other_id bigint, distance double"
 
 
-def similar_homes(
-    shapes: DataFrame, k: int = 5, recall: float = 0.97, cell_size: int = 200
-) -> DataFrame:
+def similar_homes(shapes: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
     """``k`` other homes per home, by true distance. About ``recall`` of them are its nearest."""
-    homes = materialize(shapes)
+    homes = store(shapes)
     # Among shapes that are equal but for rounding noise, only the lowest ids need be listed.
     twins = homes.withColumn("twins", F.transform(SHAPE, lambda share: F.rint(share * 1e13)))
-    candidates = materialize(top_rows(twins, ["twins"], [F.col(METER)], k + 1).drop("twins"))
-    n_candidates = candidates.count()
-    if n_candidates <= _PACK_SIZE:
-        one_cell = {"cell": F.lit(0)}
-        matches = _search(homes.withColumns(one_cell), candidates.withColumns(one_cell), k)
-    else:
-        n_cells = min(math.ceil(n_candidates / cell_size), MAX_PIVOTS)
-        _, pivots = _sample(candidates.where(F.col("position") == 1), n_cells, seed=1)
-        # Every cell holds at least its pivot, so k + 1 cells always yield k other homes.
-        probes = k + 1
-        if len(pivots) > probes:
-            probes = max(probes, _probes_needed(homes, candidates, pivots, k, recall))
-        routes = materialize(_nearest_of(homes, np.arange(len(pivots)), pivots, probes))
-        own_cells = routes.where(F.col("rank") == 1)
-        matches = _search(homes.join(routes, METER), candidates.join(own_cells, METER), k)
-    return _closest(matches, k).selectExpr(
-        f"id AS {METER}", "position", "other_id AS neighbour_id", "distance"
-    )
-
-
-def _search(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """For each seeker, the nearest members in each pack of the cells that it visits."""
+    candidates = store(top_rows(twins, ["twins"], [F.col(METER)], k + 1).drop("twins"))
+    n_candidates, first_meter = candidates.agg(F.count("*"), F.min(METER)).first()
+    layers = _layers(candidates, n_candidates, first_meter)
+    exact = store(_exact_reach(homes, candidates, k))
+
+    for width, beams in _attempts(homes, layers, 2 * (k + 1)):
+        found = _closest(beams.where(F.col("id") != F.col("other_id")), k)
+        is_hit = F.col("distance") <= F.col("reach") + TOLERANCE
+        (reached,) = found.join(exact, "id").agg(F.avg(is_hit.cast("double"))).first()
+        if width >= n_candidates or reached >= recall:
+            break
+    return found.selectExpr(f"id AS {METER}", "position", "other_id AS neighbour_id", "distance")
+
+
+def _attempts(
+    homes: DataFrame, layers: list[DataFrame], width: int
+) -> Iterator[tuple[int, DataFrame]]:
+    """Ever better lists of each home's nearest candidates, with the length of the lists."""
+    while True:
+        beams = _descend(homes, layers, width)
+        yield width, beams
+        both_ways = f"stack(2, id, other_id, other_id, id) AS ({METER}, cell)"
+        circles = store(beams.selectExpr(both_ways).distinct())
+        matches = _search(homes.join(circles, METER), layers[-1].join(circles, METER), width)
+        yield width, store(_closest(matches.dropDuplicates(["id", "other_id"]), width))
+        width *= 2
+
+
+def _layers(candidates: DataFrame, n_candidates: int, first_meter: int) -> list[DataFrame]:
+    """From a top layer of about 8 to 128 homes down to all. One home is in every layer."""
+    depth = round(math.log(max(n_candidates, 1) / (2 * BRANCHING), BRANCHING))
+    distinct = candidates.where(F.col("position") == 1)
+    draw = F.when(F.col(METER) == first_meter, 0).otherwise(F.xxhash64(F.lit("layer"), METER))
+    samples = [distinct.where(draw % BRANCHING**height == 0) for height in range(depth, 0, -1)]
+    return [layer.drop("position") for layer in (*samples, candidates)]
+
+
+def _descend(homes: DataFrame, layers: list[DataFrame], width: int) -> DataFrame:
+    """Each home's ``width`` nearest in the last layer, of those under its nearest above."""
+    top, *lower = layers
+    ids, shapes = _as_arrays(top)
+    kernel = partial(kernels.nearest, other_ids=ids, others=shapes, k=width)
+    beams = store(_closest(kernels.apply_kernel(_all_packs(homes), kernel, _MATCHES), width))
+    for layer in lower:
+        visits = beams.selectExpr(f"id AS {METER}", "other_id AS cell", "position")
+        hanging = layer.join(visits.where(F.col("position") == 1), METER)
+        beams = store(_closest(_search(homes.join(visits, METER), hanging, width), width))
+    return beams
+
+
+def _search(seekers: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """For each seeker, the ``n`` nearest members in each pack of the cells that it visits."""
     others = pack_shapes(members, ["cell"], _PACK_SIZE).toDF("cell", "part", "other_ids", "others")
     pairs = pack_shapes(seekers, ["cell"], _PACK_SIZE).join(others, "cell")
     arrays = pairs.repartition(task_count(pairs), "cell", PACK, "part").drop("cell", PACK, "part")
-    return kernels.apply_kernel(arrays, partial(kernels.nearest, k=k + 1), _MATCHES)
+    return kernels.apply_kernel(arrays, partial(kernels.nearest, k=n), _MATCHES)
 
 
-def _closest(matches: DataFrame, k: int) -> DataFrame:
-    others = matches.where(F.col("id") != F.col("other_id"))
-    return top_rows(others, ["id"], [F.col("distance"), F.col("other_id")], k)
+def _closest(matches: DataFrame, n: int) -> DataFrame:
+    return top_rows(matches, ["id"], [F.col("distance"), F.col("other_id")], n)
 
 
-def _nearest_of(homes: DataFrame, cells: np.ndarray, pivots: np.ndarray, probes: int) -> DataFrame:
-    """Each home's ``probes`` nearest cells, with their ``rank``."""
-    kernel = partial(kernels.nearest, other_ids=cells, others=pivots, k=probes)
-    routes = kernels.apply_kernel(_all_packs(homes), kernel, _MATCHES)
-    return routes.selectExpr(f"id AS {METER}", "other_id AS cell", "rank")
+def _exact_reach(homes: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """For a fixed sample of homes, the true distance to the ``k``-th nearest, as ``reach``."""
+    sample = homes.orderBy(F.xxhash64(F.lit("sample"), METER)).limit(_CALIBRATION_HOMES)
+    kernel = partial(kernels.nearest, *_as_arrays(sample), k=k + 1)
+    matches = kernels.apply_kernel(_all_packs(candidates), kernel, _MATCHES)
+    nearest = _closest(matches.where(F.col("id") != F.col("other_id")), k)
+    return nearest.groupBy("id").agg(F.max("distance").alias("reach"))
 
 
-def _probes_needed(
-    homes: DataFrame, candidates: DataFrame, pivots: np.ndarray, k: int, recall: float
-) -> int:
-    """How many cells a sample of homes must search to meet ``recall`` of their true neighbours."""
-    ids, sample = _sample(homes, _CALIBRATION_HOMES, seed=2)
-    kernel = partial(kernels.nearest, ids, sample, k=k + 1)
-    # At most k rows for each home of the sample.
-    truth = (
-        _closest(kernels.apply_kernel(_all_packs(candidates), kernel, _MATCHES), k)
-        .join(candidates.selectExpr(f"{METER} AS other_id", SHAPE), "other_id")
-        .select("id", SHAPE)
-        .collect()
-    )
-    cell_ranks = dict(zip(ids, kernels.squared_distances(sample, pivots).argsort().argsort() + 1))
-    neighbours = np.array([row[SHAPE] for row in truth])
-    cells = kernels.squared_distances(neighbours, pivots).argmin(axis=1)
-    needed = [cell_ranks[row["id"]][cell] for row, cell in zip(truth, cells)]
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _sample(homes: DataFrame, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and shapes of at most ``n`` homes, the same ones in every run."""
-    rows = homes.orderBy(F.xxhash64(F.lit(seed), METER)).select(METER, SHAPE).take(n)
-    ids, shapes = zip(*rows)
-    return np.array(ids), np.array(shapes)
+def _as_arrays(few_homes: DataFrame) -> list[np.ndarray]:
+    rows = few_homes.select(METER, SHAPE).collect()
+    return [np.array([row[column] for row in rows]) for column in (METER, SHAPE)]
 
 
 def _all_packs(homes: DataFrame) -> DataFrame:
-    n_packs = math.ceil(homes.count() / _PACK_SIZE)
-    lots = homes.withColumn("lot", F.pmod(F.hash(METER), F.lit(n_packs)))
+    lots = homes.withColumn("lot", F.pmod(F.hash(METER), F.lit(homes.count() // _PACK_SIZE + 1)))
     packs = pack_shapes(lots, ["lot"], _PACK_SIZE)
     return packs.repartition(task_count(packs), "lot", PACK).select("ids", "shapes")

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from meterlab.models import neighbours
 from meterlab.models.clustering import cluster_shapes
 from meterlab.models.lookalikes import lookalike_groups
 from meterlab.models.neighbours import similar_homes
@@ -53,6 +54,23 @@ def neighbour_recall(found, ids, points):
     return np.mean(rows["distance"] <= np.repeat(np.sort(exact)[:, k], k) + 1e-12)
 
 
+def scattered_shapes(n):
+    return np.random.default_rng(2).normal(0, 1, (n, 24)) * np.r_[[0.06] * 3, [0.012] * 21]
+
+
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """The number of pairs that the search for neighbours compares in each layer below the top."""
+    counts, search = [], neighbours._search
+
+    def counting(seekers, members, n):
+        counts.append(seekers.select("cell").join(members.select("cell"), "cell").count())
+        return search(seekers, members, n)
+
+    monkeypatch.setattr(neighbours, "_search", counting)
+    return counts
+
+
 def test_day_clusters_follow_lloyds_algorithm(spark, warehouse, sample_data):
     folder = sample_data("sf0.01")
     shapes = exact_shapes(folder, METER, "day")
@@ -98,20 +116,29 @@ def test_lookalike_groups_stay_exact_when_a_district_needs_many_packs(spark):
     assert tuples(found) == exact_groups(ids, districts, points)
 
 
-def test_similar_homes_of_the_sample_fleet(spark, sample_data):
-    shapes = exact_shapes(sample_data("sf0.01"), METER)
-    found = learning.approx_similar_homes(spark, sample_data("sf0.01"))
-    assert neighbour_recall(found, shapes.index, shapes.to_numpy()) == 1
+def test_similar_homes_of_the_sample_fleet(spark, sample_data, compared_pairs):
+    shapes = exact_shapes(sample_data("sf0.1"), METER)
+    found = learning.approx_similar_homes(spark, sample_data("sf0.1"))
+    assert neighbour_recall(found, shapes.index, shapes.to_numpy()) >= 0.94
+    assert 0 < sum(compared_pairs) < 0.5 * len(shapes) ** 2
 
 
 def test_similar_homes_keep_their_recall_over_many_cells_and_copies(spark):
     rng = np.random.default_rng(2)
-    points = rng.normal(0, 1, (1500, 24)) * np.r_[[0.06] * 3, [0.012] * 21]
+    points = scattered_shapes(1500)
     points = rng.permutation(np.vstack([points, np.repeat(points[:1], 300, axis=0)]))
-    found = similar_homes(shape_frame(spark, points), cell_size=15)
+    found = similar_homes(shape_frame(spark, points))
     assert neighbour_recall(found, np.arange(len(points)), points) >= 0.94
 
 
+def test_four_times_the_homes_take_little_more_than_four_times_the_work(spark, compared_pairs):
+    similar_homes(shape_frame(spark, scattered_shapes(3000)))
+    in_small_fleet = sum(compared_pairs)
+    compared_pairs.clear()
+    similar_homes(shape_frame(spark, scattered_shapes(12_000)))
+    assert sum(compared_pairs) < 6 * in_small_fleet
+
+
 @pytest.mark.parametrize("n_homes", [0, 1, 3])
 def test_a_tiny_fleet_lists_all_other_homes(spark, n_homes):
     found = similar_homes(shape_frame(spark, np.eye(24)[:n_homes]))
