@@ -4,37 +4,59 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlab.functions.sql import register_sql_functions
 from meterlab.functions.tariffs import STANDARD_TARIFF, Tariff
 from meterlab.operators import billing, shifting
 from meterlab.operators.date_ranges import DEFAULT_END, DEFAULT_START, FleetRange
 from meterlab.operators.gaps import MAX_GAP_ROWS
-from meterlab.plans import analysis, cleaning, end_to_end, ingest, reports
+from meterlab.plans import (
+    analysis,
+    cleaning,
+    closing,
+    end_to_end,
+    ingest,
+    profiling,
+    reports,
+    upkeep,
+)
+from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
 from meterlab.plans.dashboard import Dashboard
 from meterlab.queries.catalog import all_queries
 from meterlab.runtime import build_session
 from meterlab.schema import CLEAN_TABLE, METERED_CIRCUITS, RAW_TABLE, TABLE_SCHEMAS
+from meterlab.sources.inputs import conform_readings
 from meterlab.sources.text_files import read_lines
 from meterlab.sources.warehouse import Warehouse
-from meterlab.streaming.feeds import text_file_feed
-from meterlab.streaming.loading import FileIngest
+from meterlab.streaming import gaps, loading, monitoring
+from meterlab.streaming.feeds import parquet_feed, text_file_feed
+from meterlab.streaming.jobs import StreamJob
 
 log = logging.getLogger("meterlab")
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
+_LIVE_BY_DISTRICT = (monitoring.RangeAlerts, monitoring.DistrictLoad)
+_LIVE_ON_UPDATES = (loading.ReadingUpserts, monitoring.UpdateLateness)
+_LIVE_ON_READINGS = (
+    gaps.GapFilling,
+    gaps.OutageAlerts,
+    monitoring.DailyCost,
+    monitoring.ReportingSessions,
+)
+_LIVE_JOBS = {job.name: job for job in _LIVE_ON_READINGS + _LIVE_BY_DISTRICT + _LIVE_ON_UPDATES}
+
 
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load meter text files into the raw table."""
     warehouse = _warehouse(spark, options)
     if options.resume:
-        ledger = ingest.read_ledger(warehouse) if warehouse.readings(RAW_TABLE).exists() else None
-        ingest.load_new_files(read_lines(spark, options.files, skip=ledger), warehouse)
+        ingest.load_new_from_folder(options.files, warehouse)
     else:
         ingest.load_files(read_lines(spark, options.files), warehouse)
     return ingest.read_ledger(warehouse).orderBy("status", ascending=False)
@@ -42,33 +64,55 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def watch(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load meter text files into the raw table continuously, as they land."""
-    trigger = {"availableNow": True} if options.once else {"processingTime": options.every}
-    job = FileIngest(_warehouse(spark, options))
-    job.start(text_file_feed(spark, options.files), **trigger).awaitTermination()
+    job = loading.FileIngest(_warehouse(spark, options))
+    _follow(job, text_file_feed(spark, options.files), options)
     return ingest.read_ledger(job.warehouse)
 
 
+def stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep a live table current from the Parquet files that land in a folder."""
+    job_class, arguments = _LIVE_JOBS[options.table], [_warehouse(spark, options)]
+    if job_class in _LIVE_BY_DISTRICT:
+        if options.meters is None:
+            raise ValueError(f"{options.table} needs the register of meters; pass --meters.")
+        arguments.append(_read(spark, "meters", options.meters))
+    job = job_class(*arguments)
+    schema = TABLE_SCHEMAS["reading_updates" if job_class in _LIVE_ON_UPDATES else RAW_TABLE]
+    _follow(job, parquet_feed(spark, options.feed, schema), options)
+    return job.read()
+
+
 def check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the first raw readings and each meter's counts and time range."""
     return ingest.check_raw_table(_raw(spark, options))
 
 
 def clean(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Publish the clean table, the quality log and the readings to review."""
+    """Publish the clean table, with every quality profile and the readings to review."""
     warehouse = _warehouse(spark, options)
-    cleaning.run_cleaning(_raw(spark, options), warehouse, options.max_gap)
-    published = _clean(spark, options)
-    cleaning.write_review_table(published, warehouse)
-    return cleaning.write_quality_log(published, warehouse, options.max_gap)
+    return profiling.clean_and_profile(warehouse, _raw(spark, options), options.max_gap)["findings"]
+
+
+def merge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Apply updates to the table of current readings, which starts as the raw table."""
+    current = CurrentReadings(_warehouse(spark, options).readings(CURRENT_TABLE))
+    if not current.table.exists():
+        current.load(conform_readings(_raw(spark, options)))
+    return current.merge(_read(spark, "reading_updates", options.updates))
 
 
 def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Bring the clean table up to date with all updates that the raw table lacks."""
-    updates = spark.read.schema(TABLE_SCHEMAS["reading_updates"]).parquet(options.updates)
+    updates = _read(spark, "reading_updates", options.updates)
     warehouse = _warehouse(spark, options)
     return cleaning.refresh_clean(_raw(spark, options), updates, warehouse, options.max_gap)
 
 
+def compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Leave only current rows in a table's folder, so that any Parquet reader can use it."""
+    return upkeep.compact_table(_warehouse(spark, options), options.table)
+
+
 def consumption(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write load curves, monthly energy and the circuit breakdown."""
     tables = analysis.analyse_consumption(_clean(spark, options), _output(spark, options))
@@ -91,15 +135,30 @@ def tariffs(spark: SparkSession, options: Namespace) -> DataFrame:
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the report for a month, or without one for each meter's latest complete month."""
     readings, output, tariff = _clean(spark, options), _output(spark, options), _tariff(options)
-    if options.month is None:
-        return reports.report_latest(readings, output, tariff)
-    return reports.report_month(readings, options.month, output, tariff)
+    if options.month is not None:
+        return reports.report_month(readings, options.month, output, tariff)
+    return reports.require_report(reports.report_latest(readings, output, tariff))
 
 
-def backfill(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Write the report for every month that no earlier backfill has finished."""
+def orders(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the reports in a queue of orders, and record how each order fared."""
+    queue = _read(spark, "report_requests", options.queue)
     output = _output(spark, options, "report")
-    return reports.backfill(_clean(spark, options), output, _tariff(options))
+    return reports.run_orders(_clean(spark, options), queue, output, _tariff(options))
+
+
+def close(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take in readings and updates up to a cut-off, clean them, and archive the default reports."""
+    readings = conform_readings(_raw(spark, options))
+    updates = _read(spark, "reading_updates", options.updates)
+    warehouse = _warehouse(spark, options)
+    return closing.close_books(readings, updates, options.until, warehouse, _tariff(options))
+
+
+def backfill(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the report for every month that is new or has changed since the last backfill."""
+    table = _warehouse(spark, options).readings(CLEAN_TABLE)
+    return reports.backfill(table, _output(spark, options, "report"), _tariff(options))
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -111,8 +170,7 @@ def dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def run_all(spark: SparkSession, options: Namespace) -> DataFrame:
     """Go from text files to savings, skipping the stages that have already finished."""
-    lines = read_lines(spark, options.files)
-    return end_to_end.files_to_savings(lines, _warehouse(spark, options), _tariff(options))
+    return end_to_end.files_to_savings(options.files, _warehouse(spark, options), _tariff(options))
 
 
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -149,13 +207,18 @@ def build_parser() -> ArgumentParser:
 
     own = add(load, _warehouse_options, _file_options)
     own.add_argument("--resume", action="store_true", help="add only the files not yet loaded")
-    own = add(watch, _warehouse_options, _file_options)
-    own.add_argument("--every", default="1 minute", help="how often to look for files")
-    own.add_argument("--once", action="store_true", help="stop when the present files are loaded")
+    add(watch, _warehouse_options, _file_options, _trigger_options)
+    own = add(stream, _warehouse_options, _trigger_options)
+    own.add_argument("table", choices=_LIVE_JOBS, metavar="table", help="one of: %(choices)s")
+    own.add_argument("feed", help="the folder in which readings or updates land")
+    own.add_argument("--meters", help="Parquet data of the register, for tables by district")
     add(check, _warehouse_options, _raw_options)
     add(clean, _warehouse_options, _raw_options, _gap_options)
-    own = add(refresh, _warehouse_options, _raw_options, _gap_options)
-    own.add_argument("updates", help="Parquet data of late readings, corrections and withdrawals")
+    add(merge, _warehouse_options, _raw_options, _update_options)
+    add(refresh, _warehouse_options, _raw_options, _gap_options, _update_options)
+    own = add(compact, _warehouse_options)
+    tables = (CLEAN_TABLE, RAW_TABLE, CURRENT_TABLE)
+    own.add_argument("--table", choices=tables, default=CLEAN_TABLE)
     add(consumption, _warehouse_options, _output_options)
 
     priced = (_warehouse_options, _output_options, _tariff_options)
@@ -165,6 +228,9 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--circuit", choices=METERED_CIRCUITS, default=shifting.SHIFTABLE_CIRCUIT)
     add(report, *priced).add_argument("month", nargs="?", help="YYYY-MM")
     add(backfill, *priced)
+    add(orders, *priced).add_argument("queue", help="Parquet data of report orders")
+    own = add(close, _warehouse_options, _raw_options, _update_options, _tariff_options)
+    own.add_argument("--until", type=datetime.fromisoformat, required=True, help="not included")
     own = add(dashboard, *priced)
     own.add_argument("--start", type=date.fromisoformat, default=DEFAULT_START)
     own.add_argument("--end", type=date.fromisoformat, default=DEFAULT_END, help="included")
@@ -182,13 +248,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.run(build_session(), options).show(options.show, truncate=False)
+        result = options.run(build_session(), options)
+        ordered = result if options.run in (load, sql) else _in_reading_order(result)
+        ordered.show(options.show, truncate=False)
     except (ValueError, FileNotFoundError, AnalysisException) as problem:
         log.error("%s", problem)
         return 1
     return 0
 
 
+def _in_reading_order(rows: DataFrame) -> DataFrame:
+    """Ordered by each column in turn. A ranking goes by ``position`` within its first column."""
+    first, *others = rows.columns
+    ranked_first = sorted(others, key=lambda column: column != "position")
+    return rows.orderBy(*map(F.asc_nulls_last, [first, *ranked_first]))
+
+
 def _warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     parser.add_argument("--database", help="also register the tables in this catalog database")
@@ -198,6 +273,15 @@ def _file_options(parser: ArgumentParser) -> None:
     parser.add_argument("files", help="the text files; a folder meter_id=<id> names their meter")
 
 
+def _trigger_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", default="1 minute", help="how often to look for files")
+    parser.add_argument("--once", action="store_true", help="stop when the present files are read")
+
+
+def _update_options(parser: ArgumentParser) -> None:
+    parser.add_argument("updates", help="Parquet data of late readings, corrections, withdrawals")
+
+
 def _raw_options(parser: ArgumentParser) -> None:
     parser.add_argument("--raw", help="Parquet readings to use instead of the loaded raw table")
 
@@ -221,6 +305,15 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.database)
 
 
+def _follow(job: StreamJob, feed: DataFrame, options: Namespace) -> None:
+    trigger = {"availableNow": True} if options.once else {"processingTime": options.every}
+    job.start(feed, **trigger).awaitTermination()
+
+
+def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+
+
 def _raw(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.raw is not None:
         return spark.read.parquet(options.raw)

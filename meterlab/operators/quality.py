@@ -1,5 +1,8 @@
 """Can the data be trusted? Checks on raw readings as stored, and on clean readings."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +153,20 @@ def quality_log(clean: DataFrame, max_gap: int = MAX_GAP_ROWS) -> DataFrame:
     return counts.select(METER, F.inline(F.array(*entries)))
 
 
+def findings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each meter's main figures, drawn from the profiles, which are keyed by their query names."""
+    issues = tables["quality_log"].groupBy(METER).pivot("issue", ["out_of_range", "unreconciled"])
+    parts = [
+        tables["worst_missing_days"].where("position = 1").selectExpr(METER, f"{DAY} AS worst_day"),
+        tables["fill_audit"].select(METER, "missing_after"),
+        issues.sum("n_rows").toDF(METER, "out_of_range_rows", "unreconciled_rows"),
+        tables["unmetered_stats"].selectExpr(METER, "p50 AS median_unmetered_wh"),
+        tables["submeter_coverage"].select(METER, "covered_pct"),
+    ]
+    meters = tables["readings_overview"].selectExpr(METER, "n_rows", "missing AS missing_rows")
+    return reduce(lambda so_far, part: so_far.join(part, METER, "left"), parts, meters)
+
+
 def missing_counts() -> dict[str, Column]:
     """Aggregates over clean readings: the rows without power before and after filling."""
     after = _count_missing(POWER)

@@ -21,6 +21,11 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: i
     return rows.withColumn("position", position).where(F.col("position") <= n)
 
 
+def listed_by(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """The rows of each small group together and in order, as they should stand in a file."""
+    return rows.repartition(key).sortWithinPartitions(key, *order)
+
+
 def value_bucket(value: Column) -> Column:
     """An order-preserving bucket about 1% of the value wide, at whatever magnitude."""
     steps = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BUCKETS_PER_DOUBLING)

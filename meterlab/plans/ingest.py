@@ -1,20 +1,22 @@
 """Loading meter files into the raw table, and checking the table afterwards."""
 
 import logging
+import sys
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.functions.aggregates import total
 from meterlab.operators import quality
 from meterlab.operators.joins import lookup
-from meterlab.runtime import cached
+from meterlab.runtime import cached, materialize
 from meterlab.schema import RAW_TABLE, TABLE_SCHEMAS
 from meterlab.sources import text_files
 from meterlab.sources.inputs import conform_readings
-from meterlab.sources.monthly_table import MonthlyTable
+from meterlab.sources.monthly_table import VERSION, MonthlyTable
 from meterlab.sources.text_files import FILE, FILE_NAME
 from meterlab.sources.warehouse import Warehouse
 
@@ -49,21 +51,35 @@ def load_files(lines: DataFrame, warehouse: Warehouse) -> LoadReport:
     return _finish_load(warehouse)
 
 
-def load_new_files(
-    lines: DataFrame, warehouse: Warehouse, commits: int = 8, stop_after: int | None = None
-) -> LoadReport:
+def load_new_files(lines: DataFrame, warehouse: Warehouse, commits: int = 8) -> LoadReport:
     """Add the files that the ledger does not list yet, so a stopped load can simply be rerun.
 
     The files are taken in up to ``commits`` ranges of ids. A range's readings and ledger entries
-    become visible together, with the new version of the raw table. A run that must fit a time slot
-    can ``stop_after`` some commits and leave the rest to the next run.
+    become visible together, with the new version of the raw table.
     """
-    table = _raw_table(warehouse)
-    unfinished = lookup(lines, read_ledger(warehouse).select(FILE), [FILE], "anti")
-    for files in _split_by_file(unfinished, commits)[:stop_after]:
-        with cached(text_files.check_lines(files)) as checked:
-            table.append(screen_files(checked, warehouse))
-    return _finish_load(warehouse)
+    finished = read_ledger(warehouse).select(FILE)
+    unfinished = lookup(lines, finished, [FILE], "anti", spread_by="line_no")
+    return _append_each(_split_by_file(unfinished, commits), warehouse)
+
+
+def load_new_from_folder(
+    folder: str, warehouse: Warehouse, files_per_commit: int = 100_000
+) -> LoadReport:
+    """:func:`load_new_files` for text files, which are chosen from the listing and read once.
+
+    A refused file is tried again if its size or date has changed. A loaded one is never reopened.
+    """
+    ledger = read_ledger(warehouse)
+    pending = (
+        text_files.list_files(warehouse.spark, folder)
+        .join(ledger, FILE, "anti")
+        .join(ledger.where(F.col("status") == "loaded"), FILE_NAME, "anti")
+    )
+    names = materialize(pending.select(FILE_NAME)).toLocalIterator()
+    paths = (text_files.path_of(name) for (name,) in names)
+    groups = iter(lambda: list(islice(paths, files_per_commit)), [])
+    parts = (text_files.read_lines(warehouse.spark, *group) for group in groups)
+    return _append_each(parts, warehouse)
 
 
 def screen_files(checked: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -81,23 +97,34 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def read_ledger(warehouse: Warehouse) -> DataFrame:
-    """One row for each file that the raw table has loaded or refused."""
-    return _read_committed(warehouse, LEDGER, _LEDGER_SCHEMA)
+    """One row for each file that the raw table has loaded, or refused at its latest attempt."""
+    entries = _read_committed(warehouse, LEDGER, f"{_LEDGER_SCHEMA}, {VERSION} int")
+    attempts = Window.partitionBy(F.coalesce(FILE_NAME, F.col(FILE).cast("string")))
+    marked = entries.withColumn("latest", F.max(VERSION).over(attempts))
+    stands = (F.col(VERSION) == F.col("latest")) | (F.col("status") == "loaded")
+    return marked.where(stands).drop(VERSION, "latest")
 
 
 def read_quarantine(warehouse: Warehouse) -> DataFrame:
-    """The bad lines of the refused files, with their reasons and full text."""
-    return _read_committed(warehouse, QUARANTINE, _QUARANTINE_SCHEMA)
+    """The bad lines of the files that stand refused, with their reasons and full text."""
+    lines = _read_committed(warehouse, QUARANTINE, _QUARANTINE_SCHEMA)
+    return lookup(lines, read_ledger(warehouse).select(FILE), [FILE], "semi", spread_by="line_no")
 
 
 def check_raw_table(raw: DataFrame) -> DataFrame:
-    """Log the first rows of the raw table and return each meter's overview."""
+    """Show the first rows of the raw table on standard error, and return each meter's overview."""
     readings = conform_readings(raw)
-    first_rows = quality.preview(readings).collect()
-    log.info("First readings:\n%s", "\n".join(str(row.asDict()) for row in first_rows))
+    print(quality.preview(readings).toPandas().to_string(index=False), file=sys.stderr)
     return quality.overview(readings)
 
 
+def _append_each(parts: Iterable[DataFrame], warehouse: Warehouse) -> LoadReport:
+    for lines in parts:
+        with cached(text_files.check_lines(lines)) as checked:
+            _raw_table(warehouse).append(screen_files(checked, warehouse))
+    return _finish_load(warehouse)
+
+
 def _raw_table(warehouse: Warehouse) -> MonthlyTable:
     table = warehouse.readings(RAW_TABLE)
     table.create(TABLE_SCHEMAS[RAW_TABLE])
@@ -106,8 +133,9 @@ def _raw_table(warehouse: Warehouse) -> MonthlyTable:
 
 def _read_committed(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
     """A side table of the raw table, without the parts of replaced or unfinished loads."""
-    raw = warehouse.readings(RAW_TABLE).snapshot()
-    return warehouse.read_versions(name, range(raw.first_version, raw.version + 1), schema)
+    table = warehouse.readings(RAW_TABLE)
+    first_version = table.snapshot().first_version if table.exists() else 0
+    return warehouse.read_versions(name, range(first_version, table.next_version()), schema)
 
 
 def _split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:

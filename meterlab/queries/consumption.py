@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.operators import profiles
-from meterlab.plans import analysis, cleaning
-from meterlab.queries.inputs import clean_usage, merged_usage
-from meterlab.schema import ENERGY_MEASURES
-from meterlab.sources.inputs import read_readings
+from meterlab.plans import analysis
+from meterlab.queries.inputs import clean_usage, merged_usage, with_clean_table
+from meterlab.schema import CLEAN_TABLE, ENERGY_MEASURES
 from meterlab.sources.warehouse import Warehouse
 
 
-def consumption_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish clean data, write every profile, and return when and where each home uses most."""
-    warehouse = Warehouse.scratch(spark, "consumption")
-    published = cleaning.publish_clean(read_readings(spark, data_dir), warehouse, ENERGY_MEASURES)
-    return analysis.analyse_consumption(published, warehouse)["consumption_summary"]
+def consumption_analysis(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Write every profile of the clean table, and return when and where each home uses most."""
+    published = with_clean_table(spark, data_dir, warehouse).publish(CLEAN_TABLE)
+    output = (warehouse or Warehouse.scratch(spark, "analysis")).section("consumption")
+    return analysis.analyse_consumption(published, output)["consumption_summary"]
 
 
 def hourly_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:

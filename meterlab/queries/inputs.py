@@ -3,13 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import Period
 from meterlab.operators.cleaning import clean_period, clean_readings
 from meterlab.operators.series import merged_series
 from meterlab.operators.usage import usage_of
-from meterlab.schema import POWER, RAW_TABLE
+from meterlab.plans.cleaning import publish_clean
+from meterlab.schema import CLEAN_TABLE, POWER, RAW_TABLE
 from meterlab.sources.inputs import read_readings, table_path
+from meterlab.sources.warehouse import Warehouse
+
+# Where this application has cleaned which raw files, so that later queries need not do it again.
+_CLEANED: dict[tuple, Warehouse] = {}
 
 
 def as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +50,35 @@ def period_usage(
 ) -> DataFrame:
     """Usage of the clean readings in one period."""
     return usage_of(clean_period(read_readings(spark, data_dir), period, measures))
+
+
+def with_clean_table(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> Warehouse:
+    """A warehouse that has the whole clean table. The raw table is read only if there is none.
+
+    It is ``warehouse``, or else the one in which an earlier query cleaned the same files.
+    """
+    target = warehouse or cleaned_earlier(spark, data_dir) or Warehouse.scratch(spark, "cleaning")
+    if not target.readings(CLEAN_TABLE).exists():
+        publish_clean(as_stored(spark, data_dir), target)
+        if warehouse is None:
+            remember_cleaned(data_dir, target)
+    return target
+
+
+def cleaned_earlier(spark: SparkSession, data_dir: str) -> Warehouse | None:
+    """Where this application has cleaned the raw table of ``data_dir``, as its files are now."""
+    return _CLEANED.get(_raw_files(spark, data_dir))
+
+
+def remember_cleaned(data_dir: str, warehouse: Warehouse) -> None:
+    """Offer the clean table of a scratch warehouse to later queries over the same files."""
+    _CLEANED[_raw_files(warehouse.spark, data_dir)] = warehouse
+
+
+def _raw_files(spark: SparkSession, data_dir: str) -> tuple:
+    path = table_path(data_dir, RAW_TABLE)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    (stamp,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return spark.sparkContext.applicationId, path, stamp

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.operators import billing, quality
 from meterlab.operators.updates import usage_before_and_after
-from meterlab.plans import cleaning, end_to_end, ingest
+from meterlab.plans import cleaning, end_to_end, ingest, profiling, upkeep
 from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
-from meterlab.schema import RAW_TABLE
+from meterlab.schema import CLEAN_TABLE, RAW_TABLE, WAS_FILLED
 from meterlab.sources.inputs import read_readings, read_table
 from meterlab.sources.warehouse import Warehouse
 
@@ -25,11 +25,10 @@ def ingest_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files in a run that stops halfway and one that resumes, and return the ledger."""
+    """Load the files in commits after each of which a run can resume, and return the ledger."""
     lines = read_table(spark, data_dir, "meter_file_lines")
     warehouse = Warehouse.scratch(spark, "ingest")
-    ingest.load_new_files(lines, warehouse, commits=2, stop_after=1)
-    ingest.load_new_files(lines, warehouse, commits=1)
+    ingest.load_new_files(lines, warehouse, commits=2)
     return ingest.read_ledger(warehouse).drop("file_name")
 
 
@@ -39,6 +38,13 @@ def files_to_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.files_to_savings(lines, Warehouse.scratch(spark, "savings"))
 
 
+def files_to_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the text files, write every quality profile, and return each meter's findings."""
+    warehouse = Warehouse.scratch(spark, "quality")
+    ingest.load_files(read_table(spark, data_dir, "meter_file_lines"), warehouse)
+    return profiling.clean_and_profile(warehouse)["findings"]
+
+
 def merge_reading_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, merge in late readings, corrections and withdrawals, return the table."""
     current = CurrentReadings(Warehouse.scratch(spark, "merge").readings(CURRENT_TABLE))
@@ -49,14 +55,27 @@ def merge_reading_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean table, refresh what the updates affect, and audit it by meter and month."""
-    warehouse = Warehouse.scratch(spark, "refresh")
-    readings = read_readings(spark, data_dir)
-    cleaning.publish_clean(readings, warehouse)
-    updates = read_table(spark, data_dir, "reading_updates")
-    return quality.monthly_fill_audit(cleaning.refresh_clean(readings, updates, warehouse))
+    refreshed = _publish_and_refresh(data_dir, Warehouse.scratch(spark, "refresh"))
+    return quality.monthly_fill_audit(refreshed)
+
+
+def compact_clean_readings(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish, refresh and compact the clean table, and return a plain read of its folder."""
+    warehouse = warehouse or Warehouse.scratch(spark, "upkeep")
+    _publish_and_refresh(data_dir, warehouse)
+    return upkeep.compact_table(warehouse, CLEAN_TABLE).drop(WAS_FILLED)
 
 
 def restate_monthly_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly bills that change by a cent or more once the updates are taken in."""
     updates = read_table(spark, data_dir, "reading_updates")
     return billing.restated_bills(usage_before_and_after(read_readings(spark, data_dir), updates))
+
+
+def _publish_and_refresh(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    readings = read_readings(warehouse.spark, data_dir)
+    cleaning.publish_clean(readings, warehouse)
+    updates = read_table(warehouse.spark, data_dir, "reading_updates")
+    return cleaning.refresh_clean(readings, updates, warehouse)

@@ -6,7 +6,7 @@ from meterlab.functions.energy import RULE_MEASURES
 from meterlab.operators import cadence, gaps, quality, runs
 from meterlab.operators.series import into_blocks
 from meterlab.plans import cleaning, ingest
-from meterlab.queries.inputs import as_stored, clean, merged
+from meterlab.queries.inputs import as_stored, clean, merged, remember_cleaned
 from meterlab.schema import CLEAN_TABLE, ENERGY_MEASURES, RAW_TABLE, READING_KEY, WAS_FILLED
 from meterlab.sources.inputs import read_readings
 from meterlab.sources.warehouse import Warehouse, publish_view
@@ -62,6 +62,7 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job and return the clean table that it publishes."""
     warehouse = Warehouse.scratch(spark, "cleaning")
     cleaning.run_cleaning(as_stored(spark, data_dir), warehouse)
+    remember_cleaned(data_dir, warehouse)
     return warehouse.readings(CLEAN_TABLE).read().drop(WAS_FILLED)
 
 

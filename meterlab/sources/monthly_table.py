@@ -1,23 +1,27 @@
-"""A Parquet table, partitioned by month, that jobs can change safely.
+"""A Parquet table, partitioned by month, that jobs can change safely and at the cost of the change.
 
-Overwriting a partition in place loses it if the job stops halfway, and cannot empty it. So a
-change writes its months into a new folder and then records in one small file which folders count::
+A change writes its new rows into a new folder, and the keys of the rows that it replaces or deletes
+into another. It then records in one small file which folders count::
 
-    version=0/month=2008-02/   version=0/month=2008-03/   version=1/month=2008-03/
-    _versions/0000000001.json: {"months": {"2008-02": [0], "2008-03": [1]}, ...}
+    readings/version=0/month=2008-03/    readings/version=1/month=2008-03/
+    readings_removed/version=1/month=2008-03/
+    readings/_versions/0000000001.json: {"months": {"2008-03": [0, 1]}, "removals": ...}
 
-A change that never got its record is invisible, and the next attempt writes over it. Committed
-folders are never removed here. A table has one writer at a time.
+A reader skips the rows whose key a later version removed. Compaction rewrites a month that has
+gathered many folders. A change that never got its record is invisible, and the next attempt writes
+over it. Committed folders are never deleted here. A table has one writer at a time.
 """
 
+import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.functions.calendar import month_label, month_start
+from meterlab.functions.calendar import month_label, wall_clock
 from meterlab.operators.joins import lookup
 from meterlab.runtime import estimated_bytes
 from meterlab.schema import DAY, METER, MONTH, READING_KEY, TS
@@ -25,22 +29,28 @@ from meterlab.sources import storage
 
 VERSION = "version"
 
+# A change ends by compacting the months that have more folders than this.
+MAX_FOLDERS_PER_MONTH = 32
+
 _SMALL_CHANGE_BYTES = 32 * 2**20
 
+Holdings = dict[str, list[int]]
+
 
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table.
 
-    ``columns`` maps names to SQL types, and ``months`` each month to the versions that hold its
-    rows. ``first_version`` last replaced the whole table. ``last_batch`` is the newest micro-batch
-    that a stream has committed.
+    ``columns`` maps names to SQL types, ``months`` each month to the versions that hold its rows,
+    and ``removals`` to those that removed some. ``first_version`` last replaced the whole table.
+    ``last_batch`` is the newest micro-batch that a stream has committed.
     """
 
     version: int
     first_version: int
     columns: dict[str, str]
-    months: dict[str, list[int]] = field(default_factory=dict)
+    months: Holdings = field(default_factory=dict)
+    removals: Holdings = field(default_factory=dict)
     last_batch: int = -1
 
     @property
@@ -50,12 +60,11 @@ class Snapshot:
 
     def partitions(self, months: Collection[str] | None = None) -> list[tuple[int, str]]:
         """The (version, month) folders that hold the given months, or the whole table."""
-        return [
-            (version, month)
-            for month, versions in sorted(self.months.items())
-            if months is None or month in months
-            for version in versions
-        ]
+        return _partitions(self.months, months)
+
+    def changes(self, month: str) -> list[int]:
+        """The version of each folder, of rows or of removals, that a reader of the month needs."""
+        return sorted(self.months.get(month, []) + self.removals.get(month, []))
 
 
 @dataclass(frozen=True)
@@ -96,18 +105,31 @@ class MonthlyTable:
     def read_with_month(self, months: Collection[str] | None = None) -> DataFrame:
         """:meth:`read` with the partition column ``month``, on which filters prune folders."""
         snapshot = self.snapshot()
-        folders = [self._folder(*partition) for partition in snapshot.partitions(months)]
-        reader = self.spark.read.schema(f"{snapshot.ddl}, {VERSION} int, {MONTH} string")
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        # The limit tells the optimizer that there are no rows, which spares later joins.
-        return (rows if folders else rows.limit(0)).drop(VERSION)
+        rows = self._scan(self.path, snapshot.partitions(months), snapshot)
+        if removals := _partitions(snapshot.removals, months):
+            by_key = self._scan(self._removals_path, removals, snapshot).groupBy(*self.key, MONTH)
+            latest = by_key.agg(F.max(VERSION).alias("removed_in"))
+            marked = rows.join(latest, [*self.key, MONTH], "left")
+            rows = marked.where(f"{VERSION} >= coalesce(removed_in, 0)").select(rows.columns)
+        return rows.drop(VERSION)
 
     def read_days(self, days: DataFrame) -> DataFrame:
         """The current rows of the meters and days in a stored frame of :func:`meter_days`."""
-        rows = self.read(months_in(days, DAY))
-        dated = rows.withColumn(DAY, F.to_date(self.time_column))
+        extent = days.agg(F.min(DAY), F.max(DAY), F.collect_set(month_label(DAY)))
+        first, last, months = extent.first()
+        rows = self.read(months)
+        if not months:
+            return rows
+        bounds = map(wall_clock, map(datetime.combine, (first, last), (time.min, time.max)))
+        in_reach = rows.where(F.col(self.time_column).between(*bounds))
+        dated = in_reach.withColumn(DAY, F.to_date(self.time_column))
         return lookup(dated, days, [METER, DAY], "semi").select(rows.columns)
 
+    def read_plain(self) -> DataFrame:
+        """Every Parquet file under the table's folder, as a tool that knows no versions sees it."""
+        reader = self.spark.read.schema(self.snapshot().ddl)
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
     def create(self, schema: str) -> None:
         """Make an empty table with the columns of a schema string, unless there is one already."""
         if not self.exists():
@@ -116,60 +138,97 @@ class MonthlyTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Commit a version that consists of ``rows`` alone, with their columns."""
         version = self.next_version()
-        self._commit(self._write(rows, Snapshot(version, version, dict(rows.dtypes))))
+        months = self._write(self.path, version, rows, {})
+        self._commit(Snapshot(version, version, dict(rows.dtypes), months))
 
     def append(self, rows: DataFrame) -> None:
         """Commit a version that adds ``rows``."""
-        self.replace_months([], rows)
-
-    def replace_months(self, months: Collection[str], rows: DataFrame) -> None:
-        """Commit a version that drops the present rows of ``months`` and adds ``rows``."""
-        current = self.snapshot()
-        kept = {month: held for month, held in current.months.items() if month not in months}
-        self._commit(self._write(rows, replace(current, version=current.version + 1, months=kept)))
+        self.change(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Commit a version in which the stored frame ``rows`` replaces rows with the same key."""
-        months = months_in(rows, self.time_column)
-        untouched = self.read(months).join(rows, list(self.key), "anti")
-        self.replace_months(months, untouched.unionByName(rows))
+        self.change(rows, removed=rows)
 
-    def compact(self) -> None:
-        """Commit a version in which each month that appends have scattered has one folder again."""
-        months = [month for month, held in self.snapshot().months.items() if len(held) > 1]
-        self.replace_months(months, self.read(months))
+    def change(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Commit a version that adds ``rows`` in place of those with the keys of ``removed``.
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version no longer reads, for a retention policy to remove."""
+        ``removed`` also needs the time column. Only these two frames are written, unless a month
+        is due for compaction.
+        """
+        current = self.snapshot()
+        if removed is not None and current.months:
+            keys = removed.select(*dict.fromkeys([*self.key, self.time_column]))
+            removals = self._write(self._removals_path, current.version + 1, keys, current.removals)
+            current = replace(current, removals=removals)
+        self._add(rows, current)
+        self.compact(MAX_FOLDERS_PER_MONTH)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Commit a version with one folder for each month that has more than ``max_folders``."""
         current = self.snapshot()
-        return [
-            self._folder(version, month)
-            for version in range(current.version)
-            for month in self._written_months(version)
-            if version not in current.months.get(month, [])
-        ]
+        scattered = {month for month in current.months if len(current.changes(month)) > max_folders}
+        if scattered:
+            months = {month: current.months[month] for month in current.months.keys() - scattered}
+            removals = {month: held for month, held in current.removals.items() if month in months}
+            self._add(self.read(scattered), replace(current, months=months, removals=removals))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and unfinished changes, which no reader needs now."""
+        current, unused = self.snapshot(), []
+        roots = {self.path: current.months, self._removals_path: current.removals}
+        for root, holdings in roots.items():
+            used = {_folder(root, *partition) for partition in _partitions(holdings)}
+            for version in self._subfolders(root, VERSION):
+                months = self._subfolders(version, MONTH)
+                unused += [version] if used.isdisjoint(months) else sorted(set(months) - used)
+        return unused
+
+    def retire_unused(self) -> str:
+        """Move the :meth:`unused_folders` to a new folder beside the table, and return that.
+
+        Nothing is deleted: when the retired folders may go is for the table's owner to decide.
+        """
+        destination = f"{self.path}_retired/{uuid.uuid4().hex}"
+        parent = self.path.rpartition("/")[0]
+        for folder in self.unused_folders():
+            storage.move(self.spark, folder, destination + folder.removeprefix(parent))
+        return destination
+
+    @property
+    def _removals_path(self) -> str:
+        return f"{self.path}_removed"
+
+    def _scan(self, root: str, partitions: list[tuple[int, str]], snapshot: Snapshot) -> DataFrame:
+        reader = self.spark.read.schema(f"{snapshot.ddl}, {VERSION} int, {MONTH} string")
+        folders = [_folder(root, *partition) for partition in partitions]
+        rows = reader.option("basePath", root).parquet(*folders)
+        # The limit tells the optimizer that there are no rows, which spares later joins.
+        return rows if folders else rows.limit(0)
+
+    def _add(self, rows: DataFrame, base: Snapshot) -> None:
+        version = base.version + 1
+        months = self._write(self.path, version, rows.select(*base.columns), base.months)
+        self._commit(replace(base, version=version, months=months))
 
-    def _write(self, rows: DataFrame, draft: Snapshot) -> Snapshot:
-        """Store ``rows`` under the draft's version, and return the draft with them added.
+    def _write(self, root: str, version: int, rows: DataFrame, holdings: Holdings) -> Holdings:
+        """Store ``rows`` as a version under ``root``, and return ``holdings`` with it added.
 
         A small change becomes one file per month and a large one is dealt out by day. Rebalancing
         splits further whatever is still too large for one task.
         """
         is_small = estimated_bytes(rows) <= _SMALL_CHANGE_BYTES
         arranged = (
-            rows.select(*draft.columns, month_label(self.time_column).alias(MONTH))
+            rows.withColumn(MONTH, month_label(self.time_column))
             .withColumn("lot", F.col(MONTH) if is_small else F.to_date(self.time_column))
             .hint("rebalance", "lot")
             .drop("lot")
             .sortWithinPartitions(MONTH, *self.key)
         )
+        folder = f"{root}/{VERSION}={version}"
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(MONTH).parquet(f"{self.path}/{VERSION}={draft.version}")
-        added = {
-            month: [*draft.months.get(month, []), draft.version]
-            for month in self._written_months(draft.version)
-        }
-        return replace(draft, months=draft.months | added)
+        writer.partitionBy(MONTH).parquet(folder)
+        written = (path.rpartition("=")[2] for path in self._subfolders(folder, MONTH))
+        return holdings | {month: [*holdings.get(month, []), version] for month in written}
 
     def _commit(self, snapshot: Snapshot) -> None:
         if self.batch_id is not None:
@@ -182,12 +241,9 @@ class MonthlyTable:
     def _record(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010}.json"
 
-    def _folder(self, version: int, month: str) -> str:
-        return f"{self.path}/{VERSION}={version}/{MONTH}={month}"
-
-    def _written_months(self, version: int) -> list[str]:
-        names = storage.list_names(self.spark, f"{self.path}/{VERSION}={version}")
-        return [name.removeprefix(f"{MONTH}=") for name in names]
+    def _subfolders(self, folder: str, column: str) -> list[str]:
+        names = storage.list_names(self.spark, folder)
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
 
 
 def meter_days(readings: DataFrame) -> DataFrame:
@@ -195,7 +251,14 @@ def meter_days(readings: DataFrame) -> DataFrame:
     return readings.select(METER, F.to_date(TS).alias(DAY)).distinct()
 
 
-def months_in(rows: DataFrame, time_column: str = TS) -> list[str]:
-    """The labels of the months in which a frame has rows, twelve a year at most."""
-    starts = rows.select(month_start(time_column).alias(MONTH)).distinct()
-    return sorted(month for (month,) in starts.select(month_label(MONTH)).collect())
+def _partitions(holdings: Holdings, months: Collection[str] | None = None) -> list[tuple[int, str]]:
+    return [
+        (version, month)
+        for month, versions in sorted(holdings.items())
+        if months is None or month in months
+        for version in versions
+    ]
+
+
+def _folder(root: str, version: int, month: str) -> str:
+    return f"{root}/{VERSION}={version}/{MONTH}={month}"

@@ -68,6 +68,15 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not create {path}.")
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a new place on the same file system."""
+    file_system, source = _open(spark, path)
+    _, target = _open(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} to {destination}.")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in shared storage, which is removed when the application ends."""
     path = f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -11,6 +11,10 @@ Files are handled as a table of lines (``file_id``, ``line_no``, ``meter_id``, `
 a huge file is parsed by many tasks.
 """
 
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,31 +34,53 @@ HEADER_NAMES = ("date", "time", *MEASURES)
 NULL_MARKERS = ("?", "NaN", "")
 PADDING = " \r\N{BYTE ORDER MARK}"
 
+# A file that is corrected in place is a new delivery, so its size and date are part of its id.
+_FILE_IDENTITY = (
+    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) "
+    f"AS {FILE}",
+    f"_metadata.file_path AS {FILE_NAME}",
+)
+_FAULTS_OF_THE_FILE = ("meter", "header")
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 _TIME = r"((?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9])"
 
 
-def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
-    """The lines of a text file, or of all files under a folder, with their ``file_name``.
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of text files, or of all files under folders, with their ``file_name``.
 
-    A file belongs to the meter named by a folder ``meter_id=<id>`` in its path, if there is one.
-    Files in the ledger ``skip`` are dropped as they are read.
+    A file belongs to the meter named by a folder ``meter_id=<id>`` in its path, if there is one,
+    and has a null meter if that id is not an integer. A file of zero bytes has one empty line.
     """
-    located = locate_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
-    if skip is not None:
-        located = lookup(located, skip.select(FILE), [FILE], "anti")
-    return number_lines(located)
+    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    empty = list_files(spark, *paths).where("is_empty").drop("is_empty")
+    blank_lines = empty.withColumns({"split_start": F.lit(0), "line_text": F.lit("")})
+    return number_lines(locate_lines(text).unionByName(blank_lines))
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``file_id``, ``file_name`` and ``is_empty`` of the files there, without opening any."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    # Spark lists files of zero bytes, but gives no rows for them.
+    names = pa.table({FILE_NAME: pa.array(files.inputFiles(), pa.string())})
+    short_name = F.regexp_replace(FILE_NAME, "^([a-z0-9]+):///", "$1:/").alias(FILE_NAME)
+    listed = spark.createDataFrame(names).select(short_name)
+    return listed.join(files.selectExpr(*_FILE_IDENTITY), FILE_NAME, "left").select(
+        F.coalesce(FILE, F.xxhash64(FILE_NAME)).alias(FILE),
+        FILE_NAME,
+        F.col(FILE).isNull().alias("is_empty"),
+    )
+
+
+def path_of(file_name: str) -> str:
+    """What to pass to a reader for this one ``file_name``, which is a URI and not a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file_name))
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Add to the rows of Spark's text source the file, and the split of it, that they come from."""
-    return text.selectExpr(
-        f"xxhash64(_metadata.file_path) AS {FILE}",
-        f"_metadata.file_path AS {FILE_NAME}",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
+    split = "_metadata.file_block_start AS split_start"
+    return text.selectExpr(*_FILE_IDENTITY, split, "value AS line_text")
 
 
 def number_lines(located: DataFrame) -> DataFrame:
@@ -86,9 +112,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     A good data line has ``reading_ts`` and the measures. A bad one keeps its text and has the
     first ``reason`` that applies of ``field_count``, ``timestamp`` and ``number``. Every line of
-    a file without a good header has the reason ``header``. Headers and blank lines have neither.
+    a file without a meter or a good header has the reason ``meter`` or ``header``. Headers and
+    blank lines have neither values nor a reason.
     """
-    layouts = _header_layouts(lines)
+    layouts = materialize(_header_layouts(lines))
     if estimated_bytes(lines) < BYTES_PER_TASK:
         lines = lines.repartition(task_count(lines), FILE, F.floor(F.col("line_no") / 256))
 
@@ -98,14 +125,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
     }
     is_data = (F.col("line_no") != 1) & (_trim(F.col("line_text")) != "")
     reason = (
-        F.when(F.col("positions").isNull(), "header")
+        F.when(F.col(METER).isNull(), "meter")
+        .when(F.col("positions").isNull(), "header")
         .when(~is_data, None)
         .when(F.size("fields") != len(HEADER_NAMES), "field_count")
         .when(F.col(TS).isNull(), "timestamp")
         .when(any_of(_is_bad_number(name) for name in MEASURES), "number")
     )
     return (
-        lookup(lines, layouts, [FILE], "left")
+        lookup(lines, layouts, [FILE], "left", spread_by="line_no")
         .withColumn("fields", _split(F.col("line_text")))
         .withColumns(fields)
         .withColumns({TS: _timestamp(), **{f"{name}_value": _number(name) for name in MEASURES}})
@@ -137,13 +165,14 @@ def accepted_readings(checked: DataFrame, ledger: DataFrame) -> DataFrame:
     """The readings of the files that the stored ``ledger`` does not refuse, repeats included."""
     refused = ledger.where(F.col("status") == "refused").select(FILE)
     readings = checked.where(F.col(TS).isNotNull())
-    return lookup(readings, refused, [FILE], "anti").select(*READING_KEY, *MEASURES)
+    accepted = lookup(readings, refused, [FILE], "anti", spread_by="line_no")
+    return accepted.select(*READING_KEY, *MEASURES)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """Each bad line with its reason and full text. A bad or absent header is listed as line 1."""
+    """Each bad line with its reason and full text. A fault of the whole file is put on line 1."""
     line_no = F.col("line_no")
-    blamed = F.when(F.col("reason") == "header", 1).otherwise(line_no)
+    blamed = F.when(F.col("reason").isin(*_FAULTS_OF_THE_FILE), 1).otherwise(line_no)
     return (
         checked.where(F.col("reason").isNotNull())
         .groupBy(*_file_columns(checked), blamed.alias("line_no"), "reason")
@@ -170,8 +199,8 @@ def _file_columns(lines: DataFrame) -> list[str]:
 
 
 def _meter_in_path(path: Column) -> Column:
-    digits = F.regexp_extract(path, f"/{METER}=([0-9]+)/", 1)
-    return F.coalesce(digits.try_cast("bigint"), F.lit(DEFAULT_METER_ID))
+    number = F.regexp_extract(path, f"/{METER}=([+-]?[0-9]+)/", 1).try_cast("bigint")
+    return F.when(path.rlike(f"/{METER}=[^/]*/"), number).otherwise(DEFAULT_METER_ID)
 
 
 def _split(line: Column) -> Column:

@@ -1,7 +1,6 @@
 """The folder in which jobs keep their tables, and the names under which SQL finds them."""
 
 import threading
-import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Literal
@@ -75,10 +74,16 @@ class Warehouse:
         return replace(self, file_format="parquet").write(f"{name}/{VERSION}={version}", rows)
 
     def read_versions(self, name: str, versions: Iterable[int], schema: str) -> DataFrame:
-        """Those parts of a side table that belong to ``versions``; no rows if there are none."""
-        folders = (self.path(f"{name}/{VERSION}={version}") for version in versions)
-        parts = [folder for folder in folders if storage.exists(self.spark, folder)]
-        return self.spark.read.schema(schema).parquet(*parts)
+        """Those parts of a side table that belong to ``versions``; no rows if there are none.
+
+        ``schema`` may end with ``version int``, which then tells the parts apart.
+        """
+        wanted = {f"{VERSION}={version}" for version in versions}
+        present = wanted.intersection(storage.list_names(self.spark, self.path(name)))
+        reader = self.spark.read.schema(schema)
+        if present and schema.endswith(f"{VERSION} int"):
+            reader = reader.option("basePath", self.path(name))
+        return reader.parquet(*(self.path(f"{name}/{part}") for part in sorted(present)))
 
     def readings(self, name: str) -> MonthlyTable:
         """A table of readings, which need not exist yet."""
@@ -90,19 +95,25 @@ class Warehouse:
         if self.database is None:
             return publish_view(table.read_with_month(), name)
         qualified_name = f"`{self.database}`.`{name}`"
+        if table.snapshot().removals:
+            # A catalog table is a list of folders, and cannot skip rows inside them.
+            table.compact()
         _register_external(table, qualified_name)
         return self.spark.table(qualified_name)
 
-    def finished(self, job: str) -> set[str]:
-        """The steps that earlier runs of a restartable job have finished."""
-        folder = self.path(f"_progress/{job}")
-        notes = [f"{folder}/{name}" for name in storage.list_names(self.spark, folder)]
-        return {step for note in notes for step in storage.read_json(self.spark, note)}
-
-    def mark_finished(self, job: str, steps: Iterable[str]) -> None:
-        """Record steps whose output is complete, so that a restart skips them."""
-        note = self.path(f"_progress/{job}/{uuid.uuid4().hex}.json")
-        storage.create_json(self.spark, note, sorted(steps))
+    def finished(self, job: str) -> dict[str, str]:
+        """The steps that earlier runs of a restartable job have finished, with their last notes."""
+        folder = self.path(f"_finished/{job}")
+        steps: dict[str, str] = {}
+        for name in storage.list_names(self.spark, folder):
+            steps |= storage.read_json(self.spark, f"{folder}/{name}")
+        return steps
+
+    def mark_finished(self, job: str, steps: Mapping[str, str]) -> None:
+        """Record steps whose output is complete, each with a note of what it was made from."""
+        folder = self.path(f"_finished/{job}")
+        number = len(storage.list_names(self.spark, folder))
+        storage.create_json(self.spark, f"{folder}/{number:010}.json", steps)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).option("header", True).mode("overwrite")

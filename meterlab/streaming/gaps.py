@@ -1,15 +1,17 @@
 """Gap repair and outage alerts on a live feed.
 
 Both expect each meter's batches to follow one another in time, in any order inside a batch. All
-that they need from the past is a *tail* of at most ``max_gap + 1`` rows per meter, which is stored
-after each batch and put in front of the next one. A reading that is not later than its meter's
-tail cannot be placed any more; it goes to :meth:`TailJob.late_readings` for the batch refresh.
+that they need from the past is a *tail* of at most ``max_gap + 1`` rows per meter. A batch starts
+from the tails of its own meters and stores new ones for those alone. A reading that is not later
+than its meter's tail cannot be placed any more. It is kept in :meth:`TailJob.late_readings`, with a
+warning, and counts once the readings are cleaned in batch.
 """
 
+import logging
 from abc import abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.functions.aggregates import only
@@ -21,10 +23,15 @@ from meterlab.operators.runs import label_gaps
 from meterlab.operators.series import into_blocks, merged_series
 from meterlab.runtime import cached, materialize
 from meterlab.schema import METER, POWER, READING_KEY, TS, WAS_FILLED
-from meterlab.sources.monthly_table import MonthlyTable
+from meterlab.sources.monthly_table import VERSION, MonthlyTable
 from meterlab.sources.warehouse import Warehouse
 from meterlab.streaming.jobs import TableStreamJob
 
+log = logging.getLogger(__name__)
+
+# Every so many batches all tails are stored together, which bounds the folders that a batch reads.
+BATCHES_PER_FULL_TAIL = 8
+
 _POWER_SCHEMA = f"{METER} bigint, {TS} timestamp_ntz, {POWER} double"
 
 
@@ -45,15 +52,24 @@ class TailJob(TableStreamJob):
         return feed.select(*READING_KEY, POWER)
 
     def commit(self, batch: DataFrame, table: MonthlyTable) -> None:
-        tail = self.tail_after(table.batch_id - 1)
-        self.advance(tail, self._set_late_aside(batch, tail, table.batch_id), table)
-
-    def tail_after(self, batch_id: int) -> DataFrame:
-        """The tail that a batch left; no rows before the first batch."""
-        return self.warehouse.read_versions(f"{self.name}_tail", [batch_id], self.tail_schema)
+        meters = materialize(batch.select(METER).distinct())
+        with cached(self.tail_after(table.batch_id - 1, meters)) as tail:
+            self.advance(tail, self._set_late_aside(batch, tail, table.batch_id), table)
+
+    def tail_after(self, batch_id: int, meters: DataFrame | None = None) -> DataFrame:
+        """The tails after a batch, of the stored ``meters`` or of all; none before the first."""
+        versions = range(batch_id - batch_id % BATCHES_PER_FULL_TAIL, batch_id + 1)
+        schema = f"{self.tail_schema}, {VERSION} int"
+        tails = self.warehouse.read_versions(f"{self.name}_tail", versions, schema)
+        if meters is not None:
+            tails = lookup(tails, meters, [METER], "semi")
+        marked = tails.withColumn("latest", F.max(VERSION).over(Window.partitionBy(METER)))
+        return marked.where(F.col(VERSION) == F.col("latest")).drop(VERSION, "latest")
 
     def save_tail(self, tail: DataFrame, batch_id: int) -> None:
-        """Store the tail that the next batch will start from."""
+        """Store the new tails of a batch's meters."""
+        if batch_id and batch_id % BATCHES_PER_FULL_TAIL == 0:
+            tail = tail.unionByName(self.tail_after(batch_id - 1).join(tail, METER, "anti"))
         self.warehouse.write_version(f"{self.name}_tail", batch_id, tail)
 
     def late_readings(self) -> DataFrame:
@@ -69,7 +85,9 @@ class TailJob(TableStreamJob):
         placed = lookup(batch, seen, [METER], "left", spread_by=TS)
         is_late = F.coalesce(F.col(TS) <= F.col("seen_until"), F.lit(False))
         late = placed.where(is_late).select(batch.columns)
-        self.warehouse.write_version(f"{self.name}_late", batch_id, late)
+        if n_late := self.warehouse.write_version(f"{self.name}_late", batch_id, late).count():
+            folder = self.warehouse.path(f"{self.name}_late")
+            log.warning("Set %d readings that came out of order aside in %s", n_late, folder)
         return placed.where(~is_late).select(batch.columns)
 
 

@@ -56,7 +56,7 @@ class StreamJob(ABC):
 
 
 class TableStreamJob(StreamJob):
-    """A job that makes one commit to its table per micro-batch.
+    """A job that makes one change to its table per micro-batch.
 
     The commit records the batch's number, which is how a batch that Spark replays after a failure
     is recognised and skipped.
@@ -77,7 +77,7 @@ class TableStreamJob(StreamJob):
 
     @abstractmethod
     def commit(self, batch: DataFrame, table: MonthlyTable) -> None:
-        """Make exactly one commit to ``table``, last of all. Earlier steps must be repeatable."""
+        """Make exactly one change to ``table``, last of all. Earlier steps must be repeatable."""
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         self.table.create(self.schema)

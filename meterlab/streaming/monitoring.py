@@ -166,7 +166,7 @@ class ReportingSessions(TableStreamJob):
 
     A batch is reduced to one span per meter and slot of that length, and chained with the stored
     sessions, so a late reading can join two of them. Sessions are filed under the month of their
-    end: a batch reads only those that end late enough to be continued by it.
+    end: a batch reads and replaces only those that end late enough to be continued by it.
     """
 
     name = "reporting_sessions"
@@ -198,8 +198,11 @@ class ReportingSessions(TableStreamJob):
         )
         (earliest,) = spans.agg(month_label(F.min("start_ts") - F.lit(silence))).first()
         months = [month for month in table.snapshot().months if earliest and month >= earliest]
+        reach = spans.groupBy(METER).agg((F.min("start_ts") - F.lit(silence)).alias("reach"))
+        nearby = lookup(table.read(months), reach, [METER], spread_by="start_ts")
+        continued = materialize(nearby.where(F.col("end_ts") >= F.col("reach")).drop("reach"))
         sessions = (
-            chain_spans(table.read(months).unionByName(spans), METER, silence)
+            chain_spans(continued.unionByName(spans), METER, silence)
             .groupBy(METER, CHAIN)
             .agg(
                 F.min("start_ts").alias("start_ts"),
@@ -208,4 +211,4 @@ class ReportingSessions(TableStreamJob):
                 F.sum("missing_rows").alias("missing_rows"),
             )
         )
-        table.replace_months(months, sessions)
+        table.change(sessions, removed=continued)

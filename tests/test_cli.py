@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterlab.cli import main
-from tests.builders import HEADER, at
+from tests.builders import HEADER, arrow_table, at
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +76,36 @@ def test_a_bad_request_ends_with_a_message_and_a_failure_status(household, caplo
     assert "no readings in 1999-01" in caplog.text
 
 
+def test_the_default_report_fails_without_a_complete_month(household, caplog):
+    assert main(["report", "--warehouse", str(household / "warehouse")]) == 1
+    assert "No month is complete" in caplog.text
+
+
+def test_cleaning_writes_the_quality_profiles(spark, household):
+    findings = spark.read.parquet(str(household / "warehouse" / "findings")).first()
+    assert (findings.missing_rows, findings.missing_after, findings.covered_pct) == (1, 0, 50)
+    assert spark.read.parquet(str(household / "warehouse" / "missing_profile")).count() == 7
+
+
+def test_merges_orders_streams_and_upkeep_work_on_the_lasting_warehouse(run, household, tmp_path):
+    update = (1, 0, at("2008-03-03"), at("2008-03-05"), False, 9.0)
+    updates, orders = str(tmp_path / "updates.parquet"), str(tmp_path / "orders.parquet")
+    pq.write_table(arrow_table("reading_updates", [update]), updates)
+    pq.write_table(arrow_table("report_requests", [(1, 0, "2008-03")]), orders)
+    assert run("merge", updates)["was_stored"] == "true"
+    assert run("compact", "--table", "current_readings")["global_active_power"] == "9.0"
+    assert pq.read_table(household / "warehouse" / "current_readings").num_rows == 1440
+    assert run("orders", orders)["status"] == "ok"
+    assert run("stream", "update_lateness", updates, "--once")["n_late"] == "1"
+
+
+def test_results_are_printed_in_order(spark, odd_fleet, capsys):
+    assert main(["query", "hourly_load_curve", odd_fleet, "--show", "60"]) == 0
+    table = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+    keys = [(int(row[1]), int(row[2])) for row in table[1:]]
+    assert len(keys) == 60 and keys == sorted(keys)
+
+
 def test_a_query_can_be_saved(spark, odd_fleet, tmp_path):
     assert main(["query", "readings_preview", odd_fleet, "--output", str(tmp_path)]) == 0
     assert spark.read.parquet(str(tmp_path / "readings_preview")).count() == 5

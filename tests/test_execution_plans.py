@@ -50,7 +50,28 @@ def test_no_step_pairs_all_rows_calls_python_or_sorts_a_whole_series(plan_of, na
     assert not re.search(r"windowspecdefinition\(meter_id#\d+L, reading_ts#", plan)
 
 
+def test_a_period_is_scanned_with_both_bounds_and_nothing_else_if_no_gap_is_open(
+    spark, tmp_path, configure, capsys
+):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    rows = series([1, None, 3], "2008-02-29 23:59") + series([None], "2009-01-01")
+    readings(spark, rows).write.parquet(str(tmp_path / "power_readings.parquet"))
+    plan = executed_plan(all_queries()["report_load_curve"](spark, str(tmp_path)), capsys)
+    [pushed] = re.findall(r"PushedFilters: \[(.*?)\]", plan)
+    assert "GreaterThanOrEqual(reading_ts,2008-02-29T00:00)" in pushed
+    assert "LessThan(reading_ts,2008-04-02T00:00)" in pushed
+
+
+@pytest.mark.parametrize("name", ["report_daily", "shift_scenarios", "restate_monthly_bills"])
+def test_without_broadcasts_no_join_gathers_the_readings_of_a_meter(plan_of, configure, name):
+    configure("spark.meterlab.maxBroadcastRows", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(name)
+    assert re.search(r"Join \[meter_id#\d+L, [^]]*salt#", plan)
+    assert not re.search(r"Join \[meter_id#\d+L\]", plan)
+
+
 def test_a_month_of_the_published_table_prunes_folders(spark, warehouse, capsys):
-    published = cleaning.publish_clean(readings(spark, series([1])), warehouse, [POWER])
+    published = cleaning.publish_clean(readings(spark, series([1])), warehouse)
     plan = executed_plan(published.where("month = '2008-03'"), capsys)
     assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 2008-03", plan)

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,14 +11,16 @@ from meterlab.functions.tariffs import Tariff
 from meterlab.operators.cleaning import clean_readings
 from meterlab.operators.date_ranges import RequestRanges
 from meterlab.operators.updates import IS_AFFECTED, affected_days, apply_updates, mark_affected
-from meterlab.plans import analysis, cleaning, end_to_end, ingest, reports
+from meterlab.plans import analysis, cleaning, closing, end_to_end, ingest, profiling, reports
 from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
 from meterlab.plans.dashboard import Dashboard
-from meterlab.schema import CLEAN_TABLE, METER, MONTH, POWER, RAW_TABLE, TS
-from meterlab.sources import storage
+from meterlab.queries.catalog import all_queries
+from meterlab.queries.inputs import with_clean_table
+from meterlab.schema import CLEAN_TABLE, MEASURES, METER, MONTH, POWER, RAW_TABLE, TS
+from meterlab.sources import storage, text_files
 from meterlab.sources.inputs import read_readings, read_table
 from meterlab.sources.warehouse import Warehouse
-from tests.builders import HEADER, at, file_lines, frame, readings, series, tuples
+from tests.builders import HEADER, arrow_table, at, file_lines, frame, readings, series, tuples
 from tests.compare import assert_same_rows, sql_result
 from tests.faults import stopped_at
 from tests.odd_fleet import random_readings, random_updates
@@ -29,8 +32,17 @@ def lines(spark, odd_fleet):
 
 
 @pytest.fixture(scope="module")
-def clean(spark, odd_fleet):
-    return cleaning.publish_clean(read_readings(spark, odd_fleet), Warehouse.scratch(spark, "test"))
+def clean_table(spark, odd_fleet):
+    return with_clean_table(spark, odd_fleet).readings(CLEAN_TABLE)
+
+
+@pytest.fixture(scope="module")
+def clean(clean_table):
+    return clean_table.read_with_month()
+
+
+def one_update(spark, meter, moment, power):
+    return frame(spark, "reading_updates", [(1, meter, at(moment), at("2008-04-09"), False, power)])
 
 
 def data_files(warehouse, pattern="**"):
@@ -62,6 +74,40 @@ def test_a_stopped_load_resumes_without_losing_or_doubling(warehouse, lines, odd
     assert_same_rows(table.read(), sql_result("ingest_readings", odd_fleet))
 
 
+def test_a_folder_load_names_every_bad_file_and_retries_only_changed_ones(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    good = f"{HEADER}\n1/2/2008;00:00:00;1;1;230;1;0;0;0\n"
+    # The junk line is made up for the test.
+    contents = {"meter_id=-7/a b [1]%20.txt": good, "meter_id=x/b.txt": good}
+    contents |= {"meter_id=3/c.txt": f"{good}junk", "meter_id=4/d e.txt": ""}
+    folder = tmp_path / "files"
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True)
+        (folder / name).write_text(text)
+    assert ingest.load_new_from_folder(str(folder), warehouse) == ingest.LoadReport(1, 1, 3)
+    reasons = tuples(ingest.read_quarantine(warehouse), "file_name", "reason")
+    assert [reason for _, reason in reasons] == ["field_count", "header", "meter"]
+
+    opened, read_lines = [], text_files.read_lines
+    monkeypatch.setattr(text_files, "read_lines", lambda *a: opened.extend(a[1:]) or read_lines(*a))
+    for name in ("meter_id=3/c.txt", "meter_id=4/d e.txt"):
+        (folder / name).write_text(good)
+    for _ in range(2):
+        assert ingest.load_new_from_folder(str(folder), warehouse) == ingest.LoadReport(3, 3, 1)
+    assert sorted(Path(path).name for path in opened) == ["c.txt", "d e.txt"]
+    assert tuples(spark.table(RAW_TABLE), METER) == [(-7,), (3,), (4,)]
+    assert tuples(ingest.read_quarantine(warehouse), "reason") == [("meter",)]
+
+
+def test_a_restart_after_the_load_needs_no_text_files(warehouse, tmp_path):
+    (tmp_path / "a.txt").write_text(f"{HEADER}\n1/2/2008;12:00:00;6;1;230;1;0;0;50\n")
+    with stopped_at(ingest, "check_raw_table"):
+        end_to_end.files_to_savings(str(tmp_path / "a.txt"), warehouse)
+    savings = end_to_end.files_to_savings("no files here", warehouse)
+    assert tuples(savings, "shiftable_kwh") == [(0.05,)]
+
+
 def test_a_raw_table_that_disagrees_with_its_ledger_is_reported(spark, warehouse):
     warehouse.readings(RAW_TABLE).overwrite(readings(spark, series([1])))
     with pytest.raises(RuntimeError, match="has 1 rows, the ledger 0"):
@@ -119,6 +165,60 @@ def test_updates_can_be_merged_twice_and_in_any_order(spark, warehouse, odd_flee
     assert_same_rows(merged, sql_result("merge_reading_updates", odd_fleet))
 
 
+@pytest.mark.parametrize("n_meters", [1, 40])
+def test_one_update_writes_as_few_rows_however_large_its_month(spark, warehouse, n_meters):
+    daily = [1440 * day for day in range(28)]
+    rows = [row for m in range(n_meters) for row in series([1] * 28, "2008-03-01", m, daily)]
+    raw = readings(spark, rows).fillna(0.0)
+    update = one_update(spark, 0, "2008-03-09", 2.0)
+    current = CurrentReadings(warehouse.readings(CURRENT_TABLE))
+    current.load(raw)
+    cleaning.publish_clean(raw, warehouse)
+    before = data_files(warehouse)
+
+    current.merge(update)
+    cleaning.refresh_clean(raw, update, warehouse)
+    # The reading and its key in one table, and the same with both its neighbours in the other.
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(warehouse) - before) == 2 + 6
+
+
+@pytest.mark.parametrize("name", ["consumption_analysis", "tariff_analysis", "monthly_report"])
+def test_a_job_reads_the_published_table_and_leaves_it_whole(spark, warehouse, name):
+    cleaning.publish_clean(readings(spark, series([6.0], voltage=[231.0])), warehouse)
+    assert all_queries()[name](spark, "no raw table here", warehouse=warehouse).count() == 1
+    assert {*MEASURES, "total_wh", "unmetered_wh"} < set(spark.table(CLEAN_TABLE).columns)
+    assert tuples(spark.table(CLEAN_TABLE), "voltage") == [(231,)]
+
+
+def test_queries_share_a_clean_table_only_while_the_raw_files_are_the_same(spark, tmp_path):
+    def cleaned(folder, powers=None):
+        if powers:
+            (tmp_path / folder).mkdir(exist_ok=True)
+            raw = tmp_path / folder / f"{RAW_TABLE}.parquet"
+            pq.write_table(arrow_table(RAW_TABLE, series(powers)), raw)
+        return with_clean_table(spark, str(tmp_path / folder)).readings(CLEAN_TABLE)
+
+    first, other = cleaned("a", [1]), cleaned("b", [2])
+    assert cleaned("a").path == first.path != other.path
+    assert tuples(cleaned("a", [3, 4]).read(), POWER) == [(3,), (4,)]
+
+
+def test_the_report_query_checks_the_month_before_it_cleans(spark, odd_fleet, warehouse):
+    with pytest.raises(reports.NoReadings):
+        all_queries()["monthly_report"](spark, odd_fleet, "1999-01", warehouse)
+    assert not Path(warehouse.root).exists()
+
+
+def test_the_profiles_list_each_meters_days_in_order(spark, warehouse):
+    days = [1440 * day + minute for day in range(20) for minute in range(day % 7 + 1)]
+    rows = [row for m in (2, 1) for row in series([None] * len(days), meter=m, minutes=days)]
+    warehouse.readings(RAW_TABLE).overwrite(readings(spark, rows))
+    assert len(profiling.clean_and_profile(warehouse)) == 12
+    for name, column in {"daily_missing": "day", "worst_missing_days": "position"}.items():
+        [stored] = map(pq.read_table, data_files(warehouse, name))
+        assert stored == stored.sort_by([(METER, "ascending"), (column, "ascending")])
+
+
 def test_the_analyses_deliver_all_their_tables(clean, warehouse, odd_fleet):
     tables = analysis.analyse_consumption(clean, warehouse)
     tables |= analysis.analyse_tariff(clean, warehouse)
@@ -153,22 +253,67 @@ def test_a_month_without_rows_fails_and_writes_nothing(clean, warehouse):
     assert not Path(warehouse.root).exists()
 
 
-def test_a_restarted_backfill_writes_only_the_unfinished_months(clean, warehouse, odd_fleet):
+def test_a_restarted_backfill_writes_only_the_unfinished_months(clean_table, warehouse, odd_fleet):
     with stopped_at(Warehouse, "mark_finished", call=2):
-        reports.backfill(clean, warehouse, months_per_step=3)
+        reports.backfill(clean_table, warehouse, months_per_step=3)
     first_month = data_files(warehouse, "*/month=2006-12")
-    reports.backfill(clean, warehouse, months_per_step=48)
+    reports.backfill(clean_table, warehouse, months_per_step=48)
     everything = data_files(warehouse)
-    summaries = reports.backfill(clean, warehouse).drop("peak_rate", "off_peak_rate")
+    summaries = reports.backfill(clean_table, warehouse).drop("peak_rate", "off_peak_rate")
 
     assert len(first_month) == 3 and first_month < everything == data_files(warehouse)
     assert_same_rows(summaries, sql_result("monthly_report_backfill", odd_fleet))
 
 
+def test_a_backfill_redoes_a_month_whose_readings_or_tariff_changed(spark, warehouse):
+    raw = readings(spark, series([6], "2008-02-03") + series([6], "2008-03-03", meter=2))
+    cleaning.publish_clean(raw, warehouse)
+    table, output = warehouse.readings(CLEAN_TABLE), warehouse.section("report")
+    reports.backfill(table, output)
+    february = data_files(output, "*/month=2008-02")
+
+    cleaning.refresh_clean(raw, one_update(spark, 2, "2008-03-09", 60.0), warehouse)
+    assert tuples(reports.backfill(table, output), "total_kwh") == [(0.1,), (1.1,)]
+    assert february == data_files(output, "*/month=2008-02")
+    assert tuples(reports.backfill(table, output, Tariff(peak_rate=9.0)), "peak_rate") == [(9,)] * 2
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_the_default_report_keeps_those_of_earlier_months(spark, warehouse, file_format):
+    output = replace(warehouse, file_format=file_format)
+    march, april = series([1.0] * 1440, "2008-03-01"), series([2.0] * 1440, "2008-04-01")
+    for rows in (march, march + april, march + april):
+        reports.report_latest(readings(spark, rows), output, thresholds=[1])
+    summaries = reports.ReportArchive(output.section("latest")).read("summary")
+    expected = [("2008-03", 1, 24), ("2008-04", 3, 48)]
+    assert tuples(summaries, MONTH, "run_no", "total_kwh") == expected
+
+
+def test_a_close_can_be_restarted_and_repeated_but_not_turned_back(spark, warehouse):
+    raw = readings(spark, series([1.0] * 1439, "2008-03-01") + series([2.0], "2008-04-02"))
+    late = one_update(spark, 1, "2008-03-02", 1.0)
+
+    def close(cut_off):
+        return closing.close_books(raw, late, at(cut_off), warehouse, thresholds=[1])
+
+    with pytest.raises(reports.NoCompleteMonth):
+        close("2008-04-01")
+    assert not data_files(warehouse, "archive/*/summary/**")
+    with stopped_at(cleaning, "refresh_clean"):
+        close("2008-05-01")
+    for _ in range(2):
+        close("2008-05-01")
+    history = tuples(closing.closing_history(warehouse, 1), "run_no", MONTH, "total_kwh")
+    assert history == [(1, None, None), (2, "2008-03", pytest.approx(24))]
+    assert warehouse.readings(CLEAN_TABLE).read().count() == 1441
+    with pytest.raises(ValueError, match="already closed"):
+        close("2008-04-01")
+
+
 def test_meters_without_a_complete_month_are_named_and_not_reported(spark, warehouse):
     rows = series([1.0] * 1440, "2008-03-01") + series([1.0], "2008-04-01") + series([1.0], meter=2)
     reports.report_latest(readings(spark, rows), warehouse, thresholds=[1])
-    assert tuples(warehouse.read("latest/chosen_months")) == [(1, 1, "2008-03"), (2, 1, None)]
+    assert tuples(warehouse.read("latest/chosen_months")) == [(1, 1, "2008-03", 1), (2, 1, None, 1)]
     for table in ("summary", "daily", "hourly"):
         assert set(tuples(warehouse.read(f"latest/{table}"), METER, MONTH)) == {(1, "2008-03")}
 

@@ -1,6 +1,8 @@
 """The live jobs under awkward batching, restarts and replays. Each delivery restarts the query."""
 
+import os
 import random
+import time
 from itertools import count, pairwise
 
 import pyarrow.parquet as pq
@@ -26,7 +28,7 @@ ANY_ORDER_JOBS = {
 
 
 class Landing:
-    """A folder into which a test delivers the rows of one input table."""
+    """A folder into which a test delivers rows, each file dated a month before the one before."""
 
     def __init__(self, spark, folder, table=RAW_TABLE):
         folder.mkdir()
@@ -34,10 +36,17 @@ class Landing:
         self.feed = feeds.parquet_feed(spark, str(folder), TABLE_SCHEMAS[table])
 
     def deliver(self, rows, job):
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{next(self.numbers)}.parquet")
+        number = next(self.numbers)
+        pq.write_table(arrow_table(self.table, rows), self.folder / f"{number}.parquet")
+        backdate(self.folder / f"{number}.parquet", days=30 * number)
         job.catch_up(self.feed)
 
 
+def backdate(file, days):
+    moment = time.time() - days * 86_400
+    os.utime(file, (moment, moment))
+
+
 def stored_rows(folder, table):
     return pq.read_table(table_path(folder, table)).to_pylist()
 
@@ -87,6 +96,18 @@ def test_a_reading_is_released_once_its_gap_is_decided(spark, warehouse, tmp_pat
     assert tuples(job.late_readings(), POWER) == [(9,)]
 
 
+def test_a_batch_stores_only_its_own_tails_and_silent_meters_keep_theirs(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(gaps, "BATCHES_PER_FULL_TAIL", 2)
+    silent, busy = series([1, None, 3]), series([5, 6], meter=2)
+    landing, job = Landing(spark, tmp_path / "landing"), gaps.GapFilling(warehouse)
+    for batch in (silent[:2], busy[:1], busy[1:], silent[2:]):
+        landing.deliver(batch, job)
+    assert tuples(warehouse.read(f"{job.name}_tail/version=1"), "meter_id") == [(2,)]
+    assert tuples(job.read(), POWER) == [(1,), (2,), (3,), (5,), (6,)]
+
+
 def test_an_alert_comes_with_the_sixteenth_row_and_is_cleared_later(spark, warehouse, tmp_path):
     rows = series([1, *[None] * 20, 2], "2008-03-31 23:50")
     start, alert, cleared = (rows[index][TS] for index in (1, 16, 21))
@@ -131,6 +152,7 @@ def test_text_files_are_loaded_as_they_land(spark, warehouse, tmp_path):
     (folder / "conflicting.txt").write_text(f"{HEADER}\n1/2/2008;00:00:00;2;?;230;1;0;0;0\n")
     # The last line of this file is corrupted on purpose.
     (folder / "broken.txt").write_text(f"{HEADER}\n1/2/2008;00:01:00;3;?;230;1;0;0;0\n#~\n")
+    backdate(folder / "conflicting.txt", days=30)
     with stopped_at(storage, "create_json"):
         job.catch_up(feed)
     job.catch_up(feed)

@@ -7,12 +7,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from meterlab.plans.upkeep import compact_table
 from meterlab.runtime import checkpoint_folder
 from meterlab.schema import MEASURES, POWER, RAW_TABLE, TABLE_SCHEMAS, TS
+from meterlab.sources import monthly_table, storage
 from meterlab.sources.inputs import conform_readings
+from meterlab.sources.scratch import temporary_tables
 from meterlab.sources.warehouse import Warehouse
 from tests.builders import at, frame, readings, series, tuples
 from tests.compare import assert_same_rows
+from tests.faults import stopped_at
 
 
 @pytest.fixture
@@ -48,17 +52,52 @@ def test_rows_can_be_appended_upserted_and_replaced(spark, table, two_months):
     table.append(readings(spark, series([4], "2008-03-02")))
     table.upsert(readings(spark, series([30, 31], "2008-03-01")))
     assert powers(table.read()) == [1, 2, 30, 31, 4]
-    table.replace_months(["2008-03"], readings(spark, []))
+    table.change(readings(spark, []), removed=table.read(["2008-03"]))
     assert powers(table.read()) == [1, 2]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["month=2008-03"] * 3
+    table.append(readings(spark, series([5], "2008-03-02")))
+    assert powers(table.read()) == [1, 2, 5]
     table.overwrite(two_months)
     assert powers(table.read()) == [1, 2, 3]
 
 
+def test_a_month_with_too_many_folders_is_compacted_by_the_change(spark, table, monkeypatch):
+    monkeypatch.setattr(monthly_table, "MAX_FOLDERS_PER_MONTH", 3)
+    for power in (10, 20):
+        table.upsert(readings(spark, series([power], "2008-03-01")))
+    assert powers(table.read()) == [1, 2, 20]
+    assert [table.snapshot().changes(month) for month in ("2008-02", "2008-03")] == [[0], [3]]
+
+
+def test_reading_days_pushes_their_bounds_to_the_scan(spark, table, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    rows = table.read_days(monthly_table.meter_days(readings(spark, series([0], "2008-02-29"))))
+    rows.explain()
+    assert "GreaterThanOrEqual(reading_ts,2008-02-29T00:00)" in capsys.readouterr().out
+    assert powers(rows) == [1, 2]
+
+
+def test_upkeep_leaves_a_plain_folder_even_after_stops_and_deletes_nothing(spark, warehouse, table):
+    table.upsert(readings(spark, series([30, 31], "2008-03-01")))
+    with stopped_at(storage, "create_json"):
+        compact_table(warehouse, RAW_TABLE)
+    with stopped_at(storage, "move", call=2):
+        compact_table(warehouse, RAW_TABLE)
+    with stopped_at(storage, "create_json"):
+        table.append(readings(spark, series([99])))
+    assert powers(table.read()) == [1, 2, 30, 31]
+
+    files = {file.name for file in Path(warehouse.root).rglob("*.parquet")}
+    assert powers(compact_table(warehouse, RAW_TABLE)) == [1, 2, 30, 31]
+    assert powers(spark.table(RAW_TABLE)) == [1, 2, 30, 31]
+    assert sorted(pd.read_parquet(table.path)[POWER]) == [1, 2, 30, 31]
+    assert {file.name for file in Path(warehouse.root).rglob("*.parquet")} == files
+    assert not table.unused_folders()
+
+
 def test_a_change_that_fails_leaves_the_table_as_it_was(table):
     failing = table.read().withColumn(POWER, F.raise_error("disk full").cast("double"))
     with pytest.raises(PySparkException):
-        table.replace_months(["2008-02", "2008-03"], failing)
+        table.upsert(failing)
     with pytest.raises(PySparkException):
         table.overwrite(failing)
     assert powers(table.read()) == [1, 2, 3]
@@ -117,6 +156,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert first.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_temporary_tables_go_when_their_block_ends(spark):
+    with temporary_tables(spark) as hold:
+        held = hold(spark.range(3))
+        assert held.count() == 3
+    assert not any(storage.exists(spark, file) for file in held.inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
