@@ -53,11 +53,11 @@ class QualityClassifier:
         drawn = by_id.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
         sample = drawn.orderBy("draw").limit(max_documents)
         texts = ids_and_texts(docs).join(F.broadcast(sample), "doc_id").drop("doc_id")
-        texts = texts.withColumn("draw", F.xxhash64("draw", "text"))
         with temporary_tables(docs.sparkSession) as hold:
             encoded = hold(measure_texts(texts, _encode, "n_passages long, features binary"))
-            bags = _first_that_fit(encoded, max_passages).toArrow().sort_by("draw")
+            bags = _first_that_fit(encoded, max_passages).toArrow()
 
+        bags = bags.sort_by([("draw", "ascending"), ("features", "ascending")])
         features, offsets = arrays.from_binary(bags["features"], np.float16)
         instances, targets = features.reshape(-1, N_FEATURES), bags["label"].to_numpy()
         return cls(AttentionNetwork.fit(instances, offsets // N_FEATURES, targets, training))
