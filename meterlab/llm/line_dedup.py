@@ -2,14 +2,13 @@
 
 Lines are compared by their *key*: the line without white space at its ends, with A-Z in lower case.
 A :class:`LineIndex` takes documents in batch by batch and counts the documents that have each key.
-It keeps sorted runs of 128-bit key hashes, bucketed alike, so joining a batch to a run or merging
-runs shuffles no run. Everything here stays in the JVM.
+It keeps sorted runs of 128-bit key hashes, all bucketed alike, so a batch is merge-joined with them
+without shuffling or sorting any run. Everything here stays in the JVM.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from meterlab.runtime import default_settings, task_count
 from meterlab.sources import storage
 from meterlab.sources.scratch import RELEASE_SHUFFLES, store, temporary_tables
 
+_RUN_COLUMNS = "line_hash binary, n_docs bigint"
 # Finds a text again even where ids are null or shared.
 _TEXT_KEY = ["id_hash", "text_hash"]
 # Lets a merge join rely on the order in which a bucket's only file was written.
@@ -93,18 +93,21 @@ class LineIndex:
         """As :meth:`add`, for the result of :meth:`hash_lines`."""
         if name in self.batches:
             return
+        levels = self._compact({**self.levels, self._write_run(self.undecided_keys(hashed)): 0})
+        batches = [*self.batches, name]
+        state = {"settings": self._settings, "batches": batches, "levels": levels}
+        storage.create_json(self.spark, f"{self.folder}/versions/{len(batches):010}.json", state)
+        self.batches, self.levels = batches, levels
+
+    def undecided_keys(self, hashed: DataFrame) -> DataFrame:
+        """A batch's ``line_hash`` and ``n_docs``, less the keys that a run shows to be frequent."""
         keys = hashed.select(F.explode(F.array_distinct("hashes")).alias("hash")).dropna()
         counts = keys.groupBy(F.unhex("hash").alias("line_hash")).agg(F.count("*").alias("n_docs"))
         undecided = counts.repartition(self.n_buckets, "line_hash")
         for run in self.levels:
             decided = self._read_run(run).where(F.col("n_docs") >= self.min_docs)
             undecided = undecided.join(decided.hint("merge"), "line_hash", "anti")
-
-        levels = self._compact({**self.levels, self._write_run(undecided): 0})
-        batches = [*self.batches, name]
-        state = {"settings": self._settings, "batches": batches, "levels": levels}
-        storage.create_json(self.spark, f"{self.folder}/versions/{len(batches):010}.json", state)
-        self.batches, self.levels = batches, levels
+        return undecided
 
     def frequent_hashes(self) -> DataFrame:
         """The ``line_hash`` of every key that at least ``min_docs`` documents have."""
@@ -152,12 +155,11 @@ class LineIndex:
         return self._compact({**others, merged: level + 1}, level + 1)
 
     def _merge_runs(self, runs: list[str]) -> DataFrame:
-        if not runs:
-            return self.spark.range(0).select(F.lit(b"").alias("line_hash"), F.expr("id AS n_docs"))
-        # Each run is summed on its own first. Directly under a union Spark stops scanning by
-        # bucket, yet still skips the shuffle, which would leave the counts of one key apart.
-        summed = (_sum_by_key(self._read_run(run)) for run in runs)
-        return _sum_by_key(reduce(DataFrame.union, summed))
+        # Read without their buckets: over a union of bucketed tables, Spark may skip the shuffle
+        # and still not scan by bucket, which would leave the counts of one key apart.
+        counts = self.spark.read.schema(_RUN_COLUMNS).parquet(*map(self._path, runs))
+        by_key = counts.repartition(self.n_buckets, "line_hash").groupBy("line_hash")
+        return by_key.agg(F.sum("n_docs").alias("n_docs"))
 
     def _write_run(self, counts: DataFrame) -> str:
         run = uuid.uuid4().hex
@@ -171,7 +173,7 @@ class LineIndex:
         location = self._path(run).replace("\\", "\\\\").replace("'", "\\'")
         with self._catalog_name() as table:
             self.spark.sql(
-                f"CREATE TABLE {table} (line_hash binary, n_docs bigint) USING parquet "
+                f"CREATE TABLE {table} ({_RUN_COLUMNS}) USING parquet "
                 f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self.n_buckets} BUCKETS "
                 f"LOCATION '{location}'"
             )
@@ -190,10 +192,6 @@ class LineIndex:
         return storage.qualified(self.spark, f"{self.folder}/runs/{run}")
 
 
-def _sum_by_key(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))
-
-
 def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
