@@ -7,7 +7,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 # Elements by their part in HTML.
@@ -77,6 +77,7 @@ class Label:
 
     tag: str
     names: tuple[str, ...] = ()
+    is_hidden: bool = False
     is_furniture: bool = False
     is_header: bool = False
     is_article: bool = False
@@ -93,14 +94,19 @@ class Container:
     first: int
     end: int = 0
     weight: float = 0.0
+    wraps_article: bool = False
     n_chars: int = 0
     n_link_chars: int = 0
     n_links: int = 0
 
     @property
     def score(self) -> float:
-        """The text outside links, worth less the deeper it lies and more in a named article."""
-        return self.weight * (ARTICLE_BONUS if self.label.is_article else 1)
+        """The text outside links, worth less the deeper it lies.
+
+        A name like an article's earns a bonus, unless an ``<article>`` with a headline is inside.
+        """
+        is_favoured = self.label.is_article and not self.wraps_article
+        return self.weight * (ARTICLE_BONUS if is_favoured else 1)
 
     @property
     def path(self) -> str:
@@ -119,11 +125,11 @@ class Page:
     def __init__(self, markup: str):
         self.blocks: list[str] = []
         self.containers: list[Container] = []
-        self._headlines: set[int] = set()
+        self._headlines: list[int] = []
         self._container = Container(Label("body"), None, in_article_element=False, first=0)
         self._open: list[Label] = []
         self._n_open: Counter[str] = Counter()
-        self._n_furniture = self._n_headers = self._n_articles = self._n_links = 0
+        self._n_hidden = self._n_furniture = self._n_headers = self._n_articles = self._n_links = 0
         self._fragments: list[str] = []
         self._link_chars = 0
         self._read(markup)
@@ -138,8 +144,8 @@ class Page:
             twins = (other for other in self.containers if other.label == container.label)
             parts = [twin for twin in twins if twin.parent is parent]
         numbers = [number for part in parts for number in range(part.first, part.end)]
-        if parent and parent.parent and self._headlines.isdisjoint(numbers):
-            numbers[:0] = sorted(n for n in self._headlines if parent.first <= n < numbers[0])[-1:]
+        if parent and parent.parent and set(self._headlines).isdisjoint(numbers):
+            numbers[:0] = [n for n in self._headlines if parent.first <= n < numbers[0]][-1:]
         return "\n".join(self.blocks[number] for number in numbers)
 
     def _read(self, markup: str) -> None:
@@ -168,6 +174,8 @@ class Page:
                     self._pop()
         elif label.is_link:
             self._close("a")
+        if self._n_furniture and label.tag in ("main", "h1"):
+            self._clear_wrappers(is_content=label.tag == "main")
         self._open.append(label)
         self._count(label, 1)
         if label.tag in CONTAINERS:
@@ -175,6 +183,17 @@ class Page:
             inside = outer.in_article_element or outer.label.tag == "article"
             self._container = Container(label, outer, inside, first=len(self.blocks))
 
+    def _clear_wrappers(self, is_content: bool) -> None:
+        """What surrounds the main element, or an article's headline, only looked like furniture."""
+        for depth in reversed(range(len(self._open))[-PATH_STEPS:]):
+            label = self._open[depth]
+            if label.is_furniture and not is_content:
+                return
+            if label.is_furniture and label.tag not in FURNITURE - {"form"}:
+                self._open[depth] = replace(label, is_furniture=False)
+                self._n_furniture -= 1
+            is_content |= label.is_article
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of this kind, and whatever is still open inside it."""
         remaining = self._n_open[tag] - 1
@@ -195,6 +214,7 @@ class Page:
 
     def _count(self, label: Label, step: int) -> None:
         self._n_open[label.tag] += step
+        self._n_hidden += step * label.is_hidden
         self._n_furniture += step * label.is_furniture
         self._n_headers += step * label.is_header
         self._n_articles += step * label.is_article
@@ -202,7 +222,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         is_headline = self._n_open["h1"] and self._n_articles
-        if self._n_furniture or (self._n_headers and not is_headline):
+        if self._n_hidden or self._n_furniture or (self._n_headers and not is_headline):
             return
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
@@ -219,7 +239,7 @@ class Page:
             text = _WHITESPACE.sub(" ", text)
         if text and not text.isspace():
             if self._n_open["h1"] and not self._link_chars:
-                self._headlines.add(len(self.blocks))
+                self._headlines.append(len(self.blocks))
             self.blocks.append(text.strip(" "))
             self._container.n_chars += len(self.blocks[-1])
             self._container.n_link_chars += self._link_chars
@@ -232,18 +252,24 @@ class Page:
         outer = self._container = inner.parent
         is_menu = inner.n_links > 1 and inner.n_link_chars > MENU_LINK_SHARE * inner.n_chars
         if is_menu and not inner.label.is_article:
-            self._headlines.difference_update(range(inner.first, len(self.blocks)))
+            while self._has_headline_from(inner.first):
+                self._headlines.pop()
             del self.blocks[inner.first :]
             return
         inner.end = len(self.blocks)
         if inner.weight > 0 and not inner.in_article_element:
             self.containers.append(inner)
         if outer:
+            is_story = inner.label.tag == "article" and self._has_headline_from(inner.first)
+            outer.wraps_article |= inner.wraps_article or is_story
             outer.weight += inner.weight * (1 if inner.in_article_element else INHERITED_SHARE)
             outer.n_chars += inner.n_chars
             outer.n_link_chars += inner.n_link_chars
             outer.n_links += inner.n_links
 
+    def _has_headline_from(self, block: int) -> bool:
+        return bool(self._headlines) and self._headlines[-1] >= block
+
 
 def _tokens(markup: str) -> Iterator[tuple[str, str, str, str]]:
     """Each stretch of text with the tag after it: whether it closes, its name, its attributes."""
@@ -285,7 +311,8 @@ def _label(tag: str, attributes: str) -> Label:
     return Label(
         tag,
         tuple(names),
-        is_furniture=is_hidden or (tag != "main" and bool(marks - {"header"})),
+        is_hidden,
+        is_furniture=tag != "main" and bool(marks - {"header"}),
         is_header="header" in marks and tag in CONTAINERS,
         is_article=tag in ("article", "main") or bool(words & ARTICLE_WORDS),
         is_link=tag == "a" and "href" in values,
