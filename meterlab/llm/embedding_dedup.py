@@ -5,8 +5,9 @@ Each unit vector ``u`` is rounded to int8 codes ``q`` and a scale ``s``, with th
 ``e1 + e2 + e1 e2`` of ``s1 s2 (q1 . q2)``. Vectors are dealt into tiles, and a task multiplies the
 codes of two tiles. Only pairs that this bound cannot decide are recomputed in double precision.
 
-A task returns link counts and a spanning forest, never pairs, so a huge group of copies adds no
-rows. The number of tile products does grow with the square of the number of vectors.
+Equal vectors are collapsed first, and a task returns link counts and a spanning forest, never
+pairs, so a huge group adds no rows. The number of tile products does grow with the square of the
+number of distinct vectors.
 """
 
 import math
@@ -19,12 +20,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.llm import arrays, batches, groups
 from meterlab.llm.batches import Columns
-from meterlab.operators.joins import lookup
+from meterlab.operators.joins import balanced_lookup
 from meterlab.sources.scratch import store, temporary_tables
 
 MAX_CODE = 127
@@ -34,7 +35,7 @@ _ROWS_PER_PRODUCT = 1024
 _COMPONENTS_PER_RECHECK = 2**20
 _TILES = (
     "shard int, dimension int, "
-    "ids binary, codes binary, scales binary, errors binary, components binary"
+    "ids binary, copies binary, codes binary, scales binary, errors binary, components binary"
 )
 
 
@@ -46,42 +47,38 @@ def near_duplicate_vectors(
     Returns, for each row, ``vec_id``, its ``n_links``, the smallest id that links lead to as
     ``component_id``, and ``kept`` for that smallest one. A vector that is null, empty or zero, or
     has a null or non-finite component, links with nothing; nor does a row without an id, and both
-    are kept. Vectors of different lengths never link. Equal vectors link like any others. Rows that
-    share an id count as one item, with the links of them all. An empty table gives no rows.
+    are kept. Vectors of different lengths never link. Equal vectors always do, repeated rows
+    included, and rows that share an id may be taken for one item. An empty table gives no rows.
     """
-    spark = embeddings.sparkSession
+    if threshold > 1:
+        raise ValueError("A cosine is at most 1.")
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
-    dtype, column_type = (np.float32, "float") if is_single else (np.float64, "double")
+    dtype, element = (np.float32, "float") if is_single else (np.float64, "double")
     rows = embeddings.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{column_type}>")
-    )
-    vectors = rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0))
-    n_components = vectors.agg(F.sum(F.size("embedding"))).first()[0] or 0
-    n_tiles = max(
-        math.isqrt(2 * spark.sparkContext.defaultParallelism),
-        math.ceil(n_components / components_per_tile),
-    )
-
-    quantise = partial(_quantise, n_tiles=n_tiles, dtype=dtype)
-    tiles = batches.map_partitions(vectors, quantise, _TILES).withColumnRenamed("shard", "tile")
-    meetings = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
-    low, high = F.least("tile", "partner"), F.greatest("tile", "partner").cast("long")
-    meetings = meetings.withColumn("shard", (F.shiftright(high * (high + 1), 1) + low).cast("int"))
-    links = batches.reduce_shards(
-        meetings,
-        n_tiles * (n_tiles + 1) // 2,
-        partial(_link_tiles, threshold=threshold, dtype=dtype),
-        "node long, root long, n_links long",
-    )
-    with temporary_tables(spark) as hold:
-        links = hold(links)
+        F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{element}>")
+    ).withColumn("digest", _digest())
+
+    with temporary_tables(embeddings.sparkSession) as hold:
+        by_vector = rows.dropna(subset="digest").groupBy("digest")
+        first_copy = F.min("vec_id").alias("node"), F.first("embedding").alias("embedding")
+        vectors = hold(by_vector.agg(*first_copy, F.count("*").alias("n_copies")))
+        links = hold(_search(vectors, threshold, components_per_tile, dtype))
+
+        degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_others"))
+        counted = vectors.join(degrees, "node", "left").fillna({"n_others": 0})
+        n_links = (F.col("n_others") + F.col("n_copies") - 1).alias("n_links")
         roots = groups.find_roots(links)
-        by_vector = links.groupBy(F.col("node").alias("vec_id"))
-        degrees = store(by_vector.agg(F.sum("n_links").alias("n_links")))
-
-    counted = lookup(rows.select("vec_id"), degrees, ["vec_id"], "left").fillna({"n_links": 0})
-    grouped = groups.with_root(counted, roots, "vec_id", "component_id", spread_by="n_links")
-    return grouped.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+        grouped = groups.with_root(counted, roots, "node", "component_id", spread_by="digest")
+        classes = store(grouped.select("digest", n_links, "component_id"))
+
+    members = balanced_lookup(rows.drop("embedding"), classes, ["digest"], "left", ["vec_id"])
+    component_id = F.coalesce("component_id", "vec_id")
+    return members.select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
+    )
 
 
 @dataclass(frozen=True)
@@ -89,22 +86,21 @@ class Tile:
     """Vectors of one length, both as given and as int8 codes with their scale and error."""
 
     ids: np.ndarray
+    copies: np.ndarray
     codes: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
     components: np.ndarray
 
     @classmethod
-    def quantise(cls, ids: np.ndarray, components: np.ndarray) -> Self:
-        """The tile of those vectors that have a direction."""
-        has_direction = np.isfinite(components).all(axis=1) & components.any(axis=1)
-        ids, components = ids[has_direction], components[has_direction]
+    def quantise(cls, ids: np.ndarray, copies: np.ndarray, components: np.ndarray) -> Self:
+        """The tile of finite, non-zero vectors, each of which stands for some ``copies``."""
         units = _near_one(components)
         units /= np.linalg.norm(units, axis=1, keepdims=True)
         scales = np.abs(units).max(axis=1) / MAX_CODE
         codes = np.rint(units / scales[:, None]).astype(np.int8)
         errors = np.linalg.norm(units - scales[:, None] * codes, axis=1) + _SLACK
-        return cls(ids, codes, scales, errors, components)
+        return cls(ids, copies, codes, scales, errors, components)
 
     @classmethod
     def from_blocks(cls, blocks: pa.Table, dimension: int, dtype: type[np.floating]) -> Self:
@@ -112,6 +108,7 @@ class Tile:
         column = partial(batches.field, blocks.filter(pc.equal(blocks["dimension"], dimension)))
         return cls(
             column("ids", np.int64),
+            column("copies", np.int64),
             column("codes", np.int8).reshape(-1, dimension),
             column("scales", np.float64),
             column("errors", np.float64),
@@ -148,6 +145,34 @@ def similar_pairs(left: Tile, right: Tile, threshold: float) -> tuple[np.ndarray
     return rows[is_link], columns[is_link]
 
 
+def _digest() -> Column:
+    """128 bits that equal vectors share; null for a row that can link with nothing."""
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
+    is_nonzero = F.exists("embedding", lambda component: component != 0)
+    halves = F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in range(2)))
+    return F.when(F.col("vec_id").isNotNull() & is_finite & is_nonzero, halves)
+
+
+def _search(
+    vectors: DataFrame, threshold: float, components_per_tile: int, dtype: type[np.floating]
+) -> DataFrame:
+    """Deal the stored vectors into tiles, and let every two tiles meet in a shard of their own."""
+    n_components = vectors.agg(F.sum(F.size("embedding"))).first()[0] or 0
+    n_cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_tiles = max(math.isqrt(2 * n_cores), math.ceil(n_components / components_per_tile))
+    quantise = partial(_quantise, n_tiles=n_tiles, dtype=dtype)
+    tiles = batches.map_partitions(vectors, quantise, _TILES).withColumnRenamed("shard", "tile")
+
+    meetings = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+    low, high = F.least("tile", "partner"), F.greatest("tile", "partner").cast("long")
+    return batches.reduce_shards(
+        meetings.withColumn("shard", (F.shiftright(high * (high + 1), 1) + low).cast("int")),
+        n_tiles * (n_tiles + 1) // 2,
+        partial(_link_tiles, threshold=threshold, dtype=dtype),
+        "node long, root long, n_links long",
+    )
+
+
 def _error_bound(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left + right + left * right
 
@@ -171,14 +196,14 @@ def _quantise(
         for dimension in lengths.unique().to_pylist():
             alike = batch.filter(pc.equal(lengths, dimension))
             components = np.asarray(alike["embedding"].flatten(), dtype).reshape(-1, dimension)
-            tile = Tile.quantise(alike["vec_id"].to_numpy(), components)
+            tile = Tile.quantise(alike["node"].to_numpy(), alike["n_copies"].to_numpy(), components)
             numbers = arrays.hash_range(arrays.mix(tile.ids), n_tiles)
             blocks = batches.to_blocks(numbers, **vars(tile))
             yield {**blocks, "dimension": np.full(len(blocks["shard"]), dimension)}
 
 
 def _link_tiles(blocks: pa.Table, threshold: float, dtype: type[np.floating]) -> Columns:
-    """Each vector that has links between two tiles, with their number and its smallest partner."""
+    """Each vector that has links between two tiles, with their number and its group there."""
     is_one_tile = blocks["tile"][0] == blocks["partner"][0]
     lower = blocks.filter(pc.less_equal(blocks["tile"], blocks["partner"]))
     upper = blocks.filter(pc.greater_equal(blocks["tile"], blocks["partner"]))
@@ -189,12 +214,13 @@ def _link_tiles(blocks: pa.Table, threshold: float, dtype: type[np.floating]) ->
         sides = (Tile.from_blocks(side, dimension, dtype).parts() for side in (lower, upper))
         for left, right in product(*sides):
             rows, columns = similar_pairs(left, right, threshold)
+            if is_one_tile:
+                is_ascending = left.ids[rows] < right.ids[columns]
+                rows, columns = rows[is_ascending], columns[is_ascending]
             first = nodes.searchsorted(left.ids)[rows]
             second = nodes.searchsorted(right.ids)[columns]
-            if is_one_tile:
-                first, second = first[first < second], second[first < second]
-            np.add.at(n_links, first, 1)
-            np.add.at(n_links, second, 1)
+            np.add.at(n_links, first, right.copies[columns])
+            np.add.at(n_links, second, left.copies[rows])
             groups.unite(roots, first, second)
 
     linked = n_links > 0
