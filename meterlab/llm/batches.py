@@ -91,6 +91,17 @@ def field(blocks: pa.Table, name: str, dtype: type[np.generic]) -> np.ndarray:
     return arrays.from_binary(blocks[name], dtype)[0]
 
 
+def compressed(blocks: pa.Array) -> list[bytes]:
+    """One field of each block as a Zstandard frame, for values that repeat a great deal."""
+    return [pa.compress(block.as_buffer(), "zstd", asbytes=True) for block in blocks]
+
+
+def compressed_field(blocks: pa.Table, name: str, dtype: type[np.generic]) -> np.ndarray:
+    """As :func:`field`, for one that is :func:`compressed`."""
+    frames = pa.BufferReader(field(blocks, name, np.uint8))
+    return np.frombuffer(pa.CompressedInputStream(frames, "zstd").read(), dtype)
+
+
 def reduce_shards(
     blocks: DataFrame, n_shards: int, reduce: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:

@@ -234,12 +234,14 @@ def _count_batch(
         counts[:, FOLLOWER_TOTAL] = total(next_adjusted * next_shares)
         for k, column in enumerate(counts[:, FOLLOWERS].T, 1):
             column[:] = total((np.minimum(next_adjusted, 3) == k) * next_shares)
-    return batches.to_blocks(arrays.hash_range(distinct, n_shards), hashes=distinct, counts=counts)
+    shards = arrays.hash_range(distinct, n_shards)
+    blocks = batches.to_blocks(shards, hashes=distinct, counts=counts)
+    return {**blocks, "counts": batches.compressed(blocks["counts"])}
 
 
 def _sum_shard(blocks: pa.Table, n_shards: int, width: int) -> Columns:
     hashes, numbers = np.unique(batches.field(blocks, "hashes", np.uint64), return_inverse=True)
-    parts = batches.field(blocks, "counts", np.float64).reshape(-1, width)
+    parts = batches.compressed_field(blocks, "counts", np.float64).reshape(-1, width)
     counts = np.empty((len(hashes), width), np.int64)
     for column in range(width):
         counts[:, column] = np.rint(np.bincount(numbers, parts[:, column]))
