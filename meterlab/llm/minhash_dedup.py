@@ -9,7 +9,8 @@ Indyk, "Efficient Algorithms for Substring Near Neighbor Problem" (2006). The st
 3. Each member of a bucket is compared with one pivot, which joins a group of any size with a number
    of comparisons that is linear in it.
 4. Where a bucket still spans several groups, all members outside its largest group are compared
-   with all others, in tiles of bounded size. Only pairs that pass an exact filter leave a task.
+   with all others, in tiles of bounded size. A pair leaves its task only if it passes an exact
+   filter, and only from the first table in which it meets.
 
 So every pair that shares a bucket is either ruled out, confirmed on its full sets, or connected
 through others. Nothing is capped.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -139,7 +140,7 @@ def _full_sets(texts: pa.Array, width: int) -> Columns:
 
 
 def _with_shared_halves(originals: DataFrame, hold: Store) -> DataFrame:
-    """The documents that have two or more half keys in common with others, with only those."""
+    """The documents of which others have two or more half keys, whose numbers are ``shared``."""
     halves = originals.select("doc_id", F.posexplode("halves").alias("number", "half"))
     holders = halves.groupBy("half").agg(
         F.min("doc_id").alias("doc_id"), F.min("number").alias("number"), F.count("*").alias("n")
@@ -147,18 +148,18 @@ def _with_shared_halves(originals: DataFrame, hold: Store) -> DataFrame:
     lonely = holders.where(F.col("n") == 1).groupBy("doc_id")
     masks = lonely.agg(F.bit_or(F.expr("shiftleft(1L, number)")).alias("lonely"))
     masked = originals.join(masks, "doc_id", "left").fillna({"lonely": 0})
-    shared = F.filter("halves", lambda _, number: F.getbit("lonely", number) == 0).alias("halves")
-    thinned = masked.select("doc_id", "n_shingles", "bitmap", shared)
-    return hold(thinned.where(F.size("halves") > 1))
+    numbers = F.sequence(F.lit(0), F.size("halves") - 1)
+    shared = F.filter(numbers, lambda number: F.getbit("lonely", number) == 0).alias("shared")
+    has_two = F.size("halves") - F.bit_count("lonely") > 1
+    return hold(masked.where(has_two).select("doc_id", "n_shingles", "bitmap", "halves", shared))
 
 
 def _in_buckets(docs: DataFrame) -> DataFrame:
-    """A copy of each row for every pair of its half keys, which is named as ``bucket``."""
-    firsts = docs.select("*", F.posexplode("halves").alias("number", "half"))
-    later = F.slice("halves", F.col("number") + 2, MAX_HALF_KEYS)
-    pairs = firsts.withColumn("other_half", F.explode(later))
-    bucket = F.xxhash64("half", "other_half").alias("bucket")
-    return pairs.select(bucket, *docs.drop("halves").columns)
+    """A copy of each row for every two shared half keys, ``first`` and ``second``: a ``bucket``."""
+    firsts = docs.select("*", F.posexplode("shared").alias("place", "first"))
+    later = F.slice("shared", F.col("place") + 2, MAX_HALF_KEYS)
+    bucket = F.xxhash64(F.get("halves", "first"), F.get("halves", "second"))
+    return firsts.withColumn("second", F.explode(later)).withColumn("bucket", bucket)
 
 
 def _find_groups(
@@ -185,7 +186,7 @@ def _pivot_pairs(candidates: DataFrame) -> DataFrame:
     has the bucket's smallest id for its own. No window holds more than a square root of all rows.
     """
     n_slices = math.isqrt(candidates.count()) + 1
-    members = _in_buckets(candidates.select(F.col("doc_id").alias("node"), "halves"))
+    members = _in_buckets(candidates).select("bucket", F.col("doc_id").alias("node"))
     in_slice = F.pmod(F.xxhash64("node"), F.lit(n_slices))
     headed = members.withColumn("head", F.min("node").over(Window.partitionBy("bucket", in_slice)))
     among_heads = Window.partitionBy("bucket", F.when(F.col("node") != F.col("head"), in_slice))
@@ -195,18 +196,23 @@ def _pivot_pairs(candidates: DataFrame) -> DataFrame:
 
 
 def _pairs_across_groups(placed: DataFrame, settings: MinHash, hold: Store) -> DataFrame:
-    """The pairs that share a bucket but no group, and that their bitmaps do not rule out."""
+    """The pairs that share a bucket but no group, and that their bitmaps do not rule out.
+
+    Of buckets with the same roster of members, only that of the first table is searched.
+    """
     members = _in_buckets(placed)
-    shares = members.groupBy("bucket", "group").agg(
+    shares = members.groupBy("bucket", "second", "group").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
     )
-    buckets = shares.groupBy("bucket").agg(
+    buckets = shares.groupBy("bucket", "second").agg(
         F.max_by("group", "n").alias("largest"),
         F.ceil((F.sum("n") - F.max("n")) / settings.tile_size).alias("n_tile_rows"),
         F.ceil(F.sum("n") / settings.tile_size).alias("n_tile_columns"),
         F.bit_xor("roster").alias("roster"),
     )
-    mixed = hold(buckets.where(F.col("n_tile_rows") > 0).dropDuplicates(["roster"]).drop("roster"))
+    grid = F.struct("second", "bucket", "largest", "n_tile_rows", "n_tile_columns")
+    by_roster = buckets.where(F.col("n_tile_rows") > 0).groupBy("roster")
+    mixed = hold(by_roster.agg(F.min(grid).alias("grid")).select("grid.*").drop("second"))
     tiles = _tiles(balanced_lookup(members, mixed, ["bucket"], "inner", ["doc_id"]))
     screen = partial(_screen_tiles, settings=settings)
     pairs = batches.map_partitions(tiles, screen, "node long, root long, promise long")
@@ -223,6 +229,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     placed = members.withColumn("tile", F.explode(F.array_union(along_row, along_column)))
     member = F.struct(
         *("doc_id", "group", "n_shingles", "bitmap"),
+        F.slice("halves", 1, "second").alias("earlier_halves"),
         F.expr("tile DIV n_tile_columns").eqNullSafe(row).alias("is_row"),
         (F.col("tile") % width == column).alias("is_column"),
     )
@@ -231,27 +238,29 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 def _screen_tiles(tiles: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[Columns]:
     for batch in tiles:
-        members = batch["members"].flatten()
-        ids, group, sizes, is_row, is_column = (
-            np.asarray(members.field(name))
-            for name in ("doc_id", "group", "n_shingles", "is_row", "is_column")
-        )
-        bits, bit_offsets = arrays.from_binary(members.field("bitmap"), np.uint64)
-        for start, end in pairwise(arrays.offsets_of(batch["members"].value_lengths().to_numpy())):
-            bitmaps = fold_bitmaps([bits[a:b] for a, b in pairwise(bit_offsets[start : end + 1])])
-            rows, columns = (start + np.flatnonzero(of[start:end]) for of in (is_row, is_column))
-            others = bitmaps[columns - start]
-            n_apart = np.array(
-                [np.bitwise_count(others ^ bitmap).sum(axis=1) for bitmap in bitmaps[rows - start]],
-                np.int64,
-            )
-            n_both = sizes[rows, None] + sizes[columns]
-            may_link = settings.is_reached(n_both - n_apart, n_both + n_apart)
-            at_row, at_column = np.nonzero(may_link & (group[rows, None] != group[columns]))
-            if len(at_row):
-                ends = ids[rows[at_row]], ids[columns[at_column]]
-                promise = -n_apart[at_row, at_column]
-                yield {"node": np.maximum(*ends), "root": np.minimum(*ends), "promise": promise}
+        pairs = [_screen_tile(tile.values, settings) for tile in batch["members"]]
+        yield dict(zip(("node", "root", "promise"), np.concatenate(pairs, axis=1)))
+
+
+def _screen_tile(members: pa.StructArray, settings: MinHash) -> np.ndarray:
+    """The larger ids, smaller ids and promise of the pairs that this tile must report."""
+    ids, group, sizes, is_row, is_column = (
+        np.asarray(members.field(name))
+        for name in ("doc_id", "group", "n_shingles", "is_row", "is_column")
+    )
+    rows, columns = np.flatnonzero(is_row), np.flatnonzero(is_column)
+    bitmaps = fold_bitmaps(members.field("bitmap").to_pylist())
+    others = bitmaps[columns]
+    n_apart = np.array([np.bitwise_count(others ^ row).sum(axis=1) for row in bitmaps[rows]], int)
+    n_both = sizes[rows, None] + sizes[columns]
+    may_link = settings.is_reached(n_both - n_apart, n_both + n_apart)
+    at_row, at_column = np.nonzero(may_link & (group[rows, None] != group[columns]))
+
+    left, right = rows[at_row], columns[at_column]
+    halves = members.field("earlier_halves").flatten().to_numpy().reshape(len(members), -1)
+    meet_here_first = (halves[left] == halves[right]).sum(axis=1) == 1
+    ends = np.maximum(ids[left], ids[right]), np.minimum(ids[left], ids[right])
+    return np.array([*ends, -n_apart[at_row, at_column]])[:, meet_here_first]
 
 
 class _Forest:

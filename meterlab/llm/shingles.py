@@ -74,7 +74,8 @@ class ShingleSets:
         return results
 
 
-def fold_bitmaps(bitmaps: Sequence[np.ndarray]) -> np.ndarray:
+def fold_bitmaps(bitmaps: Sequence[bytes]) -> np.ndarray:
     """Parity bitmaps as the rows of a matrix, each folded to the length of the shortest."""
-    length = min(map(len, bitmaps))
-    return np.array([np.bitwise_xor.reduce(bitmap.reshape(-1, length)) for bitmap in bitmaps])
+    as_words = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
+    length = min(map(len, as_words))
+    return np.array([np.bitwise_xor.reduce(words.reshape(-1, length)) for words in as_words])
