@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.functions.aggregates import total
-from meterlab.operators.ranks import value_bucket, with_running_total
+from meterlab.operators.ranks import with_running_total
 
 # Hourly models learn from the days before this one and are tested on the rest.
 TEST_FROM = date(2010, 1, 1)
@@ -35,7 +35,7 @@ def ranking_quality(scored: DataFrame, label: str) -> DataFrame:
     score, negatives = F.col("score"), F.col("negatives")
     outranked = F.col("positives") * (F.col("weight_before") + negatives / 2)
     n_positive, n_negative = total("positives"), total(negatives)
-    return with_running_total(levels, ["scope"], value_bucket(score), [score], negatives).agg(
+    return with_running_total(levels, ["scope"], score, negatives).agg(
         n_positive.alias("n_positive"),
         n_negative.alias("n_negative"),
         F.try_divide(F.sum(outranked), n_positive * n_negative).alias("auc"),

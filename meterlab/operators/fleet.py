@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterlab.functions.calendar import HOURS_PER_DAY
 from meterlab.functions.rounding import comparable
 from meterlab.functions.tariffs import STANDARD_TARIFF, Tariff
+from meterlab.operators.joins import salted_join
 from meterlab.operators.ranks import quantile, ranked_values
 from meterlab.operators.usage import bill, by_month, kwh, mean_kw
 from meterlab.runtime import materialize
@@ -73,9 +74,7 @@ def peer_comparison(usage: DataFrame, meters: DataFrame) -> DataFrame:
     levels = ranked.groupBy(*peers, comparable(F.col("value")).alias("level")).agg(
         (F.min("weight_before") + 1).alias("position")
     )
-    return (
-        homes.withColumn("level", comparable(F.col("avg_kw")))
-        .join(levels, [*peers, "level"])
-        .join(groups, peers)
-        .select(*homes.columns, "n_peers", "peer_median_kw", "position")
-    )
+    placed = homes.withColumn("level", comparable(F.col("avg_kw")))
+    placed = salted_join(placed, groups, peers, "inner", spread_by=[METER])
+    placed = salted_join(placed, levels, [*peers, "level"], "inner", spread_by=[METER])
+    return placed.select(*homes.columns, "n_peers", "peer_median_kw", "position")

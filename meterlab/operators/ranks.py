@@ -1,5 +1,6 @@
 """Exact ranks and quantiles for groups too large to sort, or to hold, in one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from meterlab.operators.series import all_rows, earlier_rows
 from meterlab.runtime import materialize
 
-_BUCKETS_PER_DOUBLING = 64
+_MIN_BUCKETS_PER_DOUBLING = 64
 _SMALLEST_EXPONENT = -1075
 
 
@@ -26,32 +27,27 @@ def listed_by(rows: DataFrame, key: str, *order: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key, *order)
 
 
-def value_bucket(value: Column) -> Column:
-    """An order-preserving bucket about 1% of the value wide, at whatever magnitude."""
-    steps = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
-    return F.when(value > 0, steps).when(value < 0, -steps).otherwise(0)
-
-
 def with_running_total(
     rows: DataFrame,
     keys: Sequence[str],
-    bucket: Column,
-    order: Sequence[Column | str],
+    value: Column,
     weight: Column,
     sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add ``weight_before``, the weight of the group's earlier rows, and ``group_weight``.
+    """Add ``weight_before``, the weight of the group's lower values, and ``group_weight``.
 
-    Rows are ordered by ``bucket`` and then by ``order``. Each bucket is sorted by itself, and only
-    bucket totals meet per group. ``sums`` names further expressions to total over the group.
-    The ``keys`` must not be null. ``rows`` is read twice, so pass a stored frame.
+    The values, which must be distinct in a group, are cut into buckets that narrow with the square
+    root of their number. Each bucket is sorted by itself, and only bucket totals meet per group.
+    ``sums`` names further expressions to total over the group. The ``keys`` must not be null.
     """
     sums = {"group_weight": weight, **(sums or {})}
-    bucketed = rows.withColumn("bucket", bucket)
+    rows = materialize(rows)
+    per_doubling = max(_MIN_BUCKETS_PER_DOUBLING, math.isqrt(rows.count()) // 4)
+    bucketed = rows.withColumn("bucket", _bucket(value, per_doubling))
     group = Window.partitionBy(*keys).orderBy("bucket")
     offsets = (
         bucketed.groupBy(*keys, "bucket")
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
         .select(
             *keys,
             "bucket",
@@ -59,7 +55,7 @@ def with_running_total(
             *(F.sum(name).over(all_rows(group)).alias(name) for name in sums),
         )
     )
-    inside = F.sum(weight).over(earlier_rows(Window.partitionBy(*keys, "bucket").orderBy(*order)))
+    inside = F.sum(weight).over(earlier_rows(Window.partitionBy(*keys, "bucket").orderBy(value)))
     return (
         bucketed.join(offsets, [*keys, "bucket"])
         .withColumn("weight_before", F.coalesce("offset", F.lit(0)) + F.coalesce(inside, F.lit(0)))
@@ -77,9 +73,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
     values = rows.withColumn("value", value)
     counts = values.groupBy(*keys, distinct).agg(F.count(distinct).alias("n"))
     sums = {"group_sum": distinct * F.col("n")}
-    return with_running_total(
-        materialize(counts), keys, value_bucket(distinct), [distinct], F.col("n"), sums
-    )
+    return with_running_total(counts, keys, distinct, F.col("n"), sums)
 
 
 def quantile(fraction: float) -> Column:
@@ -111,3 +105,9 @@ def describe(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
             F.max("value").alias("max"),
         )
     )
+
+
+def _bucket(value: Column, per_doubling: int) -> Column:
+    """An order-preserving bucket that is a fixed share of the value wide, at whatever magnitude."""
+    steps = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * per_doubling)
+    return F.when(value > 0, steps).when(value < 0, -steps).otherwise(0)

@@ -12,7 +12,12 @@ from meterlab.operators import cadence, demand, events
 from meterlab.operators.components import connected_components
 from meterlab.operators.date_ranges import RequestRanges
 from meterlab.operators.intervals import CHAIN, chain_spans
-from meterlab.operators.joins import MAX_BROADCAST_ROWS_SETTING, lookup
+from meterlab.operators.joins import (
+    MAX_BROADCAST_ROWS_SETTING,
+    ROWS_PER_SALT_SETTING,
+    lookup,
+    salted_join,
+)
 from meterlab.operators.ranks import describe
 from meterlab.operators.runs import find_runs, label_gaps
 from meterlab.operators.series import MAX_BLOCK_ROWS_SETTING, Layout, merged_series, with_neighbours
@@ -123,6 +128,18 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, configure, h
     assert_same_rows(salted, facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_spreads_a_hot_key_and_gives_the_same_rows(spark, configure, how):
+    facts = frame(spark, "key int, n int", [(min(n % 9, 3) or None, n) for n in range(900)])
+    table = frame(spark, "key int, name string", [(1, "one"), (3, "hot"), (7, "unused")])
+    configure(ROWS_PER_SALT_SETTING, 20)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    salted = salted_join(facts, table, ["key"], how, spread_by=["n"])
+    assert_same_rows(salted, facts.join(table, "key", how))
+    assert max(n for _, n in salted.groupBy(F.spark_partition_id()).count().collect()) < 300
+
+
 def test_the_calendar_is_filled_only_between_a_keys_own_periods(spark):
     rows = [(1, date(2007, 11, 1), 5), (1, date(2008, 2, 1), 7), (2, date(2008, 1, 1), 9)]
     totals = frame(spark, "key int, month date, n int", rows)
