@@ -90,6 +90,13 @@ def screen_files(checked: DataFrame, warehouse: Warehouse) -> DataFrame:
     return text_files.accepted_readings(checked, ledger)
 
 
+def void_unfinished_load(warehouse: Warehouse) -> None:
+    """Blank the entries of a load that stopped, before another job commits under their number."""
+    version = warehouse.readings(RAW_TABLE).next_version()
+    for name, schema in {LEDGER: _LEDGER_SCHEMA, QUARANTINE: _QUARANTINE_SCHEMA}.items():
+        warehouse.write_version(name, version, warehouse.read_versions(name, [], schema))
+
+
 def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Without loading anything, store each line that would make its file fail, and the reason."""
     with cached(text_files.check_lines(lines)) as checked:

@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from meterlab.plans.ingest import void_unfinished_load
+from meterlab.schema import RAW_TABLE
 from meterlab.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,8 @@ def compact_table(warehouse: Warehouse, name: str) -> DataFrame:
     """
     table = warehouse.readings(name)
     n_rows = table.read().count()
+    if name == RAW_TABLE:
+        void_unfinished_load(warehouse)
     table.compact()
     _check_count(warehouse.publish(name), n_rows)
     log.info("Folders that %s no longer needs are in %s", name, table.retire_unused())

@@ -14,6 +14,7 @@ from meterlab.operators.updates import IS_AFFECTED, affected_days, apply_updates
 from meterlab.plans import analysis, cleaning, closing, end_to_end, ingest, profiling, reports
 from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
 from meterlab.plans.dashboard import Dashboard
+from meterlab.plans.upkeep import compact_table
 from meterlab.queries.catalog import all_queries
 from meterlab.queries.inputs import with_clean_table
 from meterlab.schema import CLEAN_TABLE, MEASURES, METER, MONTH, POWER, RAW_TABLE, TS
@@ -100,6 +101,14 @@ def test_a_folder_load_names_every_bad_file_and_retries_only_changed_ones(
     assert tuples(ingest.read_quarantine(warehouse), "reason") == [("meter",)]
 
 
+def test_upkeep_does_not_commit_the_ledger_of_a_stopped_load(spark, warehouse):
+    files = {n: [HEADER, f"{n}/2/2008;00:00:00;1;1;230;1;0;0;0"] for n in (1, 2, 3)}
+    with stopped_at(storage, "create_json", call=4):
+        ingest.load_new_files(file_lines(spark, files), warehouse, commits=3)
+    assert compact_table(warehouse, RAW_TABLE).count() == 2
+    assert ingest.read_ledger(warehouse).count() == 2
+
+
 def test_a_restart_after_the_load_needs_no_text_files(warehouse, tmp_path):
     (tmp_path / "a.txt").write_text(f"{HEADER}\n1/2/2008;12:00:00;6;1;230;1;0;0;50\n")
     with stopped_at(ingest, "check_raw_table"):

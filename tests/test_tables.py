@@ -86,11 +86,14 @@ def test_upkeep_leaves_a_plain_folder_even_after_stops_and_deletes_nothing(spark
         table.append(readings(spark, series([99])))
     assert powers(table.read()) == [1, 2, 30, 31]
 
-    files = {file.name for file in Path(warehouse.root).rglob("*.parquet")}
+    def file_names():
+        return {file.name for file in Path(warehouse.root).glob(f"{RAW_TABLE}*/**/*.parquet")}
+
+    files = file_names()
     assert powers(compact_table(warehouse, RAW_TABLE)) == [1, 2, 30, 31]
     assert powers(spark.table(RAW_TABLE)) == [1, 2, 30, 31]
     assert sorted(pd.read_parquet(table.path)[POWER]) == [1, 2, 30, 31]
-    assert {file.name for file in Path(warehouse.root).rglob("*.parquet")} == files
+    assert file_names() == files
     assert not table.unused_folders()
 
 
