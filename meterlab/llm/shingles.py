@@ -15,7 +15,7 @@ import pyarrow as pa
 from meterlab.llm import arrays
 from meterlab.llm.words import Words
 
-MIN_BITMAP_BITS = 512
+MIN_BITMAP_BITS = 1024
 BITMAP_BITS_PER_SHINGLE = 2
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterlab.llm import minhash_dedup
+from meterlab.llm import banding
 from meterlab.llm.minhash_dedup import MinHash, drop_near_duplicates, near_duplicate_groups
 from meterlab.llm.shingles import ShingleSets, fold_bitmaps
 from tests.llm.corpora import (
@@ -66,8 +66,8 @@ def test_tiles_and_salted_joins_find_every_link_that_the_pivots_miss(spark, conf
     configure("spark.meterlab.maxBroadcastRows", 0)
     configure("spark.meterlab.rowsPerSalt", 25)
     monkeypatch.setattr(
-        minhash_dedup,
-        "_pivot_pairs",
+        banding,
+        "pivot_pairs",
         lambda candidates: candidates.selectExpr("doc_id node", "doc_id root", "1L promise"),
     )
     rows = hard_corpus(width=2)
