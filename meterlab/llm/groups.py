@@ -1,6 +1,7 @@
 """Groups of items that links connect, each named by its smallest id."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +12,18 @@ from meterlab.llm.batches import Columns, map_partitions
 from meterlab.operators.components import connected_components
 from meterlab.operators.joins import balanced_lookup
 
-LINKS_PER_TASK = 500_000
+LINKS_AT_ONCE = 500_000
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """From stored links (``node``, ``root``), each linked node with the smallest of its group.
 
-    The smallest nodes themselves get no row. Tasks first reduce their bounded share of the links
-    to stars, which saves most passes of the distributed search.
+    The smallest nodes themselves get no row. Tasks first reduce the links to stars where they lie,
+    a bounded number at once, which saves passes of the distributed search.
     """
-    n_tasks = links.count() // LINKS_PER_TASK + 1
-    shares = links.select("node", "root").repartitionByRange(n_tasks, "root", "node")
-    return connected_components(map_partitions(shares, _stars, "node long, root long"))
+    shares = links.select("node", "root").coalesce(links.count() // LINKS_AT_ONCE + 1)
+    contract = partial(_contract, n_links=LINKS_AT_ONCE)
+    return connected_components(map_partitions(shares, contract, "node long, root long"))
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str, spread_by: str) -> DataFrame:
@@ -41,10 +42,19 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    links = [np.column_stack([batch["node"], batch["root"]]) for batch in batches]
-    if links:
-        nodes, ends = np.unique(np.concatenate(links), return_inverse=True)
-        roots = np.arange(len(nodes))
-        unite(roots, *ends.reshape(-1, 2).T)
-        yield {"node": nodes, "root": nodes[roots]}
+def _contract(batches: Iterator[pa.RecordBatch], n_links: int) -> Iterator[Columns]:
+    held: list[np.ndarray] = []
+    for batch in batches:
+        held.append(np.column_stack([batch["node"], batch["root"]]))
+        if sum(map(len, held)) >= n_links:
+            yield _stars(np.concatenate(held))
+            held.clear()
+    if held:
+        yield _stars(np.concatenate(held))
+
+
+def _stars(links: np.ndarray) -> Columns:
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
+    unite(roots, *ends.reshape(-1, 2).T)
+    return {"node": nodes, "root": nodes[roots]}
