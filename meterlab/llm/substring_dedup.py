@@ -47,6 +47,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     means in a document with a smaller id, or further up in the same one, so a row that is repeated
     with its id is no repeat of itself. Texts of fewer than ``window`` words have no windows, and
     rows without an id take no part. Long texts are read whole. An empty table gives no rows.
+    Pass a stored table, so that a task that is run again reads the same batches.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
