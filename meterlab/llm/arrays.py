@@ -56,11 +56,36 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def recurring(values: np.ndarray) -> np.ndarray:
-    """The indices of the values that occur more than once, with equal values side by side."""
-    order = np.argsort(values)
-    ordered = values[order]
-    equals_previous = np.zeros(len(values) + 1, bool)
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in order, and the index that each had.
+
+    NumPy sorts values several times faster than indices, so the indices ride in the low bits. That
+    leaves the rare hashes out of order that differ in those bits alone, which a stable sort mends.
+    """
+    index_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = np.sort(hashes & ~index_mask | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & index_mask).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and for each of the given ones its number among those."""
+    ordered, order = sort_hashes(hashes)
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    numbers = np.empty(len(hashes), np.int64)
+    numbers[order] = np.cumsum(is_first) - 1
+    return ordered.compress(is_first), numbers
+
+
+def recurring(hashes: np.ndarray) -> np.ndarray:
+    """The indices of the hashes that occur more than once, with equal ones side by side."""
+    ordered, order = sort_hashes(hashes)
+    equals_previous = np.zeros(len(hashes) + 1, bool)
     equals_previous[1:-1] = ordered[1:] == ordered[:-1]
     return order[equals_previous[1:] | equals_previous[:-1]]
 

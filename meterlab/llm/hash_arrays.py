@@ -1,15 +1,15 @@
 """A read-only map from 64-bit hashes to rows of counts, as sorted arrays that workers memory-map.
 
 Each shard holds one range of the hashes in one file. Neighbours in a sorted array share their
-leading bits, so the file has those once, as a directory of buckets, and only the last 32 bits of
-each hash. An absent hash is then found by mistake about twice in a billion lookups. Most rows of
-counts are alike, so each distinct row is stored once. An entry takes six to seven bytes.
+leading bits, so the file has those once, as a directory of buckets, and in each bucket the sorted
+last 32 bits of its hashes. An absent hash is then found by mistake twice in a billion lookups.
+Most rows of counts are alike, so each distinct one is stored once. An entry takes 6 to 7 bytes.
 """
 
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple, Self
@@ -29,11 +29,12 @@ from meterlab.sources.scratch import RELEASE_SHUFFLES
 SHARD_FILES = "shard int, content binary"
 
 _HASHES_PER_BUCKET = 8
+_MAPS_KEPT_OPEN = 8
 _MOUNTED = "file:"
 
 
 class Shard(NamedTuple):
-    """The arrays in one file. Entry ``i`` has the counts ``rows[row_numbers[i]]``."""
+    """A file's arrays. Entry ``i`` has the counts ``rows[row_numbers[i]]``; row 0 is zeros."""
 
     bucket_offsets: np.ndarray
     low_bits: np.ndarray
@@ -42,16 +43,18 @@ class Shard(NamedTuple):
 
     @classmethod
     def build(cls, hashes: np.ndarray, counts: np.ndarray, n_shards: int) -> Self:
-        """From the sorted, distinct hashes of one of ``n_shards`` ranges and a row for each."""
+        """From the distinct hashes of one of ``n_shards`` ranges and a row for each."""
         n_buckets = len(hashes) // _HASHES_PER_BUCKET + 1
-        sizes = np.bincount(_buckets(hashes, n_shards, n_buckets), minlength=n_buckets)
+        buckets, low_bits = _buckets(hashes, n_shards, n_buckets), hashes.astype(np.uint32)
+        order = np.argsort(buckets << 32 | low_bits, kind="stable")
         as_bytes = arrays.to_binary(counts.astype(np.int64, copy=False), np.arange(len(hashes) + 1))
         distinct = as_bytes.dictionary_encode()
+        rows = arrays.from_binary(distinct.dictionary, np.int64)[0].reshape(-1, counts.shape[1])
         return cls(
-            arrays.offsets_of(sizes).astype(np.uint32),
-            hashes.astype(np.uint32),
-            distinct.indices.to_numpy().astype(np.min_scalar_type(len(distinct.dictionary))),
-            arrays.from_binary(distinct.dictionary, np.int64)[0].reshape(-1, counts.shape[1]),
+            arrays.offsets_of(np.bincount(buckets, minlength=n_buckets)).astype(np.uint32),
+            low_bits[order],
+            (distinct.indices.to_numpy()[order] + 1).astype(np.min_scalar_type(len(rows))),
+            np.insert(rows, 0, 0, axis=0),
         )
 
     @classmethod
@@ -70,15 +73,17 @@ class Shard(NamedTuple):
             writer.write_batch(batch)
         return sink.getvalue().to_pybytes()
 
-    def find(self, hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """The indices of those ``hashes`` that are here, and their rows of counts."""
+    def find(self, hashes: np.ndarray, n_shards: int) -> np.ndarray:
+        """The number of each hash's row, by bisection of its bucket; 0 if it is absent."""
         buckets = _buckets(hashes, n_shards, len(self.bucket_offsets) - 1)
-        starts = self.bucket_offsets[buckets].astype(np.int64)
-        sizes = self.bucket_offsets[buckets + 1] - starts
-        entries = arrays.ranges(starts, sizes)
-        hits = np.flatnonzero(self.low_bits[entries] == np.repeat(hashes.astype(np.uint32), sizes))
-        found = np.repeat(np.arange(len(hashes)), sizes)[hits]
-        return found, self.rows.take(self.row_numbers[entries[hits]], axis=0)
+        places = self.bucket_offsets.take(buckets).astype(np.int64)
+        lasts = self.bucket_offsets.take(buckets + 1).astype(np.int64) - 1
+        wanted, is_filled = hashes.astype(np.uint32), places <= lasts
+        for power in reversed(range(int((lasts - places).max()).bit_length())):
+            probes = np.minimum(places + 2**power, lasts)
+            places += (probes - places) * (self.low_bits.take(probes) <= wanted)
+        is_found = is_filled & (self.low_bits.take(places, mode="clip") == wanted)
+        return self.row_numbers.take(places, mode="clip") * is_found
 
 
 @dataclass(frozen=True)
@@ -109,15 +114,17 @@ class HashArrays:
         return self
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """In a task: the row of counts of each hash, all zeros for one that is absent."""
-        counts = np.zeros((len(hashes), self.width), np.int64)
+        """In a task: the counts of each of the sorted hashes, and a last row of zeros.
+
+        A hash that is absent gets zeros too.
+        """
+        shards = _mapped_shards(self)
+        counts = np.zeros((len(hashes) + 1, self.width), np.int64)
         numbers = arrays.hash_range(hashes, self.n_shards)
-        order = np.argsort(numbers, kind="stable")
-        for start, end in pairwise(arrays.run_offsets(numbers[order])):
-            wanted = order[start:end]
-            if shard := self._shards.get(int(numbers[wanted[0]])):
-                found, rows = shard.find(hashes[wanted], self.n_shards)
-                counts[wanted[found]] = rows
+        for start, end in pairwise(arrays.run_offsets(numbers)):
+            if shard := shards.get(int(numbers[start])):
+                found = shard.find(hashes[start:end], self.n_shards)
+                counts[start:end] = shard.rows.take(found, axis=0)
         return counts
 
     def histogram(self, spark: SparkSession) -> DataFrame:
@@ -125,24 +132,26 @@ class HashArrays:
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             numbers = (number for batch in batches for number in batch["id"].to_pylist())
-            for shard in filter(None, map(self._shards.get, numbers)):
+            for shard in filter(None, map(_mapped_shards(self).get, numbers)):
                 yield {"counts": shard.rows.tolist(), "n_entries": np.bincount(shard.row_numbers)}
 
         schema = "counts array<long>, n_entries long"
         return map_partitions(spark.range(self.n_shards), tally, schema)
 
-    @cached_property
-    def _shards(self) -> dict[int, Shard]:
-        if self.folder.startswith(_MOUNTED):
-            root = Path(self.folder.removeprefix(_MOUNTED))
-        else:
-            root = Path(SparkFiles.get(os.path.basename(self.folder)))
-        if not root.is_dir():
-            raise FileNotFoundError(f"{self.folder} cannot be reached from this executor.")
-        return {
-            int(file.parent.name.removeprefix("shard=")): Shard.map_file(file, self.width)
-            for file in root.glob("shard=*/part-*")
-        }
+
+@lru_cache(maxsize=_MAPS_KEPT_OPEN)
+def _mapped_shards(table: HashArrays) -> dict[int, Shard]:
+    """Kept from task to task, since touching a fresh mapping costs a page fault for each page."""
+    if table.folder.startswith(_MOUNTED):
+        root = Path(table.folder.removeprefix(_MOUNTED))
+    else:
+        root = Path(SparkFiles.get(os.path.basename(table.folder)))
+    if not root.is_dir():
+        raise FileNotFoundError(f"{table.folder} cannot be reached from this executor.")
+    return {
+        int(file.parent.name.removeprefix("shard=")): Shard.map_file(file, table.width)
+        for file in root.glob("shard=*/part-*")
+    }
 
 
 def _buckets(hashes: np.ndarray, n_shards: int, n_buckets: int) -> np.ndarray:

@@ -62,14 +62,16 @@ class Order:
                 return np.array([0, *estimates])
         return np.array([0, *FALLBACK_DISCOUNTS])
 
-    def interpolate(
-        self, adjusted: np.ndarray, contexts: np.ndarray, shorter: np.ndarray
-    ) -> np.ndarray:
-        """The probabilities of n-grams, given their contexts' counts and the next lower order."""
-        discounts, totals = self.discounts, contexts[..., FOLLOWER_TOTAL]
-        freed = contexts[..., FOLLOWERS] @ discounts[1:]
-        mass = adjusted - discounts[np.minimum(adjusted, 3)] + freed * shorter
-        return np.where(totals > 0, mass / np.maximum(totals, 1), shorter)
+    def discounted(self, counts: np.ndarray) -> np.ndarray:
+        """The adjusted counts of n-grams, less their discounts."""
+        return counts[:, ADJUSTED] - self.discounts[np.minimum(counts[:, ADJUSTED], 3)]
+
+    def weights(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """After each context, the weight of a discounted count and that of the next lower order."""
+        totals = contexts[..., FOLLOWER_TOTAL]
+        per_count = 1 / np.maximum(totals, 1)
+        freed = contexts[..., FOLLOWERS] @ self.discounts[1:]
+        return per_count, np.where(totals > 0, freed * per_count, 1)
 
     def as_followers(self) -> np.ndarray:
         """The counts of the empty context, which all unigrams follow."""
@@ -129,29 +131,29 @@ class KneserNeyModel:
         training; ``score``, the log10 probability of the text; its ``perplexity`` per token; and as
         a yardstick ``unigram_score``, the log10 probability under add-one smoothed word counts.
         """
-        return batches.measure_texts(
-            ids_and_texts(docs), self._score_texts, _SCORES, batches.TEXT_BYTES_PER_BLOCK_BATCH // 2
-        )
+        texts, max_bytes = ids_and_texts(docs), batches.TEXT_BYTES_PER_BLOCK_BATCH
+        return batches.measure_texts(texts, self._score_texts, _SCORES, max_bytes)
 
     def _score_texts(self, texts: pa.Array) -> Columns:
         tokens = _Tokens(texts)
         unigrams = self.orders[0]
         n_outcomes = unigrams.n_distinct + 1
-        counts = tokens.look_up(unigrams.table, 1)
-        is_known = counts[:, COUNT] > 0
-        add_one = (counts[:, COUNT] + 1) / (self.n_tokens + n_outcomes)
+        counts, rows = tokens.look_up(unigrams.table, 1)
+        word_counts = counts[:, COUNT][rows]
 
-        uniform = np.full(len(counts), 1 / n_outcomes)
-        chances = unigrams.interpolate(counts[:, ADJUSTED], unigrams.as_followers(), uniform)
+        own, lower = unigrams.weights(unigrams.as_followers())
+        chances = (own * unigrams.discounted(counts) + lower / n_outcomes)[rows]
         for length, order in enumerate(self.orders[1:], 2):
-            contexts, counts = counts, tokens.look_up(order.table, length)
-            chances[1:] = order.interpolate(counts[1:, ADJUSTED], contexts[:-1], chances[1:])
+            own, lower = (weights[rows[:-1]] for weights in order.weights(counts))
+            counts, rows = tokens.look_up(order.table, length)
+            chances[1:] = own * order.discounted(counts)[rows[1:]] + lower * chances[1:]
 
         n_tokens = np.diff(tokens.offsets) - 1
         scores = tokens.log10_products(chances)
+        add_one = (word_counts + 1) / (self.n_tokens + n_outcomes)
         return {
             "n_tokens": n_tokens,
-            "n_known": arrays.count_per_segment(is_known, tokens.offsets),
+            "n_known": arrays.count_per_segment(word_counts > 0, tokens.offsets),
             "unigram_score": tokens.log10_products(add_one),
             "score": scores,
             "perplexity": 10 ** (-scores / n_tokens),
@@ -170,21 +172,20 @@ class _Tokens:
         self.hashes[arrays.ranges(self.offsets[:-1] + 1, words.counts)] = words.hashes
 
     def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens at which an n-gram of this length ends, and its hash."""
-        ends = np.flatnonzero(self.positions >= length - 1)
-        hashes = np.zeros(len(ends), np.uint64)
-        for distance in range(length):
-            hashes = arrays.mix(hashes + self.hashes[ends - distance])
-        return ends, hashes
-
-    def look_up(self, table: HashArrays, length: int) -> np.ndarray:
-        """The counts of the n-gram that ends at each token; zeros if there is none or it is new."""
+        """Whether an n-gram of this length ends at each token, and the hashes of those that do."""
+        hashes = self.hashes
+        for distance in range(1, length):
+            hashes = arrays.mix(hashes[:-1]) + self.hashes[distance:]
+        is_inside_text = self.positions >= length - 1
+        return is_inside_text, hashes[is_inside_text[length - 1 :]]
+
+    def look_up(self, table: HashArrays, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of counts, and the row of the n-gram that ends at each token: zeros if it is new."""
         ends, hashes = self.ngrams(length)
-        distinct, numbers = np.unique(hashes, return_inverse=True)
-        rows = np.concatenate([table.lookup(distinct), np.zeros((1, table.width), np.int64)])
-        row_numbers = np.full(len(self.hashes), len(distinct))
-        row_numbers[ends] = numbers
-        return rows.take(row_numbers, axis=0)
+        distinct, numbers = arrays.distinct_hashes(hashes)
+        rows = np.full(len(self.hashes), len(distinct))
+        rows[ends] = numbers
+        return table.lookup(distinct), rows
 
     def log10_products(self, chances: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, whose start mark is given."""
@@ -219,18 +220,18 @@ def _count_batch(
     tokens = _Tokens(batch["text"])
     is_predicted = tokens.positions > 0
     ends, hashes = tokens.ngrams(length)
-    distinct, numbers = np.unique(hashes, return_inverse=True)
+    distinct, numbers = arrays.distinct_hashes(hashes)
 
     def total(weights: np.ndarray) -> np.ndarray:
         return np.bincount(numbers, weights[ends], len(distinct))
 
-    counts = np.empty((len(distinct), _FULL_WIDTH if longer else 1))
+    counts = np.empty((len(distinct), _FULL_WIDTH if longer else 1), np.float32)
     counts[:, COUNT] = total(is_predicted)
     if longer:
-        extended = tokens.look_up(longer, length + 1)
-        shares = 1 / np.maximum(extended[:, COUNT], 1)
+        extended, rows = tokens.look_up(longer, length + 1)
+        shares = 1 / np.maximum(extended[:, COUNT], 1)[rows]
         counts[:, ADJUSTED] = total(is_predicted * shares)
-        next_shares, next_adjusted = np.roll(shares, -1), np.roll(extended[:, ADJUSTED], -1)
+        next_shares, next_adjusted = np.roll(shares, -1), np.roll(extended[:, ADJUSTED][rows], -1)
         counts[:, FOLLOWER_TOTAL] = total(next_adjusted * next_shares)
         for k, column in enumerate(counts[:, FOLLOWERS].T, 1):
             column[:] = total((np.minimum(next_adjusted, 3) == k) * next_shares)
@@ -240,8 +241,8 @@ def _count_batch(
 
 
 def _sum_shard(blocks: pa.Table, n_shards: int, width: int) -> Columns:
-    hashes, numbers = np.unique(batches.field(blocks, "hashes", np.uint64), return_inverse=True)
-    parts = batches.compressed_field(blocks, "counts", np.float64).reshape(-1, width)
+    hashes, numbers = arrays.distinct_hashes(batches.field(blocks, "hashes", np.uint64))
+    parts = batches.compressed_field(blocks, "counts", np.float32).reshape(-1, width)
     counts = np.empty((len(hashes), width), np.int64)
     for column in range(width):
         counts[:, column] = np.rint(np.bincount(numbers, parts[:, column]))

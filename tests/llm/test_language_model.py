@@ -143,6 +143,6 @@ def test_a_shard_is_mapped_not_copied_and_finds_just_its_hashes(tmp_path):
     counts = np.column_stack([np.arange(10_000) % 300, np.full(10_000, 2**40)])
     (tmp_path / "shard").write_bytes(Shard.build(hashes, counts, n_shards=1).to_bytes() + b"\n")
     shard = Shard.map_file(tmp_path / "shard", width=2)
-    found, rows = shard.find(np.concatenate([absent, hashes]), n_shards=1)
+    rows = shard.rows[shard.find(np.concatenate([absent, hashes]), n_shards=1)]
     assert not shard.low_bits.flags.owndata and not shard.low_bits.flags.writeable
-    assert np.array_equal(found, np.arange(10_000, 20_000)) and np.array_equal(rows, counts)
+    assert not rows[:10_000].any() and np.array_equal(rows[10_000:], counts)

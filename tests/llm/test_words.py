@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterlab.llm import batches, groups
+from meterlab.llm import arrays, batches, groups
 from meterlab.llm.words import Words
 from tests.builders import frame
 from tests.llm.corpora import ODD_TEXTS, rows_of, smallest_reachable, words_of
@@ -35,6 +35,14 @@ def test_only_equal_windows_hash_alike_wherever_they_stand(texts, width):
     assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 20) | st.integers(0, 2**64 - 1)))
+def test_distinct_hashes_are_exact_even_if_only_their_low_bits_differ(values):
+    hashes = np.array(values, np.uint64)
+    distinct, numbers = arrays.distinct_hashes(hashes)
+    assert distinct.tolist() == sorted(set(values)) and distinct[numbers].tolist() == values
+
+
 def test_batches_are_cut_between_rows_and_lose_none():
     texts = ["a" * 30, None, "", "b" * 500, "c", "d" * 60, "e" * 60, ""]
     parts = list(batches.cut([pa.record_batch({"text": texts})], max_bytes=100))
@@ -43,10 +51,10 @@ def test_batches_are_cut_between_rows_and_lose_none():
 
 
 def test_groups_are_found_across_tasks_and_around_a_hub(spark, configure, monkeypatch):
-    monkeypatch.setattr(groups, "LINKS_PER_TASK", 40)
+    monkeypatch.setattr(groups, "LINKS_AT_ONCE", 40)
     configure("spark.meterlab.rowsPerSalt", 10)
     chain = np.random.default_rng(0).permutation(40).tolist()
     links = [*zip(chain, chain[1:]), *((spoke, 150) for spoke in range(100, 200)), (7, 7)]
-    roots = groups.find_roots(frame(spark, "node bigint, root bigint", links))
+    roots = groups.find_roots(frame(spark, "node bigint, root bigint", links).repartition(4))
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert rows_of(roots) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
