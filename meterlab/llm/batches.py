@@ -32,7 +32,13 @@ def map_partitions(
 ) -> DataFrame:
     """Turn the batches of each partition into batches of the columns that ``schema`` lists."""
     as_batch = _batch_maker(rows, schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, compute(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, compute(batches))
+        # The worker lives on, and would otherwise keep the most that this task ever needed.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(

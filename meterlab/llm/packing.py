@@ -27,6 +27,7 @@ ID_TYPE = np.dtype("<u4")
 MIN_BYTES_PER_TASK = 4 * 2**20
 
 _MAX_TASKS = 2**31 - 1
+_TEXT_BYTES_PER_BATCH = 2 * 2**20
 _SEQUENCES_PER_BATCH = 1_000
 _SEQUENCES = (
     "n_tokens long, ids binary, "
@@ -147,7 +148,7 @@ class _OpenBins:
 def _cut_into_pieces(
     rows: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int, capacity: int
 ) -> Iterator[Piece]:
-    for batch in batches.cut(rows, batches.TEXT_BYTES_PER_BLOCK_BATCH):
+    for batch in batches.cut(rows, _TEXT_BYTES_PER_BATCH):
         all_ids, offsets = encoder.encode(batch["text"])
         for doc_id, (first, last) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist())):
             ids = np.append(all_ids[first:last], end_id).astype(ID_TYPE)

@@ -6,16 +6,16 @@ chunk is encoded once. The ids equal those of encoding every text whole, at a fr
 """
 
 from functools import lru_cache
-from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from meterlab.llm import arrays
 
-MAX_REMEMBERED_CHUNKS = 400_000
-MAX_REMEMBERED_LENGTH = 32
+# Enough for about a million chunks and their ids. The commonest tend to come first.
+MAX_REMEMBERED_BYTES = 48 * 2**20
 
 _CHUNKS_PER_CALL = 2_000
 
@@ -28,7 +28,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_at_word_ends(self._tokenizer)
-        self._remembered: dict[str, bytes] = {}
+        self._known_chunks = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of which is null, and the offsets of each text's."""
@@ -39,25 +39,28 @@ class TextEncoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = arrays.to_binary(content, cuts).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary.cast(pa.large_string()).to_pylist())
-        in_order = pa.array(encoded, pa.large_binary()).take(chunks.indices)
+        in_order = self._encode_distinct(chunks.dictionary).take(chunks.indices)
         ids, chunk_offsets = arrays.from_binary(in_order, np.uint32)
         return ids, chunk_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, chunks))
-        unknown = (place for place, ids in enumerate(encoded) if ids is None)
-        while places := list(islice(unknown, _CHUNKS_PER_CALL)):
-            words = [chunks[place] for place in places]
-            result = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(result.ids, np.uint32)
-            offsets = np.searchsorted(result.word_ids, np.arange(len(words) + 1)).tolist()
-            for place, word, (start, end) in zip(places, words, pairwise(offsets)):
-                encoded[place] = ids[start:end].tobytes()
-                has_room = len(self._remembered) < MAX_REMEMBERED_CHUNKS
-                if has_room and len(word) <= MAX_REMEMBERED_LENGTH:
-                    self._remembered[word] = encoded[place]
-        return encoded
+    def _encode_distinct(self, chunks: pa.Array) -> pa.Array:
+        places = np.full(len(chunks), -1)
+        found = pc.index_in(self._known_chunks, chunks)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known_chunks) + np.arange(len(new))
+
+        calls = (new.slice(at, _CHUNKS_PER_CALL) for at in range(0, len(new), _CHUNKS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._tokenize, calls)])
+        if self._known_chunks.nbytes + new.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
+            self._known_chunks, self._known_ids = pa.concat_arrays([self._known_chunks, new]), ids
+        return ids.take(places)
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        words = chunks.cast(pa.large_string()).to_pylist()
+        result = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(result.word_ids, np.arange(len(words) + 1))
+        return arrays.to_binary(np.array(result.ids, np.uint32), offsets)
 
 
 @lru_cache(maxsize=1)
@@ -69,16 +72,16 @@ def worker_encoder(definition: str) -> TextEncoder:
 def _word_ends(content: np.ndarray) -> np.ndarray:
     """For each two neighbouring bytes, whether the byte-level pattern is sure to split them.
 
-    It is before a space or line feed that follows a visible character, and before a comma or full
-    stop that follows a letter. Only characters of one or two bytes are recognised.
+    It is before a space or line feed that follows a visible character, and before a digit or
+    common punctuation that follows a letter. Only characters of one or two bytes are recognised.
     """
     before, after = content[:-1], content[1:]
     is_visible = (before > 0x20) & (before < 0x7F)
     is_visible[1:] |= (content[:-2] >= 0xC3) & (content[:-2] <= 0xDF)
     is_letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
     starts_gap = (after == ord(" ")) | (after == ord("\n"))
-    starts_stop = (after == ord(",")) | (after == ord("."))
-    return (is_visible & starts_gap) | (is_letter & starts_stop)
+    starts_sign = (after >= ord("!")) & (after <= ord("@"))
+    return (is_visible & starts_gap) | (is_letter & starts_sign)
 
 
 def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
