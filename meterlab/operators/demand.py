@@ -8,31 +8,35 @@ from pyspark.sql import functions as F
 from meterlab.functions.aggregates import highest, only
 from meterlab.functions.calendar import hour_start, month_label, month_start
 from meterlab.operators.joins import districts_of
-from meterlab.operators.series import BLOCK, choose_layout, merged_series
+from meterlab.operators.series import BLOCK, Layout, choose_layout, merged_series
 from meterlab.operators.usage import USAGE_KEY, mean_kw
 from meterlab.schema import DAY, DISTRICT, HOUR, METER, MONTH, POWER, TS
 
 
-def rolling_peak_demand(readings: DataFrame, minutes: int = 15) -> DataFrame:
+def rolling_peak_demand(
+    readings: DataFrame, minutes: int = 15, layout: Layout | None = None
+) -> DataFrame:
     """Each meter's highest mean power per month over ``minutes`` ending at one of its readings.
 
-    A window counts if it holds at least one known power for each minute of its length. The last
-    minutes of each block are also sent to the next, so every window lies within one block. Its sum
-    is the difference of two running sums, which costs the same however many readings it holds.
+    A window counts if it holds at least one known power for each minute of its length. A reading
+    is also sent to the block in which it leaves the window, so a window's sum is the difference of
+    two running sums in one block, which costs the same however many readings it holds. Where a
+    dense meter's blocks are shorter than the window, those in between add their totals.
     """
     if not 0 < minutes <= 60:
         raise ValueError("The demand window must last from 1 to 60 minutes.")
     known = readings.where(F.col(POWER).isNotNull())
-    layout = choose_layout(known, shorter=[60])
-    reached_block = layout.block(F.col(TS) + F.lit(timedelta(minutes=minutes)))
-    blocks = F.explode(F.sequence(layout.block(), reached_block))
-    windows = (
-        merged_series(known, [POWER], layout, blocks)
-        .withColumns({"n": _trailing("count", minutes), "kw_sum": _trailing("sum", minutes)})
-        .where((F.col("n") >= minutes) & (F.col(BLOCK) == layout.block()))
-    )
+    layout = layout or choose_layout(known)
+    last_block = layout.block(F.col(TS) + F.lit(timedelta(minutes=minutes)))
+    blocks = F.explode(F.array_distinct(F.array(layout.block(), last_block)))
+    series, is_own = merged_series(known, [POWER], layout, blocks), F.col(BLOCK) == layout.block()
+    sums = {"n": _trailing("count", minutes), "kw_sum": _trailing("sum", minutes)}
+    windows = series.withColumns(sums).where(is_own)
+    if layout.minutes < minutes:
+        windows = _with_spanned_blocks(windows, series.where(is_own), last_block)
     return (
-        windows.groupBy(METER, BLOCK)
+        windows.where(F.col("n") >= minutes)
+        .groupBy(METER, BLOCK)
         .agg(highest(F.col("kw_sum") / F.col("n"), TS).alias("peak"))
         .groupBy(METER, month_label("peak.label").alias(MONTH))
         .agg(F.min("peak").alias("peak"))
@@ -68,6 +72,22 @@ def coincident_peak(usage: DataFrame, meters: DataFrame) -> DataFrame:
     )
 
 
+def _with_spanned_blocks(windows: DataFrame, series: DataFrame, last_block: Column) -> DataFrame:
+    """Add to ``n`` and ``kw_sum`` the earlier readings that lie in every window of a block."""
+    spanned = F.sequence(F.col(BLOCK) + 1, F.col("last_block") - 1)
+    totals = (
+        series.groupBy(METER, BLOCK, last_block.alias("last_block"))
+        .agg(F.count("*").alias("n"), F.sum(POWER).alias("kw_sum"))
+        .where(F.col("last_block") > F.col(BLOCK) + 1)
+        .withColumn(BLOCK, F.explode(spanned))
+        .groupBy(METER, BLOCK)
+        .agg(F.sum("n").alias("more_n"), F.sum("kw_sum").alias("more_kw_sum"))
+    )
+    return windows.join(totals, [METER, BLOCK], "left").withColumns(
+        {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in ("n", "kw_sum")}
+    )
+
+
 def _trailing(aggregate: str, minutes: int) -> Column:
     """``sum`` or ``count`` of the powers later than ``minutes`` ago, up to the current row."""
     running = (

@@ -72,6 +72,26 @@ def test_ordered_analyses_do_not_depend_on_the_length_of_blocks(spark, configure
         assert_same_rows(result, sql_result(name, odd_fleet))
 
 
+@pytest.mark.parametrize("layout", [Layout(60), Layout(10), Layout(1), Layout(1, (1,))])
+def test_peak_demand_is_the_same_in_blocks_shorter_than_its_window(spark, layout):
+    rng, start = random.Random(3), at("2008-03-31 23:00")
+    moments = [start + timedelta(seconds=10 * tick) for tick in sorted(rng.sample(range(720), 200))]
+    powers = {moment: rng.random() for moment in moments}
+    peaks = {}
+    for end in moments:
+        window = [kw for ts, kw in powers.items() if end - timedelta(minutes=15) < ts <= end]
+        month, mean = f"{end:%Y-%m}", sum(window) / len(window)
+        if len(window) >= 15 and mean > peaks.get(month, (0,))[0]:
+            peaks[month] = mean, end
+
+    rows = [(meter, ts, kw / n) for meter in (1, 2) for ts, kw in powers.items() for n in (1, 2)]
+    assert tuples(demand.rolling_peak_demand(readings(spark, rows), layout=layout)) == [
+        (meter, month, pytest.approx(mean), end)
+        for meter in (1, 2)
+        for month, (mean, end) in peaks.items()
+    ]
+
+
 @pytest.mark.parametrize("tolerance", [timedelta(0), timedelta(hours=5)])
 def test_spans_chain_across_days(spark, tolerance):
     rng = random.Random(2)
