@@ -30,14 +30,21 @@ def store(rows: DataFrame) -> DataFrame:
     Like a checkpoint it cuts lineage and survives the loss of executors. It is also compressed,
     can be read by column, and is counted without being read.
     """
-    return _write_table(storage.scratch_folder(rows.sparkSession, "table"), rows)
+    return _store_in(storage.scratch_folder(rows.sparkSession, "table"), rows)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`store` whose tables are removed when the block ends."""
     with storage.temporary_folder(spark, "tables") as folder:
-        yield partial(_write_table, folder)
+        yield partial(_store_in, folder)
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, free their shuffle files, and read them again."""
+    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -58,8 +65,5 @@ def _zipped_package() -> bytes:
     return content.getvalue()
 
 
-def _write_table(folder: str, rows: DataFrame) -> DataFrame:
-    path = f"{folder}/{uuid.uuid4().hex}"
-    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _store_in(folder: str, rows: DataFrame) -> DataFrame:
+    return write_table(rows, f"{folder}/{uuid.uuid4().hex}")
