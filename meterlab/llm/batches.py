@@ -109,12 +109,23 @@ def compressed_field(blocks: pa.Table, name: str, dtype: type[np.generic]) -> np
 
 
 def reduce_shards(
-    blocks: DataFrame, n_shards: int, reduce: Callable[[pa.Table], Columns], schema: str
+    blocks: DataFrame,
+    n_shards: int,
+    reduce: Callable[[pa.Table], Columns],
+    schema: str,
+    max_tasks: int | None = None,
 ) -> DataFrame:
-    """Shuffle the blocks by ``shard`` and apply ``reduce`` to all blocks of each shard."""
+    """Shuffle the blocks by ``shard`` and apply ``reduce`` to all blocks of each shard.
+
+    Each task takes consecutive shards, one at a time. ``max_tasks`` defaults to the session's
+    number of shuffle partitions.
+    """
     as_batch = _batch_maker(blocks, schema)
-    n_tasks = min(n_shards, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shards = blocks.repartitionById(n_tasks, "shard").groupBy("shard")
+    n_partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_shards, max_tasks or n_partitions)
+    task = F.expr(f"int(bigint(shard) * {n_tasks} DIV {n_shards})")
+    dealt = blocks.withColumn("task", task).repartitionById(n_tasks, "task")
+    shards = dealt.groupBy("task", "shard")
     return shards.applyInArrow(lambda shard: pa.table(as_batch(reduce(shard))), schema)
 
 

@@ -1,13 +1,19 @@
 """A read-only map from 64-bit hashes to rows of counts, as sorted arrays that workers memory-map.
 
-Each shard holds one range of the hashes in one file. Neighbours in a sorted array share their
-leading bits, so the file has those once, as a directory of buckets, and in each bucket the sorted
-last 32 bits of its hashes. An absent hash is then found by mistake twice in a billion lookups.
-Most rows of counts are alike, so each distinct one is stored once. An entry takes 6 to 7 bytes.
+Each shard holds one range of the hashes. Neighbours in a sorted array share their leading bits, so
+a shard has those once, as a directory of buckets, and in each bucket the sorted last 32 bits of its
+hashes. An absent hash is then found by mistake twice in a billion lookups. Most rows of counts are
+alike, so each distinct one is stored once. An entry takes 6 to 7 bytes.
+
+Shards are small, so that a task can build one in memory, and their number grows with the corpus.
+A file therefore holds a run of them, which are searched together: neither the open maps nor the
+steps of a lookup grow with the model.
 """
 
+import math
+import mmap
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -26,64 +32,117 @@ from meterlab.runtime import default_settings
 from meterlab.sources import storage
 from meterlab.sources.scratch import RELEASE_SHUFFLES
 
-SHARD_FILES = "shard int, content binary"
+SHARD_CONTENTS = "content binary"
+MAX_FILES = 64
 
 _HASHES_PER_BUCKET = 8
+_HEADER_WORDS = 3
 _MAPS_KEPT_OPEN = 8
 _MOUNTED = "file:"
 
 
-class Shard(NamedTuple):
-    """A file's arrays. Entry ``i`` has the counts ``rows[row_numbers[i]]``; row 0 is zeros."""
+def encode_shard(hashes: np.ndarray, counts: np.ndarray, n_shards: int) -> bytes:
+    """The distinct hashes of one of ``n_shards`` ranges, with a row of counts for each.
+
+    A header of the shard's number, entries and distinct rows is followed by the buckets' offsets,
+    the entries' low bits, their row numbers and the rows, of which the first is zeros. With the
+    line feed that ends it in a file, a shard is a whole number of rows long.
+    """
+    n_buckets = _bucket_count(len(hashes))
+    buckets, low_bits = _buckets(hashes, n_shards, n_buckets), hashes.astype(np.uint32)
+    order = np.argsort(buckets << 32 | low_bits, kind="stable")
+    as_bytes = arrays.to_binary(counts.astype(np.int64, copy=False), np.arange(len(hashes) + 1))
+    distinct = as_bytes.dictionary_encode()
+    rows = arrays.from_binary(distinct.dictionary, np.int64)[0].reshape(-1, counts.shape[1])
+    rows = np.insert(rows, 0, 0, axis=0)
+    parts = (
+        np.array([*arrays.hash_range(hashes[:1], n_shards), len(hashes), len(rows)], np.uint32),
+        arrays.offsets_of(np.bincount(buckets, minlength=n_buckets)).astype(np.uint32),
+        low_bits[order],
+        (distinct.indices.to_numpy()[order] + 1).astype(np.min_scalar_type(len(rows))),
+    )
+    index, row_bytes = b"".join(parts), rows[0].nbytes
+    return b"".join([index, bytes(-len(index) % row_bytes), rows, bytes(row_bytes - 1)])
+
+
+class _Directory(NamedTuple):
+    """For each shard: its file, or -1 if it is empty, its sizes, and where its arrays start."""
+
+    file: np.ndarray
+    n_entries: np.ndarray
+    n_rows: np.ndarray
+    row_number_bits: np.ndarray
+    offsets_word: np.ndarray
+    low_bits_word: np.ndarray
+    first_row: np.ndarray
+
+
+class MappedShards:
+    """The shards in some files. Their pages are shared with the other workers of a machine."""
+
+    def __init__(self, paths: Iterable[Path], n_shards: int, width: int):
+        self.n_shards, self.width = n_shards, width
+        self.files = [_map_words(path) for path in paths if path.stat().st_size]
+        entries = np.full((len(_Directory._fields), n_shards), -1)
+        for file, words in enumerate(self.files):
+            for shard, *entry in self._read_headers(words):
+                entries[:, shard] = file, *entry
+        self._directory = _Directory(*entries)
 
-    bucket_offsets: np.ndarray
-    low_bits: np.ndarray
-    row_numbers: np.ndarray
-    rows: np.ndarray
-
-    @classmethod
-    def build(cls, hashes: np.ndarray, counts: np.ndarray, n_shards: int) -> Self:
-        """From the distinct hashes of one of ``n_shards`` ranges and a row for each."""
-        n_buckets = len(hashes) // _HASHES_PER_BUCKET + 1
-        buckets, low_bits = _buckets(hashes, n_shards, n_buckets), hashes.astype(np.uint32)
-        order = np.argsort(buckets << 32 | low_bits, kind="stable")
-        as_bytes = arrays.to_binary(counts.astype(np.int64, copy=False), np.arange(len(hashes) + 1))
-        distinct = as_bytes.dictionary_encode()
-        rows = arrays.from_binary(distinct.dictionary, np.int64)[0].reshape(-1, counts.shape[1])
-        return cls(
-            arrays.offsets_of(np.bincount(buckets, minlength=n_buckets)).astype(np.uint32),
-            low_bits[order],
-            (distinct.indices.to_numpy()[order] + 1).astype(np.min_scalar_type(len(rows))),
-            np.insert(rows, 0, 0, axis=0),
-        )
+    def lookup(self, hashes: np.ndarray) -> np.ndarray:
+        """The counts of each sorted hash, or zeros if it is absent, and a last row of zeros."""
+        counts = np.zeros((len(hashes) + 1, self.width), np.int64)
+        shards = arrays.hash_range(hashes, self.n_shards).astype(np.int64)
+        files = self._directory.file.take(shards)
+        for start, end in pairwise(arrays.run_offsets(files)):
+            if files[start] >= 0:
+                words = self.files[files[start]]
+                found = self._find(words, shards[start:end], hashes[start:end])
+                counts[start:end] = self._as_rows(words).take(found, axis=0)
+        return counts
 
-    @classmethod
-    def map_file(cls, path: Path, width: int) -> Self:
-        """Views of a file made by :meth:`to_bytes`; the pages are shared with other workers."""
-        lists = pa.ipc.open_stream(pa.memory_map(str(path))).read_next_batch()
-        *index, rows = (column.values.to_numpy() for column in lists.columns)
-        return cls(*index, rows.reshape(-1, width))
-
-    def to_bytes(self) -> bytes:
-        """An Arrow stream of one row, with a list for each array."""
-        lists = [pa.ListArray.from_arrays([0, array.size], array.ravel()) for array in self]
-        batch = pa.record_batch(lists, names=self._fields)
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as writer:
-            writer.write_batch(batch)
-        return sink.getvalue().to_pybytes()
-
-    def find(self, hashes: np.ndarray, n_shards: int) -> np.ndarray:
-        """The number of each hash's row, by bisection of its bucket; 0 if it is absent."""
-        buckets = _buckets(hashes, n_shards, len(self.bucket_offsets) - 1)
-        places = self.bucket_offsets.take(buckets).astype(np.int64)
-        lasts = self.bucket_offsets.take(buckets + 1).astype(np.int64) - 1
+    def histogram(self, shard: int) -> Columns:
+        """A shard's distinct rows, as ``counts``, with the ``n_entries`` that have them."""
+        at = _Directory(*(field[shard] for field in self._directory))
+        if at.file < 0:
+            return {"counts": [], "n_entries": []}
+        words = self.files[at.file]
+        numbers = words[at.low_bits_word + at.n_entries :].view(f"uint{at.row_number_bits}")
+        rows = self._as_rows(words)[at.first_row : at.first_row + at.n_rows]
+        return {"counts": rows.tolist(), "n_entries": np.bincount(numbers[: at.n_entries])}
+
+    def _read_headers(self, words: np.ndarray) -> Iterator[tuple[int, ...]]:
+        start, row_words = 0, 2 * self.width
+        while start < len(words):
+            offsets_word = start + _HEADER_WORDS
+            shard, n_entries, n_rows = words[start:offsets_word].tolist()
+            bits = 8 * np.min_scalar_type(n_rows).itemsize
+            low_bits_word = offsets_word + _bucket_count(n_entries) + 1
+            end_of_index = low_bits_word + n_entries + math.ceil(n_entries * bits / 32)
+            first_row = math.ceil(end_of_index / row_words)
+            yield shard, n_entries, n_rows, bits, offsets_word, low_bits_word, first_row
+            start = (first_row + n_rows + 1) * row_words
+
+    def _find(self, words: np.ndarray, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's row in its file, by bisection of its bucket; one of zeros if it is absent."""
+        at = self._directory
+        n_entries, firsts = at.n_entries.take(shards), at.low_bits_word.take(shards)
+        buckets = _buckets(hashes, self.n_shards, _bucket_count(n_entries))
+        buckets += at.offsets_word.take(shards)
+        places, lasts = firsts + words.take(buckets), firsts + words.take(buckets + 1) - 1
         wanted, is_filled = hashes.astype(np.uint32), places <= lasts
         for power in reversed(range(int((lasts - places).max()).bit_length())):
             probes = np.minimum(places + 2**power, lasts)
-            places += (probes - places) * (self.low_bits.take(probes) <= wanted)
-        is_found = is_filled & (self.low_bits.take(places, mode="clip") == wanted)
-        return self.row_numbers.take(places, mode="clip") * is_found
+            places += (probes - places) * (words.take(probes) <= wanted)
+        is_found = is_filled & (words.take(places) == wanted)
+
+        n_bits = at.row_number_bits.take(shards)
+        bit = (places - firsts) * n_bits
+        numbers = (words.take(firsts + n_entries + (bit >> 5)) >> (bit & 31)) & ((1 << n_bits) - 1)
+        return at.first_row.take(shards) + numbers * is_found
+
+    def _as_rows(self, words: np.ndarray) -> np.ndarray:
+        return words.view(np.int64).reshape(-1, self.width)
 
 
 @dataclass(frozen=True)
@@ -95,16 +154,16 @@ class HashArrays:
     width: int
 
     @classmethod
-    def write(cls, files: DataFrame, folder: str, n_shards: int, width: int) -> Self:
-        """Write rows of ``SHARD_FILES`` to a new folder whose last name no other map has.
+    def write(cls, shards: DataFrame, folder: str, n_shards: int, width: int) -> Self:
+        """Write rows of ``SHARD_CONTENTS`` to a new folder whose last name no other map has.
 
-        Spark's text writer copies a value's bytes as they are, and its commit protocol leaves one
-        file per shard even when tasks are repeated.
+        Each partition becomes a file, and should hold consecutive shards. Spark's text writer
+        copies a value's bytes as they are, and keeps one file even of a task that is repeated.
         """
-        spark = files.sparkSession
-        contents = files.select("shard", F.col("content").cast("string"))
+        spark = shards.sparkSession
+        contents = shards.select(F.col("content").cast("string"))
         with default_settings(spark, RELEASE_SHUFFLES):
-            contents.write.partitionBy("shard").text(folder, compression="none")
+            contents.write.text(folder, compression="none", lineSep="\n")
         return cls(storage.qualified(spark, folder), n_shards, width).distribute(spark)
 
     def distribute(self, spark: SparkSession) -> Self:
@@ -118,29 +177,21 @@ class HashArrays:
 
         A hash that is absent gets zeros too.
         """
-        shards = _mapped_shards(self)
-        counts = np.zeros((len(hashes) + 1, self.width), np.int64)
-        numbers = arrays.hash_range(hashes, self.n_shards)
-        for start, end in pairwise(arrays.run_offsets(numbers)):
-            if shard := shards.get(int(numbers[start])):
-                found = shard.find(hashes[start:end], self.n_shards)
-                counts[start:end] = shard.rows.take(found, axis=0)
-        return counts
+        return _mapped_shards(self).lookup(hashes)
 
     def histogram(self, spark: SparkSession) -> DataFrame:
         """Each shard's distinct rows, as ``counts``, with the ``n_entries`` that have them."""
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             numbers = (number for batch in batches for number in batch["id"].to_pylist())
-            for shard in filter(None, map(_mapped_shards(self).get, numbers)):
-                yield {"counts": shard.rows.tolist(), "n_entries": np.bincount(shard.row_numbers)}
+            return map(_mapped_shards(self).histogram, numbers)
 
         schema = "counts array<long>, n_entries long"
         return map_partitions(spark.range(self.n_shards), tally, schema)
 
 
 @lru_cache(maxsize=_MAPS_KEPT_OPEN)
-def _mapped_shards(table: HashArrays) -> dict[int, Shard]:
+def _mapped_shards(table: HashArrays) -> MappedShards:
     """Kept from task to task, since touching a fresh mapping costs a page fault for each page."""
     if table.folder.startswith(_MOUNTED):
         root = Path(table.folder.removeprefix(_MOUNTED))
@@ -148,12 +199,18 @@ def _mapped_shards(table: HashArrays) -> dict[int, Shard]:
         root = Path(SparkFiles.get(os.path.basename(table.folder)))
     if not root.is_dir():
         raise FileNotFoundError(f"{table.folder} cannot be reached from this executor.")
-    return {
-        int(file.parent.name.removeprefix("shard=")): Shard.map_file(file, table.width)
-        for file in root.glob("shard=*/part-*")
-    }
+    return MappedShards(root.glob("part-*"), table.n_shards, table.width)
+
+
+def _map_words(path: Path) -> np.ndarray:
+    with path.open("rb") as file:
+        return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.uint32)
+
+
+def _bucket_count(n_entries: int | np.ndarray) -> int | np.ndarray:
+    return n_entries // _HASHES_PER_BUCKET + 1
 
 
-def _buckets(hashes: np.ndarray, n_shards: int, n_buckets: int) -> np.ndarray:
-    place_in_shard = (hashes >> 32) * np.uint64(n_shards) << 32
-    return arrays.hash_range(place_in_shard, n_buckets).astype(np.int64)
+def _buckets(hashes: np.ndarray, n_shards: int, n_buckets: int | np.ndarray) -> np.ndarray:
+    place_in_shard = (hashes >> 32).astype(np.uint32) * np.uint32(n_shards)
+    return place_in_shard.astype(np.int64) * n_buckets >> 32

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterlab.llm import arrays, batches
 from meterlab.llm.batches import Columns
-from meterlab.llm.hash_arrays import SHARD_FILES, HashArrays, Shard
+from meterlab.llm.hash_arrays import MAX_FILES, SHARD_CONTENTS, HashArrays, encode_shard
 from meterlab.llm.texts import ids_and_texts
 from meterlab.llm.words import Words
 from meterlab.sources import storage
@@ -204,8 +204,8 @@ def _count_order(
         batches.TEXT_BYTES_PER_BLOCK_BATCH,
     )
     sum_shard = partial(_sum_shard, n_shards=n_shards, width=width)
-    files = batches.reduce_shards(blocks, n_shards, sum_shard, SHARD_FILES)
-    table = HashArrays.write(files, f"{folder}/{length}-grams-{uuid.uuid4().hex}", n_shards, width)
+    shards = batches.reduce_shards(blocks, n_shards, sum_shard, SHARD_CONTENTS, MAX_FILES)
+    table = HashArrays.write(shards, f"{folder}/{length}-grams-{uuid.uuid4().hex}", n_shards, width)
 
     count, adjusted = F.col("counts")[COUNT], F.element_at("counts", ADJUSTED)
     terms = [count, adjusted > 0, adjusted, *(adjusted == k for k in (1, 2, 3, 4))]
@@ -246,5 +246,4 @@ def _sum_shard(blocks: pa.Table, n_shards: int, width: int) -> Columns:
     counts = np.empty((len(hashes), width), np.int64)
     for column in range(width):
         counts[:, column] = np.rint(np.bincount(numbers, parts[:, column]))
-    content = Shard.build(hashes, counts, n_shards).to_bytes()
-    return {"shard": [blocks["shard"][0].as_py()], "content": [content]}
+    return {"content": [encode_shard(hashes, counts, n_shards)]}

@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from meterlab.llm import arrays
-from meterlab.llm.hash_arrays import Shard
+from meterlab.llm import arrays, batches, language_model
+from meterlab.llm.hash_arrays import MappedShards, encode_shard
 from meterlab.llm.language_model import FALLBACK_DISCOUNTS, KneserNeyModel
 from tests.llm.corpora import ODD_TEXTS, documents, lower, rows_of, words_of
 
@@ -138,11 +138,30 @@ def test_a_model_in_a_store_that_only_spark_reaches(spark, tmp_path):
     assert scores(spark, model, texts) == pytest.approx(expected)
 
 
-def test_a_shard_is_mapped_not_copied_and_finds_just_its_hashes(tmp_path):
-    hashes, absent = np.sort(arrays.mix(np.arange(20_000)).reshape(2, -1))
-    counts = np.column_stack([np.arange(10_000) % 300, np.full(10_000, 2**40)])
-    (tmp_path / "shard").write_bytes(Shard.build(hashes, counts, n_shards=1).to_bytes() + b"\n")
-    shard = Shard.map_file(tmp_path / "shard", width=2)
-    rows = shard.rows[shard.find(np.concatenate([absent, hashes]), n_shards=1)]
-    assert not shard.low_bits.flags.owndata and not shard.low_bits.flags.writeable
-    assert not rows[:10_000].any() and np.array_equal(rows[10_000:], counts)
+def test_more_shards_make_no_more_files(spark, training_texts, trigrams, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "TEXT_BYTES_PER_SHARD", 1000)
+    monkeypatch.setattr(language_model, "MAX_FILES", 3)
+    model = KneserNeyModel.train(documents(spark, enumerate(training_texts)), folder=str(tmp_path))
+    assert model.orders[0].table.n_shards > 100
+    assert len(list(tmp_path.glob("*-grams-*/part-*"))) == 3 * 3
+    assert scores(spark, model, training_texts) == scores(spark, trigrams, training_texts)
+
+
+@pytest.mark.parametrize(
+    ("n_entries", "n_rows", "n_shards", "width"),
+    [(10_000, 300, 1, 2), (70_000, 70_000, 1, 6), (10_000, 10_000, 40, 1), (50, 3, 300, 6)],
+)
+def test_shards_are_mapped_not_copied_and_find_just_their_hashes(
+    tmp_path, n_entries, n_rows, n_shards, width
+):
+    hashes, absent = np.sort(arrays.mix(np.arange(2 * n_entries)).reshape(2, -1))
+    counts = (np.arange(n_entries) % n_rows)[:, None] + 2**40 * np.arange(1, width + 1)
+    numbers = arrays.hash_range(hashes, n_shards)
+    for shard in np.unique(numbers).tolist():
+        own = numbers == shard
+        with (tmp_path / f"part-{shard * 3 // n_shards}").open("ab") as file:
+            file.write(encode_shard(hashes[own], counts[own], n_shards) + b"\n")
+    shards = MappedShards(tmp_path.iterdir(), n_shards, width)
+    assert not any(words.flags.owndata or words.flags.writeable for words in shards.files)
+    assert not shards.lookup(absent).any()
+    assert np.array_equal(shards.lookup(hashes)[:-1], counts)
