@@ -7,6 +7,8 @@ read again, so a lost executor costs part of one stage. An empty table stays emp
 and no stage shortens a text for being long.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from meterlab.llm.minhash_dedup import MinHash, drop_near_duplicates
 from meterlab.llm.mixing import mix_documents
 from meterlab.llm.quality_rules import drop_rejected
 from meterlab.llm.queries import STANDARD_MIX, packed_pieces, read_corpus_table
-from meterlab.sources.scratch import store
+from meterlab.sources import storage
+from meterlab.sources.scratch import write_table
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,9 +75,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` and return the last one's result."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    return run_into(spark, sf_dir, storage.scratch_folder(spark, "pipeline"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """As :func:`run`, keeping each stage's result in ``folder`` and resuming from what is there.
+
+    A stage is finished once ``<stage>.json`` names its table, so what a stopped run wrote is never
+    read. A folder serves one input, which must not change between the runs.
+    """
+    docs, source = read_corpus_table(spark, sf_dir), storage.qualified(spark, sf_dir)
+    for name, stage in STAGES:
+        receipt = f"{folder}/{name}.json"
+        if not storage.exists(spark, receipt):
+            table = f"{name}-{uuid.uuid4().hex}"
+            write_table(stage(spark, docs, sf_dir), f"{folder}/{table}")
+            storage.create_json(spark, receipt, {"input": source, "table": table})
+        finished = storage.read_json(spark, receipt)
+        if finished["input"] != source:
+            raise ValueError(f"{folder} holds the results for {finished['input']}.")
+        docs = spark.read.parquet(f"{folder}/{finished['table']}")
     return docs
 
 
