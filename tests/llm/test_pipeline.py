@@ -45,6 +45,31 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert copies.total() == 12
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def add_one(spark, docs, sf_dir):
+        started.append("add_one")
+        return docs.selectExpr("doc_id + 1 AS doc_id")
+
+    def double(spark, docs, sf_dir):
+        factor = 2 if "double" in started else "int(raise_error('stopped'))"
+        started.append("double")
+        return docs.selectExpr(f"doc_id * {factor} AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("add_one", add_one), ("double", double)])
+    tables, other_tables, results = (tmp_path / name for name in ("tables", "others", "results"))
+    for folder in (tables, other_tables):
+        folder.mkdir()
+        pq.write_table(arrow_table(SCHEMA, [(4, GOOD)]), folder / "documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, str(tables), str(results))
+    assert rows_of(corpus_pipeline.run_into(spark, str(tables), str(results))) == [(10,)]
+    assert started == ["add_one", "double", "double"]
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run_into(spark, str(other_tables), str(results))
+
+
 def test_a_changed_text_gets_its_new_length(spark):
     rows = [(n, f"é{n}\nmenu", "en", "a", 7) for n in range(10)] + [(10, "same", "en", "a", None)]
     assert rows_of(apply_stage(spark, "line_dedup", rows), "n_chars") == [(2,)] * 10 + [(None,)]
