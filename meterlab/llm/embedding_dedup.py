@@ -2,8 +2,10 @@
 
 Each unit vector ``u`` is rounded to int8 codes ``q`` and a scale ``s``, with the rounding error
 ``e = |u - s q|``. By the Cauchy-Schwarz inequality, the cosine of two vectors is within
-``e1 + e2 + e1 e2`` of ``s1 s2 (q1 . q2)``. Vectors are dealt into tiles, and a task multiplies the
-codes of two tiles. Only pairs that this bound cannot decide are recomputed in double precision.
+``e1 + e2 + e1 e2`` of ``s1 s2 (q1 . q2)``. Vectors are dealt into tiles, and every two tiles meet in
+a task that gets their codes alone and names the vectors that the bound does not clear. Only those
+travel in full precision, and only to the meetings concerned, where the pairs that the bound cannot
+decide are recomputed in double precision.
 
 Equal vectors are collapsed first, and a task returns link counts and a spanning forest, never
 pairs, so a huge group adds no rows. The number of tile products does grow with the square of the
@@ -11,10 +13,10 @@ number of distinct vectors.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 from functools import partial
-from itertools import product
+from itertools import combinations_with_replacement, product
 from typing import Self
 
 import numpy as np
@@ -23,10 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.llm import arrays, batches, groups
+from meterlab.llm import batches, groups
 from meterlab.llm.batches import Columns
 from meterlab.operators.joins import balanced_lookup
-from meterlab.sources.scratch import store, temporary_tables
+from meterlab.sources.scratch import Store, store, temporary_tables
 
 MAX_CODE = 127
 # Covers the rounding of the bounds' own floating-point arithmetic many times over.
@@ -34,7 +36,7 @@ _SLACK = 1e-6
 _ROWS_PER_PRODUCT = 1024
 _COMPONENTS_PER_RECHECK = 2**20
 _TILES = (
-    "shard int, dimension int, "
+    "shard long, dimension int, "
     "ids binary, copies binary, codes binary, scales binary, errors binary, components binary"
 )
 
@@ -62,7 +64,7 @@ def near_duplicate_vectors(
         by_vector = rows.dropna(subset="digest").groupBy("digest")
         first_copy = F.min("vec_id").alias("node"), F.first("embedding").alias("embedding")
         vectors = hold(by_vector.agg(*first_copy, F.count("*").alias("n_copies")))
-        links = hold(_search(vectors, threshold, components_per_tile, dtype))
+        links = hold(_search(vectors, threshold, components_per_tile, dtype, hold))
 
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_others"))
         counted = vectors.join(degrees, "node", "left").fillna({"n_others": 0})
@@ -104,15 +106,16 @@ class Tile:
 
     @classmethod
     def from_blocks(cls, blocks: pa.Table, dimension: int, dtype: type[np.floating]) -> Self:
-        """The vectors of this length in the blocks."""
+        """The vectors of this length in the blocks, whose ``components`` may have been emptied."""
         column = partial(batches.field, blocks.filter(pc.equal(blocks["dimension"], dimension)))
+        ids = column("ids", np.int64)
         return cls(
-            column("ids", np.int64),
+            ids,
             column("copies", np.int64),
             column("codes", np.int8).reshape(-1, dimension),
             column("scales", np.float64),
             column("errors", np.float64),
-            column("components", dtype).reshape(-1, dimension),
+            column("components", dtype).reshape(len(ids), -1),
         )
 
     def parts(self) -> list[Self]:
@@ -126,12 +129,8 @@ class Tile:
 
 def similar_pairs(left: Tile, right: Tile, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The row in each tile of every pair whose cosine is at least ``threshold``."""
-    # Floats add small integers exactly, and unlike integers they have fast matrix products.
-    exact = np.float32 if left.codes.shape[1] * MAX_CODE**2 < 2**24 else np.float64
-    products = left.codes.astype(exact) @ right.codes.astype(exact).T
-    products *= right.scales.astype(exact)
-    floors = (threshold - _error_bound(left.errors, right.errors.max())) / left.scales
-    hopeful = np.flatnonzero(products >= floors.astype(exact)[:, None])
+    products, floors = _code_products(left, right, threshold)
+    hopeful = np.flatnonzero(products >= floors[:, None])
     rows, columns = np.divmod(hopeful, len(right.ids))
 
     excess = products[rows, columns] * left.scales[rows] - threshold
@@ -154,23 +153,47 @@ def _digest() -> Column:
 
 
 def _search(
-    vectors: DataFrame, threshold: float, components_per_tile: int, dtype: type[np.floating]
+    vectors: DataFrame,
+    threshold: float,
+    components_per_tile: int,
+    dtype: type[np.floating],
+    hold: Store,
 ) -> DataFrame:
-    """Deal the stored vectors into tiles, and let every two tiles meet in a shard of their own."""
+    """Screen every two tiles of the stored vectors by their codes, then link the suspects."""
     n_components = vectors.agg(F.sum(F.size("embedding"))).first()[0] or 0
     n_cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_tiles = max(math.isqrt(2 * n_cores), math.ceil(n_components / components_per_tile))
-    quantise = partial(_quantise, n_tiles=n_tiles, dtype=dtype)
-    tiles = batches.map_partitions(vectors, quantise, _TILES).withColumnRenamed("shard", "tile")
-
-    meetings = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
-    low, high = F.least("tile", "partner"), F.greatest("tile", "partner").cast("long")
-    return batches.reduce_shards(
-        meetings.withColumn("shard", (F.shiftright(high * (high + 1), 1) + low).cast("int")),
-        n_tiles * (n_tiles + 1) // 2,
-        partial(_link_tiles, threshold=threshold, dtype=dtype),
-        "node long, root long, n_links long",
-    )
+    tile = F.pmod(F.xxhash64("node"), F.lit(n_tiles))
+
+    def blocks(rows: DataFrame, shard: Column) -> DataFrame:
+        quantise = partial(_quantise, dtype=dtype)
+        quantised = batches.map_partitions(rows.withColumn("shard", shard), quantise, _TILES)
+        return quantised.withColumn("tile", F.col("shard") % n_tiles)
+
+    def meet(tiles: DataFrame, compare: Callable[..., Columns], schema: str) -> DataFrame:
+        low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
+        meetings = tiles.withColumn("shard", F.shiftright(high * (high + 1), 1) + low)
+        reduce = partial(compare, threshold=threshold, dtype=dtype)
+        return batches.reduce_shards(meetings, n_tiles * (n_tiles + 1) // 2, reduce, schema)
+
+    codes = blocks(vectors, tile).withColumn("components", F.lit(b""))
+    codes = codes.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+    by_suspect = meet(codes, _screen_tiles, "node long, partner long").groupBy("node")
+    suspects = vectors.join(hold(by_suspect.agg(F.collect_set("partner").alias("partner"))), "node")
+    visits = suspects.withColumn("partner", F.explode("partner"))
+    whole = blocks(visits, F.col("partner") * n_tiles + tile)
+    whole = whole.withColumn("partner", F.expr(f"shard DIV {n_tiles}"))
+    return meet(whole, _link_tiles, "node long, root long, n_links long")
+
+
+def _code_products(left: Tile, right: Tile, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The codes' products times the right scales, and for each row the least that may be a link."""
+    # Floats add small integers exactly, and unlike integers they have fast matrix products.
+    exact = np.float32 if left.codes.shape[1] * MAX_CODE**2 < 2**24 else np.float64
+    products = left.codes.astype(exact) @ right.codes.astype(exact).T
+    products *= right.scales.astype(exact)
+    floors = (threshold - _error_bound(left.errors, right.errors.max())) / left.scales
+    return products, floors.astype(exact)
 
 
 def _error_bound(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -188,40 +211,58 @@ def _near_one(components: np.ndarray) -> np.ndarray:
     return np.ldexp(components.astype(np.float64), -exponents)
 
 
-def _quantise(
-    rows: Iterator[pa.RecordBatch], n_tiles: int, dtype: type[np.floating]
-) -> Iterator[Columns]:
+def _quantise(rows: Iterator[pa.RecordBatch], dtype: type[np.floating]) -> Iterator[Columns]:
     for batch in rows:
         lengths = batch["embedding"].value_lengths()
         for dimension in lengths.unique().to_pylist():
             alike = batch.filter(pc.equal(lengths, dimension))
             components = np.asarray(alike["embedding"].flatten(), dtype).reshape(-1, dimension)
             tile = Tile.quantise(alike["node"].to_numpy(), alike["n_copies"].to_numpy(), components)
-            numbers = arrays.hash_range(arrays.mix(tile.ids), n_tiles)
-            blocks = batches.to_blocks(numbers, **vars(tile))
+            blocks = batches.to_blocks(alike["shard"].to_numpy(), **vars(tile))
             yield {**blocks, "dimension": np.full(len(blocks["shard"]), dimension)}
 
 
-def _link_tiles(blocks: pa.Table, threshold: float, dtype: type[np.floating]) -> Columns:
-    """Each vector that has links between two tiles, with their number and its group there."""
-    is_one_tile = blocks["tile"][0] == blocks["partner"][0]
+def _facing_parts(blocks: pa.Table, dtype: type[np.floating]) -> Iterator[tuple[Tile, Tile]]:
+    """Each part of the lower tile with each of the upper one; within one tile, every two once."""
     lower = blocks.filter(pc.less_equal(blocks["tile"], blocks["partner"]))
     upper = blocks.filter(pc.greater_equal(blocks["tile"], blocks["partner"]))
+    is_one_tile = len(lower) == len(upper) == len(blocks)
+    for dimension in set(lower["dimension"].to_pylist()) & set(upper["dimension"].to_pylist()):
+        parts = Tile.from_blocks(lower, dimension, dtype).parts()
+        if is_one_tile:
+            yield from combinations_with_replacement(parts, 2)
+        else:
+            yield from product(parts, Tile.from_blocks(upper, dimension, dtype).parts())
+
+
+def _screen_tiles(blocks: pa.Table, threshold: float, dtype: type[np.floating]) -> Columns:
+    """Each vector that may have a link between two tiles, with the tile that it would lead to."""
+    low, high = sorted(blocks[side][0].as_py() for side in ("tile", "partner"))
     nodes = np.unique(batches.field(blocks, "ids", np.int64))
-    roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    is_suspect = np.zeros((2, len(nodes)), bool)
+    for left, right in _facing_parts(blocks, dtype):
+        products, floors = _code_products(left, right, threshold)
+        if left is right:
+            np.fill_diagonal(products, -np.inf)
+        rows = np.flatnonzero(products.max(axis=1) >= floors)
+        columns = (products[rows] >= floors[rows, None]).any(axis=0)
+        is_suspect[0, nodes.searchsorted(left.ids[rows])] = True
+        is_suspect[1, nodes.searchsorted(right.ids[columns])] = True
+    is_upper, suspects = np.nonzero(is_suspect)
+    return {"node": nodes[suspects], "partner": np.where(is_upper, low, high)}
 
-    for dimension in set(lower["dimension"].to_pylist()) & set(upper["dimension"].to_pylist()):
-        sides = (Tile.from_blocks(side, dimension, dtype).parts() for side in (lower, upper))
-        for left, right in product(*sides):
-            rows, columns = similar_pairs(left, right, threshold)
-            if is_one_tile:
-                is_ascending = left.ids[rows] < right.ids[columns]
-                rows, columns = rows[is_ascending], columns[is_ascending]
-            first = nodes.searchsorted(left.ids)[rows]
-            second = nodes.searchsorted(right.ids)[columns]
-            np.add.at(n_links, first, right.copies[columns])
-            np.add.at(n_links, second, left.copies[rows])
-            groups.unite(roots, first, second)
+
+def _link_tiles(blocks: pa.Table, threshold: float, dtype: type[np.floating]) -> Columns:
+    """Each vector that has links between two tiles, with their number and its group there."""
+    nodes = np.unique(batches.field(blocks, "ids", np.int64))
+    roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    for left, right in _facing_parts(blocks, dtype):
+        rows, columns = similar_pairs(left, right, threshold)
+        first, second = nodes.searchsorted(left.ids)[rows], nodes.searchsorted(right.ids)[columns]
+        is_new = first < second if left is right else first != second
+        np.add.at(n_links, first, right.copies[columns] * is_new)
+        np.add.at(n_links, second, left.copies[rows] * is_new)
+        groups.unite(roots, first, second)
 
     linked = n_links > 0
     return {"node": nodes[linked], "root": nodes[roots[linked]], "n_links": n_links[linked]}

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from meterlab.llm import embedding_dedup
+from meterlab.llm import batches, embedding_dedup
 from meterlab.llm.embedding_dedup import Tile, near_duplicate_vectors, similar_pairs
 from tests.builders import frame
 from tests.llm.corpora import in_order, rows_of, smallest_reachable, with_clashing_columns
@@ -36,6 +36,23 @@ def test_groups_equal_those_of_all_pairs(spark, element):
     assert rows_of(near_duplicate_vectors(rows, components_per_tile=2000)) == expected
 
 
+def test_only_suspects_travel_in_full_precision(spark, monkeypatch):
+    shipped, reduce_shards = [], batches.reduce_shards
+
+    def measuring(blocks, *arguments):
+        shipped.append(blocks.selectExpr("sum(length(components))").first()[0])
+        return reduce_shards(blocks, *arguments)
+
+    monkeypatch.setattr(batches, "reduce_shards", measuring)
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(10_000, 64))
+    vectors[-300:] = vectors[:300] + rng.normal(0, 0.1, (300, 64))
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())))
+    expected = [(first + n, 1, n, not first) for first in (0, 9700) for n in range(300)]
+    assert rows_of(found.where("n_links > 0 OR NOT kept")) == expected
+    assert shipped == [0, vectors[:600].nbytes]
+
+
 @pytest.mark.parametrize("dimension", [2, 64, 1500])
 def test_the_bounds_lose_no_pair_and_leave_few_to_recompute(dimension, monkeypatch):
     recomputed, exact = [], embedding_dedup._cosines
