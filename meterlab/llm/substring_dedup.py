@@ -78,7 +78,7 @@ def _hash_windows(batch: pa.RecordBatch, window: int, n_shards: int) -> Columns:
     fingerprints[settled] = _SETTLED
     routes[settled] = arrays.mix(doc_ids[settled])
     shards = arrays.hash_range(routes, n_shards)
-    return batches.to_blocks(shards, doc_ids=doc_ids, starts=starts, fingerprints=fingerprints)
+    return _to_blocks(shards, doc_ids=doc_ids, starts=starts, fingerprints=fingerprints)
 
 
 def _find_repeats(windows: pa.Table, n_shards: int) -> Columns:
@@ -89,7 +89,7 @@ def _find_repeats(windows: pa.Table, n_shards: int) -> Columns:
     is_repeat[_later_occurrences(fingerprints, doc_ids, starts)] = True
     doc_ids, starts = doc_ids[is_repeat], starts[is_repeat]
     shards = arrays.hash_range(arrays.mix(doc_ids), n_shards)
-    return batches.to_blocks(shards, doc_ids=doc_ids, starts=starts)
+    return _to_blocks(shards, doc_ids=doc_ids, starts=starts)
 
 
 def _later_occurrences(
@@ -120,8 +120,15 @@ def _merge_windows(repeats: pa.Table, window: int) -> Columns:
     }
 
 
+def _to_blocks(shards: np.ndarray, **fields: np.ndarray) -> Columns:
+    """Blocks with compressed places, which Spark's own codec packs worse the more shards exist."""
+    blocks = batches.to_blocks(shards, **fields)
+    return blocks | {name: batches.compressed(blocks[name]) for name in ("doc_ids", "starts")}
+
+
 def _places(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return batches.field(blocks, "doc_ids", np.int64), batches.field(blocks, "starts", np.int32)
+    field = partial(batches.compressed_field, blocks)
+    return field("doc_ids", np.int64), field("starts", np.int32)
 
 
 def _cut_out(batch: pa.RecordBatch) -> Columns:
