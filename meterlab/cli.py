@@ -43,12 +43,8 @@ Command = Callable[[SparkSession, Namespace], DataFrame]
 
 _LIVE_BY_DISTRICT = (monitoring.RangeAlerts, monitoring.DistrictLoad)
 _LIVE_ON_UPDATES = (loading.ReadingUpserts, monitoring.UpdateLateness)
-_LIVE_ON_READINGS = (
-    gaps.GapFilling,
-    gaps.OutageAlerts,
-    monitoring.DailyCost,
-    monitoring.ReportingSessions,
-)
+_LIVE_IN_ORDER = (gaps.GapFilling, gaps.OutageAlerts)
+_LIVE_ON_READINGS = (*_LIVE_IN_ORDER, monitoring.DailyCost, monitoring.ReportingSessions)
 _LIVE_JOBS = {job.name: job for job in _LIVE_ON_READINGS + _LIVE_BY_DISTRICT + _LIVE_ON_UPDATES}
 
 
@@ -82,6 +78,12 @@ def stream(spark: SparkSession, options: Namespace) -> DataFrame:
     return job.read()
 
 
+def late(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write out the readings that a live table had to set aside because they came out of order."""
+    job = _LIVE_JOBS[options.table](_warehouse(spark, options))
+    return _output(spark, options).write(options.table, job.late_readings())
+
+
 def check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the first raw readings and each meter's counts and time range."""
     return ingest.check_raw_table(_raw(spark, options))
@@ -212,6 +214,8 @@ def build_parser() -> ArgumentParser:
     own.add_argument("table", choices=_LIVE_JOBS, metavar="table", help="one of: %(choices)s")
     own.add_argument("feed", help="the folder in which readings or updates land")
     own.add_argument("--meters", help="Parquet data of the register, for tables by district")
+    own = add(late, _warehouse_options, _output_options)
+    own.add_argument("table", choices=[job.name for job in _LIVE_IN_ORDER])
     add(check, _warehouse_options, _raw_options)
     add(clean, _warehouse_options, _raw_options, _gap_options)
     add(merge, _warehouse_options, _raw_options, _update_options)

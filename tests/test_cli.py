@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlab.cli import main
-from tests.builders import HEADER, arrow_table, at
+from tests.builders import HEADER, arrow_table, at, series
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +99,14 @@ def test_merges_orders_streams_and_upkeep_work_on_the_lasting_warehouse(run, hou
     assert run("stream", "update_lateness", updates, "--once")["n_late"] == "1"
 
 
+def test_readings_that_a_stream_set_aside_can_be_written_out(run, household, tmp_path):
+    for number, rows in enumerate([series([1, 2]), series([9], "2008-03-03 11:00")]):
+        pq.write_table(arrow_table("power_readings", rows), tmp_path / f"{number}.parquet")
+        run("stream", "filled_readings", str(tmp_path), "--once")
+    assert run("late", "filled_readings")["global_active_power"] == "9.0"
+    assert pq.read_table(household / "warehouse" / "late" / "filled_readings").num_rows == 1
+
+
 def test_results_are_printed_in_order(spark, odd_fleet, capsys):
     assert main(["query", "hourly_load_curve", odd_fleet, "--show", "60"]) == 0
     table = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
