@@ -4,6 +4,7 @@ Where a job has a record for every word, the records of one batch that go to the
 as one row of binary columns, a *block*. Spark partitions and shuffles the blocks.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
@@ -97,17 +98,6 @@ def field(blocks: pa.Table, name: str, dtype: type[np.generic]) -> np.ndarray:
     return arrays.from_binary(blocks[name], dtype)[0]
 
 
-def compressed(blocks: pa.Array) -> list[bytes]:
-    """One field of each block as a Zstandard frame, for values that repeat a great deal."""
-    return [pa.compress(block.as_buffer(), "zstd", asbytes=True) for block in blocks]
-
-
-def compressed_field(blocks: pa.Table, name: str, dtype: type[np.generic]) -> np.ndarray:
-    """As :func:`field`, for one that is :func:`compressed`."""
-    frames = pa.BufferReader(field(blocks, name, np.uint8))
-    return np.frombuffer(pa.CompressedInputStream(frames, "zstd").read(), dtype)
-
-
 def reduce_shards(
     blocks: DataFrame,
     n_shards: int,
@@ -118,11 +108,11 @@ def reduce_shards(
     """Shuffle the blocks by ``shard`` and apply ``reduce`` to all blocks of each shard.
 
     Each task takes consecutive shards, one at a time. ``max_tasks`` defaults to the session's
-    number of shuffle partitions.
+    number of shuffle partitions, or to the square root of the shards if that is more.
     """
     as_batch = _batch_maker(blocks, schema)
     n_partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(n_shards, max_tasks or n_partitions)
+    n_tasks = min(n_shards, max_tasks or max(n_partitions, math.isqrt(n_shards)))
     task = F.expr(f"int(bigint(shard) * {n_tasks} DIV {n_shards})")
     dealt = blocks.withColumn("task", task).repartitionById(n_tasks, "task")
     shards = dealt.groupBy("task", "shard")

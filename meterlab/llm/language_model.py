@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from meterlab.llm import arrays, batches
 from meterlab.llm.batches import Columns
+from meterlab.llm.exchange import Exchange, Records
 from meterlab.llm.hash_arrays import MAX_FILES, SHARD_CONTENTS, HashArrays, encode_shard
 from meterlab.llm.texts import ids_and_texts
 from meterlab.llm.words import Words
@@ -197,14 +198,12 @@ def _count_order(
     texts: DataFrame, length: int, longer: HashArrays | None, folder: str, n_shards: int
 ) -> Order:
     width = _FULL_WIDTH if longer else 1
-    blocks = batches.map_texts(
-        texts,
-        partial(_count_batch, length=length, longer=longer, n_shards=n_shards),
-        "shard int, hashes binary, counts binary",
-        batches.TEXT_BYTES_PER_BLOCK_BATCH,
-    )
-    sum_shard = partial(_sum_shard, n_shards=n_shards, width=width)
-    shards = batches.reduce_shards(blocks, n_shards, sum_shard, SHARD_CONTENTS, MAX_FILES)
+    fields = {"hashes": np.uint64, "counts": (np.float32, (width,))}
+    by_hash = Exchange(n_shards, fields, compressed=["counts"])
+    tally = partial(_count_batch, length=length, longer=longer, by_hash=by_hash)
+    blocks = batches.map_texts(texts, tally, by_hash.schema, batches.TEXT_BYTES_PER_BLOCK_BATCH)
+    sum_shard = partial(_sum_shard, n_shards=n_shards)
+    shards = by_hash.reduce(blocks, sum_shard, SHARD_CONTENTS, MAX_FILES)
     table = HashArrays.write(shards, f"{folder}/{length}-grams-{uuid.uuid4().hex}", n_shards, width)
 
     count, adjusted = F.col("counts")[COUNT], F.element_at("counts", ADJUSTED)
@@ -215,7 +214,7 @@ def _count_order(
 
 
 def _count_batch(
-    batch: pa.RecordBatch, length: int, longer: HashArrays | None, n_shards: int
+    batch: pa.RecordBatch, length: int, longer: HashArrays | None, by_hash: Exchange
 ) -> Columns:
     tokens = _Tokens(batch["text"])
     is_predicted = tokens.positions > 0
@@ -235,15 +234,13 @@ def _count_batch(
         counts[:, FOLLOWER_TOTAL] = total(next_adjusted * next_shares)
         for k, column in enumerate(counts[:, FOLLOWERS].T, 1):
             column[:] = total((np.minimum(next_adjusted, 3) == k) * next_shares)
-    shards = arrays.hash_range(distinct, n_shards)
-    blocks = batches.to_blocks(shards, hashes=distinct, counts=counts)
-    return {**blocks, "counts": batches.compressed(blocks["counts"])}
+    shards = arrays.hash_range(distinct, by_hash.n_shards)
+    return by_hash.send({"shard": shards, "hashes": distinct, "counts": counts})
 
 
-def _sum_shard(blocks: pa.Table, n_shards: int, width: int) -> Columns:
-    hashes, numbers = arrays.distinct_hashes(batches.field(blocks, "hashes", np.uint64))
-    parts = batches.compressed_field(blocks, "counts", np.float32).reshape(-1, width)
-    counts = np.empty((len(hashes), width), np.int64)
-    for column in range(width):
-        counts[:, column] = np.rint(np.bincount(numbers, parts[:, column]))
+def _sum_shard(parts: Records, n_shards: int) -> Columns:
+    hashes, numbers = arrays.distinct_hashes(parts["hashes"])
+    counts = np.empty((len(hashes), parts["counts"].shape[1]), np.int64)
+    for sums, column in zip(counts.T, parts["counts"].T):
+        sums[:] = np.rint(np.bincount(numbers, column))
     return {"content": [encode_shard(hashes, counts, n_shards)]}

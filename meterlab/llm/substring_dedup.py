@@ -5,8 +5,8 @@ shuffled to, and the other tells it from the rest of that shard. As shards have
 chance that a window is taken for another stays near 1e-13 however large the corpus is. All but the
 first occurrence of a window are repeats, and those that overlap or touch merge into one span.
 
-A batch settles its own repeats before the shuffle, so even a passage that is in every document
-reaches its shard only once per batch.
+A batch settles its own repeats before the shuffle, and in a large corpus so does each relay. Even a
+passage that is in every document thus reaches its shard only once from each of them.
 """
 
 from functools import partial
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from meterlab.llm import arrays, batches
 from meterlab.llm.batches import Columns
+from meterlab.llm.exchange import Exchange, Records
 from meterlab.llm.texts import ids_and_texts
 from meterlab.llm.words import SECOND_BASE, Words
 from meterlab.sources.scratch import store
 
 # Stands for the fingerprint of a window that is already known to be a repeat.
 _SETTLED = 0
-_PLACES = "shard int, doc_ids binary, starts binary"
+_PLACE = {"doc_ids": np.int64, "starts": np.int32}
+_WINDOW = {**_PLACE, "fingerprints": np.uint64}
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -53,61 +55,69 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("A window needs at least one word.")
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     n_shards = batches.shard_count(texts)
-    windows = batches.map_texts(
-        texts,
-        partial(_hash_windows, window=window, n_shards=n_shards),
-        f"{_PLACES}, fingerprints binary",
-        batches.TEXT_BYTES_PER_BLOCK_BATCH,
-    )
-    find_repeats = partial(_find_repeats, n_shards=n_shards)
-    repeats = batches.reduce_shards(windows, n_shards, find_repeats, _PLACES)
+    by_hash = Exchange(n_shards, _WINDOW, compressed=_PLACE, combine=_settle_and_spread)
+    by_document = Exchange(n_shards, _PLACE, compressed=_PLACE)
+
+    hashing = partial(_hash_windows, window=window, by_hash=by_hash)
+    windows = batches.map_texts(texts, hashing, by_hash.schema, batches.TEXT_BYTES_PER_BLOCK_BATCH)
+    find_repeats = partial(_find_repeats, by_document=by_document)
+    repeats = by_hash.reduce(windows, find_repeats, by_document.schema)
     schema = "doc_id long, spans array<struct<start: int, end: int>>"
-    return batches.reduce_shards(repeats, n_shards, partial(_merge_windows, window=window), schema)
+    return by_document.reduce(repeats, partial(_merge_windows, window=window), schema)
 
 
-def _hash_windows(batch: pa.RecordBatch, window: int, n_shards: int) -> Columns:
+def _hash_windows(batch: pa.RecordBatch, window: int, by_hash: Exchange) -> Columns:
     words = Words(batch["text"])
     first_words = words.window_starts(window)
     owners = words.owners[first_words]
-    doc_ids = batch["doc_id"].to_numpy()[owners]
-    starts = (first_words - words.offsets[owners]).astype(np.int32)
-    fingerprints = np.maximum(words.window_hashes(first_words, window), _SETTLED + 1)
     routes = words.window_hashes(first_words, window, SECOND_BASE)
-
-    settled = _later_occurrences(fingerprints, doc_ids, starts)
-    fingerprints[settled] = _SETTLED
-    routes[settled] = arrays.mix(doc_ids[settled])
-    shards = arrays.hash_range(routes, n_shards)
-    return _to_blocks(shards, doc_ids=doc_ids, starts=starts, fingerprints=fingerprints)
+    windows = {
+        "shard": arrays.hash_range(routes, by_hash.n_shards),
+        "doc_ids": batch["doc_id"].to_numpy()[owners],
+        "starts": (first_words - words.offsets[owners]).astype(np.int32),
+        "fingerprints": np.maximum(words.window_hashes(first_words, window), _SETTLED + 1),
+    }
+    return by_hash.send(windows)
 
 
-def _find_repeats(windows: pa.Table, n_shards: int) -> Columns:
-    """The repeats among a shard's windows, in blocks for the shards of their documents."""
-    fingerprints = batches.field(windows, "fingerprints", np.uint64)
-    doc_ids, starts = _places(windows)
-    is_repeat = fingerprints == _SETTLED
-    is_repeat[_later_occurrences(fingerprints, doc_ids, starts)] = True
-    doc_ids, starts = doc_ids[is_repeat], starts[is_repeat]
-    shards = arrays.hash_range(arrays.mix(doc_ids), n_shards)
-    return _to_blocks(shards, doc_ids=doc_ids, starts=starts)
-
-
-def _later_occurrences(
-    fingerprints: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
-) -> np.ndarray:
-    """The indices of the windows whose fingerprint also stands at an earlier place."""
-    shared = arrays.recurring(fingerprints)
-    offsets = arrays.run_offsets(fingerprints[shared])
+def _settle(windows: Records) -> Records:
+    """The windows, with those ``_SETTLED`` whose fingerprint also stands at an earlier place."""
+    shared = arrays.recurring(windows["fingerprints"])
+    doc_ids, starts, fingerprints = (windows[name][shared] for name in _WINDOW)
+    offsets = arrays.run_offsets(fingerprints)
 
     def is_least(values: np.ndarray) -> np.ndarray:
         return values == np.repeat(np.minimum.reduceat(values, offsets[:-1]), np.diff(offsets))
 
-    in_first_doc = is_least(doc_ids[shared])
-    return shared[~is_least(np.where(in_first_doc, starts[shared], np.iinfo(np.int32).max))]
+    is_earliest = is_least(np.where(is_least(doc_ids), starts, np.iinfo(np.int32).max))
+    settled = {**windows, "fingerprints": windows["fingerprints"].copy()}
+    settled["fingerprints"][shared[~is_earliest]] = _SETTLED
+    return settled
+
+
+def _settle_and_spread(windows: Records, n_shards: int) -> Records:
+    """Settled windows need not meet their like, so they are dealt out by their documents."""
+    windows = _settle(windows)
+    is_settled, shards = windows["fingerprints"] == _SETTLED, windows["shard"].copy()
+    shards[is_settled] = _document_shards(windows["doc_ids"][is_settled], n_shards)
+    return {**windows, "shard": shards}
+
+
+def _find_repeats(windows: Records, by_document: Exchange) -> Columns:
+    """The repeats among a shard's windows, in blocks for the shards of their documents."""
+    windows = _settle(windows)
+    is_repeat = windows["fingerprints"] == _SETTLED
+    places = {name: windows[name][is_repeat] for name in _PLACE}
+    shards = _document_shards(places["doc_ids"], by_document.n_shards)
+    return by_document.send({**places, "shard": shards})
+
+
+def _document_shards(doc_ids: np.ndarray, n_shards: int) -> np.ndarray:
+    return arrays.hash_range(arrays.mix(doc_ids), n_shards)
 
 
-def _merge_windows(repeats: pa.Table, window: int) -> Columns:
-    doc_ids, starts = _places(repeats)
+def _merge_windows(repeats: Records, window: int) -> Columns:
+    doc_ids, starts = (repeats[name] for name in _PLACE)
     order = np.lexsort((starts, doc_ids))
     doc_ids, starts = doc_ids[order], starts[order]
     is_break = (doc_ids[1:] != doc_ids[:-1]) | (np.diff(starts) > window)
@@ -120,17 +130,6 @@ def _merge_windows(repeats: pa.Table, window: int) -> Columns:
     }
 
 
-def _to_blocks(shards: np.ndarray, **fields: np.ndarray) -> Columns:
-    """Blocks with compressed places, which Spark's own codec packs worse the more shards exist."""
-    blocks = batches.to_blocks(shards, **fields)
-    return blocks | {name: batches.compressed(blocks[name]) for name in ("doc_ids", "starts")}
-
-
-def _places(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    field = partial(batches.compressed_field, blocks)
-    return field("doc_ids", np.int64), field("starts", np.int32)
-
-
 def _cut_out(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
     spans = batch["spans"].flatten()

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from meterlab.llm import arrays, batches, language_model
+from meterlab.llm import arrays, batches, exchange, language_model
 from meterlab.llm.hash_arrays import MappedShards, encode_shard
 from meterlab.llm.language_model import FALLBACK_DISCOUNTS, KneserNeyModel
 from tests.llm.corpora import ODD_TEXTS, documents, lower, rows_of, words_of
@@ -138,7 +138,11 @@ def test_a_model_in_a_store_that_only_spark_reaches(spark, tmp_path):
     assert scores(spark, model, texts) == pytest.approx(expected)
 
 
-def test_more_shards_make_no_more_files(spark, training_texts, trigrams, tmp_path, monkeypatch):
+@pytest.mark.parametrize("max_fan_out", [exchange.MAX_FAN_OUT, 20], ids=["direct", "relayed"])
+def test_more_shards_make_no_more_files(
+    spark, training_texts, trigrams, tmp_path, monkeypatch, max_fan_out
+):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", max_fan_out)
     monkeypatch.setattr(batches, "TEXT_BYTES_PER_SHARD", 1000)
     monkeypatch.setattr(language_model, "MAX_FILES", 3)
     model = KneserNeyModel.train(documents(spark, enumerate(training_texts)), folder=str(tmp_path))

@@ -1,5 +1,6 @@
 import pytest
 
+from meterlab.llm import batches, exchange
 from meterlab.llm.substring_dedup import remove_repeats, repeated_spans
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, rows_of, words_of
 
@@ -16,8 +17,14 @@ def cut_one_by_one(rows, window):
         yield doc_id, kept, len(words), len(removed)
 
 
-@pytest.mark.parametrize(("window", "partitions"), [(1, 2), (5, 1), (5, 7), (20, 3)])
-def test_the_result_equals_a_scan_in_order(spark, window, partitions):
+@pytest.mark.parametrize(
+    ("window", "partitions", "is_relayed"),
+    [(1, 2, False), (5, 1, False), (5, 7, False), (20, 3, False), (5, 16, True)],
+)
+def test_the_result_equals_a_scan_in_order(spark, monkeypatch, window, partitions, is_relayed):
+    if is_relayed:
+        monkeypatch.setattr(batches, "TEXT_BYTES_PER_SHARD", 30_000)
+        monkeypatch.setattr(exchange, "MAX_FAN_OUT", 20)
     passage = prose("passage", 60)
     texts = [
         *(prose(n, 40, vocabulary=3) for n in range(30)),
