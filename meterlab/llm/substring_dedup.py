@@ -13,19 +13,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.llm import arrays, batches
 from meterlab.llm.batches import Columns
 from meterlab.llm.exchange import Exchange, Records
-from meterlab.llm.texts import ids_and_texts
+from meterlab.llm.texts import ids_and_texts, text_or_empty
 from meterlab.llm.words import SECOND_BASE, Words
 from meterlab.sources.scratch import store
 
 # Stands for the fingerprint of a window that is already known to be a repeat.
 _SETTLED = 0
-_PLACE = {"doc_ids": np.int64, "starts": np.int32}
+_PLACE = {"doc_ids": np.int64, "variants": np.uint32, "starts": np.int32}
 _WINDOW = {**_PLACE, "fingerprints": np.uint64}
 
 
@@ -34,26 +34,37 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Returns a row for each row: ``doc_id``, the remaining ``text``, ``n_words`` before the cut and
     ``n_removed``. A removed word takes the white space after it along, and all other white space
-    stays. A null text becomes empty. Rows that share an id all lose the spans of that id.
+    stays. A null text becomes empty. Of rows that share an id, each loses only its own repeats.
     """
-    spans = store(repeated_spans(docs, window))
-    marked = ids_and_texts(docs).join(spans, "doc_id", "left")
+    texts = ids_and_texts(docs, _variant(docs))
+    marked = texts.join(store(_find_spans(texts, window)), ["doc_id", "variant"], "left")
     schema = "doc_id long, text string, n_words long, n_removed long"
     return batches.map_texts(marked, _cut_out, schema)
 
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
-    """``doc_id`` and ``spans`` of each document with words that an earlier window had too.
+    """``doc_id``, ``spans`` and ``variant`` of each text with words that an earlier window had too.
 
     A span has the number of its first word, ``start``, and of the word after it, ``end``. Earlier
-    means in a document with a smaller id, or further up in the same one, so a row that is repeated
-    with its id is no repeat of itself. Texts of fewer than ``window`` words have no windows, and
-    rows without an id take no part. Long texts are read whole. An empty table gives no rows.
-    Pass a stored table, so that a task that is run again reads the same batches.
+    means under a smaller id, or further up under the same one, so a row that is repeated with its
+    id is no repeat of itself. If any ids are shared, ``variant`` is the text's CRC-32, or else 0.
+    Texts of fewer than ``window`` words have no windows, and rows without an id take no part. Long
+    texts are read whole. An empty table gives no rows. Pass a stored table, so that a task that is
+    run again reads the same batches.
     """
+    return _find_spans(ids_and_texts(docs, _variant(docs)), window)
+
+
+def _variant(docs: DataFrame) -> Column:
+    """What tells the texts of one id apart. Where ids do so alone, it compresses to nothing."""
+    are_unique = docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    return (F.lit(0).cast("long") if are_unique else F.crc32(text_or_empty())).alias("variant")
+
+
+def _find_spans(texts: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
+    texts = texts.where(F.col("doc_id").isNotNull())
     n_shards = batches.shard_count(texts)
     by_hash = Exchange(n_shards, _WINDOW, compressed=_PLACE, combine=_settle_and_spread)
     by_document = Exchange(n_shards, _PLACE, compressed=_PLACE)
@@ -62,7 +73,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     windows = batches.map_texts(texts, hashing, by_hash.schema, batches.TEXT_BYTES_PER_BLOCK_BATCH)
     find_repeats = partial(_find_repeats, by_document=by_document)
     repeats = by_hash.reduce(windows, find_repeats, by_document.schema)
-    schema = "doc_id long, spans array<struct<start: int, end: int>>"
+    schema = "doc_id long, spans array<struct<start: int, end: int>>, variant long"
     return by_document.reduce(repeats, partial(_merge_windows, window=window), schema)
 
 
@@ -74,6 +85,7 @@ def _hash_windows(batch: pa.RecordBatch, window: int, by_hash: Exchange) -> Colu
     windows = {
         "shard": arrays.hash_range(routes, by_hash.n_shards),
         "doc_ids": batch["doc_id"].to_numpy()[owners],
+        "variants": batch["variant"].to_numpy().astype(np.uint32)[owners],
         "starts": (first_words - words.offsets[owners]).astype(np.int32),
         "fingerprints": np.maximum(words.window_hashes(first_words, window), _SETTLED + 1),
     }
@@ -81,9 +93,9 @@ def _hash_windows(batch: pa.RecordBatch, window: int, by_hash: Exchange) -> Colu
 
 
 def _settle(windows: Records) -> Records:
-    """The windows, with those ``_SETTLED`` whose fingerprint also stands at an earlier place."""
+    """One window for each place, ``_SETTLED`` if its fingerprint also stands at an earlier one."""
     shared = arrays.recurring(windows["fingerprints"])
-    doc_ids, starts, fingerprints = (windows[name][shared] for name in _WINDOW)
+    doc_ids, variants, starts, fingerprints = (windows[name][shared] for name in _WINDOW)
     offsets = arrays.run_offsets(fingerprints)
 
     def is_least(values: np.ndarray) -> np.ndarray:
@@ -92,7 +104,11 @@ def _settle(windows: Records) -> Records:
     is_earliest = is_least(np.where(is_least(doc_ids), starts, np.iinfo(np.int32).max))
     settled = {**windows, "fingerprints": windows["fingerprints"].copy()}
     settled["fingerprints"][shared[~is_earliest]] = _SETTLED
-    return settled
+
+    texts = arrays.mix(arrays.mix(doc_ids) + variants)
+    places, order = arrays.sort_hashes(arrays.mix(texts + starts.view(np.uint32)))
+    of_repeated_rows = shared[order[1:][places[1:] == places[:-1]]]
+    return {name: np.delete(values, of_repeated_rows) for name, values in settled.items()}
 
 
 def _settle_and_spread(windows: Records, n_shards: int) -> Records:
@@ -117,16 +133,17 @@ def _document_shards(doc_ids: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def _merge_windows(repeats: Records, window: int) -> Columns:
-    doc_ids, starts = (repeats[name] for name in _PLACE)
-    order = np.lexsort((starts, doc_ids))
-    doc_ids, starts = doc_ids[order], starts[order]
-    is_break = (doc_ids[1:] != doc_ids[:-1]) | (np.diff(starts) > window)
-    opens, closes = np.r_[True, is_break], np.r_[is_break, True]
+    order = np.lexsort([repeats[name] for name in reversed(_PLACE)])
+    doc_ids, variants, starts = (repeats[name][order] for name in _PLACE)
+    is_new_text = np.r_[True, (doc_ids[1:] != doc_ids[:-1]) | (variants[1:] != variants[:-1])]
+    opens = is_new_text | (np.diff(starts, prepend=starts[0]) > window)
+    closes = np.roll(opens, -1)
     spans = pa.StructArray.from_arrays([starts[opens], starts[closes] + window], ["start", "end"])
-    offsets = arrays.run_offsets(doc_ids[opens])
+    offsets = np.append(np.flatnonzero(is_new_text[opens]), len(spans))
     return {
-        "doc_id": doc_ids[opens][offsets[:-1]],
+        "doc_id": doc_ids[is_new_text],
         "spans": pa.LargeListArray.from_arrays(offsets, spans),
+        "variant": variants[is_new_text],
     }
 
 

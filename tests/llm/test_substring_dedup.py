@@ -42,17 +42,35 @@ def test_the_result_equals_a_scan_in_order(spark, monkeypatch, window, partition
 
 def test_windows_that_overlap_or_touch_merge_and_other_white_space_stays(spark):
     docs = documents(spark, [(1, "a b c . d e"), (2, " x\na b  c d e\ny\td e")])
-    assert rows_of(repeated_spans(docs, window=2)) == [(2, [(1, 6), (7, 9)])]
+    assert rows_of(repeated_spans(docs, window=2)) == [(2, [(1, 6), (7, 9)], 0)]
     assert rows_of(remove_repeats(docs, window=2))[1] == (2, " x\ny\t", 9, 7)
 
 
 def test_null_and_shared_ids(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "c a b d"), (2, "c a b d"), (2, "e f")]
-    expected = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "c d"), (2, "c d"), (2, "e ")]
+    expected = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "c d"), (2, "c d"), (2, "e f")]
     result = remove_repeats(documents(spark, rows), window=2)
     assert rows_of(result, "doc_id", "text") == in_order(expected)
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_texts_under_one_id_lose_only_their_own_repeats(spark, partitions):
+    cases = {"a b c d": "c d", "a b e f": "e f", "g h a b": "g h ", "i j k l": "i j k l"}
+    docs = documents(spark, [(1, "a b"), *((2, text) for text in cases)], partitions)
+    expected = [(1, "a b"), *((2, kept) for kept in cases.values())]
+    assert rows_of(remove_repeats(docs, window=2), "doc_id", "text") == expected
+
+
+def test_a_batch_sends_a_row_once_however_often_it_is_repeated(spark, monkeypatch):
+    shuffled, reduce_shards = [], batches.reduce_shards
+    monkeypatch.setattr(
+        batches, "reduce_shards", lambda *given: shuffled.append(given[0]) or reduce_shards(*given)
+    )
+    docs = documents(spark, [(1, "a b c"), *[(2, "a b c d")] * 500], partitions=1)
+    assert rows_of(repeated_spans(docs, window=2), "doc_id", "spans") == [(2, [(0, 3)])]
+    assert shuffled[0].selectExpr("sum(length(fingerprints)) / 8").first()[0] == 2 + 3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short")]])
 def test_a_table_without_windows_loses_nothing(spark, rows):
     expected = [(doc_id, text or "", len(words_of(text)), 0) for doc_id, text in rows]
