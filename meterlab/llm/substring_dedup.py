@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meterlab.llm import arrays, batches
 from meterlab.llm.batches import Columns
 from meterlab.llm.exchange import Exchange, Records
-from meterlab.llm.texts import ids_and_texts, text_or_empty
+from meterlab.llm.texts import ids_and_texts, text_or_empty, with_edits
 from meterlab.llm.words import SECOND_BASE, Words
 from meterlab.sources.scratch import store
 
@@ -37,7 +37,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     stays. A null text becomes empty. Of rows that share an id, each loses only its own repeats.
     """
     texts = ids_and_texts(docs, _variant(docs))
-    marked = texts.join(store(_find_spans(texts, window)), ["doc_id", "variant"], "left")
+    marked = with_edits(texts, store(_find_spans(texts, window)), ["doc_id", "variant"])
     schema = "doc_id long, text string, n_words long, n_removed long"
     return batches.map_texts(marked, _cut_out, schema)
 

@@ -1,6 +1,7 @@
-"""What a word is, and other column expressions over documents."""
+"""What a word is, and other small steps over tables of documents."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,15 @@ def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(doc_id().alias("doc_id"), text_or_empty().alias("text"), *more)
 
 
+def with_edits(texts: DataFrame, edits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each text its row of ``edits``, or nulls, without sorting the texts.
+
+    Lists of edits grow with the corpus and compress so well that their stored size says little
+    about their size in memory, so they are never broadcast.
+    """
+    return texts.join(edits.hint("shuffle_hash"), list(keys), "left")
+
+
 def doc_id() -> Column:
     """A document's id as a long, whichever integer type its table has."""
     return F.col("doc_id").cast("long")
