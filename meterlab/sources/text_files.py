@@ -24,6 +24,7 @@ from meterlab.operators.series import rows_so_far
 from meterlab.runtime import BYTES_PER_TASK, estimated_bytes, materialize, task_count
 from meterlab.schema import MEASURES, METER, READING_KEY, TS
 from meterlab.sources.inputs import DEFAULT_METER_ID
+from meterlab.sources.scratch import Store, store
 
 FILE = "file_id"
 FILE_NAME = "file_name"
@@ -83,13 +84,14 @@ def locate_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr(*_FILE_IDENTITY, split, "value AS line_text")
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Turn :func:`locate_lines` into the table of lines.
+def number_lines(located: DataFrame, hold: Store = store) -> DataFrame:
+    """Turn :func:`locate_lines` into the table of lines, which ``hold`` keeps in compressed columns.
 
-    Lines are counted inside each split as it is read; only the splits' counts meet per file.
+    Lines are counted inside each split as it is read; only the splits' counts meet per file, and
+    they are found without reading the text again.
     """
     # Stored at once, so that a line keeps its serial number even if an executor is lost.
-    lines = materialize(located.withColumn("serial", F.monotonically_increasing_id()))
+    lines = hold(located.withColumn("serial", F.monotonically_increasing_id()))
     in_file = rows_so_far(Window.partitionBy(FILE).orderBy("split_start"))
     splits = materialize(
         lines.groupBy(FILE, FILE_NAME, "split_start")

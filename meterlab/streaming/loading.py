@@ -8,6 +8,7 @@ from meterlab.runtime import cached, materialize
 from meterlab.schema import RAW_TABLE, TABLE_SCHEMAS
 from meterlab.sources import text_files
 from meterlab.sources.monthly_table import MonthlyTable, meter_days
+from meterlab.sources.scratch import temporary_tables
 from meterlab.streaming.jobs import TableStreamJob
 
 
@@ -22,11 +23,12 @@ class FileIngest(TableStreamJob):
     schema = TABLE_SCHEMAS[RAW_TABLE]
 
     def commit(self, batch: DataFrame, table: MonthlyTable) -> None:
-        lines = batch if "line_no" in batch.columns else text_files.number_lines(batch)
-        with cached(text_files.check_lines(lines)) as checked:
-            readings = screen_files(checked, self.warehouse)
-            stored = table.read_days(materialize(meter_days(readings)))
-            table.append(readings.distinct().subtract(stored))
+        with temporary_tables(self.spark) as hold:
+            lines = batch if "line_no" in batch.columns else text_files.number_lines(batch, hold)
+            with cached(text_files.check_lines(lines)) as checked:
+                readings = screen_files(checked, self.warehouse)
+                stored = table.read_days(materialize(meter_days(readings)))
+                table.append(readings.distinct().subtract(stored))
 
 
 class ReadingUpserts(TableStreamJob):

@@ -1,9 +1,11 @@
 """Reading and judging delivered files. The corrupted lines here are made up for the tests."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 
+from meterlab.runtime import checkpoint_folder
 from meterlab.schema import METER, POWER, TS, VOLTAGE
 from meterlab.sources import text_files
 from tests.builders import HEADER, at, file_lines, frame, tuples
@@ -78,3 +80,14 @@ def test_files_keep_their_line_numbers_however_they_are_split(spark, configure,
     found = tuples(text_files.read_lines(spark, str(tmp_path)), METER, "line_no", "line_text")
     assert found[:2] == [(0, 1, "a\r"), (0, 2, "b")]
     assert found[2:] == [(42, n, text) for n, text in enumerate(lines, 1)]
+
+
+def test_numbered_lines_take_less_room_than_their_file(spark, tmp_path):
+    delivery = tmp_path / "delivery.txt"
+    delivery.write_text("\n".join(GOOD.replace("2.400", str(n / 1000)) for n in range(20_000)))
+    shared = Path(checkpoint_folder(spark).removeprefix("file:"))
+    earlier = set(shared.rglob("part-*"))
+    lines = text_files.read_lines(spark, str(delivery))
+    written = sum(part.stat().st_size for part in set(shared.rglob("part-*")) - earlier)
+    assert lines.count() == 20_000
+    assert 0 < written < delivery.stat().st_size / 2
