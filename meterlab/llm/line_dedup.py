@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.llm.texts import WHITESPACE, ascii_lower, doc_id, text_or_empty
+from meterlab.llm.texts import WHITESPACE, ascii_lower, doc_id, text_or_empty, with_edits
 from meterlab.operators.joins import balanced_lookup
 from meterlab.runtime import default_settings, task_count
 from meterlab.sources import storage
@@ -131,7 +131,7 @@ class LineIndex:
             dropped = store(hits.groupBy(_TEXT_KEY).agg(F.collect_set("line_no").alias("dropped")))
 
         rows = docs.select(*_text_key(), F.struct("*").alias("row"))
-        marked = rows.join(dropped, _TEXT_KEY, "left").select("row", "row.text", "dropped")
+        marked = with_edits(rows, dropped, _TEXT_KEY).select("row", "row.text", "dropped")
         split = marked.withColumns({"lines": _lines(), "dropped": F.ifnull("dropped", F.array())})
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         return split.select(

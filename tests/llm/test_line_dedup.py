@@ -95,3 +95,10 @@ def test_a_batch_does_not_store_keys_that_are_already_frequent(spark, tmp_path):
     assert rows_of(index.strip(latest), "text") == [("ab\nnews",)]
     with pytest.raises(ValueError, match="was built with"):
         LineIndex(spark, str(tmp_path), n_buckets=1, min_docs=5)
+
+
+def test_even_few_dropped_lines_are_not_broadcast_and_no_text_is_sorted(spark, capsys):
+    docs = documents(spark, [(1, "a"), (2, "a")])
+    drop_frequent_lines(docs, min_docs=2, n_batches=1).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan and "Sort" not in plan
