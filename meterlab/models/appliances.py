@@ -67,7 +67,8 @@ def _runs_by_kind(series: DataFrame, min_kw: float) -> DataFrame:
     """
     remainder = F.col(UNMETERED)
     remainders = series.select(METER, BLOCK, TS, unmetered_wh().alias(UNMETERED))
-    levelled = remainders.join(_always_on(remainders), [METER, BLOCK])
+    # Each task hashes the levels of its own blocks, so the join needs no sort of the readings.
+    levelled = remainders.join(_always_on(remainders).hint("shuffle_hash"), [METER, BLOCK])
     rows = with_neighbours(levelled).withColumn("excess_wh", remainder - F.col("always_on"))
     excess_kw = F.col("excess_wh") * KW_PER_WH
     # Each band spans a factor of three in power, wide enough for one appliance's jitter.

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from meterlab.models import appliances
 from meterlab.operators import events
 from meterlab.operators.series import ROWS_PER_TASK_SETTING, Layout, merged_series
 from meterlab.schema import MEASURES, SUB_METERS
@@ -42,3 +43,9 @@ def test_cycles_are_sought_in_as_many_tasks_as_the_rows_need(fleet, small_tasks,
     )
     assert block_tasks(executed_plan(cycles, capsys)) >= N_ROWS / ROWS_PER_TASK
     assert_same_rows(cycles, expected)
+
+
+def test_activations_are_sought_in_bounded_tasks_that_hash_their_levels(fleet, small_tasks, capsys):
+    plan = executed_plan(appliances._runs_by_kind(merged_series(fleet), 0.12), capsys)
+    assert block_tasks(plan) >= N_ROWS / ROWS_PER_TASK
+    assert re.findall(r"\w+Join", plan) == ["ShuffledHashJoin"]
