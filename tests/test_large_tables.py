@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterlab.models import appliances
 from meterlab.operators import events
+from meterlab.operators.cleaning import clean_readings
 from meterlab.operators.series import ROWS_PER_TASK_SETTING, Layout, merged_series
-from meterlab.schema import MEASURES, SUB_METERS
+from meterlab.plans import cleaning
+from meterlab.schema import CLEAN_TABLE, MEASURES, MONTH, SUB_METERS
 from meterlab.sources.scratch import store
 from tests.builders import readings, series
 from tests.compare import assert_same_rows
@@ -31,6 +34,23 @@ def small_tasks(configure):
     configure(ROWS_PER_TASK_SETTING, ROWS_PER_TASK)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that were written as Parquet, by the last two parts of their folder."""
+    frames, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        frames["/".join(path.split("/")[-2:])] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
+def shuffles_all_at_the_end(plan):
+    return "Exchange" in plan.partition("Union")[0]
+
+
 def block_tasks(plan):
     dealt = r"hashpartitioning\(meter_id#\d+L, block#\d+L, (\d+)\), REPARTITION_BY_NUM"
     return min(map(int, re.findall(dealt, plan)), default=0)
@@ -49,3 +69,13 @@ def test_activations_are_sought_in_bounded_tasks_that_hash_their_levels(fleet, s
     plan = executed_plan(appliances._runs_by_kind(merged_series(fleet), 0.12), capsys)
     assert block_tasks(plan) >= N_ROWS / ROWS_PER_TASK
     assert re.findall(r"\w+Join", plan) == ["ShuffledHashJoin"]
+
+
+def test_clean_rows_are_written_by_the_tasks_that_cleaned_them(
+    fleet, warehouse, small_tasks, written, capsys
+):
+    published = cleaning.publish_clean(fleet, warehouse)
+    plan = executed_plan(written[f"{CLEAN_TABLE}/version=0"], capsys)
+    assert not shuffles_all_at_the_end(plan)
+    assert plan.count("FileScan") == 1
+    assert_same_rows(published.drop(MONTH), clean_readings(fleet, layout=Layout()))
