@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from meterlab.models import appliances
-from meterlab.operators import events
+from meterlab.operators import events, joins
 from meterlab.operators.cleaning import clean_readings
+from meterlab.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from meterlab.operators.series import ROWS_PER_TASK_SETTING, Layout, merged_series
+from meterlab.operators.updates import apply_updates
 from meterlab.plans import cleaning
 from meterlab.schema import CLEAN_TABLE, MEASURES, MONTH, SUB_METERS
+from meterlab.sources import monthly_table
 from meterlab.sources.scratch import store
-from tests.builders import readings, series
+from tests.builders import at, frame, readings, series
 from tests.compare import assert_same_rows
 from tests.test_execution_plans import executed_plan
 
@@ -34,6 +37,24 @@ def small_tasks(configure):
     configure(ROWS_PER_TASK_SETTING, ROWS_PER_TASK)
 
 
+@pytest.fixture
+def large_tables(small_tasks, monkeypatch):
+    monkeypatch.setattr(monthly_table, "_SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(monthly_table, "_SMALL_CHANGE_BYTES", 0)
+
+
+@pytest.fixture
+def updates(spark):
+    """A withdrawal beside a gap, a correction and a late reading."""
+    received = at("2008-03-05")
+    rows = [
+        (1, 1, at("2008-02-27 22:00"), received, True),
+        (2, 2, at("2008-03-01 00:00"), received, False, *[50.0] * 7),
+        (3, 2, at("2008-03-02 00:30"), received, False, *[60.0] * 7),
+    ]
+    return frame(spark, "reading_updates", rows)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The frames that were written as Parquet, by the last two parts of their folder."""
@@ -79,3 +100,24 @@ def test_clean_rows_are_written_by_the_tasks_that_cleaned_them(
     assert not shuffles_all_at_the_end(plan)
     assert plan.count("FileScan") == 1
     assert_same_rows(published.drop(MONTH), clean_readings(fleet, layout=Layout()))
+
+
+@pytest.mark.parametrize("words", [joins.FILTER_WORDS, 1])
+def test_a_large_refresh_equals_a_full_cleaning_however_full_the_filter(
+    fleet, updates, warehouse, large_tables, configure, monkeypatch, words
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    configure(MAX_BROADCAST_ROWS_SETTING, -1)
+    cleaning.publish_clean(fleet, warehouse)
+    refreshed = cleaning.refresh_clean(fleet, updates, warehouse).drop(MONTH)
+    assert_same_rows(refreshed, clean_readings(apply_updates(fleet, updates), layout=Layout()))
+
+
+def test_only_rows_near_a_removed_one_are_joined(spark, fleet, warehouse, large_tables):
+    table = warehouse.readings("readings")
+    table.overwrite(fleet)
+    for power in (70, 80):
+        table.upsert(readings(spark, series([power], "2008-03-01 01:01")))
+    scanned, joined = table._current_rows(None)
+    assert (scanned.count(), joined.count()) == (N_ROWS, 1)
+    assert table.read().where("global_active_power = 70").isEmpty()
