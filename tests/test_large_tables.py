@@ -11,7 +11,7 @@ from meterlab.operators.cleaning import clean_readings
 from meterlab.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from meterlab.operators.series import ROWS_PER_TASK_SETTING, Layout, merged_series
 from meterlab.operators.updates import apply_updates
-from meterlab.plans import cleaning
+from meterlab.plans import cleaning, upkeep
 from meterlab.schema import CLEAN_TABLE, MEASURES, MONTH, SUB_METERS
 from meterlab.sources import monthly_table
 from meterlab.sources.scratch import store
@@ -121,3 +121,15 @@ def test_only_rows_near_a_removed_one_are_joined(spark, fleet, warehouse, large_
     scanned, joined = table._current_rows(None)
     assert (scanned.count(), joined.count()) == (N_ROWS, 1)
     assert table.read().where("global_active_power = 70").isEmpty()
+
+
+def test_compacting_leaves_untouched_rows_in_the_tasks_that_read_them(
+    spark, fleet, warehouse, large_tables, written, capsys
+):
+    table = warehouse.readings("readings")
+    table.overwrite(fleet)
+    table.upsert(readings(spark, series([70, 80], "2008-02-29 23:00", minutes=[0, 60])))
+    expected = store(table.read())
+    table.compact()
+    assert not shuffles_all_at_the_end(executed_plan(written["readings/version=2"], capsys))
+    assert_same_rows(upkeep.compact_table(warehouse, "readings"), expected)
