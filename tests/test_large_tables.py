@@ -12,6 +12,7 @@ from meterlab.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from meterlab.operators.series import ROWS_PER_TASK_SETTING, Layout, merged_series
 from meterlab.operators.updates import apply_updates
 from meterlab.plans import cleaning, upkeep
+from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
 from meterlab.schema import CLEAN_TABLE, MEASURES, MONTH, SUB_METERS
 from meterlab.sources import monthly_table
 from meterlab.sources.scratch import store
@@ -133,3 +134,13 @@ def test_compacting_leaves_untouched_rows_in_the_tasks_that_read_them(
     table.compact()
     assert not shuffles_all_at_the_end(executed_plan(written["readings/version=2"], capsys))
     assert_same_rows(upkeep.compact_table(warehouse, "readings"), expected)
+
+
+def test_readings_are_shuffled_once_on_their_way_into_the_current_table(
+    fleet, updates, warehouse, large_tables, written, capsys
+):
+    current = CurrentReadings(warehouse.readings(CURRENT_TABLE))
+    current.load(fleet)
+    assert executed_plan(written[f"{CURRENT_TABLE}/version=0"], capsys).count("Exchange") == 1
+    current.merge(updates)
+    assert_same_rows(current.read().select(fleet.columns), apply_updates(fleet, updates))
