@@ -11,7 +11,7 @@ from meterlab.operators.cleaning import clean_readings
 from meterlab.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from meterlab.operators.series import ROWS_PER_TASK_SETTING, Layout, merged_series
 from meterlab.operators.updates import apply_updates
-from meterlab.plans import cleaning, upkeep
+from meterlab.plans import cleaning, closing, upkeep
 from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
 from meterlab.schema import CLEAN_TABLE, MEASURES, MONTH, SUB_METERS
 from meterlab.sources import monthly_table
@@ -144,3 +144,16 @@ def test_readings_are_shuffled_once_on_their_way_into_the_current_table(
     assert executed_plan(written[f"{CURRENT_TABLE}/version=0"], capsys).count("Exchange") == 1
     current.merge(updates)
     assert_same_rows(current.read().select(fleet.columns), apply_updates(fleet, updates))
+
+
+def test_a_close_never_broadcasts_the_keys_of_readings(
+    fleet, updates, warehouse, large_tables, written, capsys
+):
+    for cut_off in (at("2008-03-02"), closing.EVERYTHING):
+        closing.close_books(fleet, updates, cut_off, warehouse, thresholds=[0])
+    for rows in written.values():
+        rows.explain()
+    by_key = re.findall(r"(\w+Join) \[meter_id#\d+L, reading_ts#", capsys.readouterr().out)
+    assert set(by_key) == {"SortMergeJoin"}
+    expected = clean_readings(apply_updates(fleet, updates), layout=Layout())
+    assert_same_rows(warehouse.readings(CLEAN_TABLE).read(), expected)
