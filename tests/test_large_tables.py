@@ -4,16 +4,17 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from meterlab.models import appliances
 from meterlab.operators import events, joins
-from meterlab.operators.cleaning import clean_readings
+from meterlab.operators.cleaning import clean_readings, with_energy
 from meterlab.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from meterlab.operators.series import ROWS_PER_TASK_SETTING, Layout, merged_series
 from meterlab.operators.updates import apply_updates
-from meterlab.plans import cleaning, closing, upkeep
+from meterlab.plans import analysis, cleaning, closing, upkeep
 from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
-from meterlab.schema import CLEAN_TABLE, MEASURES, MONTH, SUB_METERS
+from meterlab.schema import CLEAN_TABLE, MEASURES, METER, MONTH, SUB_METERS
 from meterlab.sources import monthly_table
 from meterlab.sources.scratch import store
 from tests.builders import at, frame, readings, series
@@ -157,3 +158,15 @@ def test_a_close_never_broadcasts_the_keys_of_readings(
     assert set(by_key) == {"SortMergeJoin"}
     expected = clean_readings(apply_updates(fleet, updates), layout=Layout())
     assert_same_rows(warehouse.readings(CLEAN_TABLE).read(), expected)
+
+
+@pytest.mark.parametrize("analyse", [analysis.analyse_consumption])
+def test_an_analysis_keeps_each_meters_hours_in_one_task(
+    fleet, warehouse, configure, monkeypatch, analyse
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    shared, cached = [], analysis.cached
+    monkeypatch.setattr(analysis, "cached", lambda rows: shared.append(rows) or cached(rows))
+    analyse(with_energy(fleet), warehouse)
+    [usage] = shared
+    assert usage.select(METER, F.spark_partition_id()).distinct().count() == 4
