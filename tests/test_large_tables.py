@@ -160,7 +160,7 @@ def test_a_close_never_broadcasts_the_keys_of_readings(
     assert_same_rows(warehouse.readings(CLEAN_TABLE).read(), expected)
 
 
-@pytest.mark.parametrize("analyse", [analysis.analyse_consumption])
+@pytest.mark.parametrize("analyse", [analysis.analyse_consumption, analysis.analyse_tariff])
 def test_an_analysis_keeps_each_meters_hours_in_one_task(
     fleet, warehouse, configure, monkeypatch, analyse
 ):
