@@ -12,7 +12,7 @@ from meterlab.operators.cleaning import clean_readings, with_energy
 from meterlab.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from meterlab.operators.series import ROWS_PER_TASK_SETTING, Layout, merged_series
 from meterlab.operators.updates import apply_updates
-from meterlab.plans import analysis, cleaning, closing, upkeep
+from meterlab.plans import analysis, cleaning, closing, reports, upkeep
 from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
 from meterlab.schema import CLEAN_TABLE, MEASURES, METER, MONTH, SUB_METERS
 from meterlab.sources import monthly_table
@@ -170,3 +170,11 @@ def test_an_analysis_keeps_each_meters_hours_in_one_task(
     analyse(with_energy(fleet), warehouse)
     [usage] = shared
     assert usage.select(METER, F.spark_partition_id()).distinct().count() == 4
+
+
+def test_a_monthly_report_adds_up_no_circuit(fleet, warehouse, monkeypatch):
+    shared, cached = [], reports.cached
+    monkeypatch.setattr(reports, "cached", lambda rows: shared.append(rows) or cached(rows))
+    assert reports.report_month(fleet, "2008-03", warehouse).count() == 4
+    [usage] = shared
+    assert not [name for name in usage.columns if name.endswith("_wh")]
