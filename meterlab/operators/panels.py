@@ -1,5 +1,7 @@
 """The dashboard's panels, computed from usage for a selection of meters, ranges and tariffs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,8 +85,9 @@ def load_curve(usage: DataFrame, selection: Selection) -> DataFrame:
 
 def hourly_by_day_type(usage: DataFrame, selection: Selection) -> DataFrame:
     """The weekday and the weekend load curve, for the hours with known power."""
-    hours = by_hour(usage.where(F.col("n_power") > 0)).withColumn("is_weekend", is_weekend(DAY))
-    totals = selection.combine(hours, _POWER_FACTS, by=[HOUR, "is_weekend"])
+    known = usage.where(F.col("n_power") > 0)
+    daily = _daily_power_facts(known).withColumn("is_weekend", is_weekend(DAY))
+    totals = _combine_by_hour(daily, selection, by=["is_weekend"])
     return totals.groupBy(*selection.keys, HOUR).agg(*day_type_means(F.col("is_weekend")))
 
 
@@ -103,6 +106,35 @@ def circuit_breakdown(usage: DataFrame, selection: Selection) -> DataFrame:
     )
 
 
+def _daily_power_facts(usage: DataFrame) -> DataFrame:
+    """One row per meter and day with ``<fact>_<hour>``, which is null for an hour without rows.
+
+    With the hours side by side, a selection groups and joins one row for a day instead of 24.
+    """
+    entry = F.when(F.col(HOUR).isNotNull(), F.struct(HOUR, F.struct(*_POWER_FACTS)))
+    hours = F.map_from_entries(F.collect_list(entry)).alias("hours")
+    daily = by_hour(usage).groupBy(METER, DAY).agg(hours)
+    facts = [
+        f"hours[{hour}].{fact} AS {fact}_{hour}"
+        for fact in _POWER_FACTS
+        for hour in range(HOURS_PER_DAY)
+    ]
+    return daily.selectExpr(METER, DAY, *facts)
+
+
+def _combine_by_hour(daily: DataFrame, selection: Selection, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`_daily_power_facts` over each range, as a row for each hour of day that has rows."""
+    hours = range(HOURS_PER_DAY)
+    facts = {f"{fact}_{hour}": combine for fact, combine in _POWER_FACTS.items() for hour in hours}
+    cells = ", ".join(f"{hour}, kw_sum_{hour}, n_power_{hour}" for hour in hours)
+    return (
+        selection.combine(daily, facts, by)
+        .selectExpr("*", f"stack({HOURS_PER_DAY}, {cells}) AS ({HOUR}, kw_sum, n_power)")
+        .where(F.col("n_power").isNotNull())
+        .drop(*facts)
+    )
+
+
 def _daily_kpi_facts(usage: DataFrame) -> DataFrame:
     """One row per meter and day. Energy stays split by hour, since peak hours vary by request."""
     hours = [

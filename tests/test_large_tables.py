@@ -7,11 +7,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterlab.models import appliances
-from meterlab.operators import events, joins
+from meterlab.operators import events, joins, panels
 from meterlab.operators.cleaning import clean_readings, with_energy
+from meterlab.operators.date_ranges import RequestRanges
 from meterlab.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from meterlab.operators.series import ROWS_PER_TASK_SETTING, Layout, merged_series
 from meterlab.operators.updates import apply_updates
+from meterlab.operators.usage import usage_of
 from meterlab.plans import analysis, cleaning, closing, reports, upkeep
 from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
 from meterlab.schema import CLEAN_TABLE, MEASURES, METER, MONTH, SUB_METERS
@@ -178,3 +180,18 @@ def test_a_monthly_report_adds_up_no_circuit(fleet, warehouse, monkeypatch):
     assert reports.report_month(fleet, "2008-03", warehouse).count() == 4
     [usage] = shared
     assert not [name for name in usage.columns if name.endswith("_wh")]
+
+
+@pytest.mark.parametrize("panel", [panels.hourly_by_day_type])
+def test_curves_of_ranges_are_combined_from_one_row_a_day(spark, fleet, monkeypatch, panel):
+    request = (1, 1, at("2008-02-28").date(), at("2008-03-01").date(), 0.2, 0.12, 6, 22)
+    selection = RequestRanges(frame(spark, "dashboard_requests", [request]))
+    sizes, combine = [], selection.combine
+
+    def counting(daily, facts, by=()):
+        sizes.append(daily.count())
+        return combine(daily, facts, by)
+
+    monkeypatch.setattr(selection, "combine", counting)
+    assert panel(usage_of(fleet), selection).count() == 24
+    assert sizes == [4 * 5]
