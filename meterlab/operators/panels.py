@@ -75,7 +75,7 @@ def daily_energy(usage: DataFrame, selection: Selection) -> DataFrame:
 
 def load_curve(usage: DataFrame, selection: Selection) -> DataFrame:
     """Unrounded mean power by hour of day, with the tariff's peak hours marked."""
-    return selection.combine(by_hour(usage), _POWER_FACTS, by=[HOUR]).select(
+    return _combine_by_hour(_daily_power_facts(usage), selection).select(
         *selection.keys,
         HOUR,
         F.try_divide("kw_sum", "n_power").alias("avg_active_kw"),

@@ -182,7 +182,7 @@ def test_a_monthly_report_adds_up_no_circuit(fleet, warehouse, monkeypatch):
     assert not [name for name in usage.columns if name.endswith("_wh")]
 
 
-@pytest.mark.parametrize("panel", [panels.hourly_by_day_type])
+@pytest.mark.parametrize("panel", [panels.hourly_by_day_type, panels.load_curve])
 def test_curves_of_ranges_are_combined_from_one_row_a_day(spark, fleet, monkeypatch, panel):
     request = (1, 1, at("2008-02-28").date(), at("2008-03-01").date(), 0.2, 0.12, 6, 22)
     selection = RequestRanges(frame(spark, "dashboard_requests", [request]))
