@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from meterlab.functions.rounding import TOLERANCE
 from meterlab.models import kernels
 from meterlab.models.shapes import PACK, SHAPE, pack_shapes
+from meterlab.operators.joins import lookup
 from meterlab.operators.ranks import top_rows
 from meterlab.runtime import task_count
 from meterlab.schema import METER
@@ -86,10 +87,34 @@ def _descend(homes: DataFrame, layers: list[DataFrame], width: int) -> DataFrame
 
 
 def _search(seekers: DataFrame, members: DataFrame, n: int) -> DataFrame:
-    """For each seeker, the ``n`` nearest members in each pack of the cells that it visits."""
-    others = pack_shapes(members, ["cell"], _PACK_SIZE).toDF("cell", "part", "other_ids", "others")
-    pairs = pack_shapes(seekers, ["cell"], _PACK_SIZE).join(others, "cell")
-    arrays = pairs.repartition(task_count(pairs), "cell", PACK, "part").drop("cell", PACK, "part")
+    """For each seeker, the ``n`` nearest members in each pack of the cells that it visits.
+
+    Every pack of a cell's seekers meets every pack, or *part*, of its members. The meetings are
+    numbered first, so the shapes reach them in one shuffle.
+    """
+    n_packs = F.ceil(F.count("*") / _PACK_SIZE)
+    packs = seekers.groupBy("cell").agg(n_packs.alias(PACK))
+    counts = store(packs.join(members.groupBy("cell").agg(n_packs.alias("part")), "cell"))
+
+    def invited(homes: DataFrame, role: str, own: str, opposite: str) -> DataFrame:
+        return lookup(homes, counts, ["cell"]).select(
+            "cell",
+            F.pmod(F.xxhash64(METER), own).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)).alias(opposite),
+            F.struct(METER, SHAPE).alias(role),
+        )
+
+    roles, meeting = ("seeker", "member"), ("cell", PACK, "part")
+    guests = invited(seekers, "seeker", PACK, "part").unionByName(
+        invited(members, "member", "part", PACK), allowMissingColumns=True
+    )
+    arrays = (
+        guests.repartition(task_count(guests), *meeting)
+        .groupBy(*meeting)
+        .agg(*(F.sort_array(F.collect_list(role)).alias(role) for role in roles))
+        .where("size(seeker) > 0 AND size(member) > 0")
+        .selectExpr(*(f"{r}.{field} AS {r}_{field}" for r in roles for field in (METER, SHAPE)))
+    )
     return kernels.apply_kernel(arrays, partial(kernels.nearest, k=n), _MATCHES)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from meterlab.models import appliances
+from meterlab.models import appliances, neighbours
 from meterlab.operators import events, joins, panels
 from meterlab.operators.cleaning import clean_readings, with_energy
 from meterlab.operators.date_ranges import RequestRanges
@@ -19,7 +19,7 @@ from meterlab.plans.corrections import CURRENT_TABLE, CurrentReadings
 from meterlab.schema import CLEAN_TABLE, MEASURES, METER, MONTH, SUB_METERS
 from meterlab.sources import monthly_table
 from meterlab.sources.scratch import store
-from tests.builders import at, frame, readings, series
+from tests.builders import at, frame, readings, series, tuples
 from tests.compare import assert_same_rows
 from tests.test_execution_plans import executed_plan
 
@@ -195,3 +195,13 @@ def test_curves_of_ranges_are_combined_from_one_row_a_day(spark, fleet, monkeypa
     monkeypatch.setattr(selection, "combine", counting)
     assert panel(usage_of(fleet), selection).count() == 24
     assert sizes == [4 * 5]
+
+
+def test_shapes_reach_all_their_meetings_in_one_shuffle(spark, configure, monkeypatch, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(neighbours, "_PACK_SIZE", 2)
+    rows = [(meter, meter % 2, [float(meter), 1.0]) for meter in range(14)]
+    homes = frame(spark, "meter_id bigint, cell bigint, shape array<double>", rows)
+    matches = neighbours._search(homes, homes, 14)
+    assert executed_plan(matches, capsys).count("Exchange hashpartitioning") == 1
+    assert tuples(matches) == [(a, b, abs(a - b)) for a in range(14) for b in range(a % 2, 14, 2)]
