@@ -14,12 +14,14 @@ from meterlab.llm.language_model import KneserNeyModel
 from meterlab.llm.line_dedup import drop_frequent_lines
 from meterlab.llm.minhash_dedup import MinHash, near_duplicate_groups
 from meterlab.llm.mixing import Mix, cyclic_weights, plan_mix
-from meterlab.llm.packing import pack_documents, unpack
+from meterlab.llm.packing import SMALL_BATCHES, pack_documents, unpack
 from meterlab.llm.quality_classifier import QualityClassifier
 from meterlab.llm.quality_rules import judge_documents
 from meterlab.llm.substring_dedup import remove_repeats
 from meterlab.llm.texts import in_fold, single_spaced
+from meterlab.runtime import default_settings
 from meterlab.sources.inputs import table_path
+from meterlab.sources.scratch import store
 
 STANDARD_MIX = Mix(cyclic_weights([1, 2, 3]), budget_share=1.0, max_epochs=3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -110,7 +112,9 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = unpack(pack_documents(docs, tokenizer_file, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    listed = pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    with default_settings(docs.sparkSession, SMALL_BATCHES):
+        return store(listed)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:

@@ -46,16 +46,25 @@ class TextEncoder:
     def _encode_distinct(self, chunks: pa.Array) -> pa.Array:
         places = np.full(len(chunks), -1)
         found = pc.index_in(self._known_chunks, chunks)
-        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        recalled = self._known_ids.filter(found.is_valid())
+        places[found.drop_null().to_numpy()] = np.arange(len(recalled))
         new = chunks.filter(places < 0)
-        places[places < 0] = len(self._known_chunks) + np.arange(len(new))
+        places[places < 0] = len(recalled) + np.arange(len(new))
 
         calls = (new.slice(at, _CHUNKS_PER_CALL) for at in range(0, len(new), _CHUNKS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *map(self._tokenize, calls)])
-        if self._known_chunks.nbytes + new.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
-            self._known_chunks, self._known_ids = pa.concat_arrays([self._known_chunks, new]), ids
+        ids = pa.concat_arrays([recalled, *map(self._tokenize, calls)])
+        self._remember(new, ids.slice(len(recalled)))
         return ids.take(places)
 
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
+        held = (self._known_chunks, self._known_ids, chunks, ids)
+        if len(chunks) and sum(array.nbytes for array in held) <= MAX_REMEMBERED_BYTES:
+            # Arrow's own pool would hold on to each outgrown copy, which nothing larger can reuse.
+            pool = pa.system_memory_pool()
+            self._known_chunks = pa.concat_arrays([self._known_chunks, chunks], pool)
+            self._known_ids = pa.concat_arrays([self._known_ids, ids], pool)
+            pool.release_unused()
+
     def _tokenize(self, chunks: pa.Array) -> pa.Array:
         words = chunks.cast(pa.large_string()).to_pylist()
         result = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

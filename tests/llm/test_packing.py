@@ -10,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from meterlab.llm import batches
 from meterlab.llm.packing import Piece, best_fit, longest_first, pack_documents, unpack
+from meterlab.llm.queries import packed_pieces
 from meterlab.llm.tokenization import TextEncoder
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, rows_of
 
@@ -91,3 +93,20 @@ def test_the_sequences_give_every_document_back(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert unpack(pack_documents(documents(spark, []), tokenizer_file(), 2)).count() == 0
+
+
+def test_a_worker_gets_only_a_few_megabytes_of_text_at_a_time(spark, monkeypatch):
+    map_partitions = batches.map_partitions
+
+    def checking(rows, compute, schema):
+        def bounded(batch):
+            if batch.nbytes > 4 * 2**20:
+                raise ValueError(f"A batch has {batch.nbytes} bytes.")
+            return batch
+
+        return map_partitions(rows, lambda given: compute(map(bounded, given)), schema)
+
+    monkeypatch.setattr(batches, "map_partitions", checking)
+    text = "repeat(' information', 500) AS text"
+    docs = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", text)
+    assert packed_pieces(docs).select("doc_id").distinct().count() == 1000
